@@ -1,0 +1,53 @@
+"""Small file operations on whatever file system a path names: HDFS, an object store or a local disk."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder is absent."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    entries = system.listStatus(location)
+    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. Fails rather than overwrite one."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()

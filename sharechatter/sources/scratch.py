@@ -1,0 +1,110 @@
+"""Intermediate results, written under ``spark.checkpoint.dir`` so that they outlive any executor.
+
+A written table cuts the lineage like a checkpoint, and also gives the optimizer true sizes and
+column pruning. Everything lies in one folder that this process makes, and goes when it ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from functools import cache
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from sharechatter.sources import files
+
+_in_scope: ContextVar[list[Staged] | None] = ContextVar("staged_in_scope", default=None)
+
+
+@dataclass(frozen=True)
+class Written:
+    """Rows as read back from the folder they were just written to, and what was measured on the way."""
+
+    rows: DataFrame
+    path: str
+    metrics: dict[str, Any]
+
+    @property
+    def count(self) -> int:
+        """The number of rows written."""
+        return self.metrics["count"]
+
+
+class Staged(Written):
+    """An intermediate result made by :func:`stage`."""
+
+    def discard(self) -> None:
+        """Free the space early. ``rows`` cannot be read afterwards."""
+        system, location = files.locate(self.rows.sparkSession, self.path)
+        system.delete(location, True)
+
+
+def write_measured(rows: DataFrame, path: str, **metrics: Column) -> Written:
+    """Write rows to a new Parquet folder, counting them and computing ``metrics`` in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    rows.observe(observation, F.expr("count(*) AS count"), *named).write.parquet(path)
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), path, observation.get)
+
+
+def stage(rows: DataFrame, **metrics: Column) -> Staged:
+    """Compute rows once, for a result that is read several times or that ends a step of a loop."""
+    written = write_measured(rows, scratch_path(rows.sparkSession, "stage"), **metrics)
+    staged = Staged(written.rows, written.path, written.metrics)
+    if (scope := _in_scope.get()) is not None:
+        scope.append(staged)
+    return staged
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Discard whatever is staged inside the block when it ends, so that endless jobs do not pile it up."""
+    scope: list[Staged] = []
+    token = _in_scope.set(scope)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for staged in scope:
+            staged.discard()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts as long as this process."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not is_single_machine(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sharechatter-"))
+    return context.getCheckpointDir()
+
+
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    folder = f"{shared_folder.rstrip('/')}/sharechatter-{_process_token()}"
+    system, location = files.locate(spark, folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return folder
+
+
+@cache
+def _process_token() -> str:
+    return uuid.uuid4().hex

@@ -1,0 +1,59 @@
+"""Playing recorded tables through a streaming job, to rebuild its tables or to try it out."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sharechatter.schemas import Columns
+from sharechatter.sources.feeds import stream_feed
+from sharechatter.sources.scratch import scratch_path
+
+INSTALMENTS = 2
+
+
+@dataclass(frozen=True)
+class Recording:
+    """The ``rows`` of a feed, the integer column that gives their ``order``, and the feed's ``columns``.
+
+    The rows may leave out columns that the job does not read.
+    """
+
+    rows: DataFrame
+    order: str
+    columns: Columns
+
+
+def replay(start: Callable[..., StreamingQuery], *recordings: Recording, instalments: int = INSTALMENTS) -> None:
+    """Deliver each recording to a feed folder in instalments of about equal size, in its order.
+
+    After every instalment the job is started with one stream per recording, drains them and stops,
+    so all instalments but the first are handled by a job that resumes from its checkpoint.
+    """
+    spark = recordings[0].rows.sparkSession
+    feeds = [(recording, scratch_path(spark, "feed")) for recording in recordings]
+    parts = [split_in_order(recording.rows, recording.order, instalments) for recording in recordings]
+    for instalment in zip(*parts, strict=True):
+        for rows, (_, folder) in zip(instalment, feeds, strict=True):
+            rows.write.mode("append").parquet(folder)
+        start(*(stream_feed(spark, folder, recording.columns) for recording, folder in feeds)).awaitTermination()
+
+
+def split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """Exactly ``parts`` successive ranges of ``order`` that hold all rows; equal values stay together."""
+    if parts == 1:
+        return [rows]
+    value, cuts = F.col(order), cut_points(rows, order, parts)
+    inner = [rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)]
+    return [rows.where(value <= cuts[0]), *inner, rows.where(value > cuts[-1])]
+
+
+def cut_points(rows: DataFrame, order: str, parts: int) -> list[int]:
+    """The ``parts - 1`` values of ``order`` that divide the rows about equally."""
+    fractions = [index / parts for index in range(1, parts)]
+    return rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0] * len(fractions)
