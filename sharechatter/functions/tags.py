@@ -41,12 +41,12 @@ def first_url(entities: Column) -> Column:
 
 def distinct_upper(tags: Column | str) -> Column:
     """Each non-null tag once, in upper case: how symbols are compared and counted."""
-    return F.array_except(F.transform(tags, lambda tag: F.upper(tag)), _only_null())
+    return F.array_distinct(F.transform(F.array_compact(tags), F.upper))
 
 
 def distinct_lower(tags: Column | str) -> Column:
     """Each non-null tag once, in lower case: how hashtags are compared and counted."""
-    return F.array_except(F.transform(tags, lambda tag: F.lower(tag)), _only_null())
+    return F.array_distinct(F.transform(F.array_compact(tags), F.lower))
 
 
 def list_text(tags: Column) -> Column:
@@ -62,8 +62,4 @@ def parse_list_text(text: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds for the row, in the order given."""
-    return F.array_except(F.array(*(F.when(holds, name) for name, holds in conditions.items())), _only_null())
-
-
-def _only_null() -> Column:
-    return F.expr("array(CAST(NULL AS STRING))")
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sharechatter.jobs.collection import add_posts
 from sharechatter.operators.posts import filter_language
 from sharechatter.operators.search import first_originals, match_terms
+from sharechatter.schemas import SCORE_RESPONSE
 from sharechatter.sources.json_lines import DAMAGED, read_posts
 from sharechatter.sources.scratch import stage
 from sharechatter.sources.store import Store
@@ -51,3 +52,14 @@ def backfill(store: Store, parsed_lines: DataFrame, terms: DataFrame, lang: str
     posts = first_originals(match_terms(payloads, terms), ["line_id"], keep=["file_name"])
     added = add_posts(store, store.posts.absent(posts, Span.of(payloads, "id")))
     return added.rows.join(posts.select("tweet_id", "file_name"), "tweet_id")
+
+
+def archived_responses(store: Store, parsed_lines: DataFrame) -> DataFrame:
+    """The sound lines of a score archive as responses for the scoring jobs.
+
+    Archived answers have no id of their own, so ``response_id`` is a hash of the answer: copies share it,
+    and it settles ties between answers of one instant the same way in every load.
+    """
+    fields = [name for name in SCORE_RESPONSE if name != "response_id"]
+    sound = quarantine_damaged(store, parsed_lines).where(~F.col("status").isin(*DAMAGED))
+    return sound.select(F.xxhash64(F.to_json(F.struct(*fields))).alias("response_id"), *fields)

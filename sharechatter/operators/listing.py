@@ -59,6 +59,12 @@ def search_terms(tickers: DataFrame, column: str = "cashtags") -> DataFrame:
     return tickers.select("term_pos", F.col(column).alias("term"))
 
 
+def cashtag_terms(listing: DataFrame) -> DataFrame:
+    """The cashtag terms straight from a listing, where only their order matters: ``term_pos`` has gaps."""
+    term = cashtag_term(F.col("asx_code"))
+    return ordinary_shares(listing).select(F.col("row_pos").alias("term_pos"), term.alias("term"))
+
+
 def listed_tickers(listing: DataFrame) -> DataFrame:
     """Each ordinary share's code once, in upper case, as ``ticker``."""
     return ordinary_shares(listing).select(F.upper("asx_code").alias("ticker")).distinct()

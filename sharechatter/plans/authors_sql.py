@@ -1,6 +1,6 @@
 """The queries about authors, stated in DuckDB SQL over the input tables."""
 
-from sharechatter.plans.common_sql import DELIVERIES, MENTIONS, POSTS, class_of, utc, whole_seconds
+from sharechatter.plans.common_sql import DELIVERIES, MENTIONS, POSTS, class_of, utc, whole_seconds, within
 
 _MENTION_LINKS = """
     links AS MATERIALIZED (
@@ -126,7 +126,7 @@ LINK_SHARING_RINGS = f"""
         SELECT source, source FROM ties UNION SELECT node, target FROM reach JOIN ties ON source = reached)
     SELECT node AS user_id, min(reached) AS ring_id, count(*) AS ring_size,
         (SELECT count(*) FROM ties WHERE source = node) AS ties,
-        count(*) FILTER (cap_english BETWEEN 0.8 AND 1) AS ring_bots,
+        count(*) FILTER ({within("cap_english", 0.8, 1)}) AS ring_bots,
         count(*) FILTER (id_str = 'suspended') AS ring_suspended
     FROM reach LEFT JOIN accounts ON accounts.user_id = reached GROUP BY node"""
 
@@ -168,7 +168,7 @@ PROPAGATE_BOT_SCORES = f"""
     edges AS MATERIALIZED (SELECT source, target FROM links UNION SELECT target, source FROM links),
     spread_0 AS MATERIALIZED (
         SELECT DISTINCT source AS node, cap_english IS NOT NULL AS known, cap_english AS cap, NULL::INT AS hops
-        FROM edges LEFT JOIN accounts ON user_id = source AND cap_english BETWEEN 0 AND 1),
+        FROM edges LEFT JOIN accounts ON user_id = source AND {within("cap_english", 0, 1)}),
     {",".join(_spread_step(step) for step in range(1, 11))}
     SELECT node AS user_id, cap AS estimated_cap, hops, neighbours FROM spread_10 WHERE NOT known"""
 

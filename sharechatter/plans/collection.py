@@ -13,11 +13,11 @@ from sharechatter.functions.tags import cashtag_texts
 from sharechatter.jobs import archives, collection, engagement, maintenance, screening, tickers
 from sharechatter.jobs.all_stages import run_all_stages
 from sharechatter.operators import posts
-from sharechatter.operators.listing import ordinary_shares, to_tickers
+from sharechatter.operators.listing import cashtag_terms, ordinary_shares, search_terms, to_tickers
 from sharechatter.operators.ranking import drop_copies
 from sharechatter.operators.recorded_calls import replay_searches
 from sharechatter.sources import json_lines
-from sharechatter.sources.datasets import empty_store, read_table, read_tables, read_terms, working_store
+from sharechatter.sources.datasets import empty_store, read_table, read_tables, working_store
 from sharechatter.sources.listing_files import read_tickers, write_listing
 from sharechatter.sources.scratch import scratch_path
 from sharechatter.streaming.polling import ROUND_NOTICE, follow_rounds
@@ -42,8 +42,8 @@ def collect_posts_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_posts_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post table after the polling collector has taken in every round, stopping once on the way."""
-    store, terms = working_store(spark, data_dir), read_terms(spark, data_dir)
-    deliveries = read_table(spark, data_dir, "raw_posts")
+    listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
+    store, terms = working_store(spark, data_dir), cashtag_terms(listing)
     notices = Recording(deliveries.select("round_no").distinct(), "round_no", ROUND_NOTICE)
     maintenance.maintain(store)
     replay(lambda stream: follow_rounds(store, terms, lambda: deliveries, stream), notices)
@@ -66,8 +66,9 @@ def listing_to_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that loading the archived lines adds to the post table, each with its file."""
-    lines = json_lines.parse_post_lines(read_table(spark, data_dir, "post_lines"))
-    added = archives.backfill(working_store(spark, data_dir), lines, read_terms(spark, data_dir))
+    listing, lines = read_tables(spark, data_dir, "listing", "post_lines")
+    store = working_store(spark, data_dir)
+    added = archives.backfill(store, json_lines.parse_post_lines(lines), cashtag_terms(listing))
     return added.select(
         "tweet_id", "user_id", "tweet_text_short", "created_at", "retweet_count", "cashtags", "search_term", "file_name"
     )
@@ -140,12 +141,14 @@ def match_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_posts_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cashtag's 300 newest English posts."""
-    return reports.newest_posts(read_terms(spark, data_dir), read_table(spark, data_dir, "raw_posts"))
+    listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
+    return reports.newest_posts(cashtag_terms(listing), deliveries)
 
 
 def found_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every term, the posts that polling found and those that the cap lost."""
-    return reports.cap_losses(read_terms(spark, data_dir), read_table(spark, data_dir, "raw_posts"))
+    listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
+    return reports.cap_losses(search_terms(to_tickers(ordinary_shares(listing))), deliveries)
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,14 @@ def tag_text(tags: str) -> str:
     return f"CASE WHEN {tags} IS NOT NULL THEN '[' || coalesce(array_to_string({quoted}, ', '), '') || ']' END"
 
 
+def within(score: str, low: float, high: float) -> str:
+    """Whether a score lies in a range. Parquet statistics leave NaN out, so it has to be excluded by name."""
+    return f"({score} BETWEEN {low} AND {high} AND NOT isnan({score}))"
+
+
 def class_of(cap: str) -> str:
     """The class of an author with this probability of automation."""
-    return f"CASE WHEN {cap} BETWEEN 0.8 AND 1 THEN 'bot' WHEN {cap} >= 0 AND {cap} < 0.8 THEN 'human' ELSE 'unscored' END"
+    return f"CASE WHEN {within(cap, 0.8, 1)} THEN 'bot' WHEN {within(cap, 0, 1)} THEN 'human' ELSE 'unscored' END"
 
 
 def json_integer(path: str) -> str:

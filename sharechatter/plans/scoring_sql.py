@@ -9,6 +9,7 @@ from sharechatter.plans.common_sql import (
     json_lines,
     settled,
     utc,
+    within,
 )
 from sharechatter.schemas import ANSWER, SCORE_CATEGORIES, SCORE_COLUMNS
 
@@ -106,7 +107,8 @@ SCAN_COVERAGE = f"""
 SCORE_HISTOGRAMS = f"""
     WITH scores AS (UNPIVOT accounts ON {", ".join(SCORE_COLUMNS)} INTO NAME score_name VALUE score),
     scaled AS (SELECT score_name, score * if(starts_with(score_name, 'display'), 2, 10) AS tenths FROM scores),
-    placed AS (SELECT score_name, least(floor(tenths), 9) AS bucket, 1 AS one FROM scaled WHERE tenths BETWEEN 0 AND 10),
+    placed AS (
+        SELECT score_name, least(floor(tenths), 9) AS bucket, 1 AS one FROM scaled WHERE {within("tenths", 0, 10)}),
     grid AS (SELECT score_name, unnest(range(10))::INT AS bucket FROM unnest({list(SCORE_COLUMNS)}) names(score_name)),
     counted AS (
         SELECT grid.*, count(one) AS account_count FROM grid LEFT JOIN placed USING (score_name, bucket) GROUP BY ALL)
@@ -124,7 +126,7 @@ SCORE_MODEL_AGREEMENT = f"""
         avg(e) AS mean_english, avg(u) AS mean_universal, avg(abs(e - u)) AS mean_abs_gap,
         if(count(DISTINCT e) > 1 AND count(DISTINCT u) > 1, corr(e, u), NULL) AS correlation,
         count(*) FILTER ((e >= 0.5) <> (u >= 0.5)) AS disagreements
-    FROM ({_SCORE_PAIRS}) WHERE e BETWEEN 0 AND 1 AND u BETWEEN 0 AND 1 GROUP BY ALL"""
+    FROM ({_SCORE_PAIRS}) WHERE {within("e", 0, 1)} AND {within("u", 0, 1)} GROUP BY ALL"""
 
 SUSPENSION_CAUSES = f"""
     WITH {ANSWERS},

@@ -1,6 +1,16 @@
 """The final results of the streaming jobs, stated in DuckDB SQL over the whole recorded feeds."""
 
-from sharechatter.plans.common_sql import ANSWERS, DELIVERIES, FLAT_POST, MATCHES, REGISTRY, settled, utc, whole_seconds
+from sharechatter.plans.common_sql import (
+    ANSWERS,
+    DELIVERIES,
+    FLAT_POST,
+    MATCHES,
+    REGISTRY,
+    settled,
+    utc,
+    whole_seconds,
+    within,
+)
 
 STREAM_INGEST_POSTS = f"""
     WITH {MATCHES}
@@ -61,7 +71,7 @@ STREAM_BOT_SURGE_ALERTS = f"""
         SELECT symbol, date_trunc('hour', written_at) AS hour_start, user_id, min(arrival_id) AS first_arrival,
             arg_min({utc("fetched_at")}, arrival_id) AS first_fetch
         FROM (SELECT *, unnest(symbols) AS symbol FROM deliveries) JOIN accounts USING (user_id)
-        WHERE id IS NOT NULL AND written_at IS NOT NULL AND cap_english BETWEEN 0.8 AND 1 GROUP BY ALL)
+        WHERE id IS NOT NULL AND written_at IS NOT NULL AND {within("cap_english", 0.8, 1)} GROUP BY ALL)
     SELECT symbol, hour_start, list(user_id ORDER BY first_arrival)[:3] AS first_bots,
         list(first_arrival ORDER BY first_arrival)[3] AS alert_arrival_id,
         list(first_fetch ORDER BY first_arrival)[3] AS alerted_at

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter import schemas
-from sharechatter.operators.listing import ordinary_shares, search_terms, to_tickers
 from sharechatter.sources.scratch import scratch_path
 from sharechatter.sources.store import Store
 
@@ -33,11 +32,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cashtags of the folder's listing, in sheet order."""
-    return search_terms(to_tickers(ordinary_shares(read_table(spark, data_dir, "listing"))))
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"

@@ -87,19 +87,11 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         commits = self.log.current()
-        inserted = [self.log.folder(commit) for commit in commits if commit.kind != UPSERT]
-        upserted = [self.log.folder(commit) for commit in commits if commit.kind == UPSERT]
-        if self._origin and not any(commit.kind == REPLACE for commit in commits):
-            inserted.append(self._origin)
-        rows = self._scan(inserted, self.columns)
-        if not upserted:
-            return rows
-        changes = self._scan(upserted, self._columns_of(UPSERT))
-        unchanged = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(upserted) > 1:
-            by_commit = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_key(by_commit, self.keys, [F.desc("_file")])
-        return unchanged.selectExpr(*self.columns).union(changes.where(f"NOT {DELETED}").selectExpr(*self.columns))
+        first_upsert = next((place for place, commit in enumerate(commits) if commit.kind == UPSERT), len(commits))
+        folders = [self.log.folder(commit) for commit in commits]
+        origin = [self._origin] if self._origin and not any(commit.kind == REPLACE for commit in commits) else []
+        rows = self._scan(origin + folders[:first_upsert], self.columns)
+        return self._with_changes(rows, folders[first_upsert:]) if first_upsert < len(commits) else rows
 
     def absent(self, rows: DataFrame, within: Span | None = None) -> DataFrame:
         """The rows whose key the table lacks.
@@ -154,6 +146,15 @@ class Table:
         if written.count or label or kind == REPLACE:
             self.log.finish(commit)
 
+    def _with_changes(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        changes = self._scan(folders, self._columns_of(UPSERT))
+        unchanged = rows.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(folders) > 1:
+            # Folder names begin with the commit's number, so the highest path is the latest.
+            by_commit = changes.withColumn("_file", F.col("_metadata.file_path"))
+            changes = first_per_key(by_commit, self.keys, [F.desc("_file")]).drop("_file")
+        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).unionByName(unchanged)
+
     def _columns_of(self, kind: str) -> Columns:
         return {**self.columns, DELETED: "boolean"} if kind == UPSERT else self.columns
 

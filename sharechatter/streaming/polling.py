@@ -10,25 +10,20 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.jobs.collection import collect_rounds
+from sharechatter.jobs.fetching import fetch_round
 from sharechatter.jobs.maintenance import maintain
-from sharechatter.operators.calls import Fetcher, fetch_with
+from sharechatter.operators.calls import Fetcher
 from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.sources.feeds import stream_feed
-from sharechatter.sources.scratch import stage
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import Span
-from sharechatter.streaming.batches import for_each_batch
+from sharechatter.streaming.batches import POLL_INTERVAL, for_each_batch
 
 ROUND_NOTICE = {"round_no": "int"}
 
-# An arrival id is made of the round, the term's position and the post's place in the answer.
-_IDS_PER_ROUND = 10**12
-_IDS_PER_TERM = 10**6
-
 
 def start_collector(
     store: Store,
@@ -70,20 +65,24 @@ def follow_rounds(
     return for_each_batch(notices, handle, store.checkpoint_path("follow_rounds"), every)
 
 
-def fetch_round(
-    terms: DataFrame, fetcher: Fetcher, round_no: int, feed_folder: str, notice_folder: str, **retry_options: Any
-) -> DataFrame:
-    """Make a round with your own client: call ``fetcher(term)`` for every term and announce the payloads.
+def poll_service(
+    store: Store,
+    terms: DataFrame,
+    fetcher: Fetcher,
+    every: str | None = POLL_INTERVAL,
+    cap: int | None = SEARCH_CAP,
+    lang: str | None = "en",
+    **call_options: Any,
+) -> StreamingQuery:
+    """Poll with your own client: at each interval, :func:`fetch_round` and collect what it brought.
 
-    The fetcher returns payloads as nested dicts; ``retry_options`` go to :func:`fetch_with`.
-    Returns each term's ``outcome``, ``tries``, ``error`` and number of ``payloads``.
+    Rounds are numbered on from the checkpoint. ``every=None`` makes one round and stops.
     """
-    spark = terms.sparkSession
-    searches = stage(fetch_with(terms, fetcher, **retry_options).withColumn("fetched_at", F.current_timestamp())).rows
-    arrival_id = F.lit(round_no * _IDS_PER_ROUND) + F.col("term_pos") * _IDS_PER_TERM + F.col("pos")
-    deliveries = searches.select("term_pos", "fetched_at", F.posexplode("items")).select(
-        arrival_id.alias("arrival_id"), F.lit(round_no).alias("round_no"), "fetched_at", "col.*"
-    )
-    deliveries.write.parquet(f"{feed_folder}/round-{round_no:06d}")
-    spark.range(1, numPartitions=1).select(F.lit(round_no).alias("round_no")).write.parquet(notice_folder, "append")
-    return searches.select("term_pos", "term", "outcome", "tries", "error", F.array_size("items").alias("payloads"))
+
+    def handle(tick: DataFrame, _label: str) -> None:
+        deliveries = fetch_round(store, terms, fetcher, tick.first().value + 1, **call_options)
+        collect_rounds(store, deliveries, terms, cap, lang)
+
+    maintain(store)
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, handle, store.checkpoint_path("poll_service"), every)

@@ -51,7 +51,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
