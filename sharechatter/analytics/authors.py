@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.tags import distinct_upper
 from sharechatter.functions.text import link_host
-from sharechatter.functions.times import MICROS_PER_SECOND, utc_date, wall_clock
+from sharechatter.functions.times import DAY_SECONDS, MICROS_PER_SECOND, seconds_between, utc_date, wall_clock
 from sharechatter.operators.mentions import class_total, symbol_mentions, with_class
 from sharechatter.operators.timelines import consecutive_gaps, versions
 
@@ -60,6 +60,27 @@ def profile_history(deliveries: DataFrame) -> DataFrame:
     return versions(sightings.distinct(), "user_id", "fetched_at", "arrival_id", PROFILE_FIELDS)
 
 
+def creation_cohorts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Authors by the month their account was made, since bot farms register their accounts in batches.
+
+    ``mean_days_to_first_post`` is the time from registration to an author's first stored post.
+    """
+    per_author = posts.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        F.min("date_user_created").alias("registered"),
+        F.min("created_at").alias("first_post"),
+        F.count("*").alias("posts"),
+    )
+    wait_days = seconds_between(F.col("registered"), F.col("first_post")) / DAY_SECONDS
+    cohort = F.trunc(utc_date(F.col("registered")), "month").alias("cohort")
+    cohorts = with_class(per_author, accounts).groupBy(cohort).agg(
+        F.count("*").alias("authors"),
+        F.sum("posts").alias("posts"),
+        *(F.count_if(F.col("author_class") == kind).alias(f"{kind}_authors") for kind in ("bot", "human")),
+        F.avg(wait_days).alias("mean_days_to_first_post"),
+    )
+    return cohorts.withColumn("bot_share", F.expr("try_divide(bot_authors, bot_authors + human_authors)"))
+
+
 def market_hours(posts: DataFrame, accounts: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """How each class of author spreads its posts over the hours of the week, in the exchange's time."""
     local = wall_clock(F.col("created_at"), zone)
@@ -100,7 +121,7 @@ def link_hosts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per linked web site: its posts, links and authors, and the bots' share of the posts with a class."""
     per_author = posts.where("url_in_tweet IS NOT NULL").groupBy("url_in_tweet", "user_id").count()
     hosted = per_author.withColumn("host", link_host("url_in_tweet")).where("host IS NOT NULL")
-    sites = with_class(hosted, accounts).groupBy("host").agg(
+    sites = with_class(hosted, accounts, census=posts).groupBy("host").agg(
         F.sum("count").alias("posts"),
         F.count_distinct("url_in_tweet").alias("links"),
         F.count_distinct("user_id").alias("authors"),

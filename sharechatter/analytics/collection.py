@@ -11,6 +11,7 @@ from sharechatter.functions.text import is_retweet
 from sharechatter.functions.times import MICROS_PER_SECOND, floor_div
 from sharechatter.operators.accounts import distinct_authors
 from sharechatter.operators.counts import for_every_term
+from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.listing import listed_tickers, search_terms
 from sharechatter.operators.posts import filter_language, identified
 from sharechatter.operators.search import SEARCH_CAP, distinct_hits, match_terms, recent_per_term
@@ -63,7 +64,7 @@ def funnel(listing: DataFrame, deliveries: DataFrame, posts: DataFrame, lang: st
         is_retweet("text").alias("retweet"),
         F.explode_outer(tags.distinct_upper(tags.cashtag_texts(F.col("entities")))).alias("symbol"),
     )
-    matched = named.join(listed_tickers(listing), F.col("symbol") == F.col("ticker"), "left")
+    matched = join_dimension(named, listed_tickers(listing).withColumn("symbol", F.col("ticker")), ["symbol"], "left")
     arrivals = matched.groupBy(*named.drop("symbol").columns).agg((F.count("ticker") == 0).alias("no_ticker"))
     dropped = F.coalesce(*(F.when(F.col(why), why) for why in ("invalid", "other_language", "no_ticker", "retweet")))
     candidate = F.when(dropped.isNull(), F.col("tweet_id"))

@@ -10,6 +10,7 @@ from sharechatter.functions.text import bare_message
 from sharechatter.functions.times import MICROS_PER_SECOND, floor_div, seconds_between, utc_date
 from sharechatter.operators import graphs
 from sharechatter.operators.cosharing import repeated_co_shares
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.mentions import symbol_mentions, with_class
 from sharechatter.operators.similarity import similar_sets
 from sharechatter.sources.scratch import stage
@@ -26,7 +27,7 @@ def copied_text_campaigns(posts: DataFrame, accounts: DataFrame, min_authors: in
         F.max("created_at").alias("last_at"),
     )
     first = F.min("first")
-    messages = with_class(per_author, accounts).groupBy("message", "post_date").agg(
+    messages = with_class(per_author, accounts, census=posts).groupBy("message", "post_date").agg(
         F.sum("posts").alias("posts"),
         F.count("*").alias("authors"),
         F.count_if(F.col("author_class") == "bot").alias("bot_authors"),
@@ -40,10 +41,10 @@ def copied_text_campaigns(posts: DataFrame, accounts: DataFrame, min_authors: in
 
 def link_pairs(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Pairs of accounts that posted two or more of the same links within a minute, and how many are bots."""
-    pairs = repeated_co_shares(posts)
+    classed = pairs = repeated_co_shares(posts)
     for side in "ab":
-        pairs = with_class(pairs, accounts, f"user_{side}", f"class_{side}")
-    return pairs.select(
+        classed = with_class(classed, accounts, f"user_{side}", f"class_{side}", census=pairs)
+    return classed.select(
         "user_a",
         "user_b",
         "shared_links",
@@ -58,17 +59,16 @@ def link_rings(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     ties = repeated_co_shares(posts).selectExpr("user_a AS source", "user_b AS target")
     edges = stage(graphs.both_directions(ties)).rows
     members = graphs.connected_components(edges).join(graphs.degrees(edges), "node")
-    described = members.selectExpr("node AS user_id", "component AS ring_id", "degree AS ties").join(
-        accounts.select("user_id", "id_str", "cap_english"), "user_id", "left"
-    )
-    described = stage(described).rows
-    rings = described.groupBy("ring_id").agg(
+    statuses = accounts.selectExpr("user_id AS node", "id_str", "cap_english")
+    described = stage(members.join(statuses, "node", "left")).rows
+    rings = described.groupBy("component").agg(
+        F.min("node").alias("ring_id"),
         F.count("*").alias("ring_size"),
         F.count_if(author_class(F.col("cap_english")) == "bot").alias("ring_bots"),
         F.count_if(F.col("id_str") == SUSPENDED).alias("ring_suspended"),
     )
-    return described.join(rings, "ring_id").select(
-        "user_id", "ring_id", "ring_size", "ties", "ring_bots", "ring_suspended"
+    return lookup(described, rings, ["component"]).selectExpr(
+        "node AS user_id", "ring_id", "ring_size", "degree AS ties", "ring_bots", "ring_suspended"
     )
 
 
@@ -77,6 +77,5 @@ def lockstep_accounts(posts: DataFrame, min_footprint: int = 5, threshold: float
     dated = posts.where("user_id IS NOT NULL AND created_at IS NOT NULL")
     mentions = symbol_mentions(dated, F.col("user_id").alias("set_id"), utc_date(F.col("created_at")).alias("day"))
     footprints = mentions.select("set_id", F.concat_ws(" ", F.unix_date("day"), "symbol").alias("token")).distinct()
-    active = footprints.groupBy("set_id").count().where(F.col("count") >= min_footprint)
-    pairs = similar_sets(footprints.join(active, "set_id", "left_semi"), threshold)
+    pairs = similar_sets(footprints, threshold, min_footprint)
     return pairs.withColumnsRenamed({"set_a": "user_a", "set_b": "user_b"})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.functions.times import utc_date
+from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.listing import dedup_listing, ordinary_shares, to_tickers
 from sharechatter.operators.mentions import symbol_mentions
 
@@ -48,9 +49,9 @@ def mentions_by_edition(history: DataFrame, posts: DataFrame) -> DataFrame:
         "edition", "explode(sequence(edition, coalesce(date_sub(next_edition, 1), edition))) AS day"
     )
     day = F.least(utc_date(F.col("created_at")), history.agg(F.max("edition")).scalar())
-    dated = posts.where("created_at IS NOT NULL").withColumn("day", day).join(calendar, "day")
-    mentions = symbol_mentions(dated, "edition", "user_id").join(tickers, "symbol", "left_semi")
-    counted = mentions.groupBy("edition", "symbol").agg(
+    mentions = symbol_mentions(posts.where("created_at IS NOT NULL"), "tweet_id", "user_id", day.alias("day"))
+    ever_listed = join_dimension(mentions, tickers.select("symbol").distinct(), ["symbol"], "left_semi")
+    counted = join_dimension(ever_listed, calendar, ["day"]).groupBy("edition", "symbol").agg(
         F.count("*").alias("posts"), F.count_distinct("user_id").alias("authors")
     )
     return counted.join(tickers, ["edition", "symbol"], "left").selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.scores import probability
 from sharechatter.operators import graphs
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.mentions import with_class
 from sharechatter.sources.scratch import stage
 
@@ -15,8 +16,9 @@ def mention_flows(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Replies and mentions between bots, people and unscored accounts. A reply is not also a mention."""
     kinds = "'reply', in_reply_to_user_id, 'mention', nullif(parsed_user_mentions_id, in_reply_to_user_id)"
     links = posts.selectExpr("user_id", f"stack(2, {kinds}) AS (link_kind, target)").where("user_id <> target")
-    per_pair = with_class(links.groupBy("link_kind", "user_id", "target").count(), accounts, name="from_class")
-    per_target = per_pair.groupBy("link_kind", "from_class", "target").agg(
+    per_pair = links.groupBy("link_kind", "user_id", "target").count()
+    classed = with_class(per_pair, accounts, name="from_class", census=posts)
+    per_target = classed.groupBy("link_kind", "from_class", "target").agg(
         F.sum("count").alias("links"), F.count("*").alias("account_pairs")
     )
     flows = with_class(per_target, accounts, "target", "to_class").groupBy("link_kind", "from_class", "to_class").agg(
@@ -28,7 +30,7 @@ def mention_flows(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def influence_rank(posts: DataFrame, accounts: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's PageRank over mentions, weighted by their number, beside its bot score."""
-    links = _mention_links(posts).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    links = stage(_mention_links(posts).groupBy("source", "target").agg(F.count("*").alias("weight"))).rows
     ranks = graphs.page_rank(links, steps, damping).toDF("user_id", "influence", "mentioned_by")
     return ranks.join(accounts.select("user_id", "cap_english"), "user_id", "left")
 
@@ -44,8 +46,7 @@ def estimated_scores(posts: DataFrame, accounts: DataFrame, steps: int = 10) ->
 
 def core_depth(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """How deep each account sits in the mention network: its core number, beside its class."""
-    edges = _neighbours(posts)
-    cores = graphs.degrees(edges).join(graphs.core_numbers(edges), "node")
+    cores = graphs.core_numbers(_neighbours(posts))
     return with_class(cores.selectExpr("node AS user_id", "degree AS neighbours", "int(core) AS core_number"), accounts)
 
 
@@ -56,13 +57,15 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     of replies has null in all four columns.
     """
     replies = posts.selectExpr("tweet_id AS node", "in_reply_to_status_id AS parent")
-    traced = graphs.tree_roots(replies.join(posts.selectExpr("tweet_id AS parent"), "parent", "left_semi"))
+    stored = posts.selectExpr("tweet_id AS parent")
+    traced = graphs.tree_roots(lookup(replies.where("parent IS NOT NULL"), stored, ["parent"], "left_semi"))
     descendants = traced.groupBy("root").count()
     roots = replies.join(traced, "node", "left_anti").selectExpr("node AS root", "parent IS NOT NULL AS root_is_reply")
     threads = roots.join(descendants, "root", "left").selectExpr(
         "root", "coalesce(count, 0) + 1 AS thread_posts", "root_is_reply"
     )
-    everyone = traced.join(threads, "root", "left").unionByName(threads.selectExpr("*", "root AS node", "0L AS depth"))
+    starts = threads.selectExpr("*", "root AS node", "0L AS depth")
+    everyone = lookup(traced, threads, ["root"], "left").unionByName(starts)
     return everyone.selectExpr("node AS tweet_id", "root AS root_id", "int(depth)", "thread_posts", "root_is_reply")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.tags import distinct_lower, hashtag_texts
 from sharechatter.functions.times import utc_date
-from sharechatter.operators.mentions import symbol_mentions, with_class
+from sharechatter.operators.mentions import classed_posts, symbol_mentions
 from sharechatter.sources.tables import TableSpec
 
 DAILY_REACH = TableSpec(
@@ -47,7 +47,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 def follower_quantiles(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the audience behind a post, per symbol and author class."""
-    classed = with_class(posts.where("followers_count IS NOT NULL"), accounts)
+    classed = classed_posts(posts.where("followers_count IS NOT NULL"), accounts, "followers_count", "cashtags")
     quantiles = F.percentile_approx("followers_count", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return symbol_mentions(classed, "author_class", "followers_count").groupBy("symbol", "author_class").agg(
         F.count("*").alias("posts"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sharechatter.functions.scores import SUSPENDED, author_class, probability
 from sharechatter.functions.tags import distinct_lower, distinct_upper
 from sharechatter.functions.times import HOUR_SECONDS, utc_date
+from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.listing import listed_tickers
-from sharechatter.operators.mentions import class_total, symbol_mentions, ticker_mentions, with_class
+from sharechatter.operators.mentions import class_total, classed_posts, symbol_mentions, ticker_mentions, with_class
 from sharechatter.operators.ranking import top_per_key
 from sharechatter.operators.timelines import counts_around
 from sharechatter.sources.scratch import stage
@@ -69,7 +70,8 @@ def top_authors(listing: DataFrame, posts: DataFrame, accounts: DataFrame, k: in
     totals = per_author.groupBy("ticker").agg(F.sum("posts").alias("total"))
     loudest = top_per_key(per_author, ["ticker"], [F.desc("posts"), "user_id"], k, "author_rank")
     described = loudest.join(totals, "ticker").join(accounts.select("user_id", "cap_english"), "user_id", "left")
-    return described.selectExpr("ticker", "user_id", "author_rank", "posts", "posts / total AS post_share", "cap_english")
+    post_share = (F.col("posts") / F.col("total")).alias("post_share")
+    return described.select("ticker", "user_id", "author_rank", "posts", post_share, "cap_english")
 
 
 def top_hashtags(listing: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
@@ -91,12 +93,12 @@ def cooccurrence(listing: DataFrame, posts: DataFrame, accounts: DataFrame) -> D
     post's listed tickers, so the listing bounds both their number per post and the size of the result.
     """
     tagged = posts.groupBy(F.sort_array(distinct_upper("cashtags")).alias("symbols"), "user_id")
-    per_author = with_class(tagged.agg(F.count("*").alias("posts"), F.min("tweet_id").alias("basket")), accounts)
-    per_set = per_author.groupBy("symbols").agg(
+    per_author = tagged.agg(F.count("*").alias("posts"), F.min("tweet_id").alias("basket"))
+    per_set = with_class(per_author, accounts, census=posts).groupBy("symbols").agg(
         F.min("basket").alias("basket"), F.sum("posts").alias("posts"), class_total("bot", "posts").alias("bot_posts")
     )
     named = per_set.select("basket", "posts", "bot_posts", F.explode("symbols").alias("ticker"))
-    listed = stage(named.join(listed_tickers(listing), "ticker", "left_semi")).rows
+    listed = stage(join_dimension(named, listed_tickers(listing), ["ticker"], "left_semi")).rows
 
     baskets = listed.groupBy("basket", "posts", "bot_posts").agg(F.sort_array(F.collect_list("ticker")).alias("all"))
     firsts = baskets.select("*", F.posexplode("all").alias("place", "ticker_a"))
@@ -111,9 +113,8 @@ def cooccurrence(listing: DataFrame, posts: DataFrame, accounts: DataFrame) -> D
 
 def unlisted_symbols(listing: DataFrame, posts: DataFrame) -> DataFrame:
     """Symbols that posts use but the tickers lack; ``in_listing`` marks those that cleaning dropped."""
-    foreign = symbol_mentions(posts, "user_id", "created_at").join(
-        listed_tickers(listing).toDF("symbol"), "symbol", "left_anti"
-    )
+    mentions = symbol_mentions(posts, "user_id", "created_at")
+    foreign = join_dimension(mentions, listed_tickers(listing).toDF("symbol"), ["symbol"], "left_anti")
     used = foreign.groupBy("symbol").agg(
         F.count("*").alias("posts"),
         F.count_distinct("user_id").alias("authors"),
@@ -128,7 +129,8 @@ def unlisted_symbols(listing: DataFrame, posts: DataFrame) -> DataFrame:
 
 def human_response(posts: DataFrame, accounts: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
     """Whether bots lead the talk: per symbol, people's posts in the hour before and after each bot post."""
-    classed = with_class(posts.where("created_at IS NOT NULL"), accounts).where("author_class <> 'unscored'")
+    dated = classed_posts(posts.where("created_at IS NOT NULL"), accounts, "created_at", "cashtags")
+    classed = dated.where("author_class <> 'unscored'")
     instants = symbol_mentions(classed, "created_at", "author_class").groupBy("symbol", "created_at").agg(
         F.expr("count_if(author_class = 'bot') AS bots"), F.expr("count_if(author_class = 'human') AS humans")
     )

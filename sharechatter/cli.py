@@ -13,7 +13,7 @@ from sharechatter import commands
 from sharechatter.session import build_session
 
 _HELP = {
-    "store": "folder of the store; created if absent",
+    "store": "folder of the store",
     "listing": "CSV export of the exchange's listing, with its header",
     "tickers": "ticker file (default: the one in the store)",
     "feed": "folder of delivered post payloads",
@@ -29,6 +29,9 @@ _HELP = {
     "seed": "makes the draw repeatable",
     "fetcher": "module:function that takes a term and returns its payloads as dicts",
     "scorer": "module:function that takes a user id and returns its scores as a dict",
+    "retry_on": "module:class of the client's errors that are worth another try",
+    "max_tries": "calls per term before giving up on it",
+    "delay": "seconds between tries",
     "concurrency": "most calls in flight at once",
     "max_length": "longest allowed text value; 0 switches the check off",
     "output": "folder to write to",
@@ -42,14 +45,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sharechatter").setLevel(logging.INFO)
     command, master = arguments.pop("command"), arguments.pop("master")
-    command(build_session(master, dict(arguments.pop("conf"))), **arguments)
+    try:
+        command(build_session(master, dict(arguments.pop("conf"))), **arguments)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="sharechatter", description=commands.__doc__)
     parser.add_argument("--master", help="Spark master, if not run under spark-submit")
-    parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="Spark setting")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="for Spark")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:
         description = inspect.getdoc(command)

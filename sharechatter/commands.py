@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sharechatter import schemas
 from sharechatter.jobs import all_stages, archives, collection, engagement, exchange, maintenance, scoring, screening
 from sharechatter.jobs import tickers as ticker_jobs
+from sharechatter.learning.profile_score import learn_profile_score
+from sharechatter.learning.score_clusters import cluster_accounts
+from sharechatter.learning.text_classifier import learn_text_classifier
+from sharechatter.learning.topics import learn_topics
 from sharechatter.operators import calls, counts
 from sharechatter.operators.accounts import SCAN_BUDGET, lookup_account
 from sharechatter.operators.posts import LEGACY_TEXT_LIMIT
 from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.plans.catalog import QUERIES, STUDIES
 from sharechatter.sources import jdbc, json_lines
+from sharechatter.sources.commits import current_edition
 from sharechatter.sources.feeds import read_feed, stream_feed
 from sharechatter.sources.listing_files import read_listing, read_tickers
 from sharechatter.sources.store import Store
@@ -37,6 +42,13 @@ _FEED_JOBS = {
     "surges": surges.watch_bot_surges,
 }
 
+_MODELS = {
+    "profile_score": lambda store: learn_profile_score(store).rows,
+    "text_classifier": lambda store: learn_text_classifier(*_main_tables(store), store.model_path("text")).rows,
+    "topics": lambda store: learn_topics(*_main_tables(store), store.model_path("topics")),
+    "score_clusters": cluster_accounts,
+}
+
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
     """Offer a function on the command line."""
@@ -109,6 +121,7 @@ def poll_live(
     tickers: str | None = None,
     cap: int = SEARCH_CAP,
     lang: str = "en",
+    retry_on: str = "sharechatter.operators.calls:ServiceError",
     max_tries: int = calls.MAX_TRIES,
     delay: float = calls.RETRY_DELAY_SECONDS,
     concurrency: int | None = None,
@@ -124,6 +137,7 @@ def poll_live(
         every if continuous else None,
         cap or None,
         _language(lang),
+        retry_on=(resolve_name(retry_on),),
         max_tries=max_tries,
         delay=delay,
         max_concurrency=concurrency,
@@ -156,7 +170,11 @@ def backfill(spark: SparkSession, store: str, archive: str, tickers: str | None
 
 @command
 def screen(
-    spark: SparkSession, feed: str, output: str, max_length: int = LEGACY_TEXT_LIMIT, file_format: FileFormat = "parquet"
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    max_length: int = LEGACY_TEXT_LIMIT,
+    file_format: FileFormat = "parquet",
 ) -> None:
     """Flatten a feed into accepted and rejected rows."""
     screened = screening.screen_posts(read_feed(spark, feed, schemas.DELIVERY, file_format), output, max_length or None)
@@ -173,7 +191,7 @@ def score(
     file_format: Literal["parquet", "json", "archive"] = "parquet",
 ) -> None:
     """Score a random batch of pending accounts from saved answers."""
-    target = Store(spark, store)
+    target = Store.existing(spark, store)
     if file_format == "archive":
         answers = archives.archived_responses(target, json_lines.read_responses(spark, responses))
     else:
@@ -191,7 +209,8 @@ def score_live(
     concurrency: int | None = None,
 ) -> None:
     """Score a random batch of pending accounts with your own client."""
-    scoring.score_accounts_live(Store(spark, store), resolve_name(scorer), budget or None, seed, concurrency)
+    target = Store.existing(spark, store)
+    scoring.score_accounts_live(target, resolve_name(scorer), budget or None, seed, concurrency)
 
 
 @command
@@ -240,7 +259,7 @@ def track_scores(
 ) -> None:
     """Settle pending accounts as scoring answers arrive."""
     answers = stream_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
-    ingestion.apply_scores(Store(spark, store), answers, every if continuous else None).awaitTermination()
+    ingestion.apply_scores(Store.existing(spark, store), answers, every if continuous else None).awaitTermination()
 
 
 @command
@@ -265,13 +284,14 @@ def track_pairs(
 @command
 def refresh_scores(spark: SparkSession, store: str, responses: str, file_format: FileFormat = "parquet") -> None:
     """Replace stale scores and restore suspended accounts from newer answers."""
-    scoring.refresh_scores(Store(spark, store), read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format))
+    answers = read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
+    scoring.refresh_scores(Store.existing(spark, store), answers)
 
 
 @command
 def refresh_counters(spark: SparkSession, store: str, feed: str, file_format: FileFormat = "parquet") -> None:
     """Bring the engagement table up to the latest retweet and like counts."""
-    engagement.refresh_counters(Store(spark, store), read_feed(spark, feed, schemas.DELIVERY, file_format))
+    engagement.refresh_counters(Store.existing(spark, store), read_feed(spark, feed, schemas.DELIVERY, file_format))
 
 
 @command
@@ -283,7 +303,7 @@ def maintain(spark: SparkSession, store: str) -> None:
 @command
 def compact(spark: SparkSession, store: str, table: str) -> None:
     """Rewrite a table in key order and list the folders it no longer needs. Stop its writers first."""
-    tables = Store(spark, store).tables()
+    tables = Store.existing(spark, store).tables()
     if table not in tables:
         raise SystemExit(f"The store has no table {table!r}; it has: {', '.join(tables)}")
     tables[table].compact()
@@ -291,15 +311,21 @@ def compact(spark: SparkSession, store: str, table: str) -> None:
 
 
 @command
-def import_legacy(spark: SparkSession, store: str, dump: str, file_format: FileFormat = "parquet") -> None:
-    """Add the posts of a dump in the older text storage form."""
-    exchange.import_legacy_posts(Store(spark, store), read_feed(spark, dump, schemas.LEGACY_POST, file_format))
+def import_legacy(
+    spark: SparkSession, table: Literal["posts", "accounts"], store: str, dump: str, file_format: FileFormat = "parquet"
+) -> None:
+    """Add the posts or accounts of a dump in the older text storage form."""
+    load, columns = {
+        "posts": (exchange.import_legacy_posts, schemas.LEGACY_POST),
+        "accounts": (exchange.import_legacy_accounts, schemas.LEGACY_ACCOUNT),
+    }[table]
+    load(Store(spark, store), read_feed(spark, current_edition(spark, dump), columns, file_format))
 
 
 @command
 def export_legacy(spark: SparkSession, store: str, output: str, file_format: FileFormat = "parquet") -> None:
     """Export posts and accounts in the older text storage form."""
-    source = Store(spark, store)
+    source = Store.existing(spark, store)
     exchange.export_legacy_posts(source.posts.read(), f"{output}/posts", file_format)
     exchange.export_legacy_accounts(source.accounts.read(), f"{output}/accounts", file_format)
 
@@ -310,22 +336,21 @@ def load_database(spark: SparkSession, store: str) -> None:
     database = jdbc.Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"Name the database in the setting {jdbc.SETTING_PREFIX}url.")
-    exchange.load_database(Store(spark, store), database)
+    exchange.load_database(Store.existing(spark, store), database)
 
 
 @command
 def publish_study(spark: SparkSession, store: str, output: str) -> None:
     """Publish every post with its author's scores, in folders by day."""
-    source = Store(spark, store)
-    exchange.publish_study(source.posts.read(), source.accounts.read(), output)
+    exchange.publish_study(*_main_tables(Store.existing(spark, store)), output)
 
 
 @command
 def status(spark: SparkSession, store: str, account: int | None = None) -> None:
     """Show the table sizes and the scan coverage, or the status of one account."""
-    source = Store(spark, store)
+    source = Store.existing(spark, store)
     if account is None:
-        _emit(counts.table_totals(source.posts.read(), source.accounts.read()))
+        _emit(counts.table_totals(*_main_tables(source)))
         _emit(counts.scan_coverage(source.accounts.read()))
     else:
         _emit(lookup_account(source.accounts.read(), account))
@@ -334,7 +359,7 @@ def status(spark: SparkSession, store: str, account: int | None = None) -> None:
 @command
 def sql(spark: SparkSession, store: str, statement: str, output: str | None = None) -> None:
     """Run a Spark SQL query over the store's tables."""
-    Store(spark, store).register_views()
+    Store.existing(spark, store).register_views()
     _emit(spark.sql(statement), output)
 
 
@@ -343,7 +368,7 @@ def study(
     spark: SparkSession, name: Literal[*STUDIES], store: str, tickers: str | None = None, output: str | None = None
 ) -> None:
     """Run an analysis of the store's posts and accounts."""
-    source = Store(spark, store)
+    source = Store.existing(spark, store)
     inputs = {
         "listing": lambda: read_tickers(spark, tickers or source.ticker_path),
         "posts": source.posts.read,
@@ -353,12 +378,22 @@ def study(
     _emit(STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted}), output)
 
 
+@command
+def learn(spark: SparkSession, model: Literal[*_MODELS], store: str, output: str | None = None) -> None:
+    """Learn a model from the store, save it there, and give its verdicts."""
+    _emit(_MODELS[model](Store.existing(spark, store)), output)
+
+
 @command
 def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a folder of input tables."""
     _emit(QUERIES[name](spark, data_dir), output)
 
 
+def _main_tables(store: Store) -> tuple[DataFrame, DataFrame]:
+    return store.posts.read(), store.accounts.read()
+
+
 def _terms(store: Store, ticker_path: str | None) -> DataFrame:
     return ticker_jobs.load_terms(store.spark, ticker_path or store.ticker_path)
 

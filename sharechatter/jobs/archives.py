@@ -7,14 +7,17 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sharechatter.functions.scores import is_usable
 from sharechatter.jobs.collection import add_posts
 from sharechatter.operators.posts import filter_language
+from sharechatter.operators.ranking import first_per_key
 from sharechatter.operators.search import first_originals, match_terms
+from sharechatter.operators.spans import Span
 from sharechatter.schemas import SCORE_RESPONSE
 from sharechatter.sources.json_lines import DAMAGED, read_posts
 from sharechatter.sources.scratch import stage
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import Span, TableSpec
+from sharechatter.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +53,17 @@ def backfill(store: Store, parsed_lines: DataFrame, terms: DataFrame, lang: str
     """
     payloads = filter_language(quarantine_damaged(store, parsed_lines).where("status = 'ok'"), lang)
     posts = first_originals(match_terms(payloads, terms), ["line_id"], keep=["file_name"])
-    added = add_posts(store, store.posts.absent(posts, Span.of(payloads, "id")))
+    added = add_posts(store, store.posts.absent(posts, Span(payloads, "id")))
     return added.rows.join(posts.select("tweet_id", "file_name"), "tweet_id")
 
 
 def archived_responses(store: Store, parsed_lines: DataFrame) -> DataFrame:
-    """The sound lines of a score archive as responses for the scoring jobs.
+    """The usable lines of a score archive as responses for the scoring jobs.
 
-    Archived answers have no id of their own, so ``response_id`` is a hash of the answer: copies share it,
-    and it settles ties between answers of one instant the same way in every load.
+    Of an account's answers at one instant, the first in reading order counts. Archived answers have no id
+    of their own, so ``response_id`` is a hash of account and instant, the same in every load.
     """
-    fields = [name for name in SCORE_RESPONSE if name != "response_id"]
-    sound = quarantine_damaged(store, parsed_lines).where(~F.col("status").isin(*DAMAGED))
-    return sound.select(F.xxhash64(F.to_json(F.struct(*fields))).alias("response_id"), *fields)
+    call = ["user_id", "requested_at"]
+    usable = quarantine_damaged(store, parsed_lines).where(is_usable())
+    first = first_per_key(usable, call, ["line_id"])
+    return first.withColumn("response_id", F.xxhash64(*call)).select(*SCORE_RESPONSE)

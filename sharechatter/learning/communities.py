@@ -12,6 +12,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.mentions import ticker_mentions
 from sharechatter.sources.scratch import Staged, stage
 
@@ -82,6 +83,6 @@ def _embedding(overlaps: np.ndarray, k: int | None) -> np.ndarray:
 
 
 def _cohesion(interests: DataFrame, members: DataFrame) -> DataFrame:
-    placed = _one_per_ticker(interests).join(members.select("ticker", "group"), "ticker")
+    placed = join_dimension(_one_per_ticker(interests), members.select("ticker", "group"), ["ticker"])
     inside = placed.withColumn("inside", F.count("*").over(Window.partitionBy("user_id", "group")))
     return inside.groupBy("ticker").agg(F.expr("avg(try_divide(inside - 1, breadth - 1)) AS cohesion"))

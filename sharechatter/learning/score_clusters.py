@@ -31,7 +31,9 @@ def cluster_accounts(store: Store, k: int = 5, seed: int = 7) -> DataFrame:
     grouped = _group(points, k, seed)
 
     means = ((F.sum(F.col(name) * F.col("accounts")) / F.sum("accounts")).alias(name) for name in SCORES)
-    groups = grouped.groupBy("group").agg(F.sum("accounts").alias("accounts"), F.min("first_id").alias("first_id"), *means)
+    groups = grouped.groupBy("group").agg(
+        F.sum("accounts").alias("accounts"), F.min("first_id").alias("first_id"), *means
+    )
     number = F.row_number().over(Window.orderBy("raw_eng_overall", "first_id")) - 1
     centres = stage(groups.withColumn("cluster", number)).rows
     store.table(SCORE_CLUSTERS).replace(centres)

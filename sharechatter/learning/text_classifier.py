@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.learning.common import Predictions, author_split, load_model, save_model, words_of
-from sharechatter.operators.mentions import with_class
+from sharechatter.operators.mentions import classed_posts
 from sharechatter.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def learn_text_classifier(posts: DataFrame, accounts: DataFrame, model_path: str
     """
     spark = posts.sparkSession
     label = F.expr("CASE author_class WHEN 'bot' THEN 1 WHEN 'human' THEN 0 END")
-    labelled = with_class(posts, accounts).select(
+    labelled = classed_posts(posts, accounts, "tweet_text_short").select(
         "tweet_id", author_split(F.col("user_id"), label).alias("split"), label.alias("label"), "tweet_text_short"
     )
     worded = _with_words(labelled)

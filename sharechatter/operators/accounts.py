@@ -91,7 +91,7 @@ def first_answers(responses: DataFrame, order: Sequence[str] = ("date_updated_is
 
 def attach_responses(ids: DataFrame, responses: DataFrame) -> DataFrame:
     """The earliest usable answer for each of the ids. An id without one gives no row and stays pending."""
-    return first_answers(responses.join(ids.select("user_id"), "user_id", "left_semi"))
+    return first_answers(responses).join(ids.select("user_id"), "user_id")
 
 
 def latest_successes(responses: DataFrame) -> DataFrame:

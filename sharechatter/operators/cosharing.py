@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.functions.times import MICROS_PER_SECOND, time_slice
-from sharechatter.operators.joins import tiled_join
+from sharechatter.operators.joins import lookup, tiled_join
 from sharechatter.sources.scratch import stage
 
 CO_SHARE_SECONDS = 60
@@ -24,27 +24,19 @@ def repeated_co_shares(posts: DataFrame, within_seconds: int = CO_SHARE_SECONDS)
     back by neither, so the other links find every pair. Only one shared link can then be missing from
     a pair's counts, the less crowded of their two held-back ones, and it is looked up pair by pair.
     """
-    shares = _shares(posts, within_seconds)
-    uses = _link_uses(shares)
-    held_back = uses.groupBy("user_id").agg(F.max(F.struct("crowding", "url")).alias("held"))
-    marked = stage(shares.join(held_back, "user_id")).rows
-
-    searchable = marked.where("url <> held.url")
+    shares = _with_held_back_link(_shares(posts, within_seconds))
+    searchable = shares.where("url <> held.url")
     near = tiled_join(_side(searchable, "a"), _with_adjacent_slots(_side(searchable, "b")), ["url", "slot"])
     meetings = near.where((F.col("user_a") < F.col("user_b")) & _close(within_seconds))
     found = stage(_summary(meetings, F.least("held_a", "held_b")["url"].alias("unchecked_url"))).rows
 
-    lookups = _smaller_side_first(found.select(*_PAIR, F.col("unchecked_url").alias("url")), uses)
-    probes = _with_adjacent_slots(lookups.join(_side(marked, "a"), ["user_a", "url"]))
-    answered = probes.join(_side(marked, "b"), ["user_b", "url", "slot"]).where(_close(within_seconds))
-    rest = _summary(answered.withColumns({"user_a": F.least(*_PAIR), "user_b": F.greatest(*_PAIR)}))
-
+    rest = _checked_one_by_one(found.select(*_PAIR, F.col("unchecked_url").alias("url")), shares, within_seconds)
     totals = found.drop("unchecked_url").unionByName(rest).groupBy(*_PAIR).agg(
         F.sum("shared_links").alias("shared_links"),
         F.sum("post_pairs").alias("post_pairs"),
         F.min("min_gap_micros").alias("min_gap_micros"),
     )
-    return totals.where("shared_links >= 2")
+    return stage(totals.where("shared_links >= 2")).rows
 
 
 def _shares(posts: DataFrame, within_seconds: int) -> DataFrame:
@@ -58,11 +50,29 @@ def _shares(posts: DataFrame, within_seconds: int) -> DataFrame:
     return stage(instants.agg(F.count("*").alias("posts"))).rows
 
 
-def _link_uses(shares: DataFrame) -> DataFrame:
-    """Per account and link: at how many ``instants`` it posted the link, and the link's ``crowding``."""
+def _with_held_back_link(shares: DataFrame) -> DataFrame:
+    """Add ``held``, the account's most crowded link. An account with a single link can have no partner."""
     slots = shares.groupBy("url", "slot").count()
-    crowding = slots.groupBy("url").agg(F.sum(F.col("count").cast("decimal(19)") * F.col("count")).alias("crowding"))
-    return shares.groupBy("user_id", "url").agg(F.count("*").alias("instants")).join(crowding, "url")
+    crowding = slots.groupBy("url").agg(F.sum(F.pow("count", 2)).alias("crowding"))
+    uses = lookup(shares.select("user_id", "url").distinct(), crowding, ["url"], census=shares)
+    most_crowded = F.max(F.struct("crowding", "url"))
+    accounts = uses.groupBy("user_id").agg(most_crowded.alias("held"), F.count("*").alias("links"))
+    held_back = stage(accounts.where("links >= 2").drop("links")).rows
+    return stage(lookup(shares, held_back, ["user_id"])).rows
+
+
+def _checked_one_by_one(questions: DataFrame, shares: DataFrame, within_seconds: int) -> DataFrame:
+    """The co-shares of each given pair on its given link, probing from the account that posted it less."""
+    uses = shares.groupBy("user_id", "url").count()
+    sized = questions
+    for side in "ab":
+        counted = uses.toDF(f"user_{side}", "url", f"uses_{side}")
+        sized = lookup(sized, counted, [f"user_{side}", "url"], census=questions)
+    swapped = "if(uses_a <= uses_b, user_a, user_b) AS user_a", "if(uses_a <= uses_b, user_b, user_a) AS user_b"
+    probing = sized.selectExpr(*swapped, "url")
+    probes = _with_adjacent_slots(probing.join(_side(shares.drop("held"), "a"), ["user_a", "url"]))
+    answered = probes.join(_side(shares.drop("held"), "b"), ["user_b", "url", "slot"]).where(_close(within_seconds))
+    return _summary(answered.withColumns({"user_a": F.least(*_PAIR), "user_b": F.greatest(*_PAIR)}))
 
 
 def _side(shares: DataFrame, side: str) -> DataFrame:
@@ -84,15 +94,3 @@ def _summary(meetings: DataFrame, *per_pair: Column) -> DataFrame:
         F.expr("sum(posts_a * posts_b) AS post_pairs"),
         F.expr("min(abs(at_a - at_b)) AS min_gap_micros"),
     )
-
-
-def _smaller_side_first(lookups: DataFrame, uses: DataFrame) -> DataFrame:
-    """Keep the lookups whose link both accounts posted, with the one that posted it less as ``user_a``."""
-    for side in "ab":
-        counted = uses.selectExpr(f"user_id AS user_{side}", "url", f"instants AS instants_{side}")
-        lookups = lookups.join(counted, [f"user_{side}", "url"])
-    return lookups.selectExpr(
-        "if(instants_a <= instants_b, user_a, user_b) AS user_a",
-        "if(instants_a <= instants_b, user_b, user_a) AS user_b",
-        "url",
-    )

@@ -1,27 +1,27 @@
 """Graph algorithms as repeated joins and aggregations over ``source`` and ``target`` columns.
 
-A node's links are never gathered in one place. Messages to a hub are combined before the shuffle, and
-adaptive execution splits a hub's side of each join. Steps are staged on shared storage, so a lost
-executor costs only the step in progress.
+A node's links are never gathered in one place: a hub is salted in each join, and messages to it are
+combined before the shuffle. Steps are staged on shared storage, so a lost executor costs only the steps
+in progress. Edges are read many times; pass them staged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharechatter.operators.joins import lookup, repeated_lookup
 from sharechatter.sources.scratch import Staged, stage
 
-STEPS_PER_STAGE = 4
+_SPREAD_STEPS_PER_STAGE = 3
 
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each pair of different linked nodes once in either direction."""
-    mirrored = links.where("source <> target").selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    return mirrored.distinct()
+    mirrored = "stack(2, source, target, target, source) AS (source, target)"
+    return links.where("source <> target").selectExpr(mirrored).distinct()
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -36,21 +36,24 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     the same for every node, so they are carried as one number and only received rank is stored.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = stage(links.join(totals, "source").selectExpr("source", "target", "weight / total AS share")).rows
-    ends = shares.selectExpr("stack(2, source, 0, target, 1) AS (node, incoming)")
-    nodes = stage(ends.groupBy("node").agg(F.sum("incoming").alias("in_links")))
-    size = max(nodes.count, 1)
+    shares = stage(lookup(links, totals, ["source"]).selectExpr("source", "target", "weight / total AS share")).rows
+    ends = links.selectExpr("stack(2, source, 0, target, 1) AS (node, incoming)")
+    nodes = ends.groupBy("node").agg(F.sum("incoming").alias("in_links"))
+    size = max(nodes.count(), 1)
 
-    state, common = None, 1 / size
-    received = nodes.rows.selectExpr("node AS source", "0D AS received").where("false")
-    for _ in range(steps):
-        sent = F.col("share") * (common + damping * F.coalesce("received", F.lit(0.0)))
-        messages = shares.join(received, "source", "left").select(F.col("target").alias("source"), sent.alias("sent"))
-        state = _advance(state, messages.groupBy("source").agg(F.sum("sent").alias("received")), sent=F.sum("received"))
-        received, common = state.rows, (1 - damping * (state.metrics["sent"] or 0.0)) / size
+    def rank(common: float) -> Column:
+        return common + damping * F.coalesce("received", F.lit(0.0))
 
-    ranked = nodes.rows.join(received.withColumnRenamed("source", "node"), "node", "left")
-    return ranked.select("node", (common + damping * F.coalesce("received", F.lit(0.0))).alias("rank"), "in_links")
+    state, common = None, 1 / size
+    received = shares.selectExpr("source", "0D AS received").where("false")
+    with repeated_lookup(shares, ["source"]) as along_links:
+        for _ in range(steps):
+            sent = along_links(received, "left").groupBy(F.col("target").alias("source"))
+            summed = sent.agg(F.sum(F.col("share") * rank(common)).alias("received"))
+            state = _advance(state, summed, passed_on=F.sum("received"))
+            received, common = state.rows, (1 - damping * (state.metrics["passed_on"] or 0.0)) / size
+    ranked = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
+    return ranked.select("node", rank(common).alias("rank"), "in_links")
 
 
 def spread_values(edges: DataFrame, known: DataFrame, steps: int) -> DataFrame:
@@ -60,48 +63,55 @@ def spread_values(edges: DataFrame, known: DataFrame, steps: int) -> DataFrame:
     nodes reached, with ``hops``, the step that first reached them. What the known nodes contribute
     never changes, so it is summed once and the steps run over the other nodes' edges alone.
     """
-    into_unknown = edges.join(known.selectExpr("node AS target"), "target", "left_anti")
-    valued = into_unknown.join(known.selectExpr("node AS source", "value"), "source", "left")
+    into_unknown = lookup(edges, known.selectExpr("node AS target"), ["target"], "left_anti")
+    valued = lookup(into_unknown, known.selectExpr("node AS source", "value"), ["source"], "left", census=edges)
     grouped = valued.groupBy("target", F.when(F.isnull("value"), F.col("source")).alias("source"))
     inputs = stage(grouped.agg(F.sum("value").alias("total"), F.count("value").alias("terms"))).rows
     fixed = inputs.where("source IS NULL").selectExpr("target", "total", "terms", "0 AS hops")
-    among_unknown = inputs.where("source IS NOT NULL").select("source", "target")
 
     def average(messages: DataFrame) -> DataFrame:
         means = F.expr("sum(total) / sum(terms) AS value"), F.expr("min(hops) + 1 AS hops")
         return messages.groupBy(F.col("target").alias("source")).agg(*means)
 
-    def step(values: DataFrame) -> DataFrame:
-        passed_on = among_unknown.join(values, "source").selectExpr("target", "value AS total", "1L AS terms", "hops")
-        return average(passed_on.union(fixed))
-
-    return _repeat(average(fixed), step, steps - 1).withColumnRenamed("source", "node")
+    state, values = None, average(fixed)
+    with repeated_lookup(inputs.select("source", "target").dropna(), ["source"]) as among_unknown:
+        for steps_left in reversed(range(steps - 1)):
+            passed_on = among_unknown(values).selectExpr("target", "value AS total", "1L AS terms", "hops")
+            values = average(passed_on.union(fixed))
+            if steps_left % _SPREAD_STEPS_PER_STAGE == 0:
+                state = _advance(state, values)
+                values = state.rows
+    return values.withColumnRenamed("source", "node")
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
-    """``node`` and its exact ``core`` number, for edges given in both directions.
+    """``node``, ``degree`` and its exact ``core`` number, for edges given in both directions.
 
     Every node starts at its degree and repeatedly drops to the largest k for which k of its neighbours
-    stand at k or more (Montresor, De Pellegrini and Miorandi, 2013), until no node drops.
+    stand at k or more (Montresor, De Pellegrini and Miorandi, 2013), until no node drops. A node at 1
+    is settled and lifts nobody higher, so it leaves the loop.
     """
     highest_first = Window.partitionBy("target").orderBy(F.desc("core"))
 
-    def step(bounds: DataFrame) -> DataFrame:
-        # A graph of m edges has at most about sqrt(2m) distinct bounds, which limits a hub's window.
-        histogram = edges.join(bounds, "source").groupBy("target", "core").count()
+    def lowered(messages: DataFrame) -> DataFrame:
+        # A graph of m edges has at most about 2 * sqrt(m) distinct bounds, which limits a hub's window.
+        histogram = messages.groupBy("target", "core").count()
         supported = histogram.select("target", F.least("core", F.sum("count").over(highest_first)).alias("core"))
-        return supported.groupBy(F.col("target").alias("source")).agg(F.max("core").alias("core"))
+        return supported.where("core > 1").groupBy(F.col("target").alias("source")).agg(F.max("core").alias("core"))
 
-    state = stage(degrees(edges).selectExpr("node AS source", "degree AS core"), total=F.sum("core"))
-    while True:
-        before = state.metrics["total"]
-        state = _advance(state, step(step(state.rows)), total=F.sum("core"))
-        if state.metrics["total"] == before:
-            return state.rows.selectExpr("source AS node", "core")
+    start = degrees(edges).where("degree > 1").selectExpr("node AS source", "degree AS core")
+    state, before = stage(start, total=F.sum("core")), None
+    with repeated_lookup(edges, ["source"]) as along_edges:
+        while state.metrics["total"] != before:
+            before = state.metrics["total"]
+            twice = lowered(along_edges(lowered(along_edges(state.rows))))
+            state = _advance(state, twice, total=F.sum("core"))
+    cores = degrees(edges).join(state.rows.withColumnRenamed("source", "node"), "node", "left")
+    return cores.fillna({"core": 1})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the lowest node it is connected to, for edges given in both directions.
+    """``node`` and ``component``, one of the nodes it is connected to, for edges given in both directions.
 
     Each step merges every node into the neighbour, or itself, that comes first in a freshly hashed order.
     That removes a constant share of the nodes whatever the graph's shape, long chains included
@@ -110,22 +120,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, members = None, None
     for step in count():
         choices = edges.selectExpr("target AS node", "explode(array(source, target)) AS choice")
-        merged = stage(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) AS leader")))
-        if members is None:
-            members = merged
-        else:
-            moves = merged.rows.selectExpr("node AS leader", "leader AS moved")
-            followed = members.rows.join(moves, "leader", "left")
-            members = _advance(members, followed.selectExpr("node", "coalesce(moved, leader) AS leader"))
-        for _ in range(2):
-            renamed = edges.join(merged.rows.withColumnRenamed("node", "source"), "source")
-            edges = renamed.selectExpr("target AS source", "leader AS target")
-        remaining = _advance(remaining, edges.where("source <> target").distinct())
-        edges = remaining.rows
+        merged = stage(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) AS component")))
+        members = merged if members is None else _advance(members, _followed(members.rows, merged.rows))
+        remaining = _advance(remaining, _contracted(edges, merged.rows))
         if remaining.count == 0:
-            break
-    lowest = members.rows.groupBy("leader").agg(F.min("node").alias("component"))
-    return members.rows.join(lowest, "leader").select("node", "component")
+            return members.rows
+        edges = remaining.rows
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -135,35 +135,35 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     that brings no further node to its root leaves only cycles.
     """
     start = parents.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done")
-    state = stage(start, done=F.count_if("done"))
-    while state.metrics["done"] < state.count:
+    state, before = stage(start, done=F.count_if("done")), None
+    while state.metrics["done"] not in (state.count, before):
         before = state.metrics["done"]
         above = state.rows.selectExpr("node AS ancestor", "ancestor AS next", "depth AS more", "done AS next_done")
-        jumped = state.rows.where("NOT done").join(above, "ancestor", "left").selectExpr(
+        jumped = lookup(state.rows.where("NOT done"), above, ["ancestor"], "left").selectExpr(
             "node",
             "coalesce(next, ancestor) AS ancestor",
             "depth + coalesce(more, 0) AS depth",
             "coalesce(next_done, true) AS done",
         )
         state = _advance(state, jumped.union(state.rows.where("done")).hint("rebalance"), done=F.count_if("done"))
-        if state.metrics["done"] == before:
-            break
     return state.rows.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
+def _followed(members: DataFrame, merged: DataFrame) -> DataFrame:
+    moves = merged.selectExpr("node AS component", "component AS moved")
+    return lookup(members, moves, ["component"], "left").selectExpr("node", "coalesce(moved, component) AS component")
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    renamed = edges
+    for end in ("source", "target"):
+        renamed = lookup(renamed, merged.toDF(end, f"new_{end}"), [end], census=edges)
+    return renamed.selectExpr("new_source AS source", "new_target AS target").where("source <> target").distinct()
+
+
 def _advance(previous: Staged | None, rows: DataFrame, **metrics: Column) -> Staged:
     """Stage the next state of a loop and free the one it was computed from."""
     state = stage(rows, **metrics)
     if previous is not None:
         previous.discard()
     return state
-
-
-def _repeat(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    state = None
-    for done in range(times):
-        if done and done % STEPS_PER_STAGE == 0:
-            state = _advance(state, rows)
-            rows = state.rows
-        rows = step(rows)
-    return rows

@@ -1,8 +1,15 @@
-"""Joins that stay parallel when one side is small or one key is crowded."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+Adaptive execution splits such a key only if both sides come straight from a shuffle, which is not so
+when rows are joined to their own aggregate. These joins find the hot keys and salt them: a hot key's
+rows are hashed into tiles, and its rows on the other side are copied to each tile.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +17,112 @@ from pyspark.sql import functions as F
 # Rows of a few ids and a short term, up to this many, fit in well under 200 MB.
 BROADCAST_ROWS = 1_000_000
 
-ROWS_PER_TILE = 1_000
+ROWS_PER_LOOKUP_TILE = 100_000
+ROWS_PER_PAIRING_TILE = 1_000
+
+# Only the largest keys are salted. Any other holds under 1/10,000 of the rows and is joined as it is.
+MAX_HOT_KEYS = 10_000
+
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the size is under ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their measured count allows it; otherwise they join by shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
+def is_few(row_count: int) -> bool:
+    """Whether this many narrow rows may be broadcast."""
+    return row_count <= BROADCAST_ROWS
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    table_rows: int | None = None,
+    census: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner join on ``keys`` for sides that can both hold many rows of one key.
+    """An inner, left, semi or anti join of ``rows`` to a ``table`` with one row per key.
+
+    The table is broadcast if its counted ``table_rows`` are few or Spark finds it small. Otherwise hot keys
+    are counted in ``census``, any cheaper source of the same keys, or else in ``rows``. They are salted by
+    a hash of the ``spread_by`` columns, by default all.
+    """
+    census = rows if census is None else census
+    if table_rows is not None and is_few(table_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if is_small(table) or is_small(census.select(*keys)):
+        return rows.join(table, list(keys), how)
+    salting = _Salting(census, keys, ROWS_PER_LOOKUP_TILE)
+    return salting.join(salting.split(rows, spread_by), table, how)
+
+
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A :func:`lookup` in a narrow table, such as the tickers, that is counted if Spark cannot tell it is small."""
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    return lookup(rows, dimension, keys, how, table_rows=dimension.count(), spread_by=spread_by)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[..., DataFrame]]:
+    """A function ``(table, how)`` like :func:`lookup`, for the steps of a loop.
 
-    Such a key yields far more output than its input bytes suggest, so Spark would leave it to one task.
-    Here its left rows are hashed into tiles, and its right rows are sent to each tile.
+    Large ``rows`` are salted, shuffled and sorted once and kept on the executors; each step moves only
+    its table.
     """
-    keys = list(keys)
-    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
-    crowded = sizes.where("_tiles > 1")
-    tiles = F.coalesce("_tiles", F.lit(1))
-    hashed = left.join(crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    copied = right.join(crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = hashed.drop("_tiles").repartition(partitions, *keys, "_tile")
-    return spread.join(copied.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    if is_small(rows):
+        yield lambda table, how="inner": rows.join(table, list(keys), how)
+        return
+    salting = _Salting(rows, keys, ROWS_PER_LOOKUP_TILE)
+    placed = salting.place(rows).sortWithinPartitions(*salting.join_keys).persist()
+    try:
+        yield partial(salting.join, placed)
+    finally:
+        placed.unpersist()
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for sides that can both hold many rows of one key.
+
+    The output of such a key is far larger than its input, so tiles are small, and they are spread over
+    tasks even when the inputs would fit in one.
+    """
+    salting = _Salting(left, keys, ROWS_PER_PAIRING_TILE)
+    return salting.join(salting.place(left) if salting.has_hot_keys else left, right)
+
+
+class _Salting:
+    """The hot keys of some rows, known by their hash, with the number of tiles that each needs."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_tile: int):
+        self._key_hash = F.xxhash64(*keys).alias("_key_hash")
+        sizes = rows.groupBy(self._key_hash).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+        hottest = sizes.where("_tiles > 1").orderBy(F.desc("_tiles")).limit(MAX_HOT_KEYS).toArrow()
+        self.has_hot_keys = hottest.num_rows > 0
+        self.join_keys = [*keys, "_tile"] if self.has_hot_keys else list(keys)
+        self._hot = F.broadcast(rows.sparkSession.createDataFrame(hottest)) if self.has_hot_keys else None
+
+    def split(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        if not self.has_hot_keys:
+            return rows
+        tile = F.pmod(F.xxhash64(*(spread_by or rows.columns)), "_tiles")
+        return self._with_tiles(rows).select(*rows.columns, tile.alias("_tile"))
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.split(rows).repartition(partitions, *self.join_keys)
+
+    def join(self, split_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        if self.has_hot_keys:
+            table = self._with_tiles(table).select(*table.columns, F.expr("explode(sequence(0, _tiles - 1)) AS _tile"))
+        return split_rows.join(table, self.join_keys, how).drop("_tile")
+
+    def _with_tiles(self, rows: DataFrame) -> DataFrame:
+        marked = rows.select("*", self._key_hash).join(self._hot, "_key_hash", "left")
+        return marked.withColumn("_tiles", F.coalesce("_tiles", F.lit(1)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.scores import author_class
 from sharechatter.functions.tags import distinct_upper
+from sharechatter.operators.joins import join_dimension, lookup
 from sharechatter.operators.listing import listed_tickers
 
 
@@ -19,19 +20,31 @@ def symbol_mentions(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def ticker_mentions(posts: DataFrame, listing: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per post and listed ``ticker`` that it names, with the given columns of the post."""
-    mentions = symbol_mentions(posts, *columns).withColumnRenamed("symbol", "ticker")
-    return mentions.join(listed_tickers(listing), "ticker", "left_semi")
-
-
-def with_class(rows: DataFrame, accounts: DataFrame, on: str = "user_id", name: str = "author_class") -> DataFrame:
+    """One row per post and listed ``ticker`` that it names, with ``tweet_id`` and the given columns."""
+    mentions = symbol_mentions(posts, "tweet_id", *columns).withColumnRenamed("symbol", "ticker")
+    return join_dimension(mentions, listed_tickers(listing), ["ticker"], "left_semi")
+
+
+def with_class(
+    rows: DataFrame,
+    accounts: DataFrame,
+    on: str = "user_id",
+    name: str = "author_class",
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Add the class of the account in column ``on``; unregistered and null accounts are ``unscored``.
 
-    Aggregate ``rows`` per account first where that is possible: it shrinks a prolific author's rows
-    before the join. Otherwise adaptive execution splits them.
+    Either aggregate ``rows`` to a bounded number per account first, or pass the posts as ``census``, in
+    which prolific accounts are then found and salted.
     """
     classes = accounts.select(F.col("user_id").alias(on), author_class(F.col("cap_english")).alias(name))
-    return rows.join(classes, on, "left").withColumn(name, F.coalesce(name, F.lit("unscored")))
+    joined = rows.join(classes, on, "left") if census is None else lookup(rows, classes, [on], "left", census=census)
+    return joined.withColumn(name, F.coalesce(name, F.lit("unscored")))
+
+
+def classed_posts(posts: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
+    """``user_id``, ``tweet_id``, the given columns and the ``author_class`` of every post."""
+    return with_class(posts.select("user_id", "tweet_id", *columns), accounts, census=posts)
 
 
 def class_total(kind: str, column: str) -> Column:

@@ -28,6 +28,8 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank
     Spark cuts each task's rows down to ``k`` per key before the shuffle, but only up to a configured
     ``k``. Above it, a pass over salted keys does the same.
     """
+    if k < 1:
+        raise ValueError(f"Cannot keep {k} rows per key.")
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
         rows = _ranked_up_to(rows, [*keys, salt], order, k, rank)

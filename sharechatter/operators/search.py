@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sharechatter.functions import tags
 from sharechatter.functions.text import is_retweet
 from sharechatter.functions.times import parse_created_at
+from sharechatter.operators.joins import is_few, join_dimension
 from sharechatter.operators.posts import drop_retweets, flatten_posts
 from sharechatter.operators.ranking import drop_copies, first_per_key, top_per_key
 
@@ -33,7 +34,8 @@ def match_terms(payloads: DataFrame, terms: DataFrame, kinds: Sequence[str] = ("
         F.min("term_pos").alias("term_pos"), F.min_by("term", "term_pos").alias("term")
     )
     term_keys = F.concat(*(_term_keys(kind) for kind in kinds))
-    return payloads.withColumn("term_key", F.explode(term_keys)).join(first_listings, "term_key")
+    tagged = payloads.withColumn("term_key", F.explode(term_keys))
+    return join_dimension(tagged, first_listings, ["term_key"], spread_by=["id"])
 
 
 def distinct_hits(matches: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -73,10 +75,18 @@ def tag_search_term(hits: DataFrame) -> DataFrame:
     return hits.withColumnRenamed("term", "search_term")
 
 
-def posts_of_hits(payloads: DataFrame, hits: DataFrame) -> DataFrame:
-    """The full post rows for chosen hits, one hit per post, each filled from the delivery it came from."""
-    chosen = payloads.join(tag_search_term(hits).select("arrival_id", "search_term"), "arrival_id")
-    return drop_copies(flatten_posts(chosen, keep=["search_term"]), "tweet_id")
+def posts_of_hits(payloads: DataFrame, hits: DataFrame, most_hits: int) -> DataFrame:
+    """The full post rows for up to ``most_hits`` chosen hits, each filled from the delivery it came from.
+
+    Few hits are broadcast, so that only their payloads are shuffled. Otherwise the payloads are shuffled
+    once, which both drops their copies and places them for the join.
+    """
+    wanted = tag_search_term(hits).select("arrival_id", "search_term")
+    if is_few(most_hits):
+        chosen = drop_copies(payloads.join(F.broadcast(wanted), "arrival_id"), "arrival_id")
+    else:
+        chosen = drop_copies(drop_retweets(payloads, "text"), "arrival_id").join(wanted, "arrival_id")
+    return flatten_posts(chosen, keep=["search_term"])
 
 
 def first_originals(matches: DataFrame, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

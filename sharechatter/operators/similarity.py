@@ -4,85 +4,104 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharechatter.operators.joins import tiled_join
+from sharechatter.operators.joins import lookup, tiled_join
 from sharechatter.sources.scratch import stage
 
 # Up to this many sets that meet on one rare token are compared directly; more are first split by MinHash.
-DIRECT_COMPARISON_LIMIT = 200
+DIRECT_COMPARISON_LIMIT = 500
 
 _HASHES_PER_BAND = 4
 _MISS_RATE_AT_THRESHOLD = 0.02
 
+# What travels with a set: its id, its number of tokens, and one bit flipped per token.
+_SET = ["set_id", "size", "bits"]
 
-def similar_sets(members: DataFrame, threshold: float, direct_limit: int = DIRECT_COMPARISON_LIMIT) -> DataFrame:
+
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, direct_limit: int = DIRECT_COMPARISON_LIMIT
+) -> DataFrame:
     """``set_a`` below ``set_b``, ``common`` and ``jaccard``, from distinct rows of ``set_id`` and ``token``.
 
-    Every returned figure is exact and at least ``threshold``, and equal sets are always returned.
+    Sets of at least ``min_size`` tokens take part. Every returned similarity is exact and reaches
+    ``threshold``, and equal sets are always returned.
 
     1. Equal sets are searched as one, so a group of copies costs no more than its output.
     2. Two similar sets share one of their rarest tokens (Chaudhuri, Ganti and Kaushik, 2006), so only
        those are joined on, and a token that everyone has pairs nobody.
     3. Sets whose rarest tokens are still crowded meet through MinHash bands instead. Only here can a pair
        be missed: 2% at the threshold, and far fewer above it.
+    4. Sizes and bit patterns rule out most pairs inside the join, before any is shuffled or counted.
     """
     members = stage(members).rows
-    copies = stage(_with_representative(members)).rows
-    sizes = copies.where("set_id = representative").select("set_id", "size")
-    tokens = members.join(sizes, "set_id")
+    copies = stage(_with_representative(members, min_size)).rows
+    tokens = stage(lookup(members, copies.where("set_id = representative").select(*_SET), ["set_id"])).rows
+    similar = _measured(_candidates(tokens, threshold, direct_limit), tokens).where(F.col("jaccard") >= threshold)
+    equal = copies.where("set_id <> representative").selectExpr(
+        "representative AS set_a", "representative AS set_b", "size AS common", "1D AS jaccard"
+    )
+    return _for_all_copies(stage(similar.unionByName(equal.distinct())).rows, copies)
+
+
+def _with_representative(members: DataFrame, min_size: int) -> DataFrame:
+    """Each set with its ``representative``, the lowest set with the same 128-bit fingerprint."""
+    sets = members.groupBy("set_id").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_xor(shiftleft(1L, pmod(hash(token), 64))) AS bits"),
+        *(F.expr(f"bit_xor(xxhash64({seed}, token)) AS hash_{seed}") for seed in (1, 2)),
+    )
+    large, fingerprint = sets.where(F.col("size") >= min_size), ["size", "bits", "hash_1", "hash_2"]
+    lowest = large.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"))
+    return lookup(large, lowest, fingerprint).select(*_SET, "representative")
+
 
+def _candidates(tokens: DataFrame, threshold: float, direct_limit: int) -> DataFrame:
     rarest = stage(_rarest_tokens(tokens, threshold)).rows
-    crowded = stage(rarest.groupBy("token").count().where(F.col("count") > direct_limit))
-    quiet = rarest.join(crowded.rows, "token", "left_anti")
+    crowded = rarest.groupBy("token").count().where(F.col("count") > direct_limit)
+    quiet = lookup(rarest, crowded, ["token"], "left_anti")
     met = _side(quiet, "a").join(_side(quiet, "b"), "token").drop("token")
-    if crowded.count:
-        in_crowds = rarest.join(crowded.rows, "token", "left_semi").select("set_id").distinct()
-        bands = stage(_minhash_bands(tokens.join(in_crowds, "set_id"), threshold)).rows
+    if not crowded.isEmpty():
+        in_crowds = lookup(rarest, crowded, ["token"], "left_semi").select("set_id").distinct()
+        bands = stage(_minhash_bands(lookup(tokens, in_crowds, ["set_id"]), threshold)).rows
         met = met.unionByName(tiled_join(_side(bands, "a"), _side(bands, "b"), ["bucket"]).drop("bucket"))
-
     smaller_first = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
-    candidates = met.where(smaller_first & (F.col("size_a") / F.col("size_b") >= threshold)).distinct()
-    similar = _measured(candidates, members).where(F.col("jaccard") >= threshold)
-    equal = copies.where("set_id <> representative").selectExpr(
-        "representative AS set_a", "representative AS set_b", "size AS common", "1D AS jaccard"
-    )
-    return _for_all_copies(stage(similar.unionByName(equal.distinct())).rows, copies)
+    return met.where(smaller_first & (_highest_possible() >= threshold)).drop("bits_a", "bits_b").distinct()
 
 
-def _with_representative(members: DataFrame) -> DataFrame:
-    """Each set's ``size`` and ``representative``, the lowest set with the same 128-bit fingerprint."""
-    fingerprint = ["size", "hash_1", "hash_2"]
-    hashes = (F.expr(f"bit_xor(xxhash64({seed}, token)) AS hash_{seed}") for seed in (1, 2))
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *hashes)
-    lowest = sets.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"))
-    return sets.join(lowest, fingerprint).select("set_id", "size", "representative")
+def _highest_possible() -> Column:
+    """An upper bound of the similarity: every differing bit takes a token that only one of the sets has."""
+    apart = F.expr("greatest(bit_count(bits_a ^ bits_b), abs(size_a - size_b))")
+    together = F.col("size_a") + F.col("size_b")
+    return (together - apart) / (together + apart)
 
 
 def _rarest_tokens(tokens: DataFrame, threshold: float) -> DataFrame:
     """Each set's rarest tokens: so many that the others alone cannot reach the threshold."""
-    rated = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("frequency")), "token")
+    rated = lookup(tokens, tokens.groupBy("token").agg(F.count("*").alias("frequency")), ["token"])
     histogram = rated.groupBy("set_id", "size", "frequency").count()
     this_common_or_more = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("frequency")))
     needed = histogram.withColumn("reach", this_common_or_more / F.col("size")).where(F.col("reach") >= threshold)
     cutoffs = needed.groupBy("set_id").agg(F.max("frequency").alias("cutoff"))
-    return rated.join(cutoffs, "set_id").where("frequency BETWEEN 2 AND cutoff").select("set_id", "size", "token")
+    rare = lookup(rated, cutoffs, ["set_id"], census=tokens).where("frequency BETWEEN 2 AND cutoff")
+    return rare.select(*_SET, "token")
 
 
 def _minhash_bands(tokens: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(-math.log(_MISS_RATE_AT_THRESHOLD) / threshold**_HASHES_PER_BAND)
     banded = tokens.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = (F.expr(f"min(xxhash64(band, {index}, token))") for index in range(_HASHES_PER_BAND))
-    return banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    return banded.groupBy(*_SET, "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
 def _side(sets: DataFrame, side: str) -> DataFrame:
-    return sets.withColumnsRenamed({"set_id": f"set_{side}", "size": f"size_{side}"})
+    return sets.withColumnsRenamed({"set_id": f"set_{side}", "size": f"size_{side}", "bits": f"bits_{side}"})
 
 
-def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _measured(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     """Count the common tokens by looking each token of the smaller set up in the larger."""
+    members = tokens.select("set_id", "token")
     probes = candidates.join(_side(members, "a"), "set_a")
     shared = probes.join(_side(members, "b"), ["set_b", "token"], "left_semi")
     counted = shared.groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count("*").alias("common"))

@@ -18,6 +18,11 @@ def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.profile_history(read_table(spark, data_dir, "raw_posts"))
 
 
+def account_creation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors and bots by the month their accounts were made."""
+    return authors.creation_cohorts(*read_tables(spark, data_dir, "stored_posts", "accounts"))
+
+
 def market_hours_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """When bots and people post, in the exchange's local time."""
     return authors.market_hours(*read_tables(spark, data_dir, "stored_posts", "accounts"))

@@ -49,16 +49,30 @@ AUTHOR_PROFILE_HISTORY = f"""
             ["user".screen_name, "user".name, "user".location, "user".description] AS profile
         FROM deliveries WHERE user_id IS NOT NULL),
     compared AS (
-        SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY seen_at, arrival_id) AS changed
+        SELECT *,
+            profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY seen_at, arrival_id) AS changed
         FROM seen),
     numbered AS (
-        SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY user_id ORDER BY seen_at, arrival_id))::INT AS version_no
+        SELECT *,
+            (count(*) FILTER (changed) OVER (PARTITION BY user_id ORDER BY seen_at, arrival_id))::INT AS version_no
         FROM compared)
     SELECT user_id, version_no, profile[1] AS screen_name, profile[2] AS name, profile[3] AS location,
         profile[4] AS description, min(seen_at) AS valid_from,
         lead(min(seen_at)) OVER (PARTITION BY user_id ORDER BY version_no) AS valid_to, count(*) AS sightings
     FROM numbered GROUP BY user_id, version_no, profile"""
 
+ACCOUNT_CREATION_COHORTS = f"""
+    WITH {POSTS},
+    people AS (
+        SELECT author_class, min({utc("date_user_created")}) AS registered, min(created_at) AS first_post, count(*) AS n
+        FROM posts WHERE user_id IS NOT NULL GROUP BY user_id, author_class)
+    SELECT date_trunc('month', registered)::DATE AS cohort, count(*) AS authors, sum(n)::BIGINT AS posts,
+        count(*) FILTER (author_class = 'bot') AS bot_authors,
+        count(*) FILTER (author_class = 'human') AS human_authors,
+        avg({whole_seconds("registered", "first_post")}) / 86400 AS mean_days_to_first_post,
+        bot_authors / nullif(bot_authors + human_authors, 0) AS bot_share
+    FROM people GROUP BY cohort"""
+
 MARKET_HOURS_ACTIVITY = f"""
     WITH {POSTS},
     shifted AS (
@@ -87,7 +101,8 @@ LINK_HOST_BOT_MIX = f"""
 
 HUMAN_RESPONSE_TO_BOT_POSTS = f"""
     WITH {MENTIONS},
-    timed AS (SELECT symbol, tweet_id, author_class, epoch_us(created_at) AS t FROM mentions WHERE created_at IS NOT NULL),
+    timed AS (
+        SELECT symbol, tweet_id, author_class, epoch_us(created_at) AS t FROM mentions WHERE created_at IS NOT NULL),
     around AS (
         SELECT b.symbol, count(*) FILTER (h.t < b.t) AS earlier, count(*) FILTER (h.t > b.t) AS later
         FROM timed b

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter.analytics import authors as author_studies
-from sharechatter.analytics import coordination, network, scores, sketches, tickers
+from sharechatter.analytics import coordination, network, scores, sketches, tickers, validity
 from sharechatter.analytics.collection import integrity_audit
 from sharechatter.learning.communities import ticker_communities
 from sharechatter.plans import authors, collection, exchange, models, scoring, shares, streams
@@ -35,6 +35,7 @@ STUDIES: dict[str, Callable[..., DataFrame]] = {
         tickers.human_response,
         ticker_communities,
         author_studies.activity_profiles,
+        author_studies.creation_cohorts,
         author_studies.market_hours,
         author_studies.activity_cube,
         author_studies.link_hosts,
@@ -50,6 +51,9 @@ STUDIES: dict[str, Callable[..., DataFrame]] = {
         scores.histograms,
         scores.model_agreement,
         sketches.follower_quantiles,
+        validity.bot_share_uncertainty,
+        validity.search_term_undercount,
+        validity.scan_priorities,
         integrity_audit,
     )
 }

@@ -48,7 +48,9 @@ def collect_posts_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.maintain(store)
     replay(lambda stream: follow_rounds(store, terms, lambda: deliveries, stream), notices)
     final = store.posts.read().join(store.table(collection.POST_ROUNDS).read(), "tweet_id", "left")
-    return final.select("tweet_id", "round_no", "search_term", "user_id", "created_at", "retweet_count", "favorite_count")
+    return final.select(
+        "tweet_id", "round_no", "search_term", "user_id", "created_at", "retweet_count", "favorite_count"
+    )
 
 
 def listing_to_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

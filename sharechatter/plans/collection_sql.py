@@ -118,7 +118,8 @@ ROUND_START_MAINTENANCE = f"""
     sizes AS (
         SELECT (SELECT count(*) FROM stored_posts) AS posts_before, (SELECT count(*) FROM kept) AS posts_after,
             (SELECT count(*) FROM accounts) AS accounts_before,
-            (SELECT count(user_id) FROM (SELECT user_id FROM accounts UNION SELECT user_id FROM kept)) AS accounts_after)
+            (SELECT count(user_id) FROM (SELECT user_id FROM accounts UNION SELECT user_id FROM kept))
+                AS accounts_after)
     SELECT posts_before, posts_before - posts_after AS retweets_purged, posts_after,
         accounts_before, accounts_after - accounts_before AS accounts_added, accounts_after
     FROM sizes"""
@@ -179,7 +180,8 @@ COLLECTION_FUNNEL = f"""
         FROM deliveries),
     judged AS (
         SELECT round_no,
-            coalesce(dropped, if(arrival_id = min(arrival_id) OVER (PARTITION BY id, dropped), 'new', 'repeat')) AS outcome
+            coalesce(dropped, if(arrival_id = min(arrival_id) OVER (PARTITION BY id, dropped), 'new', 'repeat'))
+                AS outcome
         FROM screened)
     SELECT round_no, outcome, count(*) AS arrivals, count(*) / sum(count(*)) OVER (PARTITION BY round_no) AS round_share
     FROM judged GROUP BY round_no, outcome"""

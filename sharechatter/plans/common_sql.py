@@ -12,9 +12,9 @@ def utc(instant: str) -> str:
 
 def wire_time(text: str) -> str:
     """A time in the search service's form, or null."""
-    return f"""
-        CASE WHEN regexp_full_match({text}, '[A-Za-z]{{3}} [A-Z][a-z]{{2}} \\d\\d \\d\\d:\\d\\d:\\d\\d [+-]\\d{{4}} \\d{{4}}')
-        THEN {utc(f"try_strptime(substr({text}, 5), '%b %d %H:%M:%S %z %Y')")} END"""
+    form = r"[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}"
+    parsed = f"try_strptime(substr({text}, 5), '%b %d %H:%M:%S %z %Y')"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN {utc(parsed)} END"
 
 
 def retweet(text: str) -> str:
@@ -107,7 +107,8 @@ FLAT_POST = f"""
     [h.text FOR h IN entities.hashtags] AS hashtags, [s.text FOR s IN entities.symbols] AS cashtags"""
 
 
-def _score_field(column: str) -> str:
+def score_field(column: str) -> str:
+    """The path within a scoring result that a score column copies."""
     if column.startswith("cap_"):
         return column.replace("_", ".")
     scale, model, category = column.split("_")
@@ -120,7 +121,7 @@ ANSWERS = f"""
         SELECT DISTINCT response_id, user_id, error, result.user.user_data.id_str AS id_str,
             result.user.user_data.screen_name AS screen_name, result.user.majority_lang AS majority_lang,
             {utc("requested_at")} AS date_updated_iso, floor(epoch(requested_at))::BIGINT AS date_updated_unix,
-            {", ".join(f"result.{_score_field(name)} AS {name}" for name in SCORE_COLUMNS)}
+            {", ".join(f"result.{score_field(name)} AS {name}" for name in SCORE_COLUMNS)}
         FROM score_responses)"""
 
 EARLIEST_ANSWERS = f"""{ANSWERS},

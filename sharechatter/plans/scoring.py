@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharechatter.analytics import scores as reports
+from sharechatter.analytics.validity import scan_priorities
 from sharechatter.functions.scores import scan_status
 from sharechatter.jobs import scoring
-from sharechatter.jobs.archives import quarantine_damaged
+from sharechatter.jobs.archives import archived_responses, quarantine_damaged
 from sharechatter.operators import accounts, counts
 from sharechatter.operators.recorded_calls import recorded_scorer, with_recorded_response
 from sharechatter.sources import json_lines
@@ -42,6 +43,13 @@ def score_accounts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table after every pending account is settled from the archived scoring answers."""
+    store, lines = working_store(spark, data_dir), read_table(spark, data_dir, "score_lines")
+    scoring.score_accounts(store, archived_responses(store, json_lines.parse_score_lines(lines)), budget=None)
+    return store.accounts.read()
+
+
 def score_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a scorer that replays the logged responses answers for every pending account."""
     store = working_store(spark, data_dir)
@@ -98,6 +106,11 @@ def sample_pending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.sample_pending(read_table(spark, data_dir, "accounts"), seed=SEED)
 
 
+def pending_scan_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending accounts in the order in which scans would settle the most posts."""
+    return scan_priorities(*read_tables(spark, data_dir, "stored_posts", "accounts"))
+
+
 def guard_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every requested account, whether a paid scoring call is due."""
     return accounts.request_statuses(*read_tables(spark, data_dir, "score_responses", "accounts"))

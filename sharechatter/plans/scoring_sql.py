@@ -7,6 +7,7 @@ from sharechatter.plans.common_sql import (
     REGISTRY,
     json_integer,
     json_lines,
+    score_field,
     settled,
     utc,
     within,
@@ -24,7 +25,8 @@ def _draw(run_no: int) -> str:
             SELECT user_id, {run_no} AS run_no FROM pending_{run_no}
             QUALIFY row_number() OVER (ORDER BY md5('{run_no}:' || user_id)) <= (SELECT budget FROM budget)),
         pending_{run_no + 1} AS (
-            SELECT user_id FROM pending_{run_no} EXCEPT SELECT user_id FROM draw_{run_no} JOIN earliest USING (user_id))"""
+            SELECT user_id FROM pending_{run_no}
+            EXCEPT SELECT user_id FROM draw_{run_no} JOIN earliest USING (user_id))"""
 
 
 SAMPLE_PENDING_ACCOUNTS = """
@@ -52,7 +54,8 @@ SCORE_ACCOUNTS_RESUME = f"""
 RECORDED_ANSWERS = f"""
     WITH {ANSWERS},
     recorded AS (
-        SELECT * FROM answers QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_updated_iso, response_id) = 1)
+        SELECT * FROM answers
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_updated_iso, response_id) = 1)
     SELECT a.user_id, if(r.response_id IS NULL, 'no answer', r.error) AS error,
         s.id_str, s.cap_english, s.cap_universal, s.raw_eng_overall
     FROM accounts a
@@ -72,24 +75,46 @@ REFRESH_ACCOUNT_SCORES = f"""
     FROM registry a
     LEFT JOIN latest r ON r.user_id = a.user_id AND coalesce(a.date_updated_iso < r.date_updated_iso, true)"""
 
-READ_SCORE_LINES = f"""
-    WITH decoded AS (
-        SELECT line, j, {json_integer("$.user_id")} AS user_id,
+_SCORE_LINES = f"""
+    decoded AS (
+        SELECT line_id, line, j, {json_integer("$.user_id")} AS user_id,
             CASE WHEN regexp_matches(j ->> '$.requested_at', 'T.*(Z|[+-]\\d\\d(:?\\d\\d)?)$')
                 THEN {utc("TRY_CAST(j ->> '$.requested_at' AS TIMESTAMPTZ)")} END AS requested_at,
             j ->> '$.error' AS error, j ->> '$.result.user.user_data.id_str' AS id_str,
-            {_json_number("$.result.cap.english")} AS cap_english,
-            {_json_number("$.result.raw_scores.universal.overall")} AS raw_universal_overall
-        FROM ({json_lines("score_lines")}))
+            j ->> '$.result.user.user_data.screen_name' AS screen_name,
+            j ->> '$.result.user.majority_lang' AS majority_lang,
+            {", ".join(f"{_json_number(f'$.result.{score_field(name)}')} AS {name}" for name in SCORE_COLUMNS)}
+        FROM ({json_lines("score_lines")}))"""
+
+READ_SCORE_LINES = f"""
+    WITH {_SCORE_LINES}
     SELECT CASE WHEN error IS NOT NULL THEN 'error' WHEN id_str IS NOT NULL THEN 'scored' ELSE 'empty' END AS status,
-        * EXCLUDE (line, j)
+        user_id, requested_at, error, id_str, cap_english, raw_universal_overall
     FROM decoded WHERE user_id IS NOT NULL AND requested_at IS NOT NULL
     UNION ALL BY NAME
     SELECT if(j IS NULL, 'malformed', 'incomplete') AS status, line AS bad_line
     FROM decoded WHERE user_id IS NULL OR requested_at IS NULL"""
 
+BACKFILL_SCORE_ARCHIVE = f"""
+    WITH {REGISTRY}, {_SCORE_LINES},
+    earliest AS (
+        SELECT *, line_id AS response_id, requested_at AS date_updated_iso,
+            floor(epoch(requested_at))::BIGINT AS date_updated_unix
+        FROM decoded WHERE requested_at IS NOT NULL AND (error IS NOT NULL OR id_str IS NOT NULL)
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY requested_at, line_id) = 1)
+    SELECT a.user_id, {settled(*ANSWER)}, a.botolite_bs
+    FROM registry a LEFT JOIN earliest r ON r.user_id = a.user_id AND a.id_str IS NULL"""
+
 FLATTEN_SCORE_RESPONSES = f"WITH {ANSWERS} SELECT * FROM answers"
 
+PENDING_SCAN_PRIORITIES = """
+    WITH pending AS (
+        SELECT user_id, count(tweet_id) AS posts FROM accounts LEFT JOIN stored_posts USING (user_id)
+        WHERE id_str IS NULL GROUP BY user_id)
+    SELECT user_id, posts, rank() OVER from_top AS priority, count(*) OVER from_top AS scans_needed,
+        sum(posts) OVER from_top / nullif(sum(posts) OVER (), 0) AS posts_covered
+    FROM pending WINDOW from_top AS (ORDER BY posts DESC)"""
+
 GUARD_SCORE_REQUESTS = """
     SELECT r.user_id, count(DISTINCT response_id) AS requests, a.id_str,
         CASE WHEN a.user_id IS NULL THEN 'unknown' WHEN a.id_str IS NULL THEN 'pending'
@@ -101,7 +126,8 @@ SCAN_COVERAGE = f"""
     SELECT count(*) AS total, count(id_str) AS scanned, count(*) - count(id_str) AS pending,
         count(*) FILTER (id_str = 'suspended') AS suspended, count(*) FILTER (id_str <> 'suspended') AS scored,
         count(*) FILTER (id_str <> 'suspended' AND {LACKS_A_SCORE}) AS incomplete,
-        count(id_str) / nullif(count(*), 0) AS scanned_share, ceil((count(*) - count(id_str)) / 50000)::BIGINT AS runs_left
+        count(id_str) / nullif(count(*), 0) AS scanned_share,
+        ceil((count(*) - count(id_str)) / 50000)::BIGINT AS runs_left
     FROM accounts"""
 
 SCORE_HISTOGRAMS = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharechatter.analytics import listings, sketches, tickers
+from sharechatter.analytics import listings, sketches, tickers, validity
 from sharechatter.sources.datasets import empty_store, read_table, read_tables
 
 
@@ -28,6 +28,16 @@ def ticker_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.bot_share(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))
 
 
+def ticker_bot_share_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far unscored and dominant authors could move each share's bot share."""
+    return validity.bot_share_uncertainty(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))
+
+
+def search_term_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each share's posts are credited to another search term."""
+    return validity.search_term_undercount(*read_tables(spark, data_dir, "listing", "stored_posts"))
+
+
 def ticker_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily panel per ticker, to set beside market data."""
     return tickers.daily_activity(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))

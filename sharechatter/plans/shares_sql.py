@@ -23,7 +23,8 @@ DEDUP_LISTING_BY_COMPANY = f"""
 
 LISTING_CHANGES = f"""
     WITH {_EDITIONS},
-    steps AS (SELECT edition, lag(edition) OVER (ORDER BY edition) AS previous FROM editions QUALIFY previous IS NOT NULL),
+    steps AS (
+        SELECT edition, lag(edition) OVER (ORDER BY edition) AS previous FROM editions QUALIFY previous IS NOT NULL),
     touched AS (SELECT DISTINCT s.*, ticker FROM steps s JOIN listed l ON l.edition IN (s.edition, s.previous))
     SELECT t.edition, t.ticker,
         CASE WHEN o.ticker IS NULL THEN 'added' WHEN n.ticker IS NULL THEN 'removed' ELSE 'changed' END AS change,
@@ -51,6 +52,24 @@ TICKER_BOT_SHARE = f"""
         avg(cap_english) FILTER (author_class <> 'unscored') AS mean_cap
     FROM tickers LEFT JOIN mentions ON symbol = ticker GROUP BY ticker"""
 
+TICKER_BOT_SHARE_UNCERTAINTY = f"""
+    WITH {TICKER_MENTIONS},
+    labelled AS (SELECT ticker, user_id, CASE author_class WHEN 'bot' THEN 1 WHEN 'human' THEN 0 END AS y FROM talk),
+    per_author AS (
+        SELECT ticker, y, share, count(*) AS n, count(y) AS scored
+        FROM (SELECT *, avg(y) OVER (PARTITION BY ticker) AS share FROM labelled) GROUP BY ticker, user_id, y, share)
+    SELECT ticker, sum(n)::BIGINT AS posts, count(y) AS scored_authors, share AS bot_share,
+        sum(n * coalesce(y, 0)) / sum(n) AS lowest_share, sum(n * coalesce(y, 1)) / sum(n) AS highest_share,
+        sqrt(count(y) * var_samp(n * (y - share))) / sum(scored) AS standard_error,
+        sum(scored) ** 2 / nullif(sum(scored * scored), 0) AS effective_authors
+    FROM per_author GROUP BY ticker, share"""
+
+SEARCH_TERM_UNDERCOUNT = f"""
+    WITH {TICKER_MENTIONS}
+    SELECT ticker, count(*) AS posts, count(*) FILTER (upper(search_term) = '$' || ticker) AS credited_posts,
+        1 - credited_posts / count(*) AS missed_share
+    FROM talk GROUP BY ticker"""
+
 TICKER_DAILY_ACTIVITY = f"""
     WITH {_DAYS},
     calendar AS (

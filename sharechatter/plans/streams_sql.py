@@ -57,7 +57,8 @@ STREAM_AUTHOR_SESSIONS = f"""
         SELECT DISTINCT user_id, id, written_at FROM deliveries
         WHERE user_id IS NOT NULL AND id IS NOT NULL AND written_at IS NOT NULL),
     paused AS (
-        SELECT *, epoch(written_at) - epoch(lag(written_at) OVER (PARTITION BY user_id ORDER BY written_at, id)) AS pause
+        SELECT *,
+            epoch(written_at) - epoch(lag(written_at) OVER (PARTITION BY user_id ORDER BY written_at, id)) AS pause
         FROM posts),
     numbered AS (
         SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY written_at, id) AS session

@@ -11,8 +11,15 @@ _NEVER_TOO_OLD = "36500d"
 
 
 def read_feed(spark: SparkSession, folder: str, columns: Columns, file_format: str = "parquet") -> DataFrame:
-    """Everything a feed holds now, in ``parquet`` or ``json`` (JSON Lines), with its declared columns."""
-    return spark.read.schema(ddl(columns)).option("recursiveFileLookup", True).load(folder, file_format)
+    """Everything a feed holds now, in ``parquet`` or ``json`` (JSON Lines), with its declared columns.
+
+    Spark reads absent columns as null, so files of another kind are recognised by their missing key.
+    """
+    rows = spark.read.schema(ddl(columns)).option("recursiveFileLookup", True).load(folder, file_format)
+    key = rows.columns[0]
+    if rows.select(key).dropna().isEmpty() and not rows.isEmpty():
+        raise ValueError(f"No row under {folder} has a value for {key}; are these the right files and format?")
+    return rows
 
 
 def stream_feed(

@@ -66,9 +66,9 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     if configured := Database.from_settings(spark):
         yield configured
         return
-    if not is_single_machine(spark):
+    scheme, _, folder = files.absolute(spark, scratch_path(spark, "database")).partition(":")
+    if not (is_single_machine(spark) and scheme == "file"):
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that every executor can reach.")
-    folder = files.locate(spark, scratch_path(spark, "database"))[1].toUri().getPath()
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
     try:
         yield Database(f"jdbc:derby:{folder};create=true")

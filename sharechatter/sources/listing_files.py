@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sharechatter.operators.ranking import number_rows
 from sharechatter.sources.commits import current_edition, new_edition
@@ -24,8 +25,11 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export of the sheet as text, so ``007`` stays ``007``, with ``row_pos`` in sheet order.
 
-    An export in several files is read in the order of their names.
+    An export in several files is read in the order of their names. A path ending in ``.parquet`` is taken
+    as a listing table that already has its ``row_pos``.
     """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).withColumnsRenamed(_NAMES)
     cells = spark.read.options(**_CSV, multiLine=True).csv(path)
     placed = cells.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("_line"))
     numbered = number_rows(placed, F.col("file_path"), ["_line"], "row_pos")
@@ -51,6 +55,7 @@ def write_tickers(tickers: DataFrame, path: str) -> str:
 
 def read_tickers(spark: SparkSession, path: str) -> DataFrame:
     """Read a ticker file: one kept by :func:`write_tickers`, or a plain CSV in the same layout."""
-    sheet = spark.read.options(**_CSV, multiLine=True).csv(current_edition(spark, path))
-    named = sheet.withColumnsRenamed({sheet.columns[0]: "term_pos", **_NAMES})
-    return named.withColumn("term_pos", F.col("term_pos").cast("bigint"))
+    reader, folder = spark.read.options(**_CSV, multiLine=True), current_edition(spark, path)
+    _, *cells = reader.csv(folder).schema
+    sheet = reader.schema(StructType([StructField("", LongType()), *cells])).csv(folder)
+    return sheet.withColumnsRenamed({"": "term_pos", **_NAMES})

@@ -29,6 +29,13 @@ class Store:
         self.posts = self.table(POSTS, posts_origin)
         self.accounts = self.table(ACCOUNTS, accounts_origin)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Store:
+        """Open a store that must be there already, so that a mistyped path is not taken for an empty one."""
+        if not files.exists(spark, f"{root}/{POSTS.name}/{DEFINITION_FILE}"):
+            raise FileNotFoundError(f"There is no store at {root}.")
+        return cls(spark, root)
+
     @property
     def ticker_path(self) -> str:
         """Where the store keeps its ticker file."""

@@ -7,11 +7,11 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharechatter.functions.times import MICROS_PER_SECOND
 from sharechatter.operators.ranking import first_per_key
+from sharechatter.operators.spans import Span
 from sharechatter.schemas import Columns, ddl
 from sharechatter.sources import files
 from sharechatter.sources.commits import APPEND, REPLACE, UPSERT, CommitLog
@@ -32,30 +32,6 @@ class TableSpec:
     keys: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Span:
-    """The lowest and highest value of a column, as constants. Both are null if it has no values."""
-
-    low: Column
-    high: Column
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> Span:
-        """Measure a column of integers."""
-        return cls(*map(F.lit, rows.agg(F.min(column), F.max(column)).first()))
-
-    @classmethod
-    def of_times(cls, rows: DataFrame, column: str, margin_seconds: int = 0) -> Span:
-        """Measure a column of instants, and add a margin on either side."""
-        margin = margin_seconds * MICROS_PER_SECOND
-        ends = rows.agg(F.unix_micros(F.min(column)) - margin, F.unix_micros(F.max(column)) + margin).first()
-        return cls(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))
-
-    def holds(self, column: str) -> Column:
-        """A filter that Parquet can answer from its statistics, skipping files outside the span."""
-        return F.col(column).between(self.low, self.high)
-
-
 class Table:
     """A table whose every write is all-or-nothing.
 
@@ -99,8 +75,8 @@ class Table:
         If their first key column is known to lie ``within`` a span, only that part of the table is read.
         With keys that rise over time, a batch is then compared with the recent past and not with all of it.
         """
-        stored = self.read() if within is None else self.read().where(within.holds(self.keys[0]))
-        return rows.join(stored.select(*self.keys), self.keys, "left_anti")
+        stored = self.read().select(*self.keys)
+        return rows.join(within.narrow(stored, self.keys[0]) if within else stored, self.keys, "left_anti")
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows, matching columns by name. Pass them through :meth:`absent` to keep keys unique."""

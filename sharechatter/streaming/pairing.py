@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.functions.times import DAY_SECONDS, MICROS_PER_SECOND, seconds_between
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.posts import identified
+from sharechatter.operators.spans import Span
 from sharechatter.operators.timelines import next_match
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import Span, TableSpec
+from sharechatter.sources.tables import TableSpec
 from sharechatter.streaming.batches import for_each_batch
 
 _ARRIVAL = {"arrival_id": "bigint", "tweet_id": "bigint", "user_id": "bigint", "fetched_at": "timestamp"}
@@ -39,13 +41,13 @@ def pair_posts_with_scores(
     scores, pairs = store.table(FRESH_SCORES), store.table(POST_SCORE_PAIRS)
 
     def handle(batch: DataFrame, _label: str) -> None:
-        times = batch.select(F.coalesce("fetched_at", "requested_at").alias("at"))
-        reach = Span.of_times(times, "at", max_wait_seconds)
+        reach = Span(batch, F.coalesce("fetched_at", "requested_at"), max_wait_seconds)
         new_scores = batch.where("response_id IS NOT NULL").select(*FRESH_SCORES.columns)
         scores.append(scores.absent(new_scores.distinct(), reach))
 
         latest = new_scores.groupBy("user_id").agg(F.max("requested_at").alias("latest"))
-        waiting = pairs.read().where(reach.holds("fetched_at")).join(latest, "user_id").where("fetched_at <= latest")
+        recent = pairs.read().where(reach.holds("fetched_at")).select(*_ARRIVAL)
+        waiting = lookup(recent, latest, ["user_id"]).where("fetched_at <= latest")
         due = batch.where("arrival_id IS NOT NULL").select(*_ARRIVAL).union(waiting.select(*_ARRIVAL)).distinct()
         pairs.upsert(_paired(due, scores.read().where(reach.holds("requested_at")), max_wait_seconds))
 

@@ -17,9 +17,9 @@ from sharechatter.jobs.fetching import fetch_round
 from sharechatter.jobs.maintenance import maintain
 from sharechatter.operators.calls import Fetcher
 from sharechatter.operators.search import SEARCH_CAP
+from sharechatter.operators.spans import Span
 from sharechatter.sources.feeds import stream_feed
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import Span
 from sharechatter.streaming.batches import POLL_INTERVAL, for_each_batch
 
 ROUND_NOTICE = {"round_no": "int"}
@@ -59,7 +59,7 @@ def follow_rounds(
     """
 
     def handle(batch: DataFrame, _label: str) -> None:
-        announced = read_deliveries().where(Span.of(batch, "round_no").holds("round_no"))
+        announced = read_deliveries().where(Span(batch, "round_no").holds("round_no"))
         collect_rounds(store, announced, terms, cap, lang)
 
     return for_each_batch(notices, handle, store.checkpoint_path("follow_rounds"), every)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.functions.times import parse_created_at
+from sharechatter.operators.spans import Span
 from sharechatter.operators.timelines import bursts, link_spans
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import DELETED, Span, TableSpec
+from sharechatter.sources.tables import DELETED, TableSpec
 from sharechatter.streaming.batches import for_each_batch
 
 SESSION_GAP_SECONDS = 1_800
@@ -35,9 +36,9 @@ def track_sessions(
     events, sessions = store.table(SESSION_EVENTS), store.table(AUTHOR_SESSIONS)
 
     def handle(batch: DataFrame, label: str) -> None:
-        reach = Span.of_times(batch, "created_at", gap_seconds)
+        reach = Span(batch, "created_at", gap_seconds)
         unseen = events.append(events.absent(batch.dropna().distinct(), reach), label).rows
-        nearby = sessions.read().where((F.col("session_end") >= reach.low) & (F.col("session_start") <= reach.high))
+        nearby = sessions.read().where(reach.overlaps("session_start", "session_end"))
         saved = nearby.join(unseen.select("user_id").distinct(), "user_id", "left_semi")
         sessions.upsert(_changes(saved, bursts(unseen, "user_id", "created_at", gap_seconds), gap_seconds), label)
 

@@ -13,8 +13,9 @@ from sharechatter.functions.tags import cashtag_texts, distinct_upper
 from sharechatter.functions.times import HOUR_SECONDS, parse_created_at, time_slice
 from sharechatter.operators.posts import identified
 from sharechatter.operators.ranking import top_per_key
+from sharechatter.operators.spans import Span
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import Span, TableSpec
+from sharechatter.sources.tables import TableSpec
 from sharechatter.streaming.batches import for_each_batch
 
 log = logging.getLogger(__name__)
@@ -46,13 +47,13 @@ def watch_bot_surges(
     watch, alerts = store.table(SURGE_WATCH), store.table(SURGE_ALERTS)
 
     def handle(batch: DataFrame, _label: str) -> None:
-        hours = Span.of_times(batch, "hour_start")
+        hours = Span(batch, "hour_start")
         known_bots = store.accounts.read().where(author_class(F.col("cap_english")) == "bot").select("user_id")
         pushes = watch.absent(_first_pushes(batch).join(known_bots, "user_id"), hours).withColumn("is_new", F.lit(True))
-        watched = watch.read().where(hours.holds("hour_start"))
+        watched = hours.narrow(watch.read(), "hour_start")
         contenders = pushes.unionByName(watched, allowMissingColumns=True)
         watch.append(top_per_key(contenders, list(_HOUR), ["is_new", "arrival_id"], bots, "place").where("is_new"))
-        complete = _alerts(watch.read().where(hours.holds("hour_start")), bots)
+        complete = _alerts(hours.narrow(watch.read(), "hour_start"), bots)
         log.info("Raised %d alerts.", alerts.append(alerts.absent(complete, hours)).count)
 
     hour = time_slice(parse_created_at(F.col("created_at")), HOUR_SECONDS)

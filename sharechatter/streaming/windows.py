@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sharechatter.functions.tags import cashtag_texts, distinct_upper
 from sharechatter.functions.text import is_retweet
 from sharechatter.functions.times import HOUR_SECONDS, parse_created_at
+from sharechatter.operators.spans import Span
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import Span, TableSpec
+from sharechatter.sources.tables import TableSpec
 from sharechatter.streaming.batches import for_each_batch
 
 _WINDOW = {"window_start": "timestamp", "symbol": "string"}
@@ -31,10 +32,10 @@ def track_symbol_windows(store: Store, deliveries: DataFrame, every: str | None
     members, windows = store.table(WINDOW_MEMBERS), store.table(SYMBOL_WINDOWS)
 
     def handle(batch: DataFrame, label: str) -> None:
-        touched = Span.of_times(batch, "created_at", HOUR_SECONDS)
+        touched = Span(batch, "created_at", HOUR_SECONDS)
         unseen = members.append(members.absent(_members(batch), touched), label).rows
         gains = unseen.groupBy(*_WINDOW).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES))
-        saved = windows.read().where(touched.holds("window_start")).select(*_WINDOW, F.struct(*_MEASURES).alias("saved"))
+        saved = touched.narrow(windows.read(), "window_start").select(*_WINDOW, F.struct(*_MEASURES).alias("saved"))
         totals = (f"{name} + coalesce(saved.{name}, 0) AS {name}" for name in _MEASURES)
         windows.upsert(gains.join(saved, list(_WINDOW), "left").selectExpr(*_WINDOW, *totals), label)
 

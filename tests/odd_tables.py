@@ -95,6 +95,7 @@ class OddValues(Random):
             "user_id": self.maybe(self.user()),
             "source": self.choice(["App", "app", "", None]),
             "cashtags": self.some(TAGS),
+            "search_term": self.maybe(f"${self.choice(CODES)}"),
             "url_in_tweet": self.choice(URLS[:2] * 4 + URLS),
             "in_reply_to_status_id": self.maybe(BIG_ID + number + self.choice([-1] * 9 + [0, 1, 1_000])),
             "in_reply_to_user_id": self.maybe(self.user()),
@@ -173,7 +174,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     stored = [odd.post(number) for number in range(300)]
     imitated = [post for post in stored if post["user_id"] == USERS[2]]
     for imitator, skipped in enumerate([0, 0, 2], 900):
-        stored += [post | {"tweet_id": post["tweet_id"] + imitator**2, "user_id": imitator} for post in imitated[skipped:]]
+        copied = imitated[skipped:]
+        stored += [post | {"tweet_id": post["tweet_id"] + imitator**2, "user_id": imitator} for post in copied]
     return {
         "listing": [odd.security(row) for row in odd.sample(range(40), 40)],
         "listing_history": [{"edition": edition, **odd.security(row)} for edition in editions for row in range(14)],

@@ -67,7 +67,8 @@ def test_backfill_takes_the_first_usable_line_and_can_be_repeated(store, tmp_pat
     (archive / "2.jsonl").write_text(json.dumps(payload(1, "AAA", author=12, text="later")))
 
     added = archives.backfill_folder(store, str(archive), terms("$AAA"))
-    assert rows_of(added, "tweet_id", "tweet_text_short", "file_name") == [(1, "later", "2.jsonl"), (2, "first", "1.jsonl")]
+    expected = [(1, "later", "2.jsonl"), (2, "first", "1.jsonl")]
+    assert rows_of(added, "tweet_id", "tweet_text_short", "file_name") == expected
     assert archives.backfill_folder(store, str(archive), terms("$AAA")).count() == 0
     assert values_of(store.accounts.read(), "user_id") == [11, 12]
     quarantined = store.table(archives.DAMAGED_LINES).read()

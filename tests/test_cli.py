@@ -5,7 +5,7 @@ import pytest
 from sharechatter import cli, commands, schemas
 from sharechatter.sources.store import Store
 from tests.builders import deliveries, frame, payload, responses, success
-from tests.support import rows_of, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 from tests.test_tickers import SHEET
 
 
@@ -40,9 +40,11 @@ def test_all_stages_then_a_study_and_a_move_to_another_store(spark, run, tmp_pat
     shares = spark.read.parquet(str(tmp_path / "shares")).where("posts > 0")
     assert rows_of(shares, "ticker", "bot_posts", "suspended_posts") == [("AAA", 1, 1)]
     assert len(run("compact @store accounts").split()) == 2
-    run("export-legacy @store @export")
-    run("import-legacy @other @export/posts")
-    assert values_of(Store(spark, str(tmp_path / "other")).posts.read(), "tweet_id") == [1, 2]
+    for _ in range(2):
+        run("export-legacy @store @export")
+    for table in ("posts", "accounts"):
+        run(f"import-legacy {table} @other @export/{table}")
+        assert_same_rows(*(Store(spark, str(tmp_path / name)).tables()[table].read() for name in ("other", "store")))
 
 
 def test_streaming_commands_drain_the_backlog_and_stop(spark, run, tmp_path):
@@ -64,6 +66,14 @@ def test_backfill_into_a_store_on_top_of_existing_posts(spark, run, tmp_path):
     assert "posts_after=2, accounts_before=1, accounts_added=1" in run("maintain @store")
 
 
+def test_mistakes_are_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="no store"):
+        run("status @stroe")
+    assert not (tmp_path / "stroe").exists()
+    with pytest.raises(ValueError, match="arrival_id"):
+        run("collect @store @answers")
+
+
 def test_a_ready_made_query(run, sample_dir):
     assert "runs_left" in run("query scan_coverage", sample_dir)
 

@@ -61,8 +61,8 @@ def test_a_second_run_changes_nothing(store):
     again = collection.collect_round(store, deliveries(payload(1, "AAA", retweet_count=9), *broken), terms("$AAA"))
     assert again.new_posts.count == 0
     assert rows_of(store.posts.read(), "tweet_id", "retweet_count") == [(1, 1)]
-    rejected = store.table(collection.REJECTED_PAYLOADS).read()
-    assert rows_of(rejected, "arrival_id", "reject_reason") == [(2, "no_tweet_id"), (3, "no_user_id"), (4, "no_user_id")]
+    rejected = store.table(collection.REJECTED_PAYLOADS).read().select("arrival_id", "reject_reason")
+    assert rows_of(rejected) == [(2, "no_tweet_id"), (3, "no_user_id"), (4, "no_user_id")]
 
 
 @pytest.mark.parametrize(("lang", "expected"), [("de", [2]), (None, [1, 2, 3])])

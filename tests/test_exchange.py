@@ -38,6 +38,20 @@ def test_an_import_reports_unreadable_values_and_can_be_repeated(store):
     assert values_of(store.accounts.read(), "user_id") == [7]
 
 
+def test_imported_accounts_keep_their_class_and_settle_only_pending_ones(store):
+    store.accounts.append(accounts({1: None, 2: "suspended"}))
+    scan = {"cap_english": 0.8, "date_updated_iso": "2022-06-27 10:00:00.25", "date_updated_unix": 1_656_288_000}
+    rows = [{"user_id": user_id, "id_str": str(user_id), **scan} for user_id in (1, 2, 3)]
+    dump = frame(schemas.LEGACY_ACCOUNT, [*rows, {"user_id": 4}])
+    assert [exchange.import_legacy_accounts(store, dump).count for _ in range(2)] == [3, 0]
+    assert rows_of(store.accounts.read(), "user_id", "id_str", "cap_english", "date_updated_iso") == [
+        (1, "1", 0.8, at(0.25)),
+        (2, "suspended", None, None),
+        (3, "3", 0.8, at(0.25)),
+        (4, None, None, None),
+    ]
+
+
 def test_the_study_lies_in_folders_by_day_and_a_rerun_doubles_nothing(spark, tmp_path):
     stored = posts({"created_at": at(0), "user_id": 1}, {})
     for _ in range(2):

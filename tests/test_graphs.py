@@ -47,7 +47,7 @@ def edges_of(links):
 
 
 def test_core_numbers(spark):
-    assert dict(rows_of(graphs.core_numbers(edges_of(LINKS)))) == peeled_cores(LINKS)
+    assert dict(rows_of(graphs.core_numbers(edges_of(LINKS)), "node", "core")) == peeled_cores(LINKS)
 
 
 def test_core_numbers_of_the_mention_network(spark, data_dir):
@@ -66,7 +66,9 @@ def test_connected_components(spark):
             if (node := frontier.pop()) not in expected:
                 expected[node] = lowest
                 frontier += neighbours[node]
-    assert dict(rows_of(graphs.connected_components(edges_of(links)))) == expected
+    found = dict(rows_of(graphs.connected_components(edges_of(links))))
+    assert {node: expected[component] for node, component in found.items()} == expected
+    assert len(set(found.values())) == len(set(expected.values()))
 
 
 def test_page_rank(spark):

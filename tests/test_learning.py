@@ -46,7 +46,8 @@ def test_profile_score_beats_the_mean_and_changes_one_column(spark, large_dir):
 def test_profile_score_ignores_test_labels_and_drops_no_author(spark, odd_dir):
     store = working_store(spark, odd_dir)
     first = learn_profile_score(store).rows.select("user_id", "botolite_bs")
-    assert first.where("botolite_bs BETWEEN 0 AND 1").count() == len(set(values_of(store.posts.read(), "user_id")) - {None})
+    authors = set(values_of(store.posts.read(), "user_id")) - {None}
+    assert first.where("botolite_bs BETWEEN 0 AND 1").count() == len(authors)
     store.accounts.replace(with_test_labels_turned(store.accounts.read(), "raw_universal_overall"))
     assert_same_rows(learn_profile_score(store).rows.select("user_id", "botolite_bs"), first)
 
@@ -113,14 +114,18 @@ def test_an_empty_cluster_takes_the_worst_fitting_point(spark):
 
 def test_topics_tell_what_bots_push_from_what_people_say(spark, tmp_path):
     random = Random(4)
-    themes = {1: "rocket breakout signals join huge gains".split(), 2: "dividend yield report quarter debt margin".split()}
+    themes = {
+        1: ["rocket", "breakout", "signals", "join", "huge", "gains"],
+        2: ["dividend", "yield", "report", "quarter", "debt", "margin"],
+    }
     written = [
         {"user_id": author, "tweet_text_short": " ".join(random.sample(words, 4)) + " the $AAA", "cashtags": ["AAA"]}
         for author, words in themes.items()
         for _ in range(100)
     ]
     scores = frame(schemas.ACCOUNT, [{"user_id": 1, "cap_english": 0.9}, {"user_id": 2, "cap_english": 0.1}])
-    topics = learn_topics(posts(*written, {"cashtags": ["aaa"]}), scores, str(tmp_path), k=2).orderBy("bot_lean").collect()
+    learned = learn_topics(posts(*written, {"cashtags": ["aaa"]}), scores, str(tmp_path), k=2)
+    topics = learned.orderBy("bot_lean").collect()
     assert [(row.posts, row.bot_lean) for row in topics] == [(100, -1), (1, 0), (100, 1)]
     assert topics[1].topic is None
     assert [set(row.top_words.split()[:6]) for row in (topics[2], topics[0])] == list(map(set, themes.values()))

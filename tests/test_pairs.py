@@ -7,10 +7,9 @@ from random import Random
 import pytest
 
 from sharechatter.operators.cosharing import repeated_co_shares
-from sharechatter.operators.joins import tiled_join
 from sharechatter.operators.similarity import similar_sets
 from tests.builders import at, frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import rows_of
 
 SHARE = "user_id bigint, url_in_tweet string, created_at timestamp"
 
@@ -18,10 +17,8 @@ SHARE = "user_id bigint, url_in_tweet string, created_at timestamp"
 def test_co_shares(spark):
     random = Random(5)
     urls = ["viral"] * 6 + ["popular"] * 3 + list("abcdefgh")
-    shares = [
-        (random.choice([0, random.randrange(40)]), random.choice(urls), random.randrange(8) * 30 + random.choice([0, 0.5]))
-        for _ in range(400)
-    ]
+    users, seconds = [0] * 40 + list(range(40)), [step * 30 + late for step in range(8) for late in (0, 0.5)]
+    shares = [(random.choice(users), random.choice(urls), random.choice(seconds)) for _ in range(400)]
     met = defaultdict(list)
     for (a, url, first), (b, other_url, second) in combinations(sorted(shares), 2):
         if a != b and url == other_url and abs(first - second) <= 60:
@@ -33,18 +30,11 @@ def test_co_shares(spark):
 
 def test_the_crowd_around_a_viral_link_is_not_paired_up(spark):
     # Pairing these 200,000 simultaneous posts would make twenty billion rows.
-    crowd = spark.range(200_000).selectExpr(
-        "id AS user_id", "explode(array('viral', concat('own', greatest(id, 1)))) AS url_in_tweet", "now() AS created_at"
-    )
+    links = "explode(array('viral', concat('own', greatest(id, 1)))) AS url_in_tweet"
+    crowd = spark.range(200_000).selectExpr("id AS user_id", links, "now() AS created_at")
     assert rows_of(repeated_co_shares(crowd)) == [(0, 1, 2, 2, 0)]
 
 
-def test_tiling_does_not_change_a_join(spark):
-    left = spark.range(300).selectExpr("least(id % 9, 3) AS key", "id AS a")
-    right = spark.range(40).selectExpr("id % 6 AS key", "id % 20 AS b")
-    assert_same_rows(tiled_join(left, right, ["key"], rows_per_tile=40), left.join(right, "key"))
-
-
 @pytest.fixture
 def sets():
     random = Random(8)

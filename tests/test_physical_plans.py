@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sharechatter.operators import joins
 from sharechatter.operators.mentions import with_class
 from sharechatter.operators.ranking import first_per_key
+from sharechatter.operators.spans import Span
 from sharechatter.plans.catalog import QUERIES
 from sharechatter.sources.datasets import working_store
-from sharechatter.sources.tables import Span
 from tests.builders import frame
 from tests.support import settings
 
@@ -35,7 +36,8 @@ def large_tables(spark):
 
 
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
-def test_no_python_no_nested_loop_and_no_forced_broadcast(spark, sample_dir, name):
+def test_no_python_no_nested_loop_and_no_unchecked_broadcast(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert not re.search("Python|MapInArrow|NestedLoop|Cartesian|Broadcast", plan_of(QUERIES[name](spark, sample_dir)))
 
 
@@ -53,14 +55,15 @@ def test_copies_are_dropped_before_the_shuffle(spark):
 
 def test_the_check_for_stored_posts_reads_one_range_of_one_column(spark, sample_dir):
     batch = frame("tweet_id bigint", [(5,), (9,)])
-    plan = plan_of(working_store(spark, sample_dir).posts.absent(batch, Span.of(batch, "tweet_id")))
+    plan = plan_of(working_store(spark, sample_dir).posts.absent(batch, Span(batch, "tweet_id")))
     assert "GreaterThanOrEqual(tweet_id,5), LessThanOrEqual(tweet_id,9)" in plan
     assert "ReadSchema: struct<tweet_id:bigint>" in plan
 
 
 def test_an_author_with_a_third_of_all_posts_is_split_among_tasks(spark):
-    posts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "md5(string(id)) AS text")
-    accounts = spark.range(90_000).selectExpr("id AS user_id", "0.9D AS cap_english")
+    ids = spark.range(90_000, numPartitions=8)
+    posts = ids.selectExpr("if(id % 3 = 0, 0, id) AS user_id", "md5(string(id)) AS text")
+    accounts = ids.selectExpr("id AS user_id", "0.9D AS cap_english")
     small_partitions = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

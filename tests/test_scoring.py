@@ -23,7 +23,8 @@ def test_every_kind_of_account_meets_every_kind_of_answer(store):
         {"user_id": 17},
     )
     assert scoring.score_accounts(store, answers) == scoring.ScanReport(1, 50_000, 5, 3, 5, 7)
-    assert rows_of(store.accounts.read(), "user_id", "id_str", "date_updated_iso", "cap_english", "raw_eng_astroturf") == [
+    after = store.accounts.read()
+    assert rows_of(after, "user_id", "id_str", "date_updated_iso", "cap_english", "raw_eng_astroturf") == [
         (11, "11", at(0.25), 0.75, 0.125),
         (12, "suspended", None, None, None),
         (13, "13", None, None, None),
@@ -35,7 +36,7 @@ def test_every_kind_of_account_meets_every_kind_of_answer(store):
     outcomes = store.table(scoring.SCAN_OUTCOMES).read()
     assert rows_of(outcomes, "user_id", "error") == [(11, None), (12, ""), (16, None)]
 
-    account = store.accounts.read().where("user_id = 11").first()
+    account = after.where("user_id = 11").first()
     assert account[2:4] + account[5:8] == ("name11", "en", 1_656_288_000, 0.75, 0.875)
     assert account[8:] == (*(base + place / 128 for base in (1, 2, 0.125, 0.25) for place in range(7)), None)
 

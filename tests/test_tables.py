@@ -5,9 +5,10 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sharechatter.operators.spans import Span
 from sharechatter.sources import scratch
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import DELETED, Span, Table, TableSpec
+from sharechatter.sources.tables import DELETED, Table, TableSpec
 from tests import support
 from tests.builders import accounts, frame
 from tests.support import rows_of
@@ -74,7 +75,8 @@ def test_a_store_reads_its_origin_in_place_and_never_changes_it(spark, tmp_path)
 
 
 def test_columns_are_matched_by_name(store):
-    assert rows_of(store.table(NOTES).append(frame("note string, other int, key int", [("a", 5, 1)])).rows) == [(1, "a")]
+    reordered = frame("note string, other int, key int", [("a", 5, 1)])
+    assert rows_of(store.table(NOTES).append(reordered).rows) == [(1, "a")]
 
 
 def test_a_labelled_write_happens_once(store):
@@ -109,7 +111,8 @@ def test_a_reader_keeps_the_rows_it_started_with(store):
 def test_a_span_limits_the_lookup_without_changing_its_result(store):
     table, batch = store.table(NOTES), notes({5: "x", 6: "y", 7: "z"})
     table.append(notes({1: "a", 5: "b", 7: "c", 9: "d"}))
-    assert rows_of(table.absent(batch, Span.of(batch, "key"))) == [(6, "y")]
+    with support.settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(table.absent(batch, Span(batch, "key"))) == [(6, "y")]
 
 
 def test_staged_rows_lie_in_the_configured_folder_until_their_scope_ends(spark, tmp_path):

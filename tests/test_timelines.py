@@ -68,7 +68,8 @@ def test_bursts_link_up_to_sessions(events):
             start = event[1] if event[1] - previous[1] > 600 else start
             expected[key, at(start)] += 1
     linked = timelines.link_spans(timelines.bursts(as_frame(events), "key", "time", 600), "key", 600)
-    assert {(key, start): n for key, start, n in rows_of(linked.groupBy("key", "chain_start").sum("events"))} == expected
+    sessions = linked.groupBy("key", "chain_start").sum("events")
+    assert {(key, start): size for key, start, size in rows_of(sessions)} == expected
 
 
 def test_versions(events):
