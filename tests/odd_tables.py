@@ -117,7 +117,8 @@ class OddValues(Random):
     def account(self, user_id: int) -> dict:
         id_str = self.choice([None] * 5 + [str(user_id), str(user_id), "suspended", "Suspended", ""])
         cap = self.choice([0.0, 0.79, 0.8, 0.9, 1.0, self.choice(SCORES), None])
-        return {**self.plain(schemas.ACCOUNT), "user_id": user_id, "id_str": id_str, "cap_english": cap}
+        valid = {name: self.choice([0.0, 0.5, 1.0]) for name in schemas.SCORE_COLUMNS if user_id % 3 == 0}
+        return {**self.plain(schemas.ACCOUNT), **valid, "user_id": user_id, "id_str": id_str, "cap_english": cap}
 
     def answer(self) -> dict:
         def by_model(make):

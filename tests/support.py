@@ -12,8 +12,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sharechatter.plans import authors_sql, collection_sql, exchange_sql, scoring_sql, shares_sql, streams_sql
+from sharechatter.plans.catalog import QUERIES
 from sharechatter.sources.datasets import INPUT_TABLES, table_path
 
+# The statement of each query that has one, by the query's name.
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (collection_sql, scoring_sql, exchange_sql, streams_sql, shares_sql, authors_sql)
+    for name in QUERIES
+    if hasattr(module, name.upper())
+}
+
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:

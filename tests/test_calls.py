@@ -104,6 +104,6 @@ def test_live_polling_numbers_its_rounds_across_restarts(store):
 
     for fetcher in (service(payload(1, "AAA")), service(payload(2, "AAA"), payload(1, "AAA"))):
         poll_service(store, terms("$AAA", "$BBB"), fetcher, every=None, delay=0).awaitTermination()
-    assert rows_of(store.table(POST_ROUNDS).read()) == [(1, 1), (2, 2)]
+    assert rows_of(store.table(POST_ROUNDS).read(), "tweet_id", "round_no") == [(1, 1), (2, 2)]
     failed = store.table(SEARCH_RESULTS).read().where("outcome = 'gave_up'")
     assert rows_of(failed, "round_no", "term", "tries") == [(1, "$BBB", 10), (2, "$BBB", 10)]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from sharechatter.operators import joins
 from sharechatter.plans import authors_sql
 from sharechatter.plans.catalog import QUERIES
-from tests.support import assert_same_rows, settings, sql_result, values_of
-from tests.test_queries_match_sql import STATEMENTS
+from tests.support import STATEMENTS, assert_same_rows, settings, sql_result, values_of
 
 
 @pytest.fixture(autouse=True)

@@ -1,36 +1,49 @@
-"""Every ready-made query with an exact result, against its plain statement in DuckDB."""
+"""Every ready-made query on sample, awkward and empty tables, against its plain statement in DuckDB."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
-from sharechatter.plans import authors_sql, collection_sql, exchange_sql, scoring_sql, shares_sql, streams_sql
+from sharechatter.plans import scoring_sql
 from sharechatter.plans.catalog import QUERIES
-from tests.support import assert_same_rows, sql_result
+from tests.support import STATEMENTS, assert_same_rows, sql_result
+
+
+class Run(NamedTuple):
+    data_dir: str
+    has_rows: bool
+    results: dict[str, Future]
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def run(spark, request):
+    """Starts all selected queries at once; one at a time, such small ones leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def result(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (collection_sql, scoring_sql, exchange_sql, streams_sql, shares_sql, authors_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
+    with ThreadPoolExecutor(5) as pool:
+        results = {name: pool.submit(result, name) for name in dict.fromkeys(selected)}
+        yield Run(data_dir, request.param != "empty_dir", results)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = sql_result(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_statement(run, name):
+    expected = sql_result(run.data_dir, STATEMENTS[name])
+    assert expected.num_rows > 0 or not run.has_rows
+    assert_same_rows(run.results[name].result(), expected)
 
 
-def test_replayed_scorer_matches_the_log(spark, data_dir):
-    answers = QUERIES["score_with_function"](spark, data_dir).toArrow()
+@pytest.mark.parametrize("name", ["score_with_function"])
+def test_replayed_scorer_matches_the_log(run, name):
+    answers = run.results[name].result()
     assert answers["called_at"].null_count == 0
-    assert_same_rows(answers.drop_columns("called_at"), sql_result(data_dir, scoring_sql.RECORDED_ANSWERS))
+    assert_same_rows(answers.drop_columns("called_at"), sql_result(run.data_dir, scoring_sql.RECORDED_ANSWERS))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_same_rows(result, sql_result(empty_dir, STATEMENTS[name]))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_other_queries_give_rows_exactly_when_the_tables_have_some(run, name):
+    assert (run.results[name].result().num_rows > 0) == run.has_rows

@@ -11,8 +11,7 @@ from sharechatter.sources.feeds import read_feed, stream_feed
 from sharechatter.streaming import ingest, polling, sessions, surges, windows
 from sharechatter.streaming.replay import replay
 from tests.builders import at, deliveries, frame, payload, terms
-from tests.support import assert_same_rows, rows_of, sql_result, values_of
-from tests.test_queries_match_sql import STATEMENTS
+from tests.support import STATEMENTS, assert_same_rows, rows_of, sql_result, values_of
 
 TABLES_WRITTEN = {
     "collect_posts_polling": ["post_rounds", "posts"],
