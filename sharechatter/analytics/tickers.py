@@ -149,7 +149,7 @@ def _active_days(listing: DataFrame, posts: DataFrame, accounts: DataFrame) -> D
     per_author = mentions.groupBy("ticker", "post_date", "user_id").agg(
         F.count("*").alias("posts"), F.expr("sum(coalesce(favorite_count, 0)) AS likes")
     )
-    return with_class(per_author, accounts).groupBy("ticker", "post_date").agg(
+    return with_class(per_author, accounts, census=posts).groupBy("ticker", "post_date").agg(
         F.sum("posts").alias("posts"),
         F.count("user_id").alias("authors"),
         class_total("bot", "posts").alias("bot_posts"),

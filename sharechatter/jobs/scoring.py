@@ -121,7 +121,8 @@ def _run(store: Store, respond: Callable[[DataFrame], DataFrame], budget: int |
     accounts = store.accounts.read()
     ids = registry.pending_accounts(accounts) if budget is None else registry.sample_pending(accounts, budget, seed)
     draw = store.table(SCAN_DRAWS).append(ids.withColumn("run_no", F.lit(run_no)), _label(run_no))
-    settled = settle(store, registry.attach_responses(draw.rows, respond(draw.rows)), _label(run_no), run_no)
+    answers = registry.attach_responses(draw.rows, respond(draw.rows), draw.count)
+    settled = settle(store, answers, _label(run_no), run_no)
     coverage = scan_coverage(store.accounts.read()).select("scanned", "total").first()
     report = ScanReport(run_no, budget, draw.count, settled.count, coverage.scanned, coverage.total)
     log.info("%s", report)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sharechatter import schemas
 from sharechatter.functions import scores
+from sharechatter.operators.joins import is_few
 from sharechatter.operators.ranking import block_offsets, drop_copies, first_per_key, number_rows
 
 # The most accounts that one scoring run takes on.
 SCAN_BUDGET = 50_000
 
-_DIGEST_BLOCK_DIGITS = 4
+_DIGEST_BLOCK_DIGITS = 3
 
 
 def distinct_authors(posts: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def sample_pending(accounts: DataFrame, n: int = SCAN_BUDGET, seed: int | None =
     """A uniform sample of exactly ``n`` pending accounts, or all if fewer, as ``user_id`` and ``draw_rank``.
 
     Accounts are drawn in the order of a digest of seed and id, so a draw can be repeated, and a larger
-    one extends it. Counting the accounts under each of the 65,536 digest beginnings shows which
+    one extends it. Counting the accounts under each of the 4,096 digest beginnings shows which
     beginnings the sample reaches; all others are dropped at the scan. ``seed=None`` picks a seed.
     """
     seed = secrets.randbits(63) if seed is None else seed
@@ -89,9 +90,15 @@ def first_answers(responses: DataFrame, order: Sequence[str] = ("date_updated_is
     return first_per_key(flatten_responses(responses.where(scores.is_usable())), ["user_id"], order)
 
 
-def attach_responses(ids: DataFrame, responses: DataFrame) -> DataFrame:
-    """The earliest usable answer for each of the ids. An id without one gives no row and stays pending."""
-    return first_answers(responses).join(ids.select("user_id"), "user_id")
+def attach_responses(ids: DataFrame, responses: DataFrame, id_count: int) -> DataFrame:
+    """The earliest usable answer for each of the ids. An id without one gives no row and stays pending.
+
+    Few ids are broadcast, so that only their responses are shuffled.
+    """
+    wanted = ids.select("user_id")
+    if is_few(id_count):
+        return first_answers(responses.join(F.broadcast(wanted), "user_id"))
+    return first_answers(responses).join(wanted, "user_id")
 
 
 def latest_successes(responses: DataFrame) -> DataFrame:

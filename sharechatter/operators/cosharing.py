@@ -69,9 +69,8 @@ def _checked_one_by_one(questions: DataFrame, shares: DataFrame, within_seconds:
         counted = uses.toDF(f"user_{side}", "url", f"uses_{side}")
         sized = lookup(sized, counted, [f"user_{side}", "url"], census=questions)
     swapped = "if(uses_a <= uses_b, user_a, user_b) AS user_a", "if(uses_a <= uses_b, user_b, user_a) AS user_b"
-    probing = sized.selectExpr(*swapped, "url")
-    probes = _with_adjacent_slots(probing.join(_side(shares.drop("held"), "a"), ["user_a", "url"]))
-    answered = probes.join(_side(shares.drop("held"), "b"), ["user_b", "url", "slot"]).where(_close(within_seconds))
+    probes = _with_adjacent_slots(tiled_join(_side(shares, "a"), sized.selectExpr(*swapped, "url"), ["user_a", "url"]))
+    answered = probes.join(_side(shares, "b"), ["user_b", "url", "slot"]).where(_close(within_seconds))
     return _summary(answered.withColumns({"user_a": F.least(*_PAIR), "user_b": F.greatest(*_PAIR)}))
 
 

@@ -102,7 +102,7 @@ def _side(sets: DataFrame, side: str) -> DataFrame:
 def _measured(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
     """Count the common tokens by looking each token of the smaller set up in the larger."""
     members = tokens.select("set_id", "token")
-    probes = candidates.join(_side(members, "a"), "set_a")
+    probes = tiled_join(_side(members, "a"), candidates, ["set_a"])
     shared = probes.join(_side(members, "b"), ["set_b", "token"], "left_semi")
     counted = shared.groupBy("set_a", "set_b", "size_a", "size_b").agg(F.count("*").alias("common"))
     return counted.selectExpr("set_a", "set_b", "common", "common / (size_a + size_b - common) AS jaccard")

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharechatter.functions.times import MICROS_PER_SECOND, time_slice
+from sharechatter.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slice
 from sharechatter.sources.scratch import stage
 
+# The slice for rows that cannot first be merged per instant.
 SLICE_SECONDS = 600
 
 
@@ -21,7 +22,7 @@ def consecutive_gaps(events: DataFrame, key: str, time: str) -> DataFrame:
     """The waits between each key's successive events: ``gap_micros``, and how many ``times`` the row counts."""
     instants = events.where(F.isnotnull(time)).groupBy(key, time).count()
     sliced = instants.select(
-        key, "count", F.unix_micros(time).alias("at"), time_slice(F.col(time), SLICE_SECONDS).alias("slice")
+        key, "count", F.unix_micros(time).alias("at"), time_slice(F.col(time), HOUR_SECONDS).alias("slice")
     )
     since_previous = F.col("at") - F.lag("at").over(Window.partitionBy(key, "slice").orderBy("at"))
     inside = sliced.withColumn("wait", since_previous).selectExpr(

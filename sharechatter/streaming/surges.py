@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sharechatter.functions.scores import author_class
 from sharechatter.functions.tags import cashtag_texts, distinct_upper
 from sharechatter.functions.times import HOUR_SECONDS, parse_created_at, time_slice
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.posts import identified
 from sharechatter.operators.ranking import top_per_key
 from sharechatter.operators.spans import Span
@@ -49,9 +50,9 @@ def watch_bot_surges(
     def handle(batch: DataFrame, _label: str) -> None:
         hours = Span(batch, "hour_start")
         known_bots = store.accounts.read().where(author_class(F.col("cap_english")) == "bot").select("user_id")
-        pushes = watch.absent(_first_pushes(batch).join(known_bots, "user_id"), hours).withColumn("is_new", F.lit(True))
-        watched = hours.narrow(watch.read(), "hour_start")
-        contenders = pushes.unionByName(watched, allowMissingColumns=True)
+        by_bots = lookup(batch, known_bots, ["user_id"], "left_semi")
+        pushes = watch.absent(_first_pushes(by_bots), hours).withColumn("is_new", F.lit(True))
+        contenders = hours.narrow(watch.read(), "hour_start").withColumn("is_new", F.lit(False)).unionByName(pushes)
         watch.append(top_per_key(contenders, list(_HOUR), ["is_new", "arrival_id"], bots, "place").where("is_new"))
         complete = _alerts(hours.narrow(watch.read(), "hour_start"), bots)
         log.info("Raised %d alerts.", alerts.append(alerts.absent(complete, hours)).count)

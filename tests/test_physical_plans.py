@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sharechatter.operators import joins
 from sharechatter.operators.mentions import with_class
-from sharechatter.operators.ranking import first_per_key
+from sharechatter.operators.search import first_originals, match_terms
 from sharechatter.operators.spans import Span
 from sharechatter.plans.catalog import QUERIES
-from sharechatter.sources.datasets import working_store
-from tests.builders import frame
+from sharechatter.sources.datasets import read_table, working_store
+from tests.builders import frame, terms
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,9 +48,11 @@ def test_the_search_reads_few_fields_and_filters_at_the_scan(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*, 300, Partial", plan)
 
 
-def test_copies_are_dropped_before_the_shuffle(spark):
-    rows = spark.range(10).withColumn("key", F.col("id") % 2)
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit .*, 1, Partial", plan_of(first_per_key(rows, ["key"], ["id"])))
+def test_payloads_are_shuffled_once_and_after_their_copies_are_dropped(spark, sample_dir):
+    matches = match_terms(read_table(spark, sample_dir, "raw_posts"), terms("$AAA"))
+    plan = plan_of(working_store(spark, sample_dir).posts.absent(first_originals(matches, ["arrival_id"])))
+    assert re.search(r"Exchange hashpartitioning\(id#.*\n.*WindowGroupLimit .*, 1, Partial", plan)
+    assert re.findall(r"Exchange hashpartitioning\((id|tweet_id)#", plan) == ["id", "tweet_id"]
 
 
 def test_the_check_for_stored_posts_reads_one_range_of_one_column(spark, sample_dir):
