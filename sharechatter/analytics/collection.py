@@ -16,7 +16,7 @@ from sharechatter.operators.listing import listed_tickers, search_terms
 from sharechatter.operators.posts import filter_language, identified
 from sharechatter.operators.search import SEARCH_CAP, distinct_hits, match_terms, recent_per_term
 from sharechatter.operators.timelines import consecutive_gaps
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 
 def term_matches(tickers: DataFrame, deliveries: DataFrame, lang: str | None = "en") -> DataFrame:

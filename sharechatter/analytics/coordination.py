@@ -13,7 +13,7 @@ from sharechatter.operators.cosharing import repeated_co_shares
 from sharechatter.operators.joins import lookup
 from sharechatter.operators.mentions import symbol_mentions, with_class
 from sharechatter.operators.similarity import similar_sets
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 
 def copied_text_campaigns(posts: DataFrame, accounts: DataFrame, min_authors: int = 3) -> DataFrame:

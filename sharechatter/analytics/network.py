@@ -9,7 +9,7 @@ from sharechatter.functions.scores import probability
 from sharechatter.operators import graphs
 from sharechatter.operators.joins import lookup
 from sharechatter.operators.mentions import with_class
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 
 def mention_flows(posts: DataFrame, accounts: DataFrame) -> DataFrame:

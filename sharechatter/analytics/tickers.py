@@ -13,7 +13,7 @@ from sharechatter.operators.listing import listed_tickers
 from sharechatter.operators.mentions import class_total, classed_posts, symbol_mentions, ticker_mentions, with_class
 from sharechatter.operators.ranking import top_per_key
 from sharechatter.operators.timelines import counts_around
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 _WEEK_DAYS = 7
 

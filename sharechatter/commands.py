@@ -384,6 +384,14 @@ def learn(spark: SparkSession, model: Literal[*_MODELS], store: str, output: str
     _emit(_MODELS[model](Store.existing(spark, store)), output)
 
 
+@command
+def list_queries(_spark: SparkSession) -> None:
+    """Show what each study and each ready-made query answers."""
+    for heading, functions in (("study", STUDIES), ("query", QUERIES)):
+        for name, function in sorted(functions.items()):
+            print(f"{heading} {name:<30} {inspect.getdoc(function).splitlines()[0]}")
+
+
 @command
 def query(spark: SparkSession, name: Literal[*QUERIES], data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a folder of input tables."""

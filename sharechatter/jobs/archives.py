@@ -14,8 +14,8 @@ from sharechatter.operators.ranking import first_per_key
 from sharechatter.operators.search import first_originals, match_terms
 from sharechatter.operators.spans import Span
 from sharechatter.schemas import SCORE_RESPONSE
+from sharechatter.scratch import stage
 from sharechatter.sources.json_lines import DAMAGED, read_posts
-from sharechatter.sources.scratch import stage
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.operators.ranking import first_per_key
-from sharechatter.sources.scratch import Written
+from sharechatter.scratch import Written
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
 

@@ -16,7 +16,7 @@ from sharechatter.operators import accounts as registry
 from sharechatter.operators.accounts import SCAN_BUDGET
 from sharechatter.operators.calls import Scorer, score_with
 from sharechatter.operators.counts import scan_coverage
-from sharechatter.sources.scratch import Written
+from sharechatter.scratch import Written
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
 

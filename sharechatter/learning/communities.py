@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.mentions import ticker_mentions
-from sharechatter.sources.scratch import Staged, stage
+from sharechatter.scratch import Staged, stage
 
 MAX_COMMUNITIES = 30
 

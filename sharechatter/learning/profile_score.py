@@ -13,7 +13,7 @@ from sharechatter.functions.scores import probability
 from sharechatter.functions.times import DAY_SECONDS, seconds_between
 from sharechatter.learning.common import Predictions, author_split, load_model, save_model, words_of
 from sharechatter.operators.ranking import first_per_key
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 from sharechatter.sources.store import Store
 
 log = logging.getLogger(__name__)

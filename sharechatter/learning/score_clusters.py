@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.schemas import SCORE_CATEGORIES
-from sharechatter.sources.scratch import Staged, stage
+from sharechatter.scratch import Staged, stage
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
 

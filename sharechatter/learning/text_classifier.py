@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.learning.common import Predictions, author_split, load_model, save_model, words_of
 from sharechatter.operators.mentions import classed_posts
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 log = logging.getLogger(__name__)
 

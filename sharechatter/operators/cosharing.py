@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.times import MICROS_PER_SECOND, time_slice
 from sharechatter.operators.joins import lookup, tiled_join
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 CO_SHARE_SECONDS = 60
 

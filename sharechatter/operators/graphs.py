@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.operators.joins import lookup, repeated_lookup
-from sharechatter.sources.scratch import Staged, stage
+from sharechatter.scratch import Staged, stage
 
 _SPREAD_STEPS_PER_STAGE = 3
 

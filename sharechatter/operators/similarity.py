@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.operators.joins import lookup, tiled_join
-from sharechatter.sources.scratch import stage
+from sharechatter.scratch import stage
 
 # Up to this many sets that meet on one rare token are compared directly; more are first split by MinHash.
 DIRECT_COMPARISON_LIMIT = 500

@@ -1,7 +1,7 @@
 """Questions about the order of events in time, for keys that may hold a large share of all events.
 
-No window here runs over all rows of a key. Rows are ordered within short slices of time, and
-whatever crosses a slice's edge is settled among one summary row per slice.
+No window here runs over all rows of a key. Rows are ordered within slices of time or blocks of equal
+size, and whatever crosses an edge is settled among one summary row per slice or block.
 """
 
 from __future__ import annotations
@@ -12,10 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slice
-from sharechatter.sources.scratch import stage
-
-# The slice for rows that cannot first be merged per instant.
-SLICE_SECONDS = 600
+from sharechatter.scratch import stage
 
 
 def consecutive_gaps(events: DataFrame, key: str, time: str) -> DataFrame:
@@ -39,18 +36,18 @@ def next_match(probes: DataFrame, marks: DataFrame, key: str, probe_time: str, m
 
     ``mark`` names the columns that ``match`` holds: the mark's time first, then its tie-breakers.
     """
-    mark_time = mark[0]
-    own = marks.select(key, time_slice(F.col(mark_time), SLICE_SECONDS).alias("_slice"), F.struct(*mark).alias("_mark"))
-    asking = probes.withColumn("_slice", time_slice(F.col(probe_time), SLICE_SECONDS))
-    rows = asking.unionByName(own, allowMissingColumns=True)
-
-    later_slices = Window.partitionBy(key).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    slices = rows.groupBy(key, "_slice").agg(F.min("_mark").alias("_mark"))
-    carried = slices.withColumn("_mark", F.min("_mark").over(later_slices)).where("_mark IS NOT NULL")
+    timed_marks = marks.select(key, F.col(mark[0]).alias("_time"), F.struct(*mark).alias("_mark"))
+    rows = probes.withColumn("_time", F.col(probe_time)).unionByName(timed_marks, allowMissingColumns=True)
+    # A probe's null mark sorts first, so no mark of the same instant lands in an earlier block.
+    blocks = _in_blocks(rows, key, "_time", "_mark", *probes.drop(key, probe_time).columns)
+    at_or_later = Window.partitionBy(key, "_block").orderBy(F.desc("_time"))
+    matched = stage(blocks.withColumn("match", F.min("_mark").over(at_or_later))).rows
 
-    at_or_later = Window.partitionBy(key, "_slice").orderBy(F.coalesce(probe_time, f"_mark.{mark_time}").desc())
-    matched = rows.unionByName(carried, allowMissingColumns=True).withColumn("match", F.min("_mark").over(at_or_later))
-    return matched.where("_mark IS NULL").drop("_slice", "_mark")
+    later_blocks = Window.partitionBy(key).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = matched.groupBy(key, "_block").agg(F.min("_mark").alias("_first"))
+    beyond = firsts.select(key, "_block", F.min("_first").over(later_blocks).alias("_next")).where("_next IS NOT NULL")
+    completed = _join_across_edges(matched.where("_mark IS NULL"), beyond, key)
+    return completed.select(*probes.columns, F.coalesce("match", "_next").alias("match"))
 
 
 def counts_around(instants: DataFrame, key: str, time: str, count: str, seconds: int) -> DataFrame:
@@ -103,28 +100,27 @@ def versions(sightings: DataFrame, key: str, time: str, tie_break: str, values:
 
     ``version_no`` counts from 1; ``valid_to`` is the next version's ``valid_from``, null for the last.
     """
-    in_slice = Window.partitionBy(key, "slice").orderBy(time, tie_break)
-    sliced = sightings.select(
-        key, time, tie_break, F.struct(*values).alias("value"), time_slice(F.col(time), SLICE_SECONDS).alias("slice")
-    )
-    changed = ~F.col("value").eqNullSafe(F.lag("value").over(in_slice))
-    numbered = sliced.withColumn("changed", changed).withColumn("run", F.count_if("changed").over(in_slice))
+    blocks = _in_blocks(sightings.select(key, time, tie_break, F.struct(*values).alias("value")), key, time, tie_break)
+    in_block = Window.partitionBy(key, "_block").orderBy(time, tie_break)
+    changed = ~F.col("value").eqNullSafe(F.lag("value").over(in_block))
+    numbered = blocks.withColumn("changed", changed).withColumn("run", F.count_if("changed").over(in_block))
     runs = stage(
-        numbered.groupBy(key, "slice", "run", "value").agg(F.min(time).alias("since"), F.count("*").alias("seen"))
+        numbered.groupBy(key, "_block", "run", "value").agg(F.min(time).alias("since"), F.count("*").alias("seen"))
     ).rows
 
-    by_slice = Window.partitionBy(key).orderBy("slice")
-    slices = runs.groupBy(key, "slice").agg(
+    by_block = Window.partitionBy(key).orderBy("_block")
+    summaries = runs.groupBy(key, "_block").agg(
         F.max("run").alias("runs"), F.min_by("value", "run").alias("first"), F.max_by("value", "run").alias("last")
     )
-    continued = F.col("first").eqNullSafe(F.lag("last").over(by_slice)).cast("int")
-    offsets = slices.withColumn("opened", F.col("runs") - continued).select(
-        key, "slice", (F.sum("opened").over(by_slice) - F.col("runs")).alias("offset")
+    continued = F.col("first").eqNullSafe(F.lag("last").over(by_block)).cast("int")
+    offsets = summaries.withColumn("opened", F.col("runs") - continued).select(
+        key, "_block", (F.sum("opened").over(by_block) - F.col("runs")).alias("earlier")
     )
+    placed = _join_across_edges(runs, offsets.where("earlier > 0"), key).fillna({"earlier": 0})
 
     # Each run adds to its own version and closes the one before.
-    roles = "stack(2, offset + run, value, since, NULL, seen, offset + run - 1, NULL, NULL, since, 0L)"
-    parts = runs.join(offsets, [key, "slice"]).selectExpr(key, f"{roles} AS (version_no, value, opens, closes, seen)")
+    roles = "stack(2, earlier + run, value, since, NULL, seen, earlier + run - 1, NULL, NULL, since, 0L)"
+    parts = placed.selectExpr(key, f"{roles} AS (version_no, value, opens, closes, seen)")
     merged = parts.where("version_no > 0").groupBy(key, "version_no").agg(
         F.max("value").alias("value"),
         F.min("opens").alias("valid_from"),
@@ -132,3 +128,17 @@ def versions(sightings: DataFrame, key: str, time: str, tie_break: str, values:
         F.sum("seen").alias("sightings"),
     )
     return merged.select(key, F.col("version_no").cast("int"), "value.*", "valid_from", "valid_to", "sightings")
+
+
+def _in_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``_block``, which cuts the rows, in this order, into about equal parts however they crowd in time.
+
+    The cuts are fixed when the shuffle is planned, so a repeated task gives its rows the same number.
+    Two plans may cut differently: stage what depends on the blocks before reading it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+
+
+def _join_across_edges(rows: DataFrame, carried: DataFrame, key: str) -> DataFrame:
+    """Attach what a key carries over from other blocks. Only one key crosses each edge, so that is little."""
+    return rows.join(F.broadcast(carried), [key, "_block"], "left")

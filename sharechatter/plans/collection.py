@@ -16,10 +16,10 @@ from sharechatter.operators import posts
 from sharechatter.operators.listing import cashtag_terms, ordinary_shares, search_terms, to_tickers
 from sharechatter.operators.ranking import drop_copies
 from sharechatter.operators.recorded_calls import replay_searches
+from sharechatter.scratch import scratch_path
 from sharechatter.sources import json_lines
 from sharechatter.sources.datasets import empty_store, read_table, read_tables, working_store
 from sharechatter.sources.listing_files import read_tickers, write_listing
-from sharechatter.sources.scratch import scratch_path
 from sharechatter.streaming.polling import ROUND_NOTICE, follow_rounds
 from sharechatter.streaming.replay import Recording, replay
 

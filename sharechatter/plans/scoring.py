@@ -12,9 +12,9 @@ from sharechatter.jobs import scoring
 from sharechatter.jobs.archives import archived_responses, quarantine_damaged
 from sharechatter.operators import accounts, counts
 from sharechatter.operators.recorded_calls import recorded_scorer, with_recorded_response
+from sharechatter.scratch import scratch_path
 from sharechatter.sources import json_lines
 from sharechatter.sources.datasets import empty_store, read_table, read_tables, working_store
-from sharechatter.sources.scratch import scratch_path
 
 SEED = 42
 

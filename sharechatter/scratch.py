@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sharechatter.sources import files
+from sharechatter import files
 
 _in_scope: ContextVar[list[Staged] | None] = ContextVar("staged_in_scope", default=None)
 

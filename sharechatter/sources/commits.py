@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from sharechatter.sources import files
+from sharechatter import files
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 

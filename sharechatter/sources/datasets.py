@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter import schemas
-from sharechatter.sources.scratch import scratch_path
+from sharechatter.scratch import scratch_path
 from sharechatter.sources.store import Store
 
 INPUT_TABLES = {

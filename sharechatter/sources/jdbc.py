@@ -17,9 +17,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharechatter import files
 from sharechatter.functions.times import utc_text
-from sharechatter.sources import files
-from sharechatter.sources.scratch import is_single_machine, scratch_path, stage, staging_scope
+from sharechatter.scratch import is_single_machine, scratch_path, stage, staging_scope
 from sharechatter.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -109,9 +109,8 @@ def write_jdbc(rows: DataFrame, database: Database, spec: TableSpec) -> None:
         try:
             with staging_scope():
                 missing = rows.join(_stored_keys(spark, database, spec), list(spec.keys), "left_anti")
-                shares = _encode(missing, spec).repartitionByRange(database.connections, *spec.keys)
-                writer = shares.sortWithinPartitions(*spec.keys).write
-                writer.jdbc(database.url, spec.name, "append", dict(database.properties))
+                ranges = missing.repartitionByRange(database.connections, *spec.keys).sortWithinPartitions(*spec.keys)
+                _encode(ranges, spec).write.jdbc(database.url, spec.name, "append", dict(database.properties))
             return
         except Py4JJavaError:
             if attempt == _WRITE_ATTEMPTS:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from sharechatter import schemas
-from sharechatter.sources import files
+from sharechatter import files, schemas
 from sharechatter.sources.tables import DEFINITION_FILE, Table, TableSpec
 
 POSTS = TableSpec("posts", schemas.POST, ("tweet_id",))

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharechatter import files
 from sharechatter.operators.ranking import first_per_key
 from sharechatter.operators.spans import Span
 from sharechatter.schemas import Columns, ddl
-from sharechatter.sources import files
+from sharechatter.scratch import Written, write_measured
 from sharechatter.sources.commits import APPEND, REPLACE, UPSERT, CommitLog
-from sharechatter.sources.scratch import Written, write_measured
 
 DEFINITION_FILE = "_table.json"
 

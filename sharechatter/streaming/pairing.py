@@ -45,9 +45,7 @@ def pair_posts_with_scores(
         new_scores = batch.where("response_id IS NOT NULL").select(*FRESH_SCORES.columns)
         scores.append(scores.absent(new_scores.distinct(), reach))
 
-        latest = new_scores.groupBy("user_id").agg(F.max("requested_at").alias("latest"))
-        recent = pairs.read().where(reach.holds("fetched_at")).select(*_ARRIVAL)
-        waiting = lookup(recent, latest, ["user_id"]).where("fetched_at <= latest")
+        waiting = _open_to(new_scores, pairs.read().where(reach.holds("fetched_at")), max_wait_seconds)
         due = batch.where("arrival_id IS NOT NULL").select(*_ARRIVAL).union(waiting.select(*_ARRIVAL)).distinct()
         pairs.upsert(_paired(due, scores.read().where(reach.holds("requested_at")), max_wait_seconds))
 
@@ -59,6 +57,13 @@ def pair_posts_with_scores(
     return for_each_batch(both, handle, store.checkpoint_path("pair_posts_with_scores"), every)
 
 
+def _open_to(new_scores: DataFrame, pairs: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """The saved pairs for which one of the new scores could come sooner than the one they have, if any."""
+    news = new_scores.groupBy("user_id").agg(F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    soon_enough = seconds_between(F.col("fetched_at"), F.col("first")) <= F.nvl("wait_seconds", F.lit(max_wait_seconds))
+    return lookup(pairs, news, ["user_id"]).where(soon_enough & (F.col("fetched_at") <= F.col("last")))
+
+
 def _paired(arrivals: DataFrame, scores: DataFrame, max_wait_seconds: int) -> DataFrame:
     matched = next_match(arrivals, scores, "user_id", "fetched_at", list(_SCORE))
     fetched, requested = F.col("fetched_at"), F.col("match.requested_at")

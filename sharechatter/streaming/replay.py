@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.schemas import Columns
+from sharechatter.scratch import scratch_path
 from sharechatter.sources.feeds import stream_feed
-from sharechatter.sources.scratch import scratch_path
 
 INSTALMENTS = 2
 

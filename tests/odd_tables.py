@@ -192,7 +192,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
 
 def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:
-    """Write every input table; those not given are empty."""
+    """Write every input table in three files, so that tasks share its rows. Tables not given are empty."""
     for name, columns in INPUT_TABLES.items():
-        pq.write_table(arrow_table(columns, tables.get(name, [])), table_path(str(folder), name))
+        table = Path(table_path(str(folder), name))
+        table.mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(columns, tables.get(name, [])[part::3]), table / f"part-{part}.parquet")
     return str(folder)

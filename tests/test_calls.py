@@ -1,5 +1,6 @@
 """Caller-supplied fetchers and scorers. The services here are made up for the tests."""
 
+import os
 import time
 import uuid
 from datetime import UTC, datetime
@@ -93,6 +94,17 @@ def test_no_account_is_paid_for_twice(store, tmp_path, stop_before_saving):
     assert len(set(values_of(store.table(scoring.SCORE_RESPONSES).read(), "response_id"))) == 3
 
 
+def test_a_worker_that_dies_midway_costs_no_account_and_doubles_none(store):
+    def scorer(user_id):
+        if user_id == 7 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return {"user": {"user_data": {"id_str": str(user_id)}}}
+
+    store.accounts.append(accounts(dict.fromkeys(range(20))))
+    assert scoring.score_accounts_live(store, scorer, max_concurrency=2).settled == 20
+    assert values_of(store.table(scoring.SCORE_RESPONSES).read(), "user_id") == list(range(20))
+
+
 def test_live_polling_numbers_its_rounds_across_restarts(store):
     def service(*payloads):
         def fetcher(term):

@@ -8,8 +8,8 @@ import pytest
 
 from sharechatter.operators import graphs
 from sharechatter.plans.authors import mention_core
+from sharechatter.scratch import stage
 from sharechatter.sources.datasets import read_table
-from sharechatter.sources.scratch import stage
 from tests.builders import BIG_ID, frame
 from tests.support import rows_of
 

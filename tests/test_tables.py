@@ -5,8 +5,8 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sharechatter import scratch
 from sharechatter.operators.spans import Span
-from sharechatter.sources import scratch
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import DELETED, Table, TableSpec
 from tests import support

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from sharechatter.operators import ranking, timelines
 from tests.builders import at, frame
-from tests.support import rows_of
+from tests.support import rows_of, settings
+
+
+@pytest.fixture(autouse=True)
+def many_blocks(spark):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with settings(spark, uncoalesced):
+        yield
 
 
 @pytest.fixture(params=[1, 2])
 def events(spark, request):
-    """Rows of key, second, id and value: one hot key, many ties, and times on and beside slice edges."""
+    """Rows of key, second, id and value: a hot key, a hot instant, and times on and beside slice edges."""
     random = Random(request.param)
     seconds = [random.randrange(-15, 30) * 600 + random.choice([0, 0, -0.25, 1, 300]) for _ in range(400)]
+    seconds[::3] = [1_200] * len(seconds[::3])
     return [
         (random.choice([0, 0, 1, number % 40]), second, number, random.choice(["a"] * 6 + ["", None]))
         for number, second in enumerate(seconds)
