@@ -16,12 +16,15 @@ from sharechatter.operators import accounts as registry
 from sharechatter.operators.accounts import SCAN_BUDGET
 from sharechatter.operators.calls import Scorer, score_with
 from sharechatter.operators.counts import scan_coverage
+from sharechatter.operators.ranking import split_in_order
 from sharechatter.scratch import Written
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
+CALLS_PER_SAVE = 1_000
+
 SCAN_DRAWS = TableSpec("scan_draws", {"run_no": "int", "user_id": "bigint"}, ("run_no", "user_id"))
 SCAN_OUTCOMES = TableSpec(
     "scan_outcomes",
@@ -51,7 +54,7 @@ def score_accounts(
     Any error tags the account as suspended; the error itself stays in ``scan_outcomes``. An account
     without a usable response stays pending. A run that was interrupted is taken up with its saved draw.
     """
-    return _run(store, lambda ids: responses, budget, seed)
+    return _run(store, lambda _draw: responses, budget, seed)
 
 
 def score_accounts_live(
@@ -60,9 +63,19 @@ def score_accounts_live(
     budget: int | None = SCAN_BUDGET,
     seed: int | None = None,
     max_concurrency: int | None = None,
+    calls_per_save: int = CALLS_PER_SAVE,
 ) -> ScanReport:
-    """Like :func:`score_accounts`, but get the responses by calling ``scorer(user_id)``."""
-    return _run(store, lambda ids: request_scores(store, ids, scorer, max_concurrency=max_concurrency), budget, seed)
+    """Like :func:`score_accounts`, but get the responses by calling ``scorer(user_id)``.
+
+    A run can take hours, so answers are saved after about ``calls_per_save`` calls; a stop loses no more.
+    """
+
+    def ask(draw: Written) -> DataFrame:
+        for ids in split_in_order(draw.rows, "user_id", math.ceil(draw.count / calls_per_save)):
+            request_scores(store, ids, scorer, max_concurrency=max_concurrency)
+        return store.table(SCORE_RESPONSES).read()
+
+    return _run(store, ask, budget, seed)
 
 
 def work_off_backlog(
@@ -116,12 +129,12 @@ def refresh_scores(store: Store, responses: DataFrame) -> Written:
     return written
 
 
-def _run(store: Store, respond: Callable[[DataFrame], DataFrame], budget: int | None, seed: int | None) -> ScanReport:
+def _run(store: Store, respond: Callable[[Written], DataFrame], budget: int | None, seed: int | None) -> ScanReport:
     run_no = _next_run(store)
     accounts = store.accounts.read()
     ids = registry.pending_accounts(accounts) if budget is None else registry.sample_pending(accounts, budget, seed)
     draw = store.table(SCAN_DRAWS).append(ids.withColumn("run_no", F.lit(run_no)), _label(run_no))
-    answers = registry.attach_responses(draw.rows, respond(draw.rows), draw.count)
+    answers = registry.attach_responses(draw.rows, respond(draw), draw.count)
     settled = settle(store, answers, _label(run_no), run_no)
     coverage = scan_coverage(store.accounts.read()).select("scanned", "total").first()
     report = ScanReport(run_no, budget, draw.count, settled.count, coverage.scanned, coverage.total)

@@ -75,10 +75,13 @@ def _overlaps(interests: DataFrame, tickers: list[str]) -> np.ndarray:
 
 
 def _embedding(overlaps: np.ndarray, k: int | None) -> np.ndarray:
-    """Each ticker's direction among the leading eigenvectors: ``k``, or those before the widest drop."""
+    """Each ticker's direction among the ``k`` leading eigenvectors, or among those that stand out from noise.
+
+    Without the diagonal, noise scatters eigenvalues evenly around zero, so the lowest shows how far it reaches.
+    """
     values, vectors = np.linalg.eigh(overlaps - np.diag(np.diag(overlaps)))
-    drops = -np.diff(values[::-1][1 : MAX_COMMUNITIES + 1])
-    leading = vectors[:, -(k or int(drops.argmax()) + 2) :]
+    above_noise = np.clip((values > -values[0]).sum(), 2, MAX_COMMUNITIES)
+    leading = vectors[:, -(k or above_noise) :]
     return leading / np.maximum(np.linalg.norm(leading, axis=1, keepdims=True), 1e-9)
 
 

@@ -16,6 +16,7 @@ from sharechatter.operators.joins import lookup, repeated_lookup
 from sharechatter.scratch import Staged, stage
 
 _SPREAD_STEPS_PER_STAGE = 3
+_CORE_STAGES_PER_SHORTCUT = 12
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Every node starts at its degree and repeatedly drops to the largest k for which k of its neighbours
     stand at k or more (Montresor, De Pellegrini and Miorandi, 2013), until no node drops. A node at 1
-    is settled and lifts nobody higher, so it leaves the loop.
+    is settled and lifts nobody higher, so it leaves the loop. Long chains, which would give way one
+    node per step, are now and then lowered whole.
     """
     highest_first = Window.partitionBy("target").orderBy(F.desc("core"))
 
@@ -100,12 +102,15 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         return supported.where("core > 1").groupBy(F.col("target").alias("source")).agg(F.max("core").alias("core"))
 
     start = degrees(edges).where("degree > 1").selectExpr("node AS source", "degree AS core")
-    state, before = stage(start, total=F.sum("core")), None
+    state = stage(start, total=F.sum("core"))
     with repeated_lookup(edges, ["source"]) as along_edges:
-        while state.metrics["total"] != before:
-            before = state.metrics["total"]
-            twice = lowered(along_edges(lowered(along_edges(state.rows))))
-            state = _advance(state, twice, total=F.sum("core"))
+        for stages in count(1):
+            before, bounds = state.metrics["total"], state.rows
+            if stages % _CORE_STAGES_PER_SHORTCUT == 0:
+                bounds = _with_chains_lowered(along_edges(bounds), bounds)
+            state = _advance(state, lowered(along_edges(lowered(along_edges(bounds)))), total=F.sum("core"))
+            if state.metrics["total"] == before:
+                break
     cores = degrees(edges).join(state.rows.withColumnRenamed("source", "node"), "node", "left")
     return cores.fillna({"core": 1})
 
@@ -149,6 +154,20 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     return state.rows.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
+def _with_chains_lowered(messages: DataFrame, bounds: DataFrame) -> DataFrame:
+    """A node at k with only k supporters falls if one of them does, so connected such nodes fall together."""
+    supports = stage(lookup(messages, bounds.toDF("target", "needed"), ["target"]).where("core >= needed")).rows
+    counted = supports.groupBy(F.col("target").alias("source")).count()
+    tight = bounds.join(counted, "source").where("count <= core").selectExpr("source AS node", "count < core AS falls")
+    level = chains = supports.where("core = needed").select("source", "target")
+    for end in ("source", "target"):
+        chains = lookup(chains, tight.select(F.col("node").alias(end)), [end], "left_semi", census=level)
+    members = connected_components(stage(chains).rows)
+    failing = members.join(tight.where("falls"), "node").select("component").distinct()
+    fallen = lookup(members, failing, ["component"], "left_semi").selectExpr("node AS source", "1 AS loss")
+    return bounds.join(fallen, "source", "left").selectExpr("source", "core - coalesce(loss, 0) AS core")
+
+
 def _followed(members: DataFrame, merged: DataFrame) -> DataFrame:
     moves = merged.selectExpr("node AS component", "component AS moved")
     return lookup(members, moves, ["component"], "left").selectExpr("node", "coalesce(moved, component) AS component")

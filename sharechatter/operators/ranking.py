@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def number_rows(
     return placed.withColumn(name, F.col("_offset") + in_block - 1).drop("_block", "_offset")
 
 
+def split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """All rows in ``parts`` successive, about equally large ranges of a never-null integer column."""
+    if parts <= 1:
+        return [rows]
+    value, fractions = F.col(order), [index / parts for index in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(value, fractions, 50 * parts)).first()[0] or [0] * len(fractions)
+    inner = [rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)]
+    return [rows.where(value <= cuts[0]), *inner, rows.where(value > cuts[-1])]
+
+
 def _ranked_up_to(rows: DataFrame, keys: Order, order: Order, k: int, rank: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(f"{rank} <= {k:d}")

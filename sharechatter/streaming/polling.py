@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sharechatter.jobs.collection import collect_rounds
+from sharechatter.jobs.collection import collect_by_round
 from sharechatter.jobs.fetching import fetch_round
 from sharechatter.jobs.maintenance import maintain
 from sharechatter.operators.calls import Fetcher
@@ -60,7 +60,7 @@ def follow_rounds(
 
     def handle(batch: DataFrame, _label: str) -> None:
         announced = read_deliveries().where(Span(batch, "round_no").holds("round_no"))
-        collect_rounds(store, announced, terms, cap, lang)
+        collect_by_round(store, announced, terms, cap, lang)
 
     return for_each_batch(notices, handle, store.checkpoint_path("follow_rounds"), every)
 
@@ -81,7 +81,7 @@ def poll_service(
 
     def handle(tick: DataFrame, _label: str) -> None:
         deliveries = fetch_round(store, terms, fetcher, tick.first().value + 1, **call_options)
-        collect_rounds(store, deliveries, terms, cap, lang)
+        collect_by_round(store, deliveries, terms, cap, lang)
 
     maintain(store)
     ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

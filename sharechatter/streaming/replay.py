@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sharechatter.operators.ranking import split_in_order
 from sharechatter.schemas import Columns
 from sharechatter.scratch import scratch_path
 from sharechatter.sources.feeds import stream_feed
@@ -42,18 +41,3 @@ def replay(start: Callable[..., StreamingQuery], *recordings: Recording, instalm
         for rows, (_, folder) in zip(instalment, feeds, strict=True):
             rows.write.mode("append").parquet(folder)
         start(*(stream_feed(spark, folder, recording.columns) for recording, folder in feeds)).awaitTermination()
-
-
-def split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """Exactly ``parts`` successive ranges of ``order`` that hold all rows; equal values stay together."""
-    if parts == 1:
-        return [rows]
-    value, cuts = F.col(order), cut_points(rows, order, parts)
-    inner = [rows.where((value > low) & (value <= high)) for low, high in pairwise(cuts)]
-    return [rows.where(value <= cuts[0]), *inner, rows.where(value > cuts[-1])]
-
-
-def cut_points(rows: DataFrame, order: str, parts: int) -> list[int]:
-    """The ``parts - 1`` values of ``order`` that divide the rows about equally."""
-    fractions = [index / parts for index in range(1, parts)]
-    return rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or [0] * len(fractions)

@@ -88,7 +88,8 @@ def test_no_account_is_paid_for_twice(store, tmp_path, stop_before_saving):
     store.accounts.append(accounts({1: None, 2: None, 3: None, 4: "4"}))
     stop_before_saving.add("scan_outcomes")
     with pytest.raises(InterruptedError):
-        scoring.score_accounts_live(store, scorer, budget=2)
+        scoring.score_accounts_live(store, scorer, budget=2, calls_per_save=1)
+    assert len(store.table(scoring.SCORE_RESPONSES).log.finished()) == 2
     assert [scoring.score_accounts_live(store, scorer, budget=2).scanned for _ in range(2)] == [3, 4]
     assert sorted(call.name.split("-")[1] for call in tmp_path.glob("call-*")) == ["1", "2", "3"]
     assert len(set(values_of(store.table(scoring.SCORE_RESPONSES).read(), "response_id"))) == 3

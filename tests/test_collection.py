@@ -75,7 +75,7 @@ def test_language_and_cap_are_parameters(store, lang, expected):
 def test_the_cap_holds_per_polling_round(store):
     first = [payload(post, "AAA", second=post) for post in (1, 2, 3)]
     feed = deliveries(*first, payload(2, "AAA", round_no=2, retweet_count=5), payload(3, "AAA", round_no=3))
-    collection.collect_rounds(store, feed, terms("$AAA"), cap=1)
+    collection.collect_by_round(store, feed, terms("$AAA"), cap=1)
     assert rows_of(store.posts.read(), "tweet_id", "retweet_count") == [(2, 5), (3, None)]
     assert rows_of(store.table(collection.POST_ROUNDS).read(), "tweet_id", "round_no") == [(2, 2), (3, 1)]
     assert rows_of(cap_losses(terms("$AAA"), feed, cap=1)) == [(0, "$AAA", 3, 2, 3, 1, 1)]

@@ -50,6 +50,14 @@ def test_core_numbers(spark):
     assert dict(rows_of(graphs.core_numbers(edges_of(LINKS)), "node", "core")) == peeled_cores(LINKS)
 
 
+def test_core_numbers_do_not_crawl_along_a_long_chain(spark):
+    dangling = pairwise([-1, *range(1_000, 2_500)])
+    anchored = pairwise([-2, *range(3_000, 3_100), -3])
+    ladder = [(node, node + step) for node in range(4_000, 4_200) for step in ((1, 2) if node % 2 == 0 else (2,))]
+    links = [*LINKS, *dangling, *anchored, *ladder]
+    assert dict(rows_of(graphs.core_numbers(edges_of(links)), "node", "core")) == peeled_cores(links)
+
+
 def test_core_numbers_of_the_mention_network(spark, data_dir):
     links = rows_of(read_table(spark, data_dir, "stored_posts"), "user_id", "parsed_user_mentions_id")
     cores = peeled_cores(links)
