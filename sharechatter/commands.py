@@ -157,8 +157,14 @@ def ingest(
 ) -> None:
     """Store every matching post of a feed as its files arrive, without a cap."""
     target, deliveries = Store(spark, store), stream_feed(spark, feed, schemas.DELIVERY, file_format)
-    terms = _terms(target, tickers)
-    ingestion.ingest_posts(target, terms, deliveries, every if continuous else None, _language(lang)).awaitTermination()
+    ingestion.ingest_posts(
+        target,
+        _terms(target, tickers),
+        deliveries,
+        every if continuous else None,
+        _language(lang),
+        cache=file_format == "json",
+    ).awaitTermination()
 
 
 @command

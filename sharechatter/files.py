@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,14 +29,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file. Fails rather than overwrite one."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Fails rather than overwrite one."""
+    system, location = locate(spark, path)
+    system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears only when it is complete."""
     system, location = locate(spark, path)
-    stream = system.create(location, False)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

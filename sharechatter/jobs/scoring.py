@@ -137,9 +137,9 @@ def _run(store: Store, respond: Callable[[Written], DataFrame], budget: int | No
     answers = registry.attach_responses(draw.rows, respond(draw), draw.count)
     settled = settle(store, answers, _label(run_no), run_no)
     coverage = scan_coverage(store.accounts.read()).select("scanned", "total").first()
-    report = ScanReport(run_no, budget, draw.count, settled.count, coverage.scanned, coverage.total)
-    log.info("%s", report)
-    return report
+    log.info("Run %d attempted %d accounts (budget: %s) and settled %d.", run_no, draw.count, budget, settled.count)
+    log.info("%d of %d accounts are scanned.", coverage.scanned, coverage.total)
+    return ScanReport(run_no, budget, draw.count, settled.count, coverage.scanned, coverage.total)
 
 
 def _label(run_no: int) -> str:

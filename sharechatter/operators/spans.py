@@ -33,7 +33,7 @@ class Span:
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """Drop rows that cannot match the batch on ``column``, as far as that pays.
 
-        A large table is cut to the span and, if the batch is small enough to broadcast, to its very values,
+        A large table is cut to the span and, if the batch has few enough values to broadcast, to just those,
         so that next to nothing of the table is shuffled.
         """
         if is_small(rows):
@@ -51,7 +51,7 @@ class Span:
     def _measured(self) -> Row:
         number = F.unix_micros("value") if self._is_time else F.col("value")
         ends = (F.min(number) - self._margin).alias("low"), (F.max(number) + self._margin).alias("high")
-        return self._values.agg(*ends, F.count(number).alias("size")).first()
+        return self._values.agg(*ends, F.approx_count_distinct(number).alias("size")).first()
 
     def _constant(self, number: int | None) -> Column:
         return F.timestamp_micros(F.lit(number).cast("bigint")) if self._is_time else F.lit(number)

@@ -9,10 +9,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +19,9 @@ from pyspark.sql import functions as F
 
 from sharechatter import files
 
-_in_scope: ContextVar[list[Staged] | None] = ContextVar("staged_in_scope", default=None)
+_OWN_FOLDER = f"sharechatter-{uuid.uuid4().hex}"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,7 @@ class Staged(Written):
 
     def discard(self) -> None:
         """Free the space early. ``rows`` cannot be read afterwards."""
-        system, location = files.locate(self.rows.sparkSession, self.path)
-        system.delete(location, True)
+        _remove(self.rows.sparkSession, self.path)
 
 
 def write_measured(rows: DataFrame, path: str, **metrics: Column) -> Written:
@@ -57,28 +57,23 @@ def write_measured(rows: DataFrame, path: str, **metrics: Column) -> Written:
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute rows once, for a result that is read several times or that ends a step of a loop."""
     written = write_measured(rows, scratch_path(rows.sparkSession, "stage"), **metrics)
-    staged = Staged(written.rows, written.path, written.metrics)
-    if (scope := _in_scope.get()) is not None:
-        scope.append(staged)
-    return staged
+    return Staged(written.rows, written.path, written.metrics)
 
 
-@contextmanager
-def staging_scope() -> Iterator[None]:
-    """Discard whatever is staged inside the block when it ends, so that endless jobs do not pile it up."""
-    scope: list[Staged] = []
-    token = _in_scope.set(scope)
-    try:
-        yield
-    finally:
-        _in_scope.reset(token)
-        for staged in scope:
-            staged.discard()
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage that lasts until this process, or the enclosing scope, ends."""
+    path = f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        scope.callback(_remove, spark, path)
+    return path
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as this process."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch paths taken inside the block when it ends, so that endless jobs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -97,7 +92,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = f"{shared_folder.rstrip('/')}/sharechatter-{_process_token()}"
+    folder = f"{shared_folder.rstrip('/')}/{_OWN_FOLDER}"
     system, location = files.locate(spark, folder)
     if not system.exists(location):
         system.mkdirs(location)
@@ -105,6 +100,8 @@ def _own_folder(spark: SparkSession, shared_folder: str) -> str:
     return folder
 
 
-@cache
-def _process_token() -> str:
-    return uuid.uuid4().hex
+def _remove(spark: SparkSession, path: str) -> None:
+    if f"/{_OWN_FOLDER}/" not in path:
+        raise ValueError(f"{path} is not a scratch path of this process.")
+    system, location = files.locate(spark, path)
+    system.delete(location, True)

@@ -63,7 +63,7 @@ class CommitLog:
 
     def finish(self, commit: Commit) -> None:
         """Make a completely written folder visible."""
-        files.write_text(self.spark, f"{self.path}/_commits/{commit.name}")
+        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
 
     def folder(self, commit: Commit) -> str:
         """Where the commit's files lie."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sharechatter import files
 from sharechatter.functions.times import utc_text
-from sharechatter.scratch import is_single_machine, scratch_path, stage, staging_scope
+from sharechatter.scratch import is_single_machine, scratch_path, scratch_scope, stage
 from sharechatter.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def write_jdbc(rows: DataFrame, database: Database, spec: TableSpec) -> None:
     ensure_table(spark, database, spec)
     for attempt in range(1, _WRITE_ATTEMPTS + 1):
         try:
-            with staging_scope():
+            with scratch_scope():
                 missing = rows.join(_stored_keys(spark, database, spec), list(spec.keys), "left_anti")
                 ranges = missing.repartitionByRange(database.connections, *spec.keys).sortWithinPartitions(*spec.keys)
                 _encode(ranges, spec).write.jdbc(database.url, spec.name, "append", dict(database.properties))

@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,32 +52,42 @@ class Table:
     @classmethod
     def create_if_absent(cls, spark: SparkSession, path: str, spec: TableSpec, origin: str | None = None) -> Table:
         """Open a table. A new one starts with the Parquet data at ``origin``, which is read in place."""
+        if origin and not files.exists(spark, origin):
+            raise FileNotFoundError(f"There is no data at {origin}.")
+        origin = origin and files.absolute(spark, origin)
         if not files.exists(spark, f"{path}/{DEFINITION_FILE}"):
-            definition = {
-                "columns": dict(spec.columns),
-                "keys": spec.keys,
-                "origin": origin and files.absolute(spark, origin),
-            }
+            definition = {"columns": dict(spec.columns), "keys": spec.keys, "origin": origin}
             files.write_text(spark, f"{path}/{DEFINITION_FILE}", json.dumps(definition, indent=1))
-        return cls(spark, path)
+        table = cls(spark, path)
+        if origin and origin != table._origin:
+            raise ValueError(f"The table at {path} exists already and did not start from {origin}.")
+        return table
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         commits = self.log.current()
-        first_upsert = next((place for place, commit in enumerate(commits) if commit.kind == UPSERT), len(commits))
-        folders = [self.log.folder(commit) for commit in commits]
-        origin = [self._origin] if self._origin and not any(commit.kind == REPLACE for commit in commits) else []
-        rows = self._scan(origin + folders[:first_upsert], self.columns)
-        return self._with_changes(rows, folders[first_upsert:]) if first_upsert < len(commits) else rows
-
-    def absent(self, rows: DataFrame, within: Span | None = None) -> DataFrame:
+        settled = list(takewhile(lambda commit: commit.kind != UPSERT, commits))
+        rows = self._scan([self.log.folder(commit) for commit in settled], self.columns)
+        if self._origin and not any(commit.kind == REPLACE for commit in settled):
+            rows = rows.unionByName(self._scan([self._origin], self.columns))
+        changes = [self.log.folder(commit) for commit in commits[len(settled) :]]
+        return self._with_changes(rows, changes) if changes else rows
+
+    def appended(self) -> DataFrame:
+        """The rows added by :meth:`append` since the table was created or last replaced, as they were added."""
+        commits = [commit for commit in self.log.current() if commit.kind == APPEND]
+        return self._scan([self.log.folder(commit) for commit in commits], self.columns)
+
+    def absent(self, rows: DataFrame, *within: Span) -> DataFrame:
         """The rows whose key the table lacks.
 
-        If their first key column is known to lie ``within`` a span, only that part of the table is read.
-        With keys that rise over time, a batch is then compared with the recent past and not with all of it.
+        If their leading key columns are known to lie ``within`` these spans, only that part of the table is
+        read. With keys that rise over time, a batch is then compared with the recent past, not all of it.
         """
         stored = self.read().select(*self.keys)
-        return rows.join(within.narrow(stored, self.keys[0]) if within else stored, self.keys, "left_anti")
+        for span, key in zip(within, self.keys, strict=False):
+            stored = span.narrow(stored, key)
+        return rows.join(stored, self.keys, "left_anti")
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows, matching columns by name. Pass them through :meth:`absent` to keep keys unique."""

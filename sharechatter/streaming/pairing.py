@@ -54,7 +54,7 @@ def pair_posts_with_scores(
         "user_id", "requested_at", "response_id", "result.cap.english AS cap_english"
     )
     both = arrivals.unionByName(fitting, allowMissingColumns=True)
-    return for_each_batch(both, handle, store.checkpoint_path("pair_posts_with_scores"), every)
+    return for_each_batch(both, handle, store.checkpoint_path("pair_posts_with_scores"), every, cache=True)
 
 
 def _open_to(new_scores: DataFrame, pairs: DataFrame, max_wait_seconds: int) -> DataFrame:

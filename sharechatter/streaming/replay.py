@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.operators.ranking import split_in_order
 from sharechatter.schemas import Columns
-from sharechatter.scratch import scratch_path
+from sharechatter.scratch import scratch_path, scratch_scope
 from sharechatter.sources.feeds import stream_feed
 
 INSTALMENTS = 2
@@ -35,9 +35,10 @@ def replay(start: Callable[..., StreamingQuery], *recordings: Recording, instalm
     so all instalments but the first are handled by a job that resumes from its checkpoint.
     """
     spark = recordings[0].rows.sparkSession
-    feeds = [(recording, scratch_path(spark, "feed")) for recording in recordings]
     parts = [split_in_order(recording.rows, recording.order, instalments) for recording in recordings]
-    for instalment in zip(*parts, strict=True):
-        for rows, (_, folder) in zip(instalment, feeds, strict=True):
-            rows.write.mode("append").parquet(folder)
-        start(*(stream_feed(spark, folder, recording.columns) for recording, folder in feeds)).awaitTermination()
+    with scratch_scope():
+        feeds = {scratch_path(spark, "feed"): recording.columns for recording in recordings}
+        for instalment in zip(*parts, strict=True):
+            for rows, folder in zip(instalment, feeds, strict=True):
+                rows.write.mode("append").parquet(folder)
+            start(*(stream_feed(spark, folder, columns) for folder, columns in feeds.items())).awaitTermination()

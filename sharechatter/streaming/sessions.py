@@ -37,7 +37,7 @@ def track_sessions(
 
     def handle(batch: DataFrame, label: str) -> None:
         reach = Span(batch, "created_at", gap_seconds)
-        unseen = events.append(events.absent(batch.dropna().distinct(), reach), label).rows
+        unseen = events.append(events.absent(batch.dropna().distinct(), Span(batch, "created_at")), label).rows
         nearby = sessions.read().where(reach.overlaps("session_start", "session_end"))
         saved = nearby.join(unseen.select("user_id").distinct(), "user_id", "left_semi")
         sessions.upsert(_changes(saved, bursts(unseen, "user_id", "created_at", gap_seconds), gap_seconds), label)
@@ -47,7 +47,7 @@ def track_sessions(
         F.col("user.id").alias("user_id"),
         F.col("id").alias("tweet_id"),
     )
-    return for_each_batch(posts, handle, store.checkpoint_path("track_sessions"), every)
+    return for_each_batch(posts, handle, store.checkpoint_path("track_sessions"), every, cache=True)
 
 
 def _changes(saved: DataFrame, new_bursts: DataFrame, gap_seconds: int) -> DataFrame:

@@ -65,7 +65,7 @@ def watch_bot_surges(
         "arrival_id",
         "fetched_at",
     )
-    return for_each_batch(posts, handle, store.checkpoint_path("watch_bot_surges"), every)
+    return for_each_batch(posts, handle, store.checkpoint_path("watch_bot_surges"), every, cache=True)
 
 
 def _first_pushes(posts: DataFrame) -> DataFrame:

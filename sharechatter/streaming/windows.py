@@ -19,7 +19,9 @@ _MEASURES = ("posts", "authors", "retweets")
 
 SYMBOL_WINDOWS = TableSpec("symbol_windows", {**_WINDOW, **dict.fromkeys(_MEASURES, "bigint")}, tuple(_WINDOW))
 WINDOW_MEMBERS = TableSpec(
-    "window_members", {**_WINDOW, "measure": "string", "member": "bigint"}, (*_WINDOW, "measure", "member")
+    "window_members",
+    {**_WINDOW, "measure": "string", "member": "bigint"},
+    ("member", "window_start", "symbol", "measure"),
 )
 
 
@@ -33,7 +35,8 @@ def track_symbol_windows(store: Store, deliveries: DataFrame, every: str | None
 
     def handle(batch: DataFrame, label: str) -> None:
         touched = Span(batch, "created_at", HOUR_SECONDS)
-        unseen = members.append(members.absent(_members(batch), touched), label).rows
+        ids = Span(batch, F.explode(F.array("id", "user_id")))
+        unseen = members.append(members.absent(_members(batch), ids, touched), label).rows
         gains = unseen.groupBy(*_WINDOW).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES))
         saved = touched.narrow(windows.read(), "window_start").select(*_WINDOW, F.struct(*_MEASURES).alias("saved"))
         totals = (f"{name} + coalesce(saved.{name}, 0) AS {name}" for name in _MEASURES)
@@ -46,7 +49,7 @@ def track_symbol_windows(store: Store, deliveries: DataFrame, every: str | None
         parse_created_at(F.col("created_at")).alias("created_at"),
         distinct_upper(cashtag_texts(F.col("entities"))).alias("symbols"),
     )
-    return for_each_batch(mentions, handle, store.checkpoint_path("track_symbol_windows"), every)
+    return for_each_batch(mentions, handle, store.checkpoint_path("track_symbol_windows"), every, cache=True)
 
 
 def _members(mentions: DataFrame) -> DataFrame:

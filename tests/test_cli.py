@@ -3,9 +3,10 @@ import json
 import pytest
 
 from sharechatter import cli, commands, schemas
-from sharechatter.sources.store import Store
-from tests.builders import deliveries, frame, payload, responses, success
-from tests.support import assert_same_rows, rows_of, values_of
+from sharechatter.sources import jdbc
+from sharechatter.sources.store import ACCOUNTS, Store
+from tests.builders import accounts, deliveries, frame, payload, responses, success
+from tests.support import assert_same_rows, rows_of, settings, values_of
 from tests.test_tickers import SHEET
 
 
@@ -66,6 +67,33 @@ def test_backfill_into_a_store_on_top_of_existing_posts(spark, run, tmp_path):
     assert "posts_after=2, accounts_before=1, accounts_added=1" in run("maintain @store")
 
 
+def test_polling_refreshing_and_publishing(spark, run, tmp_path):
+    frame("round_no int", [(1,)]).write.parquet(str(tmp_path / "notices"))
+    (tmp_path / "answers.jsonl").write_text(json.dumps(success(11, requested_at="2022-06-01T00:00:00Z")))
+    run("prepare-tickers @listing.csv @store/tickers")
+    run("poll @store @feed @notices")
+    run("score @store @answers.jsonl --file-format archive")
+    run("refresh-scores @store @answers")
+    run("refresh-counters @store @feed")
+    run("track-pairs @store @feed @answers")
+    run("publish-study @store @study")
+    assert "cluster" in run("learn score_clusters @store")
+    assert "accepted" in run("screen @feed @screened")
+    (edition,) = (tmp_path / "study").glob("0*")
+    assert rows_of(spark.read.parquet(str(edition)), "tweet_id", "cap_english") == [(1, 0.5), (2, 0.9)]
+    tables = Store(spark, str(tmp_path / "store")).tables()
+    assert [tables[name].read().count() for name in ("engagement", "post_score_pairs", "score_clusters")] == [2, 3, 1]
+
+
+def test_loading_the_configured_database(spark, run, tmp_path):
+    Store(spark, str(tmp_path / "store")).accounts.append(accounts({5: None}))
+    with pytest.raises(SystemExit, match="url"):
+        run("load-database @store")
+    with jdbc.open_database(spark) as embedded, settings(spark, {f"{jdbc.SETTING_PREFIX}url": embedded.url}):
+        run("load-database @store")
+        assert values_of(jdbc.read_jdbc(spark, embedded, ACCOUNTS), "user_id") == [5]
+
+
 def test_mistakes_are_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("status @stroe")
@@ -75,6 +103,7 @@ def test_mistakes_are_refused(run, tmp_path):
 
 
 def test_a_ready_made_query(run, sample_dir):
+    assert "query scan_coverage" in run("list-queries")
     assert "runs_left" in run("query scan_coverage", sample_dir)
 
 

@@ -74,6 +74,16 @@ def test_a_store_reads_its_origin_in_place_and_never_changes_it(spark, tmp_path)
     assert sorted(origin.iterdir()) == before
 
 
+def test_an_origin_may_lie_in_partition_folders_but_cannot_be_swapped(spark, tmp_path):
+    origin, path = str(tmp_path / "origin"), str(tmp_path / "notes")
+    notes({1: "a", 2: "b"}).write.partitionBy("key").parquet(origin)
+    table = Table.create_if_absent(spark, path, NOTES, origin)
+    table.append(notes({3: "c"}))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+    with pytest.raises(ValueError, match="exists already"):
+        Table.create_if_absent(spark, path, NOTES, f"{origin}/key=1")
+
+
 def test_columns_are_matched_by_name(store):
     reordered = frame("note string, other int, key int", [("a", 5, 1)])
     assert rows_of(store.table(NOTES).append(reordered).rows) == [(1, "a")]
@@ -118,7 +128,7 @@ def test_a_span_limits_the_lookup_without_changing_its_result(store):
 def test_staged_rows_lie_in_the_configured_folder_until_their_scope_ends(spark, tmp_path):
     (tmp_path / "someone_elses").write_text("kept")
     options = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
-    with support.settings(spark, options), scratch.staging_scope():
+    with support.settings(spark, options), scratch.scratch_scope():
         staged = scratch.stage(spark.range(4), total=F.sum("id"))
         assert Path(staged.path).is_relative_to(tmp_path)
         assert (staged.count, staged.metrics["total"], staged.rows.count()) == (4, 6, 4)
