@@ -25,6 +25,7 @@ _HELP = {
     "lang": "language of the posts to keep; 'any' keeps all",
     "continuous": "keep polling instead of stopping when the backlog is drained",
     "every": "interval between polls when continuous",
+    "files_per_batch": "take a long backlog in batches of this many files, oldest first",
     "budget": "accounts per run; 0 takes all pending ones",
     "seed": "makes the draw repeatable",
     "fetcher": "module:function that takes a term and returns its payloads as dicts",
@@ -34,6 +35,11 @@ _HELP = {
     "delay": "seconds between tries",
     "concurrency": "most calls in flight at once",
     "max_length": "longest allowed text value; 0 switches the check off",
+    "posts": "existing Parquet posts to start from; read in place",
+    "accounts": "existing Parquet accounts to start from; read in place",
+    "one_per_company": "keep only each company's first ordinary share",
+    "dump": "folder of the dump, or of an export made by export-legacy",
+    "account": "user id to look up",
     "output": "folder to write to",
     "data_dir": "folder of <table>.parquet inputs",
 }

@@ -154,9 +154,10 @@ def ingest(
     file_format: FileFormat = "parquet",
     continuous: bool = False,
     every: str = POLL_INTERVAL,
+    files_per_batch: int | None = None,
 ) -> None:
     """Store every matching post of a feed as its files arrive, without a cap."""
-    target, deliveries = Store(spark, store), stream_feed(spark, feed, schemas.DELIVERY, file_format)
+    target, deliveries = Store(spark, store), stream_feed(spark, feed, schemas.DELIVERY, file_format, files_per_batch)
     ingestion.ingest_posts(
         target,
         _terms(target, tickers),

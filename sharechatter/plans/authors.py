@@ -9,12 +9,12 @@ from sharechatter.sources.datasets import read_table, read_tables
 
 
 def author_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's behaviour in one row."""
+    """Each author's volume, rhythm, links, replies and cashtag stuffing, as evidence beside the bot score."""
     return authors.activity_profiles(read_table(spark, data_dir, "stored_posts"))
 
 
 def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each author's successive profiles."""
+    """Each author's successive profiles, to reveal renamed and repurposed accounts."""
     return authors.profile_history(read_table(spark, data_dir, "raw_posts"))
 
 
@@ -39,47 +39,47 @@ def link_host_bot_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def human_response_to_bot_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People's posts on a symbol in the hour before and after each bot post."""
+    """People's posts on a symbol in the hour before and after each bot post, to test whether bots lead."""
     return tickers.human_response(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def copied_text_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that several accounts posted on one day."""
+    """Messages that several accounts posted on one day, the mark of a promotion campaign."""
     return coordination.copied_text_campaigns(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def coordinated_link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that repeatedly post the same link within a minute."""
+    """Pairs of accounts that repeatedly post the same link within a minute, which suggests one operator."""
     return coordination.link_pairs(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def link_sharing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts that keep posting the same links at the same moment."""
+    """Rings of accounts that keep posting the same links at the same moment, and how many are bots."""
     return coordination.link_rings(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def approx_lockstep_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that push nearly the same symbols on the same days."""
+    """Pairs of accounts that push nearly the same symbols on the same days, even with different texts."""
     return coordination.lockstep_accounts(read_table(spark, data_dir, "stored_posts"))
 
 
 def mention_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replies and mentions between bots, people and unscored accounts."""
+    """Replies and mentions between bots, people and unscored accounts, to see whether people engage with bots."""
     return network.mention_flows(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def mention_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's influence in the mention network."""
+    """Each account's influence in the mention network beside its bot score, to find bots that are listened to."""
     return network.influence_rank(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def propagate_bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bot score for unscored accounts, estimated from their mention neighbours."""
+    """A bot score for unscored accounts, estimated from their mention neighbours, to decide whom to scan next."""
     return network.estimated_scores(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 
 def mention_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep each account sits in the mention network."""
+    """How deep each account sits in the mention network, to see whether bots reach its dense core."""
     return network.core_depth(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 

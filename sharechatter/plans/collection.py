@@ -136,13 +136,13 @@ def refresh_post_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every English post that each cashtag and each hashtag matches."""
+    """Every English post that each cashtag and each hashtag matches, to compare the two ways of searching."""
     listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
     return reports.term_matches(to_tickers(ordinary_shares(listing)), deliveries)
 
 
 def newest_posts_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cashtag's 300 newest English posts."""
+    """Each cashtag's 300 newest English posts, as one search request would return them."""
     listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
     return reports.newest_posts(cashtag_terms(listing), deliveries)
 
@@ -154,17 +154,17 @@ def found_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the deliveries of each polling round."""
+    """What became of the deliveries of each polling round, so that every dropped payload is accounted for."""
     return reports.funnel(*read_tables(spark, data_dir, "listing", "raw_posts", "stored_posts"))
 
 
 def search_health_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per term, the failed calls, the missed rounds and the longest wait between successes."""
+    """Where collection has holes: per term, failed calls, missed rounds and the longest wait between successes."""
     return reports.search_health(read_table(spark, data_dir, "search_attempts"))
 
 
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored posts and accounts that break the store's rules."""
+    """The stored posts and accounts that break the store's rules, to be repaired before a study relies on them."""
     return reports.integrity_audit(*read_tables(spark, data_dir, "stored_posts", "accounts"))
 
 

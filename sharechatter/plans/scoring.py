@@ -122,15 +122,15 @@ def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each of the 30 scores."""
+    """The distribution of each of the 30 scores, to choose a cut-off."""
     return reports.histograms(read_table(spark, data_dir, "accounts"))
 
 
 def score_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the English and the language-free model agree."""
+    """How well the English and the language-free model agree, to see where the choice of model matters."""
     return reports.model_agreement(read_table(spark, data_dir, "accounts"))
 
 
 def suspension_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring failures by cause, and how often the account was scored later."""
+    """Scoring failures by cause and how often the account was scored later, to tell lasting from passing ones."""
     return reports.suspension_causes(read_table(spark, data_dir, "score_responses"))

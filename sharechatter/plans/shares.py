@@ -9,17 +9,17 @@ from sharechatter.sources.datasets import empty_store, read_table, read_tables
 
 
 def dedup_listing_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticker list with one ordinary share per company."""
+    """The ticker list with one ordinary share per company, so that no company is searched twice."""
     return listings.one_share_per_company(read_table(spark, data_dir, "listing"))
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that each monthly listing added, removed or changed."""
+    """The tickers that each monthly listing added, removed or changed: the search terms to update."""
     return listings.changes(read_table(spark, data_dir, "listing_history"))
 
 
 def mentions_by_listing_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentions, credited to the company that was listed when the post was written."""
+    """Mentions credited to the company listed when the post was written, so that delistings bias nothing."""
     return listings.mentions_by_edition(*read_tables(spark, data_dir, "listing_history", "stored_posts"))
 
 
@@ -44,12 +44,12 @@ def ticker_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which talk about a share jumped far above its previous week."""
+    """Days on which talk about a share jumped far above its previous week, and the bots' part in it."""
     return tickers.volume_spikes(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))
 
 
 def top_authors_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten loudest accounts for each share."""
+    """The ten loudest accounts for each share with their bot scores, to see who dominates its talk."""
     return tickers.top_authors(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))
 
 
@@ -64,7 +64,7 @@ def cashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cashtags in use that the ticker list lacks."""
+    """Cashtags in use that the ticker list lacks: foreign symbols, and shares lost in cleaning."""
     return tickers.unlisted_symbols(*read_tables(spark, data_dir, "listing", "stored_posts"))
 
 
@@ -81,5 +81,5 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashtags that dominate the raw feed."""
+    """The hashtags that dominate the raw feed, found without a counter for each rare one."""
     return sketches.frequent_hashtags(read_table(spark, data_dir, "raw_posts"))

@@ -50,7 +50,7 @@ def test_all_stages_then_a_study_and_a_move_to_another_store(spark, run, tmp_pat
 
 def test_streaming_commands_drain_the_backlog_and_stop(spark, run, tmp_path):
     run("prepare-tickers @listing.csv @tickers")
-    run("ingest @store @feed --tickers @tickers")
+    run("ingest @store @feed --tickers @tickers --files-per-batch 2")
     run("track sessions @store @feed")
     run("track-scores @store @answers")
     tables = Store(spark, str(tmp_path / "store")).tables()
