@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 SETTING_PREFIX = "spark.sharechatter.jdbc."
 
 _WRITE_ATTEMPTS = 3
+_ROWS_PER_FETCH = 10_000
 _NON_FINITE = "non_finite"
 _NUMBER_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "boolean": "BOOLEAN", "double": "DOUBLE PRECISION"}
 
@@ -123,8 +124,7 @@ def read_jdbc(spark: SparkSession, database: Database, spec: TableSpec) -> DataF
     fractions = [index / database.connections for index in range(1, database.connections)]
     quantiles = _stored_keys(spark, database, spec).approxQuantile(spec.keys[0], fractions, 0.01) if fractions else []
     ranges = _ranges(_quoted_key(database, spec), [int(quantile) for quantile in quantiles])
-    stored = spark.read.jdbc(database.url, spec.name, predicates=ranges, properties=dict(database.properties))
-    return _decode(stored, spec)
+    return _decode(_read_ranges(spark, database, spec, ranges), spec)
 
 
 @contextmanager
@@ -147,8 +147,12 @@ def _stored_keys(spark: SparkSession, database: Database, spec: TableSpec) -> Da
     if low is None:
         return spark.range(0).toDF(*spec.keys).where("false")
     cuts = [low + (high - low) * index // database.connections for index in range(1, database.connections)]
-    stored = spark.read.jdbc(database.url, spec.name, predicates=_ranges(key, cuts), properties=properties)
-    return stage(stored.select(*spec.keys)).rows
+    return stage(_read_ranges(spark, database, spec, _ranges(key, cuts)).select(*spec.keys)).rows
+
+
+def _read_ranges(spark: SparkSession, database: Database, spec: TableSpec, ranges: list[str]) -> DataFrame:
+    properties = {"fetchsize": str(_ROWS_PER_FETCH), **database.properties}
+    return spark.read.jdbc(database.url, spec.name, predicates=ranges, properties=properties)
 
 
 def _ranges(key: str, cuts: list[int]) -> list[str]:
