@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 from sharechatter.functions.tags import distinct_lower, hashtag_texts
 from sharechatter.functions.times import utc_date
 from sharechatter.operators.mentions import classed_posts, symbol_mentions
-from sharechatter.sources.tables import TableSpec
-
-DAILY_REACH = TableSpec(
-    "daily_reach",
-    {"post_date": "date", "symbol": "string", "posts": "bigint", "authors": "binary"},
-    ("post_date", "symbol"),
-)
 
 # 2^14 registers: at most 16 KB per summary, for a standard error of 0.8%.
 _REACH_PRECISION = 14

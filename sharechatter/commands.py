@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter import schemas
+from sharechatter.analytics.sketches import reach_by_period
 from sharechatter.jobs import all_stages, archives, collection, engagement, exchange, maintenance, scoring, screening
 from sharechatter.jobs import tickers as ticker_jobs
+from sharechatter.jobs.reach import summarise_reach
 from sharechatter.learning.profile_score import learn_profile_score
 from sharechatter.learning.score_clusters import cluster_accounts
 from sharechatter.learning.text_classifier import learn_text_classifier
@@ -385,6 +388,13 @@ def study(
     _emit(STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted}), output)
 
 
+@command
+def reach(spark: SparkSession, store: str, since: str | None = None, output: str | None = None) -> None:
+    """Update the daily summaries, and estimate each symbol's distinct authors by week and overall."""
+    summaries = summarise_reach(Store.existing(spark, store), date.fromisoformat(since) if since else None)
+    _emit(reach_by_period(summaries), output)
+
+
 @command
 def learn(spark: SparkSession, model: Literal[*_MODELS], store: str, output: str | None = None) -> None:
     """Learn a model from the store, save it there, and give its verdicts."""

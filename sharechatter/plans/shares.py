@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter.analytics import listings, sketches, tickers, validity
-from sharechatter.sources.datasets import empty_store, read_table, read_tables
+from sharechatter.jobs.reach import summarise_reach
+from sharechatter.sources.datasets import read_table, read_tables, working_store
 
 
 def dedup_listing_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +71,7 @@ def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors per symbol, by week and overall, estimated from saved daily summaries."""
-    summaries = empty_store(spark).table(sketches.DAILY_REACH)
-    summaries.replace(sketches.daily_reach(read_table(spark, data_dir, "stored_posts")))
-    return sketches.reach_by_period(summaries.read())
+    return sketches.reach_by_period(summarise_reach(working_store(spark, data_dir)))
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ def test_polling_refreshing_and_publishing(spark, run, tmp_path):
     run("refresh-counters @store @feed")
     run("track-pairs @store @feed @answers")
     run("publish-study @store @study")
+    assert "AAA" in run("reach @store --since 2022-06-01")
     assert "cluster" in run("learn score_clusters @store")
     assert "accepted" in run("screen @feed @screened")
     (edition,) = (tmp_path / "study").glob("0*")

@@ -3,7 +3,9 @@
 import math
 
 from sharechatter.analytics import sketches
+from sharechatter.jobs.reach import summarise_reach
 from sharechatter.plans import authors, authors_sql, shares, shares_sql
+from tests.builders import at, posts
 from tests.support import rows_of, sql_result
 
 
@@ -19,14 +21,28 @@ def test_reach(spark, data_dir):
 
 
 def test_summaries_of_a_large_audience_stay_small_and_close(spark):
-    posts = spark.range(300_000).selectExpr(
+    crowd = spark.range(300_000).selectExpr(
         "id % 100000 AS user_id", "timestamp_seconds(id % 7 * 86400) AS created_at", "array('aaa') AS cashtags"
     )
-    summaries = sketches.daily_reach(posts)
+    summaries = sketches.daily_reach(crowd)
     assert summaries.selectExpr("max(length(authors))").first()[0] < 17_000
     assert abs(sketches.reach_by_period(summaries).where("period = 'all'").first().authors_estimate - 100_000) < 3_000
 
 
+def test_only_the_days_asked_for_are_summarised_again(store):
+    def add(tweet_id, second):
+        store.posts.append(posts({"tweet_id": tweet_id, "user_id": 5, "created_at": at(second), "cashtags": ["AAA"]}))
+
+    add(1, -1)
+    add(2, 0)
+    summarise_reach(store)
+    add(3, -1)
+    add(4, 0)
+    summaries = summarise_reach(store, since=at(0).date())
+    assert rows_of(summaries, "post_date", "posts") == [(at(-1).date(), 1), (at(0).date(), 2)]
+    assert rows_of(sketches.reach_by_period(summaries).where("period = 'all'")) == [("AAA", "all", 3, 1)]
+
+
 def test_follower_quantiles(spark, data_dir):
     exact = {(symbol, kind): values for symbol, kind, values in exact_rows(data_dir, shares_sql.SORTED_FOLLOWER_COUNTS)}
     estimates = rows_of(shares.approx_follower_quantiles(spark, data_dir))
