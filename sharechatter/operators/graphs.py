@@ -17,6 +17,7 @@ from sharechatter.scratch import Staged, stage
 
 _SPREAD_STEPS_PER_STAGE = 3
 _CORE_STAGES_PER_SHORTCUT = 12
+_MERGE_STEPS_PER_ORDER = 3
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -118,14 +119,16 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the nodes it is connected to, for edges given in both directions.
 
-    Each step merges every node into the neighbour, or itself, that comes first in a freshly hashed order.
-    That removes a constant share of the nodes whatever the graph's shape, long chains included
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Each step merges every node into the neighbour, or itself, that comes first in a hashed order. A fresh
+    order removes a constant share of the nodes whatever the graph's shape, long chains included
+    (randomised contraction; Bögeholz, Brand and Todor, 2020). Keeping it for a few steps collapses a star
+    of any size.
     """
     remaining, members = None, None
     for step in count():
         choices = edges.selectExpr("target AS node", "explode(array(source, target)) AS choice")
-        merged = stage(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {step})) AS component")))
+        order = F.xxhash64("choice", F.lit(step // _MERGE_STEPS_PER_ORDER))
+        merged = stage(choices.groupBy("node").agg(F.min_by("choice", order).alias("component")))
         members = merged if members is None else _advance(members, _followed(members.rows, merged.rows))
         remaining = _advance(remaining, _contracted(edges, merged.rows))
         if remaining.count == 0:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sharechatter import files
+from sharechatter.session import settings
 
 _OWN_FOLDER = f"sharechatter-{uuid.uuid4().hex}"
 
@@ -76,6 +77,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop each action's shuffle files when it ends, for a block of large steps that are all staged."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,9 +5,10 @@ import json
 from sharechatter import schemas
 from sharechatter.jobs import archives
 from sharechatter.jobs.scoring import score_accounts
+from sharechatter.session import settings
 from sharechatter.sources import json_lines
 from tests.builders import BIG_ID, accounts, frame, payload, success, terms
-from tests.support import rows_of, settings, values_of
+from tests.support import rows_of, values_of
 
 
 def parsed(parse, *lines):

@@ -3,10 +3,11 @@ import json
 import pytest
 
 from sharechatter import cli, commands, schemas
+from sharechatter.session import settings
 from sharechatter.sources import jdbc
 from sharechatter.sources.store import ACCOUNTS, Store
 from tests.builders import accounts, deliveries, frame, payload, responses, success
-from tests.support import assert_same_rows, rows_of, settings, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 from tests.test_tickers import SHEET
 
 

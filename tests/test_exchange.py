@@ -4,11 +4,12 @@ from pyspark.sql import functions as F
 from sharechatter import schemas
 from sharechatter.jobs import exchange
 from sharechatter.operators.legacy import posts_from_legacy, posts_to_legacy
+from sharechatter.session import settings
 from sharechatter.sources import jdbc
 from sharechatter.sources.datasets import read_table, working_store
 from sharechatter.sources.store import ACCOUNTS, POSTS
 from tests.builders import accounts, at, frame, posts
-from tests.support import assert_same_rows, rows_of, settings, values_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 
 def test_posts_survive_the_older_storage_form(spark, sample_dir):

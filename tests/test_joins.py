@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sharechatter.operators import joins
 from sharechatter.plans import authors_sql
 from sharechatter.plans.catalog import QUERIES
-from tests.support import STATEMENTS, assert_same_rows, settings, sql_result, values_of
+from sharechatter.session import settings
+from tests.support import STATEMENTS, assert_same_rows, sql_result, values_of
 
 
 @pytest.fixture(autouse=True)

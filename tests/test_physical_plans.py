@@ -10,9 +10,9 @@ from sharechatter.operators.mentions import with_class
 from sharechatter.operators.search import first_originals, match_terms
 from sharechatter.operators.spans import Span
 from sharechatter.plans.catalog import QUERIES
+from sharechatter.session import settings
 from sharechatter.sources.datasets import read_table, working_store
 from tests.builders import frame, terms
-from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharechatter.operators import ranking, timelines
+from sharechatter.session import settings
 from tests.builders import at, frame
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 
 @pytest.fixture(autouse=True)
