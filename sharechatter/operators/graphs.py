@@ -12,11 +12,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharechatter.operators.joins import lookup, repeated_lookup
+from sharechatter.operators.joins import is_few, lookup, repeated_lookup
 from sharechatter.scratch import Staged, stage
 
 _SPREAD_STEPS_PER_STAGE = 3
-_CORE_STAGES_PER_SHORTCUT = 12
+_CORE_STEPS_PER_SHORTCUT = 12
 _MERGE_STEPS_PER_ORDER = 3
 
 
@@ -90,29 +90,32 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """``node``, ``degree`` and its exact ``core`` number, for edges given in both directions.
 
     Every node starts at its degree and repeatedly drops to the largest k for which k of its neighbours
-    stand at k or more (Montresor, De Pellegrini and Miorandi, 2013), until no node drops. A node at 1
-    is settled and lifts nobody higher, so it leaves the loop. Long chains, which would give way one
-    node per step, are now and then lowered whole.
+    stand at k or more (Montresor, De Pellegrini and Miorandi, 2013), until no node drops. A step looks only
+    at the frontier: the nodes that a neighbour has just fallen below. A node at 1 is settled and lifts nobody
+    higher, so it leaves the loop. Long chains, which would give way one node per step, are now and then
+    lowered whole.
     """
-    highest_first = Window.partitionBy("target").orderBy(F.desc("core"))
 
-    def lowered(messages: DataFrame) -> DataFrame:
-        # A graph of m edges has at most about 2 * sqrt(m) distinct bounds, which limits a hub's window.
-        histogram = messages.groupBy("target", "core").count()
-        supported = histogram.select("target", F.least("core", F.sum("count").over(highest_first)).alias("core"))
-        return supported.where("core > 1").groupBy(F.col("target").alias("source")).agg(F.max("core").alias("core"))
+    def advanced(previous: Staged | None, bounds: DataFrame) -> Staged:
+        return _advance(previous, bounds.where("core > 1 OR fell"), reach=F.sum(F.when(F.col("fell"), F.col("degree"))))
 
-    start = degrees(edges).where("degree > 1").selectExpr("node AS source", "degree AS core")
-    state = stage(start, total=F.sum("core"))
+    state = advanced(None, degrees(edges).selectExpr("node AS source", "degree", "degree AS core", "true AS fell"))
     with repeated_lookup(edges, ["source"]) as along_edges:
-        for stages in count(1):
-            before, bounds = state.metrics["total"], state.rows
-            if stages % _CORE_STAGES_PER_SHORTCUT == 0:
-                bounds = _with_chains_lowered(along_edges(bounds), bounds)
-            state = _advance(state, lowered(along_edges(lowered(along_edges(bounds)))), total=F.sum("core"))
-            if state.metrics["total"] == before:
+        for step in count(1):
+            if not (reach := state.metrics["reach"]):
                 break
-    cores = degrees(edges).join(state.rows.withColumnRenamed("source", "node"), "node", "left")
+            news = along_edges(state.rows.where("fell")).groupBy(F.col("target").alias("source"))
+            told = lookup(state.rows, news.agg(F.min("core").alias("lowest")), ["source"], table_rows=reach)
+            frontier = stage(along_edges(told.where("lowest < core").select("source")))
+            support = _supported(frontier, state.rows)
+            revised = lookup(state.rows, support, ["source"], "left", table_rows=frontier.count)
+            fallen = "least(core, supported) AS core", "(supported < core) IS TRUE AS fell"
+            state = advanced(state, revised.selectExpr("source", "degree", *fallen))
+            frontier.discard()
+            if step % _CORE_STEPS_PER_SHORTCUT == 0:
+                messages = along_edges(state.rows.select("source", "core"))
+                state = advanced(state, _with_chains_lowered(messages, state.rows))
+    cores = degrees(edges).join(state.rows.selectExpr("source AS node", "core"), "node", "left")
     return cores.fillna({"core": 1})
 
 
@@ -124,16 +127,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (randomised contraction; Bögeholz, Brand and Todor, 2020). Keeping it for a few steps collapses a star
     of any size.
     """
-    remaining, members = None, None
+    remaining, members, size = None, None, edges.count()
     for step in count():
         choices = edges.selectExpr("target AS node", "explode(array(source, target)) AS choice")
         order = F.xxhash64("choice", F.lit(step // _MERGE_STEPS_PER_ORDER))
-        merged = stage(choices.groupBy("node").agg(F.min_by("choice", order).alias("component")))
-        members = merged if members is None else _advance(members, _followed(members.rows, merged.rows))
-        remaining = _advance(remaining, _contracted(edges, merged.rows))
+        merged = stage(choices.groupBy("node").agg(F.min_by("choice", order).alias("component")), size)
+        members = merged if members is None else _advance(members, _followed(members.rows, merged), members.count)
+        remaining = _advance(remaining, _contracted(edges, merged), size)
         if remaining.count == 0:
             return members.rows
-        edges = remaining.rows
+        edges, size = remaining.rows, remaining.count
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -157,8 +160,21 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     return state.rows.selectExpr("node", "if(done, ancestor, NULL) AS root", "if(done, depth, NULL) AS depth")
 
 
-def _with_chains_lowered(messages: DataFrame, bounds: DataFrame) -> DataFrame:
+def _supported(frontier: Staged, state: DataFrame) -> DataFrame:
+    """For each source of the frontier's edges, the largest k for which k of their targets stand at k or more."""
+    bounds = state.selectExpr("source AS target", "core")
+    if is_few(frontier.count):
+        bounds = bounds.join(F.broadcast(frontier.rows.select("target")), "target", "left_semi")
+    neighbours = lookup(frontier.rows, bounds, ["target"], "left", table_rows=frontier.count).fillna({"core": 1})
+    # A graph of m edges has at most about 2 * sqrt(m) distinct bounds, which limits a hub's window.
+    at_least = F.sum("count").over(Window.partitionBy("source").orderBy(F.desc("core")))
+    levels = neighbours.groupBy("source", "core").count().select("source", F.least("core", at_least).alias("level"))
+    return levels.groupBy("source").agg(F.max("level").alias("supported"))
+
+
+def _with_chains_lowered(messages: DataFrame, state: DataFrame) -> DataFrame:
     """A node at k with only k supporters falls if one of them does, so connected such nodes fall together."""
+    bounds = state.where("core > 1").select("source", "core")
     supports = stage(lookup(messages, bounds.toDF("target", "needed"), ["target"]).where("core >= needed")).rows
     counted = supports.groupBy(F.col("target").alias("source")).count()
     tight = bounds.join(counted, "source").where("count <= core").selectExpr("source AS node", "count < core AS falls")
@@ -168,24 +184,26 @@ def _with_chains_lowered(messages: DataFrame, bounds: DataFrame) -> DataFrame:
     members = connected_components(stage(chains).rows)
     failing = members.join(tight.where("falls"), "node").select("component").distinct()
     fallen = lookup(members, failing, ["component"], "left_semi").selectExpr("node AS source", "1 AS loss")
-    return bounds.join(fallen, "source", "left").selectExpr("source", "core - coalesce(loss, 0) AS core")
+    lowered = "core - coalesce(loss, 0) AS core", "fell OR loss IS NOT NULL AS fell"
+    return state.join(fallen, "source", "left").selectExpr("source", "degree", *lowered)
 
 
-def _followed(members: DataFrame, merged: DataFrame) -> DataFrame:
-    moves = merged.selectExpr("node AS component", "component AS moved")
-    return lookup(members, moves, ["component"], "left").selectExpr("node", "coalesce(moved, component) AS component")
+def _followed(members: DataFrame, merged: Staged) -> DataFrame:
+    moves = merged.rows.selectExpr("node AS component", "component AS moved")
+    joined = lookup(members, moves, ["component"], "left", table_rows=merged.count)
+    return joined.selectExpr("node", "coalesce(moved, component) AS component")
 
 
-def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, merged: Staged) -> DataFrame:
     renamed = edges
     for end in ("source", "target"):
-        renamed = lookup(renamed, merged.toDF(end, f"new_{end}"), [end], census=edges)
+        renamed = lookup(renamed, merged.rows.toDF(end, f"new_{end}"), [end], table_rows=merged.count, census=edges)
     return renamed.selectExpr("new_source AS source", "new_target AS target").where("source <> target").distinct()
 
 
-def _advance(previous: Staged | None, rows: DataFrame, **metrics: Column) -> Staged:
+def _advance(previous: Staged | None, rows: DataFrame, made_from: int | None = None, **metrics: Column) -> Staged:
     """Stage the next state of a loop and free the one it was computed from."""
-    state = stage(rows, **metrics)
+    state = stage(rows, made_from, **metrics)
     if previous is not None:
         previous.discard()
     return state

@@ -22,6 +22,8 @@ from sharechatter.session import settings
 
 _OWN_FOLDER = f"sharechatter-{uuid.uuid4().hex}"
 
+_NARROW_ROWS_PER_TASK = 1_000_000
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -55,8 +57,14 @@ def write_measured(rows: DataFrame, path: str, **metrics: Column) -> Written:
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), path, observation.get)
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Compute rows once, for a result that is read several times or that ends a step of a loop."""
+def stage(rows: DataFrame, made_from: int | None = None, **metrics: Column) -> Staged:
+    """Compute rows once, for a result that is read several times or that ends a step of a loop.
+
+    ``made_from`` is a bound, if one is known, on the narrow rows that the last step handles. A small step then
+    takes few tasks and files, however many shuffle partitions the session is set up for.
+    """
+    if made_from is not None:
+        rows = rows.coalesce(made_from // _NARROW_ROWS_PER_TASK + 1)
     written = write_measured(rows, scratch_path(rows.sparkSession, "stage"), **metrics)
     return Staged(written.rows, written.path, written.metrics)
 

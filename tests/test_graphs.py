@@ -58,6 +58,14 @@ def test_core_numbers_do_not_crawl_along_a_long_chain(spark):
     assert dict(rows_of(graphs.core_numbers(edges_of(links)), "node", "core")) == peeled_cores(links)
 
 
+def test_later_steps_on_a_long_band_handle_only_the_edges_of_its_frontier(spark, monkeypatch):
+    links = [(node, node + step) for node in range(40) for step in (1, 2)]
+    sizes, supported = [], graphs._supported
+    monkeypatch.setattr(graphs, "_supported", lambda edges, state: sizes.append(edges.count) or supported(edges, state))
+    assert dict(rows_of(graphs.core_numbers(edges_of(links)), "node", "core")) == peeled_cores(links)
+    assert max(sizes) <= len(links) // 2
+
+
 def test_core_numbers_of_the_mention_network(spark, data_dir):
     links = rows_of(read_table(spark, data_dir, "stored_posts"), "user_id", "parsed_user_mentions_id")
     cores = peeled_cores(links)
