@@ -68,8 +68,8 @@ def fit_mixture(
         raise ValueError("The scale must not be negative, and at least one copy must be allowed.")
     size = word_count("text") if size is None else size
     rows = stage(_sized(docs, size), total=F.sum("size"))
-    histogram = stage(rows.rows.groupBy("key", "size").count()).rows
-    sizes = histogram.groupBy("key").agg(
+    histogram = stage(rows.rows.groupBy("key", "size").count(), rows.count)
+    sizes = histogram.rows.groupBy("key").agg(
         F.expr("sum(size * count) AS source_size"),
         F.expr("ceil(sqrt(sum(count))) AS bins"),
         F.expr("min(nullif(size, 0)) AS shortest"),
@@ -77,11 +77,11 @@ def fit_mixture(
         F.expr("try_divide(sum(double(size) * size * count), sum(size * count)) AS typical"),
     )
     shares = weights.where("weight > 0").groupBy(F.struct("source").alias("key"))
-    sources = stage(sizes.join(shares.agg(F.expr("double(sum(weight)) AS weight")), "key", "left")).rows
-    targets = _capped_targets(sources, scale * (rows.metrics["total"] or 0), max_copies)
+    sources = stage(sizes.join(shares.agg(F.expr("double(sum(weight)) AS weight")), "key", "left"), histogram.count)
+    targets = _capped_targets(sources.rows, scale * (rows.metrics["total"] or 0), max_copies)
     tilts = _tilts(histogram, targets, max_copies)
-    cutoffs = _cutoffs(_rated(rows.rows, tilts, max_copies, seed))
-    return Mixture(stage(tilts.rows.join(cutoffs, "key", "left")), size, max_copies, seed)
+    cutoffs = _cutoffs(_rated(rows.rows, tilts, max_copies, seed), rows.count)
+    return Mixture(stage(tilts.rows.join(cutoffs, "key", "left"), rows.count), size, max_copies, seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
@@ -111,7 +111,7 @@ def _capped_targets(sources: DataFrame, total: float, max_copies: int) -> DataFr
         level = raised
 
 
-def _tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Staged:
+def _tilts(histogram: Staged, targets: DataFrame, max_copies: int) -> Staged:
     """Newton's method on the dual, for all sources at once. A step that leaves the known bracket halves it instead."""
     # The tilt lies between those that would give the shortest, or the longest, document the mean rate.
     log_rate = F.log(F.try_divide("target", "source_size"))
@@ -132,13 +132,13 @@ def _tilts(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Staged:
     newton = tilt - F.try_divide(gradient, F.col("curvature"))
     moved = F.when(solved, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
     for _ in range(_MAX_NEWTON_STEPS):
-        terms = lookup(histogram, state.rows, ["key"], table_rows=state.count)
+        terms = lookup(histogram.rows, state.rows, ["key"], table_rows=state.count)
         sums = terms.groupBy(*fixed, "tilt", "low", "high").agg(
             (F.sum(taken) - F.col("target")).alias("gradient"),
             F.sum(F.when(rate < max_copies, taken * F.col("size"))).alias("curvature"),
         )
         stepped = sums.select(*fixed, moved.alias("tilt"), low.alias("low"), high.alias("high"), solved.alias("solved"))
-        previous, state = state, stage(stepped, solved=F.count_if("solved"))
+        previous, state = state, stage(stepped, histogram.count, solved=F.count_if("solved"))
         previous.discard()
         if state.metrics["solved"] == state.count:
             return state
@@ -159,7 +159,7 @@ def _rated(rows: DataFrame, sources: Staged, max_copies: int, seed: int) -> Data
     return rated.withColumn("priority", F.when(fraction > 0, against / (against + towards)))
 
 
-def _cutoffs(rated: DataFrame) -> DataFrame:
+def _cutoffs(rated: DataFrame, count: int) -> DataFrame:
     """Per source, the priority up to which rounding up comes nearest to the target.
 
     Priorities are summed in bins first, and only the bin in which the target falls is put in order. Either window
@@ -172,7 +172,7 @@ def _cutoffs(rated: DataFrame) -> DataFrame:
     source = Window.partitionBy("key")
     before = F.sum("certain").over(source) + F.sum("optional").over(source.orderBy("bin")) - F.col("optional")
     reached = totals.select("key", "bin", (F.col("target") - before).alias("room")).where("room > 0 AND bin >= 0")
-    last = stage(reached.groupBy("key").agg(F.max("bin").alias("bin"), F.min("room").alias("room")))
+    last = stage(reached.groupBy("key").agg(F.max("bin").alias("bin"), F.min("room").alias("room")), count)
 
     edge = lookup(binned, last.rows, ["key", "bin"], table_rows=last.count, spread_by=["doc_id"])
     halfway = F.sum("size").over(source.orderBy("priority")) - F.col("size") / 2

@@ -118,30 +118,31 @@ def mine_rules(
 
     occurrences = urls.rows.withColumn("token", F.explode(url_tokens("url")))
     common = occurrences.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-    frequent = stage(common.selectExpr("token", "-blocked / seen AS dullness", "seen AS holders"))
+    frequent = stage(common.selectExpr("token", "-blocked / seen AS dullness", "seen AS holders"), urls.count)
     known = lookup(occurrences, frequent.rows, ["token"], table_rows=frequent.count)
     telling_first = F.sort_array(F.collect_list(F.struct("dullness", "token")))["token"].alias("tokens")
     per_url = known.groupBy("url", "blocked", "seen").agg(telling_first)
-    baskets = stage(per_url.drop("url"), blocked=F.sum("blocked"))
+    baskets = stage(per_url.drop("url"), urls.count, blocked=F.sum("blocked"))
     if not baskets.metrics["blocked"]:
         return labelled.sparkSession.createDataFrame([], _MINED)
 
     # More instances of one URL than a rule needs cannot make a further combination frequent.
     instances = F.array_repeat(F.slice("tokens", 1, mined_tokens), F.least("blocked", F.lit(needed)).cast("int"))
     transactions = baskets.rows.select(F.explode(instances).alias("items"))
-    miner = FPGrowth(minSupport=(needed - 0.5) / transactions.count())
-    partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    itemsets = miner.setNumPartitions(partitions).fit(transactions).freqItemsets
+    count = transactions.count()
+    partitions = min(frequent.count, labelled.sparkSession.sparkContext.defaultParallelism)
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=partitions).fit(transactions).freqItemsets
+    most_itemsets = 2**mined_tokens * count // needed
     members = itemsets.selectExpr("sort_array(items) AS items", "explode(items) AS token")
     weighed = lookup(members, frequent.rows, ["token"], table_rows=frequent.count)
-    proposed = stage(weighed.groupBy("items").agg(F.min(F.struct("holders", "token"))["token"].alias("rarest"))).rows
+    proposed = stage(weighed.groupBy("items").agg(F.expr("min(struct(holders, token)).token AS rarest")), most_itemsets)
 
-    fits = _fitting(baskets.rows.groupBy("tokens").agg(*sums), proposed)
+    fits = _fitting(baskets.rows.groupBy("tokens").agg(*sums), proposed.rows)
     measured = fits.groupBy("rule.items", "rule.rarest").agg(*sums).where(F.col("blocked") >= needed)
     rated = measured.selectExpr("items", "rarest", f"blocked / {total:d} AS support", "blocked / seen AS confidence")
-    rules = stage(rated.where(F.col("confidence") >= min_confidence)).rows
+    rules = stage(rated.where(F.col("confidence") >= min_confidence), proposed.count).rows
     implied = _fitting(rules.selectExpr("items AS tokens"), rules).where("size(rule.items) < size(tokens)")
-    return stage(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti")).rows
+    return stage(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti"), proposed.count).rows
 
 
 def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
