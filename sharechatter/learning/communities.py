@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,27 +9,28 @@ from sharechatter.operators.joins import join_dimension
 from sharechatter.operators.mentions import ticker_mentions
 from sharechatter.scratch import Staged, stage
 
-MAX_COMMUNITIES = 30
+# The search ends with the first step that adds less than this to the modularity, which is at most 1.
+_LEAST_GAIN = 1e-6
 
-# The model is a tickers-by-tickers matrix; this many tickers make it 800 MB.
-MAX_TICKERS = 10_000
 
-
-def ticker_communities(listing: DataFrame, posts: DataFrame, k: int | None = None, seed: int = 7) -> DataFrame:
-    """Cluster the mentioned tickers by their audiences, into ``k`` communities or as many as the data suggests.
+def ticker_communities(listing: DataFrame, posts: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """Cluster the mentioned tickers by their audiences, into as many communities as the data shows.
 
     One row per ``ticker``: its number of ``authors``, its ``community`` (0 has the most talk) with that
     one's ``lead_ticker`` and ``community_size``, and ``cohesion``: of the other tickers that its authors
     name, the mean part that lies in the same community, null if they name no other.
 
-    This is regularised spectral clustering (Qin and Rohe, 2013) of the author-ticker graph. An author
-    counts once per ticker and weighs less the more tickers they name, so neither volume nor cashtag
-    stuffing sways it. One distributed pass yields the audience overlaps; their size is set by the listing.
+    Labels are propagated between authors and tickers so as to raise the bipartite modularity, and
+    communities merge where that raises it too (Liu and Murata, 2010). A higher ``resolution`` gives smaller
+    communities. An author counts once per ticker and weighs less the more tickers they name, so neither
+    volume nor cashtag stuffing sways it. Each step is linear in the author-ticker links.
     """
     named = ticker_mentions(posts.where("user_id IS NOT NULL"), listing, "user_id")
-    interests = stage(named.groupBy("user_id").agg(F.collect_set("ticker").alias("tickers"))).rows
-    audiences = stage(_one_per_ticker(interests).groupBy("ticker").agg(F.count("*").alias("authors")))
-    members = stage(_spectral_groups(interests, audiences, k, seed)).rows
+    interests = named.groupBy("user_id").agg(F.collect_set("ticker").alias("tickers"))
+    links = stage(interests.selectExpr("user_id", "size(tickers) AS breadth", "explode(tickers) AS ticker")).rows
+    audiences = links.groupBy("ticker").agg(F.count("*").alias("authors"))
+    labelled = audiences.join(_modules(links.where("breadth > 1"), resolution), "ticker", "left")
+    members = stage(labelled.selectExpr("ticker", "authors", "coalesce(group, ticker) AS group")).rows
 
     groups = members.groupBy("group").agg(
         F.min_by("ticker", F.struct(-F.col("authors"), "ticker")).alias("lead_ticker"),
@@ -44,48 +38,66 @@ def ticker_communities(listing: DataFrame, posts: DataFrame, k: int | None = Non
         F.sum("authors").alias("talk"),
     )
     numbered = groups.withColumn("community", F.row_number().over(Window.orderBy(F.desc("talk"), "lead_ticker")) - 1)
-    described = members.join(numbered, "group").join(_cohesion(interests, members), "ticker")
+    described = members.join(numbered, "group").join(_cohesion(links, members), "ticker")
     return described.select("ticker", "authors", "community", "lead_ticker", "community_size", "cohesion")
 
 
-def _one_per_ticker(interests: DataFrame) -> DataFrame:
-    return interests.select("user_id", F.size("tickers").alias("breadth"), F.explode("tickers").alias("ticker"))
-
-
-def _spectral_groups(interests: DataFrame, audiences: Staged, k: int | None, seed: int) -> DataFrame:
-    if audiences.count > MAX_TICKERS:
-        raise ValueError(f"Cannot cluster {audiences.count} tickers at once; the limit is {MAX_TICKERS}.")
-    if audiences.count <= (k or 2):
-        return audiences.rows.withColumn("group", F.col("ticker"))
-    tickers = audiences.rows.toArrow().sort_by("ticker")
-    authors = tickers["authors"].to_numpy()
-    scale = 1 / np.sqrt(authors + authors.mean() / 4)
-    positions = _embedding(_overlaps(interests, tickers["ticker"].to_pylist()) * np.outer(scale, scale), k)
-
-    points = interests.sparkSession.createDataFrame(tickers.append_column("position", pa.array(list(positions))))
-    vectors = points.withColumn("features", array_to_vector(F.col("position")))
-    model = KMeans(k=positions.shape[1], predictionCol="group", tol=1e-2, seed=seed).fit(vectors)
-    return model.transform(vectors).select("ticker", "authors", "group")
-
-
-def _overlaps(interests: DataFrame, tickers: list[str]) -> np.ndarray:
-    indicators = CountVectorizerModel.from_vocabulary(tickers, "tickers", "indicators").transform(interests)
-    weighted = Normalizer(inputCol="indicators", outputCol="weights").transform(indicators).select("weights")
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(weighted), 0, len(tickers)).computeGramianMatrix().toArray()
-
-
-def _embedding(overlaps: np.ndarray, k: int | None) -> np.ndarray:
-    """Each ticker's direction among the ``k`` leading eigenvectors, or among those that stand out from noise.
-
-    Without the diagonal, noise scatters eigenvalues evenly around zero, so the lowest shows how far it reaches.
-    """
-    values, vectors = np.linalg.eigh(overlaps - np.diag(np.diag(overlaps)))
-    above_noise = np.clip((values > -values[0]).sum(), 2, MAX_COMMUNITIES)
-    leading = vectors[:, -(k or above_noise) :]
-    return leading / np.maximum(np.linalg.norm(leading, axis=1, keepdims=True), 1e-9)
-
-
-def _cohesion(interests: DataFrame, members: DataFrame) -> DataFrame:
-    placed = join_dimension(_one_per_ticker(interests), members.select("ticker", "group"), ["ticker"])
+def _modules(links: DataFrame, resolution: float) -> DataFrame:
+    """``ticker`` and ``group``. Every ticker starts alone; whole weights make sums independent of their order."""
+    weighted = links.selectExpr("user_id", "ticker", "ceil(1000 / sqrt(breadth)) AS weight")
+    degrees = weighted.groupBy("ticker").agg(F.sum("weight").alias("degree"))
+    state = stage(degrees.withColumn("group", F.col("ticker")), total=F.sum("degree"))
+    total, reached = state.metrics["total"], -1.0
+    while total:
+        flows = stage(_flows(weighted, state, resolution / total))
+        moved = stage(_moved(flows.rows, resolution / total), surplus=F.sum("surplus"))
+        if moved.metrics["surplus"] / total < reached + _LEAST_GAIN:
+            return moved.rows
+        reached, previous = moved.metrics["surplus"] / total, state
+        state = stage(_merged(flows.rows, moved.rows, resolution / total))
+        for spent in (previous, flows, moved):
+            spent.discard()
+    return state.rows
+
+
+def _flows(links: DataFrame, tickers: Staged, chance: float) -> DataFrame:
+    """Each author joins the group that they favour most over chance; returns each ticker's weight by such ``camp``."""
+    volumes = tickers.rows.select("ticker", "group", F.sum("degree").over(Window.partitionBy("group")).alias("volume"))
+    placed = join_dimension(links, volumes, ["ticker"]).repartition("user_id")
+    author = Window.partitionBy("user_id")
+    expected = F.sum("weight").over(author) * chance * F.col("volume")
+    rated = placed.withColumn("surplus", F.sum("weight").over(Window.partitionBy("user_id", "group")) - expected)
+    camp = F.max(F.struct("surplus", "group")).over(author)["group"]
+    return rated.withColumn("camp", camp).groupBy("ticker", "camp").agg(F.sum("weight").alias("weight"))
+
+
+def _moved(flows: DataFrame, chance: float) -> DataFrame:
+    """Each ticker joins the group whose authors favour it most over chance."""
+    camps = flows.groupBy("camp").agg(F.sum("weight").alias("following"))
+    rated = flows.join(camps, "camp").withColumn("degree", F.sum("weight").over(Window.partitionBy("ticker")))
+    surplus = (F.col("weight") - F.col("degree") * chance * F.col("following")).alias("surplus")
+    best = rated.groupBy("ticker", "degree").agg(F.max(F.struct(surplus, "camp", "following")).alias("best"))
+    return best.selectExpr("ticker", "degree", "best.camp AS group", "best.following", "best.surplus")
+
+
+def _merged(flows: DataFrame, tickers: DataFrame, chance: float) -> DataFrame:
+    """Each group joins the one that it gains most with, if that one is larger and stays where it is."""
+    groups = tickers.groupBy("group", "following").agg(F.sum("degree").alias("volume"))
+    across = flows.join(tickers, "ticker").where("camp <> group")
+    ties = across.selectExpr("weight", "stack(2, group, camp, camp, group) AS (one, other)")
+    ties = ties.groupBy("one", "other").agg(F.sum("weight").alias("weight"))
+    for side in ("one", "other"):
+        ties = ties.join(groups.toDF(side, f"{side}_following", f"{side}_volume"), side)
+    expected = F.expr("double(one_volume) * other_following + double(other_volume) * one_following") * chance
+    upward = F.expr("other_volume > one_volume OR other_volume = one_volume AND other > one AS upward")
+    choice = F.max(F.struct((F.col("weight") - expected).alias("gain"), "other", upward))
+    wishes = ties.groupBy("one").agg(choice.alias("best")).where("best.gain > 0 AND best.upward")
+    wishes = wishes.selectExpr("one AS group", "best.other AS host")
+    moves = wishes.join(wishes.selectExpr("group AS host"), "host", "left_anti")
+    return tickers.join(moves, "group", "left").selectExpr("ticker", "degree", "coalesce(host, group) AS group")
+
+
+def _cohesion(links: DataFrame, members: DataFrame) -> DataFrame:
+    placed = join_dimension(links, members.select("ticker", "group"), ["ticker"])
     inside = placed.withColumn("inside", F.count("*").over(Window.partitionBy("user_id", "group")))
     return inside.groupBy("ticker").agg(F.expr("avg(try_divide(inside - 1, breadth - 1)) AS cohesion"))

@@ -10,19 +10,13 @@ from pyspark.sql import functions as F
 from sharechatter.operators.joins import lookup, tiled_join
 from sharechatter.scratch import stage
 
-# Up to this many sets that meet on one rare token are compared directly; more are first split by MinHash.
-DIRECT_COMPARISON_LIMIT = 500
-
-_HASHES_PER_BAND = 4
-_MISS_RATE_AT_THRESHOLD = 0.02
+_HASHES_PER_BAND = 3
 
 # What travels with a set: its id, its number of tokens, and one bit flipped per token.
 _SET = ["set_id", "size", "bits"]
 
 
-def similar_sets(
-    members: DataFrame, threshold: float, min_size: int = 1, direct_limit: int = DIRECT_COMPARISON_LIMIT
-) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.005) -> DataFrame:
     """``set_a`` below ``set_b``, ``common`` and ``jaccard``, from distinct rows of ``set_id`` and ``token``.
 
     Sets of at least ``min_size`` tokens take part. Every returned similarity is exact and reaches
@@ -31,14 +25,14 @@ def similar_sets(
     1. Equal sets are searched as one, so a group of copies costs no more than its output.
     2. Two similar sets share one of their rarest tokens (Chaudhuri, Ganti and Kaushik, 2006), so only
        those are joined on, and a token that everyone has pairs nobody.
-    3. Sets whose rarest tokens are still crowded meet through MinHash bands instead. Only here can a pair
-       be missed: 2% at the threshold, and far fewer above it.
+    3. They must agree in a MinHash band as well, which splits up the sets around a token. Only here can a
+       pair be missed, at any size alike: with ``miss_rate`` at the threshold, and far less above it.
     4. Sizes and bit patterns rule out most pairs inside the join, before any is shuffled or counted.
     """
     members = stage(members).rows
     copies = stage(_with_representative(members, min_size)).rows
     tokens = stage(lookup(members, copies.where("set_id = representative").select(*_SET), ["set_id"])).rows
-    similar = _measured(_candidates(tokens, threshold, direct_limit), tokens).where(F.col("jaccard") >= threshold)
+    similar = _measured(_candidates(tokens, threshold, miss_rate), tokens).where(F.col("jaccard") >= threshold)
     equal = copies.where("set_id <> representative").selectExpr(
         "representative AS set_a", "representative AS set_b", "size AS common", "1D AS jaccard"
     )
@@ -57,15 +51,12 @@ def _with_representative(members: DataFrame, min_size: int) -> DataFrame:
     return lookup(large, lowest, fingerprint).select(*_SET, "representative")
 
 
-def _candidates(tokens: DataFrame, threshold: float, direct_limit: int) -> DataFrame:
+def _candidates(tokens: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     rarest = stage(_rarest_tokens(tokens, threshold)).rows
-    crowded = rarest.groupBy("token").count().where(F.col("count") > direct_limit)
-    quiet = lookup(rarest, crowded, ["token"], "left_anti")
-    met = _side(quiet, "a").join(_side(quiet, "b"), "token").drop("token")
-    if not crowded.isEmpty():
-        in_crowds = lookup(rarest, crowded, ["token"], "left_semi").select("set_id").distinct()
-        bands = stage(_minhash_bands(lookup(tokens, in_crowds, ["set_id"]), threshold)).rows
-        met = met.unionByName(tiled_join(_side(bands, "a"), _side(bands, "b"), ["bucket"]).drop("bucket"))
+    searched = lookup(tokens, rarest.select("set_id").distinct(), ["set_id"], "left_semi")
+    banded = lookup(rarest, _minhash_bands(searched, threshold, miss_rate), ["set_id"])
+    keys = stage(banded.selectExpr(*_SET, "explode(transform(bands, band -> xxhash64(token, band))) AS bucket")).rows
+    met = tiled_join(_side(keys, "a"), _side(keys, "b"), ["bucket"]).drop("bucket")
     smaller_first = F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
     return met.where(smaller_first & (_highest_possible() >= threshold)).drop("bits_a", "bits_b").distinct()
 
@@ -88,11 +79,12 @@ def _rarest_tokens(tokens: DataFrame, threshold: float) -> DataFrame:
     return rare.select(*_SET, "token")
 
 
-def _minhash_bands(tokens: DataFrame, threshold: float) -> DataFrame:
-    bands = math.ceil(-math.log(_MISS_RATE_AT_THRESHOLD) / threshold**_HASHES_PER_BAND)
+def _minhash_bands(tokens: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    bands = math.ceil(-math.log(miss_rate) / threshold**_HASHES_PER_BAND)
     banded = tokens.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = (F.expr(f"min(xxhash64(band, {index}, token))") for index in range(_HASHES_PER_BAND))
-    return banded.groupBy(*_SET, "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    hashed = banded.groupBy("set_id", "band").agg(F.xxhash64(*minima).alias("hash"))
+    return hashed.groupBy("set_id").agg(F.collect_list("hash").alias("bands"))
 
 
 def _side(sets: DataFrame, side: str) -> DataFrame:

@@ -131,11 +131,34 @@ def test_topics_tell_what_bots_push_from_what_people_say(spark, tmp_path):
     assert [set(row.top_words.split()[:6]) for row in (topics[2], topics[0])] == list(map(set, themes.values()))
 
 
+def test_no_word_is_left_out_of_a_large_vocabulary(spark, tmp_path):
+    words = (f"translate(string(100000 + (id + {shift}) % 24000), '0123456789', 'bcdfghjklm')" for shift in range(3))
+    text = f"concat_ws(' ', {', '.join(words)}) AS tweet_text_short"
+    written = spark.range(24_000).selectExpr("id AS tweet_id", "id AS user_id", "array('AAA') AS cashtags", text)
+    topics = dict(rows_of(learn_topics(written, frame(schemas.ACCOUNT, []), str(tmp_path), k=3), "topic", "posts"))
+    assert None not in topics
+    assert sum(topics.values()) == 24_000
+
+
+def listing_of(codes):
+    return frame(schemas.LISTING, [(place, code, code, ORDINARY_SHARE, "ZZ") for place, code in enumerate(codes)])
+
+
+def test_every_disjoint_sector_is_a_community_of_its_own(spark):
+    random = Random(7)
+    sectors = [[f"{sector:02d}{letter}" for letter in "ABCDEF"] for sector in range(45)]
+    written = [{"user_id": author, "cashtags": random.sample(sectors[author % 45], 3)} for author in range(900)]
+    lonely = {"user_id": -1, "cashtags": ["ZZZ"]}
+    found = ticker_communities(listing_of([*sum(sectors, []), "ZZZ"]), posts(*written, lonely))
+    groups = {(ticker[:2], community) for ticker, community in rows_of(found, "ticker", "community")}
+    assert len(groups) == len({community for _, community in groups}) == 46
+
+
 def test_communities_recover_planted_sectors_despite_an_account_that_names_everything(spark):
     random = Random(6)
     sectors = [[f"{letter}{number}" for number in range(12)] for letter in "ABCD"]
     codes = [code for sector in sectors for code in sector]
-    listing = frame(schemas.LISTING, [(place, code, code, ORDINARY_SHARE, "ZZ") for place, code in enumerate(codes)])
+    listing = listing_of(codes)
     written = [
         {"user_id": author, "cashtags": [*random.sample(sectors[author % 4], 3), random.choice(codes)]}
         for author in range(600)
