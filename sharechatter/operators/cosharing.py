@@ -7,36 +7,38 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.times import MICROS_PER_SECOND, time_slice
 from sharechatter.operators.joins import lookup, tiled_join
+from sharechatter.operators.ranking import top_per_key
 from sharechatter.scratch import stage
 
 CO_SHARE_SECONDS = 60
 
 _PAIR = ["user_a", "user_b"]
 
+# Beside its main link, an account holds back up to this many spots that have at least this many neighbours.
+_HELD_SPOTS, _CROWD = 4, 32
+
 
 def repeated_co_shares(posts: DataFrame, within_seconds: int = CO_SHARE_SECONDS) -> DataFrame:
     """Every pair of accounts that posted at least two different links within ``within_seconds`` of each other.
 
     Returns ``user_a`` below ``user_b``, ``shared_links``, ``post_pairs`` and ``min_gap_micros``, all exact.
 
-    The crowd around a viral link is not paired up. Links are ordered by how crowded they are, and each
-    account's most crowded one is held back. Of two links that a pair shares, the less crowded is held
-    back by neither, so the other links find every pair. Only one shared link can then be missing from
-    a pair's counts, the less crowded of their two held-back ones, and it is looked up pair by pair.
+    A spot is an account's use of a link in one slot of time. Each account holds back the link on which it
+    has the most neighbours, and its few most crowded other spots. From the rest it meets its neighbours one
+    by one. Two accounts that held back all they share meet on two spots at once instead, which pairs up
+    only those who were in both crowds. The posts of the pairs found are then counted link by link.
     """
-    shares = _with_held_back_link(_shares(posts, within_seconds))
-    searchable = shares.where("url <> held.url")
-    near = tiled_join(_side(searchable, "a"), _with_adjacent_slots(_side(searchable, "b")), ["url", "slot"])
-    meetings = near.where((F.col("user_a") < F.col("user_b")) & _close(within_seconds))
-    found = stage(_summary(meetings, F.least("held_a", "held_b")["url"].alias("unchecked_url"))).rows
-
-    rest = _checked_one_by_one(found.select(*_PAIR, F.col("unchecked_url").alias("url")), shares, within_seconds)
-    totals = found.drop("unchecked_url").unionByName(rest).groupBy(*_PAIR).agg(
-        F.sum("shared_links").alias("shared_links"),
-        F.sum("post_pairs").alias("post_pairs"),
-        F.min("min_gap_micros").alias("min_gap_micros"),
-    )
-    return stage(totals.where("shared_links >= 2")).rows
+    shares = _shares(posts, within_seconds)
+    spots = stage(_with_held_back(_spots(shares))).rows
+    both_held = F.array_intersect("held_links_a", "held_links_b")
+    near = tiled_join(_side(spots.where("NOT is_held"), "a"), _adjacent(_side(spots, "b"), "slot"), ["url", "slot"])
+    doubles = _held_spots_in_twos(spots)
+    keys = ["url", "slot", "other_url", "other_slot"]
+    twice_near = tiled_join(_side(doubles, "a"), _adjacent(_adjacent(_side(doubles, "b"), "slot"), "other_slot"), keys)
+    met = near.select(*_PAIR, F.array_append(both_held, F.col("url"))).union(twice_near.select(*_PAIR, both_held))
+    ordered = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "explode(links) AS url"
+    questions = stage(met.toDF(*_PAIR, "links").where("user_a <> user_b").selectExpr(*ordered).distinct()).rows
+    return stage(_checked_one_by_one(questions, shares, within_seconds).where("shared_links >= 2")).rows
 
 
 def _shares(posts: DataFrame, within_seconds: int) -> DataFrame:
@@ -50,15 +52,41 @@ def _shares(posts: DataFrame, within_seconds: int) -> DataFrame:
     return stage(instants.agg(F.count("*").alias("posts"))).rows
 
 
-def _with_held_back_link(shares: DataFrame) -> DataFrame:
-    """Add ``held``, the account's most crowded link. An account with a single link can have no partner."""
-    slots = shares.groupBy("url", "slot").count()
-    crowding = slots.groupBy("url").agg(F.sum(F.pow("count", 2)).alias("crowding"))
-    uses = lookup(shares.select("user_id", "url").distinct(), crowding, ["url"], census=shares)
-    most_crowded = F.max(F.struct("crowding", "url"))
-    accounts = uses.groupBy("user_id").agg(most_crowded.alias("held"), F.count("*").alias("links"))
-    held_back = stage(accounts.where("links >= 2").drop("links")).rows
-    return stage(lookup(shares, held_back, ["user_id"])).rows
+def _spots(shares: DataFrame) -> DataFrame:
+    """The spots that another account's is near to, with the size of that ``crowd``."""
+    spots = shares.select("url", "slot", "user_id").distinct()
+    crowds = _adjacent(spots, "slot").groupBy("url", "slot").agg(
+        F.count("*").alias("crowd"), F.expr("min(user_id) < max(user_id) AS is_mixed")
+    )
+    return stage(lookup(spots, crowds.where("is_mixed").drop("is_mixed"), ["url", "slot"], census=shares)).rows
+
+
+def _with_held_back(spots: DataFrame) -> DataFrame:
+    """Add ``is_held``, ``is_main`` and the account's ``held_links``. An account with one link can have no partner."""
+    uses = spots.groupBy("user_id", "url").agg(F.sum("crowd").alias("crowd"))
+    accounts = uses.groupBy("user_id").agg(F.expr("max(struct(crowd, url)).url AS main"), F.count("*").alias("links"))
+    active = stage(lookup(spots, accounts.where("links >= 2").drop("links"), ["user_id"])).rows
+    crowded = active.where((F.col("url") != F.col("main")) & (F.col("crowd") >= _CROWD))
+    worst = top_per_key(crowded, ["user_id"], [F.desc("crowd"), "url", "slot"], _HELD_SPOTS, "place")
+    held = worst.groupBy("user_id").agg(F.collect_list(F.struct("url", "slot")).alias("held"))
+    return lookup(active, held, ["user_id"], "left").selectExpr(
+        "user_id",
+        "url",
+        "slot",
+        "url = main AS is_main",
+        "url = main OR array_contains(held, struct(url, slot)) IS TRUE AS is_held",
+        "array_union(array(main), coalesce(held.url, array())) AS held_links",
+    )
+
+
+def _held_spots_in_twos(spots: DataFrame) -> DataFrame:
+    """Every two held spots of an account on different links. At most one of them is on its main link."""
+    held = spots.where("is_held").withColumn("spot", F.struct("url", "slot"))
+    few = held.where("NOT is_main").groupBy("user_id").agg(F.collect_list("spot").alias("others"))
+    twos = lookup(held, few, ["user_id"]).withColumn("other", F.explode("others")).where("is_main OR url < other.url")
+    low, high = F.least("spot", "other"), F.greatest("spot", "other")
+    both = twos.select("user_id", "held_links", low["url"], low["slot"], high["url"], high["slot"])
+    return stage(both.toDF("user_id", "held_links", "url", "slot", "other_url", "other_slot")).rows
 
 
 def _checked_one_by_one(questions: DataFrame, shares: DataFrame, within_seconds: int) -> DataFrame:
@@ -69,26 +97,26 @@ def _checked_one_by_one(questions: DataFrame, shares: DataFrame, within_seconds:
         counted = uses.toDF(f"user_{side}", "url", f"uses_{side}")
         sized = lookup(sized, counted, [f"user_{side}", "url"], census=questions)
     swapped = "if(uses_a <= uses_b, user_a, user_b) AS user_a", "if(uses_a <= uses_b, user_b, user_a) AS user_b"
-    probes = _with_adjacent_slots(tiled_join(_side(shares, "a"), sized.selectExpr(*swapped, "url"), ["user_a", "url"]))
+    probes = _adjacent(tiled_join(_side(shares, "a"), sized.selectExpr(*swapped, "url"), ["user_a", "url"]), "slot")
     answered = probes.join(_side(shares, "b"), ["user_b", "url", "slot"]).where(_close(within_seconds))
     return _summary(answered.withColumns({"user_a": F.least(*_PAIR), "user_b": F.greatest(*_PAIR)}))
 
 
 def _side(shares: DataFrame, side: str) -> DataFrame:
-    own = {"user_id": "user", "at": "at", "posts": "posts", "held": "held"}
+    own = {"user_id": "user", "at": "at", "posts": "posts", "held_links": "held_links"}
     return shares.withColumnsRenamed({column: f"{stem}_{side}" for column, stem in own.items()})
 
 
-def _with_adjacent_slots(shares: DataFrame) -> DataFrame:
-    return shares.withColumn("slot", F.explode(F.expr("array(slot - 1, slot, slot + 1)")))
+def _adjacent(rows: DataFrame, slot: str) -> DataFrame:
+    return rows.withColumn(slot, F.explode(F.sequence(F.col(slot) - 1, F.col(slot) + 1)))
 
 
 def _close(within_seconds: int) -> Column:
     return F.abs(F.col("at_a") - F.col("at_b")) <= within_seconds * MICROS_PER_SECOND
 
 
-def _summary(meetings: DataFrame, *per_pair: Column) -> DataFrame:
-    return meetings.groupBy(*_PAIR, *per_pair).agg(
+def _summary(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(
         F.count_distinct("url").alias("shared_links"),
         F.expr("sum(posts_a * posts_b) AS post_pairs"),
         F.expr("min(abs(at_a - at_b)) AS min_gap_micros"),

@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -70,3 +72,21 @@ def stop_before_saving(monkeypatch):
 
     monkeypatch.setattr(CommitLog, "finish", finish_or_stop)
     return tables
+
+
+@pytest.fixture
+def staged_counts(monkeypatch):
+    """Call this with a module to get a list that collects the row counts of all that the module stages."""
+
+    def watch(module):
+        counts, stage = [], module.stage
+
+        def counting_stage(rows, **metrics):
+            staged = stage(rows, **metrics)
+            counts.append(staged.count)
+            return staged
+
+        monkeypatch.setattr(module, "stage", counting_stage)
+        return counts
+
+    return watch

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from sharechatter.operators import cosharing
 from sharechatter.operators.cosharing import repeated_co_shares
 from sharechatter.operators.similarity import similar_sets
 from tests.builders import at, frame
@@ -14,7 +15,9 @@ from tests.support import rows_of
 SHARE = "user_id bigint, url_in_tweet string, created_at timestamp"
 
 
-def test_co_shares(spark):
+@pytest.mark.parametrize("crowd", [2, 32])
+def test_co_shares(spark, monkeypatch, crowd):
+    monkeypatch.setattr(cosharing, "_CROWD", crowd)
     random = Random(5)
     urls = ["viral"] * 6 + ["popular"] * 3 + list("abcdefgh")
     users, seconds = [0] * 40 + list(range(40)), [step * 30 + late for step in range(8) for late in (0, 0.5)]
@@ -35,6 +38,21 @@ def test_the_crowd_around_a_viral_link_is_not_paired_up(spark):
     assert rows_of(repeated_co_shares(crowd)) == [(0, 1, 2, 2, 0)]
 
 
+@pytest.mark.parametrize(
+    "shares",
+    [
+        "stack(3, id, 'B', 0L, id, 'A', 200 * id, 2000 + id, 'A', -1000L)",
+        "stack(2, id, 'B', 1000 * (id div 50), id, 'A', 1000 * (id % 50))",
+    ],
+    ids=["one crowd and a trickle", "two crowds that cross"],
+)
+def test_crowds_that_share_only_one_link_stage_few_rows(spark, staged_counts, shares):
+    counts = staged_counts(cosharing)
+    crowds = spark.range(2_000).selectExpr(f"{shares} AS (user_id, url_in_tweet, second)")
+    assert repeated_co_shares(crowds.selectExpr("*", "timestamp_seconds(second) AS created_at")).count() == 0
+    assert max(counts) <= 6_000
+
+
 @pytest.fixture
 def sets():
     random = Random(8)
@@ -50,13 +68,15 @@ def search(sets, **options):
     return found, [(a, b, common, common / either) for a, b, common, either in compared if common / either >= 0.5]
 
 
-def test_similar_sets_are_all_found_while_no_token_is_crowded(spark, sets):
-    found, expected = search(sets)
+def test_similar_sets_are_all_found_at_a_low_miss_rate(spark, sets):
+    found, expected = search(sets, miss_rate=1e-6)
     assert found == expected
 
 
-def test_minhash_misses_few_pairs_and_invents_none(spark, sets):
-    found, expected = search(sets, direct_limit=1)
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_minhash_misses_few_pairs_and_invents_none(spark, sets, is_crowded):
+    crowded = {key: set(Random(key).sample(range(24), 6)) for key in range(1_500)}
+    found, expected = search(crowded if is_crowded else sets)
     assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
     assert len(set(found)) == len(found) >= 0.97 * len(expected)
 
