@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.tags import distinct_upper
 from sharechatter.functions.text import link_host
-from sharechatter.functions.times import DAY_SECONDS, MICROS_PER_SECOND, seconds_between, utc_date, wall_clock
+from sharechatter.functions.times import (
+    DAY_SECONDS,
+    EXCHANGE_ZONE,
+    MICROS_PER_SECOND,
+    seconds_between,
+    utc_date,
+    wall_clock,
+)
 from sharechatter.operators.mentions import class_total, symbol_mentions, with_class
 from sharechatter.operators.timelines import consecutive_gaps, versions
 
-# The exchange's time zone, and the first and last weekday (1 is Monday) and hour of its trading session.
-EXCHANGE_ZONE = "Australia/Sydney"
+# The first and last weekday (1 is Monday) and hour of the exchange's trading session.
 TRADING_WEEKDAYS = (1, 5)
 TRADING_HOURS = (10, 15)
 

@@ -39,6 +39,8 @@ _HELP = {
     "accounts": "existing Parquet accounts to start from; read in place",
     "one_per_company": "keep only each company's first ordinary share",
     "dump": "folder of the dump, or of an export made by export-legacy",
+    "zone": "time zone of the older data's scan times, such as Australia/Sydney",
+    "prices": "Parquet files of daily closing prices and volumes, for the market studies",
     "since": "first day to summarise again, as YYYY-MM-DD (default: every day)",
     "account": "user id to look up",
     "output": "folder to write to",

@@ -9,10 +9,21 @@ from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharechatter import schemas
 from sharechatter.analytics.sketches import reach_by_period
-from sharechatter.jobs import all_stages, archives, collection, engagement, exchange, maintenance, scoring, screening
+from sharechatter.jobs import (
+    all_stages,
+    archives,
+    collection,
+    engagement,
+    exchange,
+    maintenance,
+    relational,
+    scoring,
+    screening,
+)
 from sharechatter.jobs import tickers as ticker_jobs
 from sharechatter.jobs.reach import summarise_reach
 from sharechatter.learning.profile_score import learn_profile_score
@@ -25,9 +36,9 @@ from sharechatter.operators.posts import LEGACY_TEXT_LIMIT
 from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.plans.catalog import QUERIES, STUDIES
 from sharechatter.sources import jdbc, json_lines
-from sharechatter.sources.commits import current_edition
 from sharechatter.sources.feeds import read_feed, stream_feed
 from sharechatter.sources.listing_files import read_listing, read_tickers
+from sharechatter.sources.publishing import published
 from sharechatter.sources.store import Store
 from sharechatter.streaming import ingest as ingestion
 from sharechatter.streaming import pairing, polling, sessions, surges, windows
@@ -122,8 +133,6 @@ def poll_live(
     store: str,
     fetcher: str,
     tickers: str | None = None,
-    cap: int = SEARCH_CAP,
-    lang: str = "en",
     retry_on: str = "sharechatter.operators.calls:ServiceError",
     max_tries: int = calls.MAX_TRIES,
     delay: float = calls.RETRY_DELAY_SECONDS,
@@ -138,8 +147,6 @@ def poll_live(
         _terms(target, tickers),
         resolve_name(fetcher),
         every if continuous else None,
-        cap or None,
-        _language(lang),
         retry_on=(resolve_name(retry_on),),
         max_tries=max_tries,
         delay=delay,
@@ -322,14 +329,21 @@ def compact(spark: SparkSession, store: str, table: str) -> None:
 
 @command
 def import_legacy(
-    spark: SparkSession, table: Literal["posts", "accounts"], store: str, dump: str, file_format: FileFormat = "parquet"
+    spark: SparkSession,
+    table: Literal["posts", "accounts"],
+    store: str,
+    dump: str,
+    file_format: FileFormat = "parquet",
+    zone: str = "UTC",
 ) -> None:
     """Add the posts or accounts of a dump in the older text storage form."""
-    load, columns = {
-        "posts": (exchange.import_legacy_posts, schemas.LEGACY_POST),
-        "accounts": (exchange.import_legacy_accounts, schemas.LEGACY_ACCOUNT),
-    }[table]
-    load(Store(spark, store), read_feed(spark, current_edition(spark, dump), columns, file_format))
+    target, folder = Store(spark, store), published(spark, dump)
+    if table == "accounts":
+        exchange.import_legacy_accounts(target, read_feed(spark, folder, schemas.LEGACY_ACCOUNT, file_format), zone)
+        return
+    old_name = relational.LegacyLayout.from_settings(spark).columns["search_term"]
+    rows = read_feed(spark, folder, {**schemas.LEGACY_POST, old_name: "string"}, file_format)
+    exchange.import_legacy_posts(target, rows.withColumn("search_term", F.coalesce("search_term", old_name)))
 
 
 @command
@@ -343,10 +357,21 @@ def export_legacy(spark: SparkSession, store: str, output: str, file_format: Fil
 @command
 def load_database(spark: SparkSession, store: str) -> None:
     """Copy new posts and accounts to the database named by the spark.sharechatter.jdbc.* settings."""
-    database = jdbc.Database.from_settings(spark)
-    if database is None:
-        raise SystemExit(f"Name the database in the setting {jdbc.SETTING_PREFIX}url.")
-    exchange.load_database(Store.existing(spark, store), database)
+    relational.load_database(Store.existing(spark, store), _database(spark))
+
+
+@command
+def score_database(spark: SparkSession, responses: str, file_format: FileFormat = "parquet") -> None:
+    """Settle the pending accounts in the configured database from saved answers."""
+    answers = read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
+    print(relational.settle_accounts(_database(spark), answers))
+
+
+@command
+def migrate_database(spark: SparkSession, store: str, zone: str) -> None:
+    """Take over the posts and accounts of the configured database, which the older collector filled."""
+    source = _database(spark)
+    relational.migrate(Store(spark, store), source, relational.LegacyLayout.from_settings(spark), zone)
 
 
 @command
@@ -375,16 +400,24 @@ def sql(spark: SparkSession, store: str, statement: str, output: str | None = No
 
 @command
 def study(
-    spark: SparkSession, name: Literal[*STUDIES], store: str, tickers: str | None = None, output: str | None = None
+    spark: SparkSession,
+    name: Literal[*STUDIES],
+    store: str,
+    tickers: str | None = None,
+    prices: str | None = None,
+    output: str | None = None,
 ) -> None:
     """Run an analysis of the store's posts and accounts."""
     source = Store.existing(spark, store)
     inputs = {
         "listing": lambda: read_tickers(spark, tickers or source.ticker_path),
+        "prices": lambda: read_feed(spark, prices, schemas.DAILY_PRICE),
         "posts": source.posts.read,
         "accounts": source.accounts.read,
     }
     wanted = inspect.signature(STUDIES[name]).parameters
+    if "prices" in wanted and not prices:
+        raise SystemExit("This study needs --prices.")
     _emit(STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted}), output)
 
 
@@ -419,6 +452,12 @@ def _main_tables(store: Store) -> tuple[DataFrame, DataFrame]:
     return store.posts.read(), store.accounts.read()
 
 
+def _database(spark: SparkSession) -> jdbc.Database:
+    if database := jdbc.Database.from_settings(spark):
+        return database
+    raise SystemExit(f"Name the database in the setting {jdbc.SETTING_PREFIX}url.")
+
+
 def _terms(store: Store, ticker_path: str | None) -> DataFrame:
     return ticker_jobs.load_terms(store.spark, ticker_path or store.ticker_path)
 

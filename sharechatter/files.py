@@ -35,6 +35,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on the same file system. Fails rather than overwrite anything."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears only when it is complete."""
     system, location = locate(spark, path)

@@ -9,9 +9,15 @@ MICROS_PER_SECOND = 1_000_000
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
+EXCHANGE_ZONE = "Australia/Sydney"
+
 _WIRE_TIME = r"^[A-Za-z]{3} [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}\z"
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CLOCK_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+
+# The epoch seconds at which year 1 begins and year 9999 ends.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def parse_created_at(text: Column) -> Column:
@@ -31,6 +37,29 @@ def parse_utc_text(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_clock_text(text: Column, zone: str) -> Column:
+    """Read ``2022-06-28 10:00:00.25`` as a clock in ``zone`` showed it.
+
+    Any other form gives null, and so does a time that the clock never showed or showed twice.
+    """
+    instant = F.when(text.rlike(_CLOCK_TIME), F.concat(text, F.lit(f" {zone}")).try_cast("timestamp"))
+    shown = wall_clock(instant, zone)
+
+    def shifted(micros: Column | int) -> Column:
+        return wall_clock(F.timestamp_micros(F.unix_micros(instant) + micros), zone)
+
+    # Of two readings Spark takes the earlier. The other follows by as much as the clock is set back that day.
+    day = DAY_SECONDS * MICROS_PER_SECOND
+    set_back = day - F.timestamp_diff("MICROSECOND", shown, shifted(day))
+    is_repeated = (set_back > 0) & (shifted(set_back) == shown)
+    return F.when((shown == text.try_cast("timestamp_ntz")) & ~is_repeated, instant)
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The instant, or null outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+
+
 def wall_clock(instant: Column, zone: str = "UTC") -> Column:
     """What a clock in ``zone`` shows at the instant, as a timestamp without a zone."""
     utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -53,8 +53,9 @@ def backfill(store: Store, parsed_lines: DataFrame, terms: DataFrame, lang: str
     """
     payloads = filter_language(quarantine_damaged(store, parsed_lines).where("status = 'ok'"), lang)
     posts = first_originals(match_terms(payloads, terms), ["line_id"], keep=["file_name"])
-    added = add_posts(store, store.posts.absent(posts, Span(payloads, "id")))
-    return added.rows.join(posts.select("tweet_id", "file_name"), "tweet_id")
+    new_posts = stage(store.posts.absent(posts, Span(payloads, "id"))).rows
+    add_posts(store, new_posts)
+    return new_posts
 
 
 def archived_responses(store: Store, parsed_lines: DataFrame) -> DataFrame:

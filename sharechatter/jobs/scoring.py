@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter import schemas
+from sharechatter.functions.scores import is_usable
 from sharechatter.operators import accounts as registry
 from sharechatter.operators.accounts import SCAN_BUDGET
 from sharechatter.operators.calls import Scorer, score_with
 from sharechatter.operators.counts import scan_coverage
 from sharechatter.operators.ranking import split_in_order
+from sharechatter.operators.spans import Span
 from sharechatter.scratch import Written
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import TableSpec
@@ -103,20 +105,25 @@ def request_scores(
 ) -> DataFrame:
     """Call the scorer for the requested accounts and return all saved ``score_responses``.
 
-    Calls cost money, so none is made for an account that is unknown, finished or already answered.
+    Calls cost money, so none is made for an account that is unknown, finished or already has a usable answer.
+    One whose answers were all empty is asked again.
     """
     saved = store.table(SCORE_RESPONSES)
     answered = saved.read()
-    due = registry.skip_scanned(requests, store.accounts.read()).join(answered, "user_id", "left_anti")
+    pending = registry.skip_scanned(requests, store.accounts.read_within(Span(requests, "user_id")))
+    due = pending.join(answered.where(is_usable()), "user_id", "left_anti")
     next_id = answered.selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]
     responses = score_with(due, scorer, arguments=arguments, max_concurrency=max_concurrency, first_response_id=next_id)
     log.info("Made %d scoring calls.", saved.append(responses).count)
     return saved.read()
 
 
-def settle(store: Store, answers: DataFrame, label: str, run_no: int | None = None) -> Written:
-    """Apply one answer per account to those still pending, recording each in ``scan_outcomes`` first."""
-    accounts = store.accounts.read()
+def settle(store: Store, answers: DataFrame, ids: Span, label: str, run_no: int | None = None) -> Written:
+    """Apply one answer per account to those still pending, recording each in ``scan_outcomes`` first.
+
+    Only the part of the registry that holds ``ids``, the accounts that may have an answer, is read.
+    """
+    accounts = store.accounts.read_within(ids)
     due = registry.skip_scanned(answers, accounts).withColumn("run_no", F.lit(run_no))
     outcomes = store.table(SCAN_OUTCOMES).upsert(due, label)
     return store.accounts.upsert(registry.settle_pending(accounts, outcomes.rows), label)
@@ -135,7 +142,7 @@ def _run(store: Store, respond: Callable[[Written], DataFrame], budget: int | No
     ids = registry.pending_accounts(accounts) if budget is None else registry.sample_pending(accounts, budget, seed)
     draw = store.table(SCAN_DRAWS).append(ids.withColumn("run_no", F.lit(run_no)), _label(run_no))
     answers = registry.attach_responses(draw.rows, respond(draw), draw.count)
-    settled = settle(store, answers, _label(run_no), run_no)
+    settled = settle(store, answers, Span(draw.rows, "user_id"), _label(run_no), run_no)
     coverage = scan_coverage(store.accounts.read()).select("scanned", "total").first()
     log.info("Run %d attempted %d accounts (budget: %s) and settled %d.", run_no, draw.count, budget, settled.count)
     log.info("%d of %d accounts are scanned.", coverage.scanned, coverage.total)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from sharechatter.operators.posts import LEGACY_TEXT_LIMIT, flatten_posts, validate_rows
 from sharechatter.operators.ranking import drop_copies
-from sharechatter.sources.commits import new_edition
+from sharechatter.sources.publishing import published, publishing
 
 
 def screen_posts(deliveries: DataFrame, path: str, max_length: int | None = LEGACY_TEXT_LIMIT) -> DataFrame:
     """Flatten each delivery, uncut, into ``verdict=accepted`` or, with its reason, ``verdict=rejected``.
 
-    Both folders are written in one pass, as a new edition under ``path``, and are returned as read back.
+    Both folders are written in one pass, replace those in ``<path>/data``, and are returned as read back.
     ``max_length=None`` checks the keys only.
     """
     posts = validate_rows(flatten_posts(drop_copies(deliveries, "arrival_id"), keep=["arrival_id"]), max_length)
     judged = posts.withColumn("verdict", F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected"))
-    with new_edition(deliveries.sparkSession, path) as folder:
-        judged.write.partitionBy("verdict").parquet(folder)
-    return deliveries.sparkSession.read.schema(judged.schema).parquet(folder)
+    spark = deliveries.sparkSession
+    with publishing(spark, path) as draft:
+        judged.write.partitionBy("verdict").parquet(draft)
+    return spark.read.schema(judged.schema).parquet(published(spark, path))

@@ -75,17 +75,18 @@ def tag_search_term(hits: DataFrame) -> DataFrame:
     return hits.withColumnRenamed("term", "search_term")
 
 
-def posts_of_hits(payloads: DataFrame, hits: DataFrame, most_hits: int) -> DataFrame:
+def posts_of_hits(payloads: DataFrame, terms: DataFrame, hits: DataFrame, most_hits: int) -> DataFrame:
     """The full post rows for up to ``most_hits`` chosen hits, each filled from the delivery it came from.
 
-    Few hits are broadcast, so that only their payloads are shuffled. Otherwise the payloads are shuffled
-    once, which both drops their copies and places them for the join.
+    Few hits are broadcast, so that only their payloads are shuffled. Otherwise the originals that match a term
+    are shuffled once, which both drops their copies and places them for the join.
     """
     wanted = tag_search_term(hits).select("arrival_id", "search_term")
     if is_few(most_hits):
         chosen = drop_copies(payloads.join(F.broadcast(wanted), "arrival_id"), "arrival_id")
     else:
-        chosen = drop_copies(drop_retweets(payloads, "text"), "arrival_id").join(wanted, "arrival_id")
+        matching = match_terms(drop_retweets(payloads, "text"), terms)
+        chosen = drop_copies(matching, "arrival_id").join(wanted, "arrival_id")
     return flatten_posts(chosen, keep=["search_term"])
 
 

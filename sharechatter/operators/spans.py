@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,11 +20,26 @@ class Span:
     def __init__(self, batch: DataFrame, column: Column | str, margin_seconds: int = 0):
         self._values = batch.select(column).toDF("value")
         self._margin = margin_seconds * MICROS_PER_SECOND
+        self._measure = lambda: self._values.agg(self._extent("value")).first()[0]
+
+    @classmethod
+    def several(cls, batch: DataFrame, *columns: str) -> list[Span]:
+        """A span for each of the columns, all measured in one pass over the batch."""
+        spans = {column: cls(batch, column) for column in columns}
+        measure_all = cache(lambda: batch.agg(*(spans[name]._extent(name).alias(name) for name in columns)).first())
+        for column, span in spans.items():
+            span._measure = lambda name=column: measure_all()[name]
+        return list(spans.values())
 
     def holds(self, column: str) -> Column:
         """A filter that Parquet can answer from its statistics, skipping files outside the span."""
         return self.overlaps(column, column)
 
+    def may_be_reached_from(self, start: str, longest: int) -> Column:
+        """Whether an interval that begins at ``start``, and is at most ``longest`` long, can reach into the span."""
+        low, high = self._measured.low, self._measured.high
+        return F.col(start).between(self._constant(None if low is None else low - longest), self._constant(high))
+
     def overlaps(self, start: str, end: str) -> Column:
         """Whether the interval between two columns reaches into the span."""
         low, high = self._constant(self._measured.low), self._constant(self._measured.high)
@@ -41,7 +56,8 @@ class Span:
         inside = rows.where(self.holds(column))
         if self._margin or not is_few(self._measured.size):
             return inside
-        return inside.join(F.broadcast(self._values.toDF(column).distinct()), column, "left_semi")
+        wanted = F.broadcast(self._values.toDF("_wanted").distinct())
+        return inside.join(wanted, F.col(column) == F.col("_wanted"), "left_semi")
 
     @cached_property
     def _is_time(self) -> bool:
@@ -49,9 +65,12 @@ class Span:
 
     @cached_property
     def _measured(self) -> Row:
-        number = F.unix_micros("value") if self._is_time else F.col("value")
+        return self._measure()
+
+    def _extent(self, column: str) -> Column:
+        number = F.unix_micros(column) if self._is_time else F.col(column)
         ends = (F.min(number) - self._margin).alias("low"), (F.max(number) + self._margin).alias("high")
-        return self._values.agg(*ends, F.approx_count_distinct(number).alias("size")).first()
+        return F.struct(*ends, F.approx_count_distinct(number).alias("size"))
 
     def _constant(self, number: int | None) -> Column:
         return F.timestamp_micros(F.lit(number).cast("bigint")) if self._is_time else F.lit(number)

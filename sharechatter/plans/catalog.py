@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter.analytics import authors as author_studies
-from sharechatter.analytics import coordination, network, scores, sketches, tickers, validity
+from sharechatter.analytics import coordination, market, network, scores, sketches, tickers, validity
 from sharechatter.analytics.collection import integrity_audit
 from sharechatter.learning.communities import ticker_communities
 from sharechatter.plans import authors, collection, exchange, models, scoring, shares, streams
@@ -48,6 +48,9 @@ STUDIES: dict[str, Callable[..., DataFrame]] = {
         network.estimated_scores,
         network.core_depth,
         network.reply_threads,
+        market.returns_vs_talk,
+        market.surge_returns,
+        market.tip_records,
         scores.histograms,
         scores.model_agreement,
         sketches.follower_quantiles,

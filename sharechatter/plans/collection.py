@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +13,16 @@ from sharechatter.functions.scores import scan_status
 from sharechatter.functions.tags import cashtag_texts
 from sharechatter.jobs import archives, collection, engagement, maintenance, screening, tickers
 from sharechatter.jobs.all_stages import run_all_stages
+from sharechatter.jobs.fetching import collect_live
 from sharechatter.operators import posts
 from sharechatter.operators.listing import cashtag_terms, ordinary_shares, search_terms, to_tickers
 from sharechatter.operators.ranking import drop_copies
-from sharechatter.operators.recorded_calls import replay_searches
+from sharechatter.operators.recorded_calls import recorded_fetcher, recorded_searches, replay_searches
 from sharechatter.scratch import scratch_path
 from sharechatter.sources import json_lines
-from sharechatter.sources.datasets import empty_store, read_table, read_tables, working_store
+from sharechatter.sources.datasets import drain_tables, empty_store, read_table, read_tables, working_store
 from sharechatter.sources.listing_files import read_tickers, write_listing
-from sharechatter.streaming.polling import ROUND_NOTICE, follow_rounds
-from sharechatter.streaming.replay import Recording, replay
+from sharechatter.streaming.polling import follow_rounds
 
 
 def prepare_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +42,27 @@ def collect_posts_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_posts_polling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post table after the polling collector has taken in every round, stopping once on the way."""
+    """The post table after the polling collector has caught up with every recorded round."""
     listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
     store, terms = working_store(spark, data_dir), cashtag_terms(listing)
-    notices = Recording(deliveries.select("round_no").distinct(), "round_no", ROUND_NOTICE)
     maintenance.maintain(store)
-    replay(lambda stream: follow_rounds(store, terms, lambda: deliveries, stream), notices)
+    # The recording is complete, so each of its rows serves as the notice of its round.
+    drain_tables(spark, data_dir, partial(follow_rounds, store, terms, lambda: deliveries), "raw_posts")
     final = store.posts.read().join(store.table(collection.POST_ROUNDS).read(), "tweet_id", "left")
     return final.select(
         "tweet_id", "round_no", "search_term", "user_id", "created_at", "retweet_count", "favorite_count"
     )
 
 
+def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that the live collector adds when its fetcher answers from the log of an earlier run."""
+    listing, attempts, results = read_tables(spark, data_dir, "listing", "search_attempts", "search_results")
+    store, searches = working_store(spark, data_dir), recorded_searches(cashtag_terms(listing), attempts, results)
+    report = collect_live(store, searches, recorded_fetcher, "replay", arguments=["attempts"], delay=0)
+    search = ["round_no", "search_id", "search_term"]
+    return report.new_posts.select("tweet_id", *search, "user_id", "tweet_text_short", "created_at", "favorite_count")
+
+
 def listing_to_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author with their posts and main scores, after all three stages have run on an empty store."""
     store = empty_store(spark)

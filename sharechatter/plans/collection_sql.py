@@ -222,3 +222,21 @@ FETCH_WITH_RETRIES = """
         unnest(if(outcome = 'ok' AND len(list_distinct(post_ids)) > 0, list_distinct(post_ids), [NULL])) AS tweet_id,
         outcome, tries, error
     FROM ends"""
+
+POLL_LIVE_SERVICE = f"""
+    WITH {SHARES},
+    terms AS (SELECT '$' || asx_code AS term, min(term_pos) AS term_pos FROM shares GROUP BY ALL),
+    tries AS (
+        SELECT * FROM (SELECT DISTINCT * FROM search_attempts) JOIN terms USING (term)
+        QUALIFY row_number() OVER (PARTITION BY round_no, term, search_id ORDER BY attempt_id) <= 10),
+    ends AS (
+        SELECT * FROM tries WHERE error IS NULL OR NOT starts_with(error, 'api:')
+        QUALIFY row_number() OVER (PARTITION BY round_no, term, search_id ORDER BY attempt_id) = 1),
+    found AS (
+        SELECT * FROM ends JOIN search_results USING (attempt_id)
+        WHERE error IS NULL AND id IS NOT NULL AND "user".id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY attempt_id, id ORDER BY result_id) = 1)
+    SELECT id AS tweet_id, round_no, search_id, term AS search_term, "user".id AS user_id, text AS tweet_text_short,
+        {wire_time("created_at")} AS created_at, favorite_count
+    FROM found WHERE NOT {retweet("text")} AND id NOT IN (SELECT tweet_id FROM stored_posts)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY round_no, term_pos, search_id) = 1"""

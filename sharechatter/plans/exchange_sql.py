@@ -1,7 +1,7 @@
 """The import and export queries, stated in DuckDB SQL over the input tables."""
 
-from sharechatter.plans.common_sql import retweet, tag_text, utc
-from sharechatter.schemas import LEGACY_POST, POST, SCORE_COLUMNS
+from sharechatter.plans.common_sql import EARLIEST_ANSWERS, REGISTRY, retweet, settled, tag_text, utc
+from sharechatter.schemas import ANSWER, LEGACY_POST, POST, SCORE_COLUMNS
 
 _OPTIONAL = ("parsed_user_mentions_id", "parsed_user_mentions_screen_name", "possibly_sensitive", "url_in_tweet")
 _TEXT_COLUMNS = [name for name, kind in LEGACY_POST.items() if kind == "string"]
@@ -16,7 +16,8 @@ def _as_text(name: str) -> str:
     return f"coalesce({text}, '')" if name in _OPTIONAL else text
 
 
-def _as_typed(name: str) -> str:
+def as_typed(name: str) -> str:
+    """A text column of the older storage form, in the type that the post table gives it."""
     kind = POST[name]
     if kind == "string":
         return f"nullif({name}, '')" if name in _OPTIONAL else name
@@ -38,10 +39,39 @@ EXPORT_LEGACY_ACCOUNTS = f"""
     FROM accounts"""
 
 IMPORT_LEGACY_POSTS = f"""
-    SELECT * REPLACE ({", ".join(f"{_as_typed(name)} AS {name}" for name in _TEXT_COLUMNS)})
+    SELECT * REPLACE ({", ".join(f"{as_typed(name)} AS {name}" for name in _TEXT_COLUMNS)})
     FROM legacy_posts
     WHERE tweet_id NOT IN (SELECT tweet_id FROM stored_posts) AND NOT {retweet("tweet_text_short")}"""
 
+_CLOCK_FORM = r"[1-9]\d{3}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+
+IMPORT_LEGACY_ACCOUNTS = f"""
+    WITH {REGISTRY},
+    clocks AS (
+        SELECT user_id, TRY_CAST(date_updated_iso AS TIMESTAMP) AS shown FROM legacy_accounts
+        WHERE regexp_full_match(date_updated_iso, '{_CLOCK_FORM}')),
+    readings AS (
+        SELECT user_id, min(shown - to_hours(ahead)) AS instant FROM clocks, (VALUES (10), (11)) offsets(ahead)
+        WHERE timezone('Australia/Sydney', timezone('UTC', shown - to_hours(ahead))) = shown
+        GROUP BY user_id HAVING count(*) = 1),
+    dump AS (
+        SELECT d.* REPLACE (
+            coalesce(instant, CASE WHEN date_updated_unix BETWEEN -62135596800 AND 253402300799
+                THEN make_timestamp(date_updated_unix * 1000000) END) AS date_updated_iso,
+            {", ".join(f"{name}::TEXT::DOUBLE AS {name}" for name in (*SCORE_COLUMNS, "botolite_bs"))})
+        FROM legacy_accounts d LEFT JOIN readings USING (user_id)),
+    changed AS (
+        SELECT *, 'inserted' AS action FROM dump ANTI JOIN registry USING (user_id)
+        UNION ALL
+        SELECT d.* REPLACE (a.botolite_bs AS botolite_bs), 'settled' FROM dump d JOIN registry a USING (user_id)
+        WHERE a.id_str IS NULL AND d.id_str IS NOT NULL)
+    SELECT * FROM changed UNION ALL SELECT *, 'kept' FROM registry ANTI JOIN changed USING (user_id)"""
+
+RELATIONAL_SETTLE_ACCOUNTS = f"""
+    WITH {REGISTRY}, {EARLIEST_ANSWERS}
+    SELECT a.user_id, {settled(*ANSWER)}, a.botolite_bs
+    FROM registry a LEFT JOIN earliest r ON r.user_id = a.user_id AND a.id_str IS NULL"""
+
 RELATIONAL_STORE_ROUNDTRIP = f"""
     SELECT 'posts' AS table_name, tweet_id AS row_key, tweet_text_short AS text_value,
         {utc("created_at")} AS time_value, verified AS flag_value, cashtags AS tags, NULL::DOUBLE AS score

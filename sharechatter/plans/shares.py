@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharechatter.analytics import listings, sketches, tickers, validity
+from sharechatter.analytics import listings, market, sketches, tickers, validity
 from sharechatter.jobs.reach import summarise_reach
 from sharechatter.sources.datasets import read_table, read_tables, working_store
 
@@ -69,6 +69,21 @@ def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.unlisted_symbols(*read_tables(spark, data_dir, "listing", "stored_posts"))
 
 
+def ticker_returns_vs_bot_talk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether bots' and people's posts go with a share's price and volume moves, follow them or lead them."""
+    return market.returns_vs_talk(*read_tables(spark, data_dir, "daily_prices", "stored_posts", "accounts"))
+
+
+def surge_abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns beyond the market around each surge in talk, and the bots' part in it, to expose pumps and dumps."""
+    return market.surge_returns(*read_tables(spark, data_dir, "daily_prices", "stored_posts", "accounts"))
+
+
+def author_tip_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the shares that each author named did afterwards, beside the author's bot score."""
+    return market.tip_records(*read_tables(spark, data_dir, "daily_prices", "stored_posts", "accounts"))
+
+
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors per symbol, by week and overall, estimated from saved daily summaries."""
     return sketches.reach_by_period(summarise_reach(working_store(spark, data_dir)))

@@ -132,3 +132,68 @@ EXACT_HASHTAG_USES = """
     SELECT hashtag, count(*) AS uses
     FROM (SELECT unnest(list_distinct([lower(h.text) FOR h IN entities.hashtags])) AS hashtag FROM raw_posts)
     GROUP BY hashtag"""
+
+
+def _quotes(condition: str = "true") -> str:
+    return f"""{MENTIONS},
+    valid AS (
+        SELECT DISTINCT *, timezone('UTC', timezone('Australia/Sydney', trade_date + TIME '16:00')) AS closes
+        FROM daily_prices WHERE close_price > 0 AND isfinite(close_price) AND {condition}),
+    quotes AS (
+        SELECT *, row_number() OVER days AS place, lag(closes) OVER days AS opens,
+            close_price / lag(close_price) OVER days - 1 AS change,
+            ln(1 + greatest(volume, 0)) - ln(1 + lag(greatest(volume, 0)) OVER days) AS swing,
+            lead(close_price, 5) OVER days / close_price - 1 AS gain
+        FROM valid WINDOW days AS (PARTITION BY ticker ORDER BY trade_date)),
+    sessions AS (
+        SELECT ticker, trade_date, place, closes, change, swing, count(tweet_id) AS posts,
+            count(*) FILTER (author_class = 'bot') AS bot_posts, count(*) FILTER (author_class = 'human') AS human_posts
+        FROM quotes LEFT JOIN mentions ON symbol = ticker AND created_at > opens AND created_at <= closes
+        WHERE place > 1 GROUP BY ALL)"""
+
+
+def _pearson(move: str) -> str:
+    return f"CASE WHEN count(*) >= 3 AND min(n) < max(n) AND min({move}) < max({move}) THEN corr(n, {move}) END"
+
+
+def _abnormal(first: int, last: int) -> str:
+    inside = f"FILTER (s.place - e.place BETWEEN {first} AND {last})"
+    return f"CASE WHEN count(*) {inside} = {last - first + 1} THEN sum(s.change - alpha - beta * s.market) {inside} END"
+
+
+TICKER_RETURNS_VS_BOT_TALK = f"""
+    WITH {_quotes("volume >= 0")},
+    talk AS (
+        SELECT ticker, place, unnest(['bot', 'human']) AS author_class, unnest([bot_posts, human_posts]) AS n
+        FROM sessions WHERE closes BETWEEN (SELECT min(created_at) FROM posts) AND (SELECT max(created_at) FROM posts))
+    SELECT t.ticker, author_class, (s.place - t.place)::INT AS lag, count(*) AS sessions, sum(n)::BIGINT AS posts,
+        {_pearson("change")} AS return_corr, {_pearson("swing")} AS volume_corr
+    FROM talk t JOIN sessions s ON s.ticker = t.ticker AND abs(s.place - t.place) <= 1 GROUP BY ALL"""
+
+SURGE_ABNORMAL_RETURNS = f"""
+    WITH {_quotes()},
+    rated AS (
+        SELECT *, avg(change) OVER (PARTITION BY trade_date) AS market,
+            sum(posts) OVER (PARTITION BY ticker ORDER BY place ROWS 5 PRECEDING) - posts AS earlier
+        FROM sessions),
+    fits AS (
+        SELECT e.ticker, e.trade_date, e.posts, e.bot_posts, e.place,
+            count(s.market) >= 30 AND min(s.market) < max(s.market) AS usable,
+            regr_intercept(s.change, s.market) AS intercept, regr_slope(s.change, s.market) AS slope
+        FROM rated e LEFT JOIN rated s ON s.ticker = e.ticker AND s.place - e.place BETWEEN -65 AND -6
+        WHERE e.posts >= 5 AND e.posts > e.earlier GROUP BY ALL),
+    events AS (SELECT *, if(usable, intercept, NULL) AS alpha, if(usable, slope, NULL) AS beta FROM fits)
+    SELECT ticker, e.trade_date, e.posts, e.bot_posts, alpha, beta,
+        {_abnormal(-5, -1)} AS car_before, {_abnormal(0, 0)} AS car_event, {_abnormal(1, 5)} AS car_after
+    FROM events e JOIN rated s USING (ticker) GROUP BY ALL"""
+
+AUTHOR_TIP_TRACK_RECORD = f"""
+    WITH {_quotes()},
+    rated AS (SELECT *, gain - avg(gain) OVER (PARTITION BY trade_date) AS excess FROM quotes),
+    tips AS (
+        SELECT DISTINCT user_id, cap_english, ticker, trade_date, gain, excess
+        FROM rated JOIN mentions ON symbol = ticker AND created_at BETWEEN closes - INTERVAL 168 HOURS AND closes
+        WHERE user_id IS NOT NULL AND (opens IS NULL OR created_at > opens))
+    SELECT user_id, count(*) AS tips, count(DISTINCT ticker) AS tickers, count(gain) AS rated_tips,
+        count(*) FILTER (gain > 0) AS rising_tips, avg(gain) AS mean_gain, avg(excess) AS mean_excess, cap_english
+    FROM tips GROUP BY ALL"""

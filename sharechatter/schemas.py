@@ -92,6 +92,12 @@ SEARCH_ATTEMPT = {
     "post_ids": "array<bigint>",
 }
 
+# One payload that a call to the search service returned; ``result_id`` rises in the order of the answer.
+SEARCH_RESULT = {"result_id": "bigint", "attempt_id": "bigint", **PAYLOAD}
+
+# One share's closing price and traded volume on one day of the exchange's calendar.
+DAILY_PRICE = {"ticker": "string", "trade_date": "date", "close_price": "double", "volume": "bigint"}
+
 # One line of a JSON Lines archive; ``line_id`` rises in reading order.
 ARCHIVE_LINE = {"line_id": "bigint", "file_name": "string", "line": "string"}
 

@@ -22,6 +22,10 @@ APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 _FOLDER_NAME = re.compile(r"(\d+)-(append|upsert|replace)-([0-9a-f]+)(?:-([\w-]+))?")
 
 
+class ConflictingWrite(RuntimeError):
+    """Another job changed the table in a way that this write did not take into account."""
+
+
 class Commit(NamedTuple):
     """One write. Its ``label`` names the unit of work, so that a repeat of it can be recognised."""
 
@@ -62,7 +66,14 @@ class CommitLog:
         return commit
 
     def finish(self, commit: Commit) -> None:
-        """Make a completely written folder visible."""
+        """Make a completely written folder visible, unless a conflicting write has finished since it began.
+
+        Only an insert and an update may overlap. This guards against a job started twice; it is no lock, and
+        cannot tell apart two writes that finish at the very same moment.
+        """
+        for other in self.finished():
+            if other.number >= commit.number and {other.kind, commit.kind} != {APPEND, UPSERT}:
+                raise ConflictingWrite(f"{other.name} was written to {self.path} meanwhile. Run the job again.")
         files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
 
     def folder(self, commit: Commit) -> str:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter import schemas
 from sharechatter.scratch import scratch_path
@@ -14,11 +17,14 @@ INPUT_TABLES = {
     "raw_posts": schemas.DELIVERY,
     "post_lines": schemas.ARCHIVE_LINE,
     "search_attempts": schemas.SEARCH_ATTEMPT,
+    "search_results": schemas.SEARCH_RESULT,
     "stored_posts": schemas.POST,
     "legacy_posts": schemas.LEGACY_POST,
     "accounts": schemas.ACCOUNT,
+    "legacy_accounts": schemas.LEGACY_ACCOUNT,
     "score_responses": schemas.SCORE_RESPONSE,
     "score_lines": schemas.ARCHIVE_LINE,
+    "daily_prices": schemas.DAILY_PRICE,
 }
 
 
@@ -32,6 +38,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def drain_tables(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *names: str) -> None:
+    """Start a streaming job with one stream per named table, and wait until it has taken in all their files.
+
+    The files are in no order of arrival, so they come as one batch.
+    """
+    # As a pattern, the path may name a single file as well as a folder.
+    readers = {f"{data_dir}/{{{name}.parquet}}": schemas.ddl(INPUT_TABLES[name]) for name in names}
+    start(*(spark.readStream.schema(schema).parquet(pattern) for pattern, schema in readers.items())).awaitTermination()
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"

@@ -7,9 +7,10 @@ types or time zone. SQL has no NaN or infinity; such scores are null and noted i
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from sharechatter import files
 from sharechatter.functions.times import utc_text
+from sharechatter.schemas import Columns
 from sharechatter.scratch import is_single_machine, scratch_path, scratch_scope, stage
+from sharechatter.session import settings_under
 from sharechatter.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,13 @@ _DIALECTS = {
     "postgresql": ('"', "TEXT"),
 }
 
+# Per kind of database: the statement that updates table t from table s, and how it names a column to set.
+_UPDATES = {
+    "derby": ("MERGE INTO {table} t USING {source} s ON {match} WHEN MATCHED AND {guard} THEN UPDATE SET {values}", ""),
+    "mysql": ("UPDATE {table} t JOIN {source} s ON {match} SET {values} WHERE {guard}", "t."),
+    "postgresql": ("UPDATE {table} t SET {values} FROM {source} s WHERE {match} AND {guard}", ""),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -50,11 +60,7 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database that the ``spark.sharechatter.jdbc.*`` settings describe, if they name a ``url``."""
-        settings = {
-            name.removeprefix(SETTING_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTING_PREFIX)
-        }
+        settings = settings_under(spark, SETTING_PREFIX)
         if "url" not in settings:
             return None
         url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
@@ -119,12 +125,74 @@ def write_jdbc(rows: DataFrame, database: Database, spec: TableSpec) -> None:
             log.warning("Loading %s failed; continuing with the rows that are still missing.", spec.name)
 
 
+def fill_in(rows: DataFrame, database: Database, spec: TableSpec, columns: list[str], while_null: str) -> int:
+    """Set ``columns`` from whole ``rows``, where the stored row's ``while_null`` still is; returns how many changed.
+
+    The rows are loaded in parallel into a table of their own, and applied from there by one statement, which the
+    database carries out whole or not at all.
+    """
+    spark, source = rows.sparkSession, replace(spec, name=f"{spec.name}_{uuid.uuid4().hex[:12]}")
+    ensure_table(spark, database, source)
+    try:
+        write_jdbc(rows, database, source)
+        return _execute(spark, database, update_statement(database, spec, source.name, columns, while_null))
+    finally:
+        _execute(spark, database, f"DROP TABLE {source.name}")
+
+
+def update_statement(database: Database, spec: TableSpec, source: str, columns: list[str], while_null: str) -> str:
+    """The SQL that copies ``columns`` by key from the table ``source`` to rows whose ``while_null`` is null."""
+    (quote, _), key = _dialect(database), _quoted_key(database, spec)
+    statement, prefix = _UPDATES[database.url.split(":")[1]]
+    copied = [f"{quote}{name}{quote}" for name in _stored_columns(spec) if name in (*columns, _NON_FINITE)]
+    return statement.format(
+        table=spec.name,
+        source=source,
+        match=f"t.{key} = s.{key}",
+        guard=f"t.{quote}{while_null}{quote} IS NULL",
+        values=", ".join(f"{prefix}{name} = s.{name}" for name in copied),
+    )
+
+
+def count_filled(spark: SparkSession, database: Database, spec: TableSpec, column: str) -> tuple[int, int]:
+    """How many of the table's rows have a value in ``column``, and how many it has in all."""
+    quote, _ = _dialect(database)
+    filled = f"COUNT(CASE WHEN {quote}{column}{quote} IS NOT NULL THEN 1 END)"
+    counts = f"(SELECT {filled} AS filled, COUNT(*) AS total FROM {spec.name}) counts"
+    return tuple(spark.read.jdbc(database.url, counts, properties=dict(database.properties)).first())
+
+
 def read_jdbc(spark: SparkSession, database: Database, spec: TableSpec) -> DataFrame:
     """The table in the store's types. Each connection reads a key range that holds an equal share of rows."""
+    return _decode(_read_evenly(spark, database, spec), spec)
+
+
+def read_foreign(
+    spark: SparkSession, database: Database, table: str, columns: Columns, names: Mapping[str, str]
+) -> DataFrame:
+    """The ``columns`` of a table that another program wrote; the first must be its integer key.
+
+    ``names`` tells what the table calls a column, if otherwise. Case is ignored, and a missing column is an error.
+    """
+    described = spark.read.jdbc(database.url, table, properties=dict(database.properties))
+    offered = {name.lower(): name for name in described.columns}
+    sources = {name: offered.get(names.get(name, name).lower()) for name in columns}
+    if missing := [names.get(name, name) for name, source in sources.items() if source is None]:
+        raise ValueError(f"The table {table} lacks these columns: {', '.join(missing)}")
+    rows = _read_evenly(spark, database, TableSpec(table, columns, (next(iter(sources.values())),)))
+    return rows.selectExpr(*(f"CAST(`{sources[name]}` AS {kind}) AS {name}" for name, kind in columns.items()))
+
+
+def _read_evenly(spark: SparkSession, database: Database, spec: TableSpec) -> DataFrame:
     fractions = [index / database.connections for index in range(1, database.connections)]
     quantiles = _stored_keys(spark, database, spec).approxQuantile(spec.keys[0], fractions, 0.01) if fractions else []
     ranges = _ranges(_quoted_key(database, spec), [int(quantile) for quantile in quantiles])
-    return _decode(_read_ranges(spark, database, spec, ranges), spec)
+    return _read_ranges(spark, database, spec, ranges)
+
+
+def _execute(spark: SparkSession, database: Database, statement: str) -> int:
+    with _connection(spark, database) as connection:
+        return connection.createStatement().executeUpdate(statement)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sharechatter.operators.ranking import number_rows
-from sharechatter.sources.commits import current_edition, new_edition
+from sharechatter.sources.publishing import published, publishing
 
 # Column names, then their headings in the exchange's sheet. Other columns keep their heading as their name.
 HEADINGS = {
@@ -43,19 +43,19 @@ def write_listing(listing: DataFrame, path: str) -> None:
 
 
 def write_tickers(tickers: DataFrame, path: str) -> str:
-    """Replace the ticker file at ``path`` and return the folder that holds the new CSV.
+    """Replace the ticker file, a CSV in the folder ``<path>/data``, and return that folder.
 
     Rows stand in ``term_pos`` order; that column comes first and has no heading.
     """
     sheet = tickers.orderBy("term_pos").withColumnsRenamed({"term_pos": "", **HEADINGS})
-    with new_edition(tickers.sparkSession, path) as folder:
-        sheet.write.options(**_CSV, emptyValue="").csv(folder)
-    return folder
+    with publishing(tickers.sparkSession, path) as draft:
+        sheet.write.options(**_CSV, emptyValue="").csv(draft)
+    return published(tickers.sparkSession, path)
 
 
 def read_tickers(spark: SparkSession, path: str) -> DataFrame:
     """Read a ticker file: one kept by :func:`write_tickers`, or a plain CSV in the same layout."""
-    reader, folder = spark.read.options(**_CSV, multiLine=True), current_edition(spark, path)
+    reader, folder = spark.read.options(**_CSV, multiLine=True), published(spark, path)
     _, *cells = reader.csv(folder).schema
     sheet = reader.schema(StructType([StructField("", LongType()), *cells])).csv(folder)
     return sheet.withColumnsRenamed({"": "term_pos", **_NAMES})

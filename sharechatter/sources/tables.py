@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
@@ -38,7 +38,7 @@ class Table:
 
     A write with a ``label`` happens once: repeating it returns the rows written the first time.
     One job may insert while another updates, but :meth:`replace` and :meth:`compact` need the table
-    to themselves.
+    to themselves. A write that breaks this rule fails and leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,15 +63,29 @@ class Table:
             raise ValueError(f"The table at {path} exists already and did not start from {origin}.")
         return table
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``narrow`` picks rows by their key columns alone. It is applied to the files, so that only the rows it
+        picks are shuffled to merge in their updates.
+        """
         commits = self.log.current()
         settled = list(takewhile(lambda commit: commit.kind != UPSERT, commits))
         rows = self._scan([self.log.folder(commit) for commit in settled], self.columns)
         if self._origin and not any(commit.kind == REPLACE for commit in settled):
             rows = rows.unionByName(self._scan([self._origin], self.columns))
         changes = [self.log.folder(commit) for commit in commits[len(settled) :]]
-        return self._with_changes(rows, changes) if changes else rows
+        return self._with_changes(narrow(rows), changes, narrow) if changes else narrow(rows)
+
+    def read_within(self, *spans: Span) -> DataFrame:
+        """At least the rows whose leading key columns lie in these spans, and of a large table few others."""
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            for span, key in zip(spans, self.keys, strict=False):
+                rows = span.narrow(rows, key)
+            return rows
+
+        return self.read(narrow)
 
     def appended(self) -> DataFrame:
         """The rows added by :meth:`append` since the table was created or last replaced, as they were added."""
@@ -84,10 +98,7 @@ class Table:
         If their leading key columns are known to lie ``within`` these spans, only that part of the table is
         read. With keys that rise over time, a batch is then compared with the recent past, not all of it.
         """
-        stored = self.read().select(*self.keys)
-        for span, key in zip(within, self.keys, strict=False):
-            stored = span.narrow(stored, key)
-        return rows.join(stored, self.keys, "left_anti")
+        return rows.join(self.read_within(*within).select(*self.keys), self.keys, "left_anti")
 
     def append(self, rows: DataFrame, label: str | None = None) -> Written:
         """Add rows, matching columns by name. Pass them through :meth:`absent` to keep keys unique."""
@@ -133,14 +144,13 @@ class Table:
         if written.count or label or kind == REPLACE:
             self.log.finish(commit)
 
-    def _with_changes(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        changes = self._scan(folders, self._columns_of(UPSERT))
+    def _with_changes(self, rows: DataFrame, folders: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        changes = narrow(self._scan(folders, self._columns_of(UPSERT)).selectExpr("*", "_metadata.file_path AS _file"))
         unchanged = rows.join(changes.select(*self.keys), self.keys, "left_anti")
         if len(folders) > 1:
             # Folder names begin with the commit's number, so the highest path is the latest.
-            by_commit = changes.withColumn("_file", F.col("_metadata.file_path"))
-            changes = first_per_key(by_commit, self.keys, [F.desc("_file")]).drop("_file")
-        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).unionByName(unchanged)
+            changes = first_per_key(changes, self.keys, [F.desc("_file")])
+        return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED, "_file").unionByName(unchanged)
 
     def _columns_of(self, kind: str) -> Columns:
         return {**self.columns, DELETED: "boolean"} if kind == UPSERT else self.columns

@@ -10,14 +10,16 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharechatter.jobs.collection import collect_by_round
-from sharechatter.jobs.fetching import fetch_round
+from sharechatter.jobs.fetching import collect_live_round
 from sharechatter.jobs.maintenance import maintain
 from sharechatter.operators.calls import Fetcher
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.search import SEARCH_CAP
-from sharechatter.operators.spans import Span
+from sharechatter.scratch import stage
 from sharechatter.sources.feeds import stream_feed
 from sharechatter.sources.store import Store
 from sharechatter.streaming.batches import POLL_INTERVAL, for_each_batch
@@ -55,33 +57,29 @@ def follow_rounds(
     """Collect the rounds that a stream of ``notices`` announces, in order.
 
     ``read_deliveries`` gives the payloads as they stand at that moment. A backlog of rounds is taken in
-    one pass, and a restarted collector continues with the first round it had not finished.
+    one pass, and a restarted collector continues with the first round it had not finished. A round without
+    a notice waits, even if later ones have theirs.
     """
 
     def handle(batch: DataFrame, _label: str) -> None:
-        announced = read_deliveries().where(Span(batch, "round_no").holds("round_no"))
+        rounds = stage(batch.distinct(), first=F.min("round_no"), last=F.max("round_no"))
+        in_range = read_deliveries().where(F.col("round_no").between(rounds.metrics["first"], rounds.metrics["last"]))
+        announced = lookup(in_range, rounds.rows, ["round_no"], "left_semi", table_rows=rounds.count)
         collect_by_round(store, announced, terms, cap, lang)
 
-    return for_each_batch(notices, handle, store.checkpoint_path("follow_rounds"), every)
+    return for_each_batch(notices.select("round_no"), handle, store.checkpoint_path("follow_rounds"), every)
 
 
 def poll_service(
-    store: Store,
-    terms: DataFrame,
-    fetcher: Fetcher,
-    every: str | None = POLL_INTERVAL,
-    cap: int | None = SEARCH_CAP,
-    lang: str | None = "en",
-    **call_options: Any,
+    store: Store, terms: DataFrame, fetcher: Fetcher, every: str | None = POLL_INTERVAL, **call_options: Any
 ) -> StreamingQuery:
-    """Poll with your own client: at each interval, :func:`fetch_round` and collect what it brought.
+    """Poll with your own client: one :func:`collect_live_round` at each interval.
 
     Rounds are numbered on from the checkpoint. ``every=None`` makes one round and stops.
     """
 
     def handle(tick: DataFrame, _label: str) -> None:
-        deliveries = fetch_round(store, terms, fetcher, tick.first().value + 1, **call_options)
-        collect_by_round(store, deliveries, terms, cap, lang)
+        collect_live_round(store, terms, fetcher, tick.first().value + 1, **call_options)
 
     maintain(store)
     ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

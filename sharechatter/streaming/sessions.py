@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sharechatter.functions.times import parse_created_at
 from sharechatter.operators.spans import Span
 from sharechatter.operators.timelines import bursts, link_spans
+from sharechatter.scratch import stage
 from sharechatter.sources.store import Store
-from sharechatter.sources.tables import DELETED, TableSpec
+from sharechatter.sources.tables import DELETED, Table, TableSpec
 from sharechatter.streaming.batches import for_each_batch
 
 SESSION_GAP_SECONDS = 1_800
@@ -24,6 +25,11 @@ AUTHOR_SESSIONS = TableSpec(
     ("session_start", "user_id"),
 )
 
+# Gains a row whenever a session outlasts all before it. That length limits how far back a batch has to look.
+SESSION_RECORDS = TableSpec("session_records", {"micros": "bigint"})
+
+_LENGTH = "unix_micros(session_end) - unix_micros(session_start)"
+
 
 def track_sessions(
     store: Store, deliveries: DataFrame, every: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
@@ -33,14 +39,18 @@ def track_sessions(
     Unseen posts are merged with their authors' saved sessions nearby, not with those sessions' posts.
     A late post may extend a session or join two; superseded sessions leave the table in the same write.
     """
-    events, sessions = store.table(SESSION_EVENTS), store.table(AUTHOR_SESSIONS)
+    events, sessions, records = map(store.table, (SESSION_EVENTS, AUTHOR_SESSIONS, SESSION_RECORDS))
 
     def handle(batch: DataFrame, label: str) -> None:
-        reach = Span(batch, "created_at", gap_seconds)
         unseen = events.append(events.absent(batch.dropna().distinct(), Span(batch, "created_at")), label).rows
-        nearby = sessions.read().where(reach.overlaps("session_start", "session_end"))
-        saved = nearby.join(unseen.select("user_id").distinct(), "user_id", "left_semi")
-        sessions.upsert(_changes(saved, bursts(unseen, "user_id", "created_at", gap_seconds), gap_seconds), label)
+        record = records.read().agg(F.max("micros")).first()[0]
+        longest = sessions.read().selectExpr(f"max({_LENGTH})").first()[0] or 0 if record is None else record
+        saved = sessions_near(sessions, unseen, gap_seconds, longest)
+        new_bursts = bursts(unseen, "user_id", "created_at", gap_seconds)
+        changes = stage(_changes(saved, new_bursts, gap_seconds), longest=F.expr(f"max({_LENGTH})"))
+        if (longest := max(longest, changes.metrics["longest"] or 0)) != record:
+            records.append(store.spark.range(1, numPartitions=1).select(F.lit(longest).alias("micros")))
+        sessions.upsert(changes.rows, label)
 
     posts = deliveries.select(
         parse_created_at(F.col("created_at")).alias("created_at"),
@@ -50,6 +60,15 @@ def track_sessions(
     return for_each_batch(posts, handle, store.checkpoint_path("track_sessions"), every, cache=True)
 
 
+def sessions_near(sessions: Table, posts: DataFrame, gap_seconds: int, longest_micros: int) -> DataFrame:
+    """The saved sessions that the posts can extend. Times and authors are narrowed before updates are merged."""
+    reach, authors = Span(posts, "created_at", gap_seconds), Span(posts, "user_id")
+    recent = reach.may_be_reached_from("session_start", longest_micros)
+    candidates = sessions.read(lambda rows: authors.narrow(rows.where(recent), "user_id"))
+    nearby = candidates.where(reach.overlaps("session_start", "session_end"))
+    return nearby.join(posts.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def _changes(saved: DataFrame, new_bursts: DataFrame, gap_seconds: int) -> DataFrame:
     old = saved.selectExpr("user_id", "session_start AS start", "session_end AS end", "posts AS events")
     spans = old.withColumn("is_new", F.lit(False)).unionByName(new_bursts.withColumn("is_new", F.lit(True)))

@@ -48,13 +48,13 @@ def watch_bot_surges(
     watch, alerts = store.table(SURGE_WATCH), store.table(SURGE_ALERTS)
 
     def handle(batch: DataFrame, _label: str) -> None:
-        hours = Span(batch, "hour_start")
-        known_bots = store.accounts.read().where(author_class(F.col("cap_english")) == "bot").select("user_id")
-        by_bots = lookup(batch, known_bots, ["user_id"], "left_semi")
+        hours, authors = Span.several(batch, "hour_start", "user_id")
+        known_bots = store.accounts.read_within(authors).where(author_class(F.col("cap_english")) == "bot")
+        by_bots = lookup(batch, known_bots.select("user_id"), ["user_id"], "left_semi")
         pushes = watch.absent(_first_pushes(by_bots), hours).withColumn("is_new", F.lit(True))
-        contenders = hours.narrow(watch.read(), "hour_start").withColumn("is_new", F.lit(False)).unionByName(pushes)
+        contenders = watch.read_within(hours).withColumn("is_new", F.lit(False)).unionByName(pushes)
         watch.append(top_per_key(contenders, list(_HOUR), ["is_new", "arrival_id"], bots, "place").where("is_new"))
-        complete = _alerts(hours.narrow(watch.read(), "hour_start"), bots)
+        complete = _alerts(watch.read_within(hours), bots)
         log.info("Raised %d alerts.", alerts.append(alerts.absent(complete, hours)).count)
 
     hour = time_slice(parse_created_at(F.col("created_at")), HOUR_SECONDS)

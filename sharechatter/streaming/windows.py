@@ -38,7 +38,7 @@ def track_symbol_windows(store: Store, deliveries: DataFrame, every: str | None
         ids = Span(batch, F.explode(F.array("id", "user_id")))
         unseen = members.append(members.absent(_members(batch), ids, touched), label).rows
         gains = unseen.groupBy(*_WINDOW).agg(*(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES))
-        saved = touched.narrow(windows.read(), "window_start").select(*_WINDOW, F.struct(*_MEASURES).alias("saved"))
+        saved = windows.read_within(touched).select(*_WINDOW, F.struct(*_MEASURES).alias("saved"))
         totals = (f"{name} + coalesce(saved.{name}, 0) AS {name}" for name in _MEASURES)
         windows.upsert(gains.join(saved, list(_WINDOW), "left").selectExpr(*_WINDOW, *totals), label)
 

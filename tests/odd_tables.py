@@ -29,6 +29,12 @@ URLS = [
     *("a.example", "https:///none", "https://www./", "", "https://a.example/" + "y" * 238, None),
 ]
 BAD_TIMES = [None, "", "2022-06-27 01:02:03", "Thu Nov 31 09:15:00 +0000 2022", "Mon Jun 7 01:02:03 +0000 2022"]
+# Ordinary times, an hour that the exchange's clocks showed twice and one that they skipped, and bad ones.
+CLOCK_TIMES = [
+    *("2022-06-28 10:00:00", "2022-04-03 01:59:59.999999", "2022-04-03 03:00:00.25", "2022-10-02 03:00:00"),
+    *("2022-04-03 02:00:00", "2022-04-03 02:59:59.5", "2022-10-02 02:30:00", "2022-06-28 10:00:00.1234567"),
+    *("2022-02-30 00:00:00", "0000-00-00 00:00:00", "2022-06-28T10:00:00", "2022-06-28 24:00:00", "", None),
+]
 SCORES = [0.0, 0.1, 0.3, 0.5, 0.79, 0.8, 0.9, 1.0, 1.0, 2.5, 5.0, -0.1, float("nan"), float("inf"), None]
 ERRORS = [None] * 8 + ["", "Not Authorized ", "not authorized", "timed out"]
 USERS = [-5, 0, *range(1, 14), *range(BIG_ID, BIG_ID + 25)]
@@ -120,6 +126,15 @@ class OddValues(Random):
         valid = {name: self.choice([0.0, 0.5, 1.0]) for name in schemas.SCORE_COLUMNS if user_id % 3 == 0}
         return {**self.plain(schemas.ACCOUNT), **valid, "user_id": user_id, "id_str": id_str, "cap_english": cap}
 
+    def legacy_account(self, user_id: int) -> dict:
+        text, seconds = self.choice(CLOCK_TIMES), self.choice([None, 0, 2**31, 2**62])
+        return self.account(user_id) | {"date_updated_iso": text, "date_updated_unix": seconds}
+
+    def price(self, ticker: str, day: int) -> dict:
+        price = self.choice([self.uniform(1, 3)] * 30 + [None, 0.0, -1.0, float("nan"), float("inf")])
+        volume = self.choice([0, 0, 5, 2**40] * 5 + [None, -1])
+        return {"ticker": ticker, "trade_date": at(day * 86_400).date(), "close_price": price, "volume": volume}
+
     def answer(self) -> dict:
         def by_model(make):
             return self.maybe({model: self.maybe(make()) for model in schemas.SCORE_MODELS.values()})
@@ -148,6 +163,9 @@ class OddValues(Random):
             "post_ids": self.some([BIG_ID, BIG_ID + 1, 3, None]),
         }
 
+    def result(self, attempt_id: int) -> dict:
+        return {**self.payload(), "attempt_id": attempt_id, "id": self.maybe(BIG_ID + self.randrange(295, 325))}
+
     def delivered(self, key: str, rows: list[dict]) -> list[dict]:
         """Number the rows, repeat some, and shuffle."""
         numbered = [{key: 3 * number - 50, **row} for number, row in enumerate(rows)]
@@ -188,6 +206,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "accounts": [odd.account(user_id) for user_id in USERS[:-6] + [777]],
         "score_responses": odd.delivered("response_id", [odd.answer() for _ in range(150)]),
         "score_lines": odd.archived([odd.answer() for _ in range(100)]),
+        "search_results": odd.delivered("result_id", [odd.result(3 * call - 50) for call in [*range(400)] * 5]),
+        "legacy_accounts": [odd.legacy_account(user_id) for user_id in [*USERS[3:], *range(100, 140)]],
+        "daily_prices": 2 * [odd.price(code, day) for code in ("AAA", "BBB", "ÉCU", "X") for day in range(-70, 101)],
     }
 
 

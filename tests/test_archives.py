@@ -33,6 +33,14 @@ def test_only_one_complete_object_is_well_formed(spark):
     assert rows_of(lines, "status", "bad_line") == [*sorted(("malformed", line) for line in malformed), ("ok", None)]
 
 
+def test_no_unknown_key_makes_a_line_malformed(spark):
+    extras = [{"_checksum": value} for value in (5, "five", None, [1], {"_checksum": 1.5})]
+    posts = parsed(json_lines.parse_post_lines, *(json.dumps(payload(1) | extra) for extra in extras))
+    answer = success(5, requested_at="2022-06-27T00:00:00Z")
+    answers = parsed(json_lines.parse_score_lines, *(json.dumps(extra | answer) for extra in extras))
+    assert (values_of(posts, "status"), values_of(answers, "status")) == (["ok"] * 5, ["scored"] * 5)
+
+
 def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
     odd = {"retweet_count": "100+", "favorite_count": 2**64, "user": {"listed_count": [1], "id": 2}, "id": BIG_ID}
     lines = parsed(json_lines.parse_post_lines, json.dumps(odd), '{"id": "1", "user": {"id": 2}}')

@@ -10,8 +10,8 @@ from pyspark import TaskContext
 
 from sharechatter import schemas
 from sharechatter.jobs import scoring
-from sharechatter.jobs.collection import POST_ROUNDS
-from sharechatter.jobs.fetching import SEARCH_RESULTS
+from sharechatter.jobs.collection import POST_ROUNDS, REJECTED_PAYLOADS
+from sharechatter.jobs.fetching import SEARCH_RESULTS, collect_live_round
 from sharechatter.operators.calls import ServiceError, fetch_with, score_with
 from sharechatter.streaming.polling import poll_service
 from tests.builders import BIG_ID, accounts, frame, payload, terms
@@ -95,6 +95,12 @@ def test_no_account_is_paid_for_twice(store, tmp_path, stop_before_saving):
     assert len(set(values_of(store.table(scoring.SCORE_RESPONSES).read(), "response_id"))) == 3
 
 
+def test_an_empty_answer_is_asked_again_in_the_next_run(store):
+    store.accounts.append(accounts({1: None}))
+    assert scoring.score_accounts_live(store, lambda _user_id: None).settled == 0
+    assert scoring.score_accounts_live(store, lambda _user_id: {"user": {"user_data": {"id_str": "1"}}}).settled == 1
+
+
 def test_a_worker_that_dies_midway_costs_no_account_and_doubles_none(store):
     def scorer(user_id):
         if user_id == 7 and TaskContext.get().attemptNumber() == 0:
@@ -106,6 +112,18 @@ def test_a_worker_that_dies_midway_costs_no_account_and_doubles_none(store):
     assert values_of(store.table(scoring.SCORE_RESPONSES).read(), "user_id") == list(range(20))
 
 
+def test_a_live_post_is_stored_under_the_term_that_returned_it(store):
+    answers = {
+        "$AAA": [payload(1, lang="de"), payload(3, text="RT @a"), payload(3), payload(None, "AAA")],
+        "$BBB": [payload(2, "AAA", "BBB"), payload(1, "BBB")],
+    }
+    first, again = (collect_live_round(store, terms("$AAA", "$BBB", "$AAA"), answers.get, 1) for _ in range(2))
+    assert rows_of(first.searches, "term", "found") == [("$AAA", 4), ("$BBB", 2)]
+    assert again.new_posts.count() == 0
+    assert rows_of(store.posts.read(), "tweet_id", "search_term") == [(1, "$AAA"), (2, "$BBB")]
+    assert values_of(store.table(REJECTED_PAYLOADS).read(), "reject_reason") == ["no_tweet_id"]
+
+
 def test_live_polling_numbers_its_rounds_across_restarts(store):
     def service(*payloads):
         def fetcher(term):

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from sharechatter import cli, commands, schemas
+from sharechatter.jobs.relational import LegacyLayout
 from sharechatter.session import settings
 from sharechatter.sources import jdbc
 from sharechatter.sources.store import ACCOUNTS, Store
@@ -49,6 +50,13 @@ def test_all_stages_then_a_study_and_a_move_to_another_store(spark, run, tmp_pat
         assert_same_rows(*(Store(spark, str(tmp_path / name)).tables()[table].read() for name in ("other", "store")))
 
 
+def test_a_dump_may_use_the_older_name_of_the_search_term(spark, run, tmp_path):
+    old_name = LegacyLayout().columns["search_term"]
+    frame(f"tweet_id bigint, {old_name} string", [(1, "$AAA")]).write.parquet(str(tmp_path / "dump"))
+    run("import-legacy posts @store @dump")
+    assert values_of(Store(spark, str(tmp_path / "store")).posts.read(), "search_term") == ["$AAA"]
+
+
 def test_streaming_commands_drain_the_backlog_and_stop(spark, run, tmp_path):
     run("prepare-tickers @listing.csv @tickers")
     run("ingest @store @feed --tickers @tickers --files-per-batch 2")
@@ -81,19 +89,19 @@ def test_polling_refreshing_and_publishing(spark, run, tmp_path):
     assert "AAA" in run("reach @store --since 2022-06-01")
     assert "cluster" in run("learn score_clusters @store")
     assert "accepted" in run("screen @feed @screened")
-    (edition,) = (tmp_path / "study").glob("0*")
-    assert rows_of(spark.read.parquet(str(edition)), "tweet_id", "cap_english") == [(1, 0.5), (2, 0.9)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/study/data"), "tweet_id", "cap_english") == [(1, 0.5), (2, 0.9)]
     tables = Store(spark, str(tmp_path / "store")).tables()
     assert [tables[name].read().count() for name in ("engagement", "post_score_pairs", "score_clusters")] == [2, 3, 1]
 
 
 def test_loading_the_configured_database(spark, run, tmp_path):
-    Store(spark, str(tmp_path / "store")).accounts.append(accounts({5: None}))
+    Store(spark, str(tmp_path / "store")).accounts.append(accounts({5: None, 12: None}))
     with pytest.raises(SystemExit, match="url"):
         run("load-database @store")
     with jdbc.open_database(spark) as embedded, settings(spark, {f"{jdbc.SETTING_PREFIX}url": embedded.url}):
         run("load-database @store")
-        assert values_of(jdbc.read_jdbc(spark, embedded, ACCOUNTS), "user_id") == [5]
+        assert values_of(jdbc.read_jdbc(spark, embedded, ACCOUNTS), "user_id") == [5, 12]
+        assert "scanned=1, total=2" in run("score-database @answers")
 
 
 def test_mistakes_are_refused(run, tmp_path):

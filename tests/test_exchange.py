@@ -1,14 +1,15 @@
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from sharechatter import schemas
-from sharechatter.jobs import exchange
+from sharechatter.jobs import exchange, relational
 from sharechatter.operators.legacy import posts_from_legacy, posts_to_legacy
 from sharechatter.session import settings
 from sharechatter.sources import jdbc
 from sharechatter.sources.datasets import read_table, working_store
 from sharechatter.sources.store import ACCOUNTS, POSTS
-from tests.builders import accounts, at, frame, posts
+from tests.builders import accounts, at, frame, posts, responses, success
 from tests.support import assert_same_rows, rows_of, values_of
 
 
@@ -43,8 +44,9 @@ def test_imported_accounts_keep_their_class_and_settle_only_pending_ones(store):
     store.accounts.append(accounts({1: None, 2: "suspended"}))
     scan = {"cap_english": 0.8, "date_updated_iso": "2022-06-27 10:00:00.25", "date_updated_unix": 1_656_288_000}
     rows = [{"user_id": user_id, "id_str": str(user_id), **scan} for user_id in (1, 2, 3)]
-    dump = frame(schemas.LEGACY_ACCOUNT, [*rows, {"user_id": 4}])
-    assert [exchange.import_legacy_accounts(store, dump).count for _ in range(2)] == [3, 0]
+    dump = frame(schemas.LEGACY_ACCOUNT, [*rows, {"user_id": 4, "date_updated_iso": "2022-04-03 02:30:00"}])
+    reports = [exchange.import_legacy_accounts(store, dump, "Australia/Sydney") for _ in range(2)]
+    assert [(r.inserted, r.settled, r.kept, r.unusable_stamps) for r in reports] == [(2, 1, 1, 1), (0, 0, 4, 1)]
     assert rows_of(store.accounts.read(), "user_id", "id_str", "cap_english", "date_updated_iso") == [
         (1, "1", 0.8, at(0.25)),
         (2, "suspended", None, None),
@@ -60,6 +62,9 @@ def test_the_study_lies_in_folders_by_day_and_a_rerun_doubles_nothing(spark, tmp
     assert values_of(study, "account_status") == ["pending", "unregistered"]
     folders = {path.split("/")[-2] for path in study.inputFiles()}
     assert folders == {"post_date=2022-06-27", "post_date=__HIVE_DEFAULT_PARTITION__"}
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 2
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/data/**/*.parquet'").fetchall() == [(2,)]
+    assert len(list(tmp_path.glob("_earlier/*"))) == 1
 
 
 @pytest.fixture
@@ -72,7 +77,7 @@ def test_every_column_survives_the_database_and_loading_twice_adds_nothing(spark
     store = working_store(spark, odd_dir)
     store.posts.append(posts({"tweet_text_short": "🚀 " * 40_000}))
     for _ in range(2):
-        exchange.load_database(store, database)
+        relational.load_database(store, database)
     for spec in (POSTS, ACCOUNTS):
         assert_same_rows(jdbc.read_jdbc(spark, database, spec), store.table(spec).read())
 
@@ -86,6 +91,40 @@ def test_a_load_recovers_when_it_collides_with_rows_it_did_not_expect(spark, dat
     assert rows_of(jdbc.read_jdbc(spark, database, ACCOUNTS), "user_id", "id_str") == [(1, "first"), (2, None)]
 
 
+def test_scores_settle_only_pending_rows_of_the_database_and_only_once(spark, database):
+    jdbc.write_jdbc(accounts({1: None, 2: None, 3: None, 4: "suspended", 5: "5"}), database, ACCOUNTS)
+    first = responses(success(1, 0.25), success(1, 0.5), success(2, error=""), {"user_id": 3}, success(4), success(9))
+    assert relational.settle_accounts(database, first) == relational.Settlement(settled=2, scanned=4, total=5)
+    assert relational.settle_accounts(database, responses(success(1), success(2), success(5))).settled == 0
+    assert jdbc.fill_in(accounts({5: "changed meanwhile"}), database, ACCOUNTS, ["id_str"], "id_str") == 0
+    assert rows_of(jdbc.read_jdbc(spark, database, ACCOUNTS), "user_id", "id_str", "cap_english") == [
+        (1, "1", 0.25),
+        (2, "suspended", None),
+        (3, None, None),
+        (4, "suspended", None),
+        (5, "5", None),
+    ]
+
+
+def test_an_older_database_is_migrated_under_its_own_names(spark, store, database):
+    old_posts = [{"tweet_id": 1, "user_id": 7, "search_term": "$AAA", "verified": "False"}]
+    old_posts += [{"tweet_id": 2, "user_id": 8}, {"tweet_id": 3, "user_id": 9, "tweet_text_short": "RT @a"}]
+    frame(schemas.LEGACY_POST, old_posts).withColumnRenamed("search_term", "Term").write.jdbc(database.url, "old_posts")
+    frame(schemas.LEGACY_ACCOUNT, [{"user_id": 7, "id_str": "7", "cap_english": 0.8}]).write.jdbc(database.url, "users")
+    with pytest.raises(ValueError, match="lacks these columns: .*search_term"):
+        relational.migrate(store, database, relational.LegacyLayout("old_posts"), "UTC")
+    assert store.accounts.read().count() == 0
+
+    names = {"posts_table": "old_posts", "column.search_term": "term"}
+    with settings(spark, {relational.LAYOUT_PREFIX + name: value for name, value in names.items()}):
+        layout = relational.LegacyLayout.from_settings(spark)
+    first, second = (relational.migrate(store, database, layout, "UTC") for _ in range(2))
+    assert (first.posts_read, first.posts_dropped, first.posts.unreadable["verified"]) == (3, 1, 1)
+    assert (second.posts.new_posts.count, second.accounts.inserted, second.accounts.settled) == (0, 0, 0)
+    assert rows_of(store.posts.read(), "tweet_id", "search_term") == [(1, "$AAA"), (2, None)]
+    assert rows_of(store.accounts.read(), "user_id", "id_str", "cap_english") == [(7, "7", 0.8), (8, None, None)]
+
+
 def test_connection_settings_come_from_the_session(spark):
     # A made-up address and login; nothing connects to it.
     given = {"url": "jdbc:mysql://db.example/shares", "user": "al", "password": "made-up", "connections": "3"}

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sharechatter.operators import joins
 from sharechatter.operators.mentions import with_class
-from sharechatter.operators.search import first_originals, match_terms
+from sharechatter.operators.search import first_originals, match_terms, posts_of_hits
 from sharechatter.operators.spans import Span
 from sharechatter.plans.catalog import QUERIES
 from sharechatter.session import settings
 from sharechatter.sources.datasets import read_table, working_store
-from tests.builders import frame, terms
+from sharechatter.streaming import sessions
+from tests.builders import accounts, at, frame, terms
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -62,6 +63,39 @@ def test_the_check_for_stored_posts_reads_one_range_of_one_column(spark, sample_
     assert "ReadSchema: struct<tweet_id:bigint>" in plan
 
 
+def assert_every_shuffle_of_a_table_follows_a_semi_join(plan):
+    """Going down from each shuffle, a broadcast semi-join comes before the first scan."""
+    below_shuffles = re.findall(r"(?s)Exchange hashpartitioning(?=(.*?)(\w*Scan) )", plan)
+    of_tables = [between for between, scan in below_shuffles if scan == "FileScan"]
+    assert of_tables
+    assert all(re.search("BroadcastHashJoin .*LeftSemi", between) for between in of_tables)
+
+
+def test_a_batch_narrows_the_registry_before_its_updates_are_merged(store):
+    store.accounts.append(accounts({1: None, 5: None, 9: None}))
+    for user_id in (1, 9):
+        store.accounts.upsert(accounts({user_id: "scored"}))
+    plan = plan_of(store.accounts.read_within(Span(frame("user_id bigint", [(5,), (9,)]), "user_id")))
+    assert plan.count("GreaterThanOrEqual(user_id,5)") == plan.count("FileScan") == 3
+    assert_every_shuffle_of_a_table_follows_a_semi_join(plan)
+
+
+def test_a_batch_reads_only_recent_sessions_of_its_own_authors(store):
+    table = store.table(sessions.AUTHOR_SESSIONS)
+    for second in (0, 9_000):
+        table.upsert(frame(table.columns, [(1, at(second), at(second + 60), 2)]))
+    batch = frame("user_id bigint, created_at timestamp", [(1, at(9_060))])
+    plan = plan_of(sessions.sessions_near(table, batch, 1_800, 60_000_000))
+    assert len(re.findall(r"GreaterThanOrEqual\(session_start,", plan)) == plan.count("FileScan") == 1
+    assert_every_shuffle_of_a_table_follows_a_semi_join(plan)
+
+
+def test_many_hits_shuffle_only_payloads_that_match_a_term(spark, sample_dir):
+    hits = frame("arrival_id bigint, term string", [(1, "$AAA")])
+    plan = plan_of(posts_of_hits(read_table(spark, sample_dir, "raw_posts"), terms("$AAA"), hits, 10**9))
+    assert re.search(r"(?s)Exchange hashpartitioning\(arrival_id.*?BroadcastHashJoin \[term_key.*?FileScan", plan)
+
+
 def test_an_author_with_a_third_of_all_posts_is_split_among_tasks(spark):
     ids = spark.range(90_000, numPartitions=8)
     posts = ids.selectExpr("if(id % 3 = 0, 0, id) AS user_id", "md5(string(id)) AS text")

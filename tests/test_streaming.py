@@ -9,8 +9,8 @@ from sharechatter.plans import collection, streams
 from sharechatter.plans.catalog import QUERIES
 from sharechatter.sources.feeds import read_feed, stream_feed
 from sharechatter.streaming import ingest, polling, sessions, surges, windows
-from sharechatter.streaming.replay import replay
 from tests.builders import at, deliveries, frame, payload, terms
+from tests.replay import replay
 from tests.support import STATEMENTS, assert_same_rows, rows_of, sql_result, values_of
 
 TABLES_WRITTEN = {
@@ -30,7 +30,9 @@ TABLES_WRITTEN = {
 def test_a_stop_before_each_write_and_other_batch_boundaries_change_nothing(
     spark, odd_dir, monkeypatch, stop_before_saving, name
 ):
-    def replay_with_stops(start, *recordings):
+    orders = {"raw_posts": "round_no" if "polling" in name else "arrival_id", "score_responses": "response_id"}
+
+    def replay_with_stops(_spark, data_dir, start, *tables):
         def restart_until_done(*feeds):
             while True:
                 query = start(*feeds)
@@ -41,11 +43,11 @@ def test_a_stop_before_each_write_and_other_batch_boundaries_change_nothing(
                     assert "stopped before saving" in str(failure)
 
         stop_before_saving.update(TABLES_WRITTEN[name])
-        replay(restart_until_done, *recordings, instalments=3)
+        replay(spark, data_dir, restart_until_done, {table: orders[table] for table in tables}, instalments=3)
         assert not stop_before_saving
 
     for module in (streams, collection):
-        monkeypatch.setattr(module, "replay", replay_with_stops)
+        monkeypatch.setattr(module, "drain_tables", replay_with_stops)
     assert_same_rows(QUERIES[name](spark, odd_dir), sql_result(odd_dir, STATEMENTS[name]))
 
 
@@ -108,14 +110,14 @@ def test_a_continuous_job_picks_up_json_files_as_they_arrive(spark, store, tmp_p
 def test_the_collector_waits_until_a_round_is_announced(spark, store, tmp_path):
     feed, notices = str(tmp_path / "feed"), str(tmp_path / "notices")
 
-    def announce_and_collect(round_no):
-        frame(polling.ROUND_NOTICE, [(round_no,)]).write.parquet(notices, "append")
+    def announce_and_collect(*rounds):
+        frame(polling.ROUND_NOTICE, zip(rounds)).write.parquet(notices, "append")
         polling.start_collector(
             store, terms("$AAA"), lambda: read_feed(spark, feed, schemas.DELIVERY), notices, cap=1
         ).awaitTermination()
         return values_of(store.posts.read(), "tweet_id")
 
-    deliveries(payload(1, "AAA"), payload(2, "AAA", round_no=2)).write.parquet(feed)
-    assert announce_and_collect(1) == [1]
-    deliveries(payload(3, "AAA", round_no=2), first_arrival=3).write.parquet(feed, "append")
-    assert announce_and_collect(2) == [1, 3]
+    deliveries(payload(1, "AAA"), payload(2, "AAA", round_no=2), payload(4, "AAA", round_no=3)).write.parquet(feed)
+    assert announce_and_collect(1, 3) == [1, 4]
+    deliveries(payload(3, "AAA", round_no=2), first_arrival=4).write.parquet(feed, "append")
+    assert announce_and_collect(2) == [1, 3, 4]

@@ -5,11 +5,11 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sharechatter import scratch
+from sharechatter import scratch, session
 from sharechatter.operators.spans import Span
+from sharechatter.sources.commits import ConflictingWrite
 from sharechatter.sources.store import Store
 from sharechatter.sources.tables import DELETED, Table, TableSpec
-from tests import support
 from tests.builders import accounts, frame
 from tests.support import rows_of
 
@@ -110,6 +110,15 @@ def test_a_stopped_write_is_invisible_and_later_reported_as_obsolete(store, stop
     assert len(table.log.obsolete_folders()) == 1
 
 
+def test_two_overlapping_inserts_cannot_double_a_key(store):
+    table = store.table(NOTES)
+    with pytest.raises(ConflictingWrite), table.appending(table.absent(notes({1: "slow"}))):
+        table.append(table.absent(notes({1: "fast"})))
+    with table.appending(notes({2: "inserted"})):
+        table.upsert(notes({1: "updated meanwhile"}))
+    assert rows_of(table.read()) == [(1, "updated meanwhile"), (2, "inserted")]
+
+
 def test_a_reader_keeps_the_rows_it_started_with(store):
     table = store.table(NOTES)
     table.append(notes({1: "a"}))
@@ -121,14 +130,14 @@ def test_a_reader_keeps_the_rows_it_started_with(store):
 def test_a_span_limits_the_lookup_without_changing_its_result(store):
     table, batch = store.table(NOTES), notes({5: "x", 6: "y", 7: "z"})
     table.append(notes({1: "a", 5: "b", 7: "c", 9: "d"}))
-    with support.settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session.settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(table.absent(batch, Span(batch, "key"))) == [(6, "y")]
 
 
 def test_staged_rows_lie_in_the_configured_folder_until_their_scope_ends(spark, tmp_path):
     (tmp_path / "someone_elses").write_text("kept")
     options = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
-    with support.settings(spark, options), scratch.scratch_scope():
+    with session.settings(spark, options), scratch.scratch_scope():
         staged = scratch.stage(spark.range(4), total=F.sum("id"))
         assert Path(staged.path).is_relative_to(tmp_path)
         assert (staged.count, staged.metrics["total"], staged.rows.count()) == (4, 6, 4)

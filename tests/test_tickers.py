@@ -1,7 +1,9 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from sharechatter import files
 from sharechatter.jobs.tickers import load_terms, prepare_tickers
 from sharechatter.operators.listing import search_terms
 from sharechatter.sources.listing_files import read_listing, read_tickers
@@ -48,9 +50,9 @@ def test_a_new_ticker_file_replaces_the_old_one(spark, prepare):
     assert rows_of(load_terms(spark, str(folder.parent))) == [(0, "$AAA"), (1, "$BBB"), (2, "$007")]
 
 
-def test_a_stopped_run_leaves_the_old_ticker_file_in_force(spark, prepare, stop_before_saving):
+def test_a_stopped_run_leaves_the_old_ticker_file_in_force(spark, prepare, monkeypatch):
     folder = prepare(SHEET)
-    stop_before_saving.add("tickers")
+    monkeypatch.setattr(files, "rename", Mock(side_effect=InterruptedError))
     with pytest.raises(InterruptedError):
         prepare(SHEET, one_per_company=True)
     assert load_terms(spark, str(folder.parent)).count() == 4
