@@ -81,8 +81,8 @@ def staged_counts(monkeypatch):
     def watch(module):
         counts, stage = [], module.stage
 
-        def counting_stage(rows, **metrics):
-            staged = stage(rows, **metrics)
+        def counting_stage(*arguments, **metrics):
+            staged = stage(*arguments, **metrics)
             counts.append(staged.count)
             return staged
 
