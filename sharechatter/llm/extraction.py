@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,10 +24,11 @@ from sharechatter.llm.markup import BLOCKS, HEADINGS, Page, parse
 
 # Elements, and words in a class, id or role, that mark menus, notices, adverts, forms and reader comments.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog"
+    " footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies"
+    " share sidebar social subscribe widget".split()
 )
 
 # A block with at least so many links, which make up at least this share of its text, is a menu.
@@ -40,6 +41,7 @@ _LANDMARKS = {"main": _MAIN, "article": _ARTICLE, "h1": _TITLE}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,7 +66,7 @@ def main_text(html: str) -> str:
     page = parse(html)
     furniture = _furniture(page)
     subtrees, own = _tallies(page, furniture)
-    chosen = _dense_parts(page, subtrees, own)
+    chosen = _with_whole_article(page, _dense_parts(page, subtrees, own), furniture)
     shown = [0 in chosen]
     for element in range(1, len(page.tags)):
         is_container = page.blocks[element] == element and page.tags[element] not in _PROSE
@@ -137,8 +139,8 @@ def _tallies(page: Page, furniture: list[bool]) -> tuple[list[Tally], list[Tally
     return subtrees, own
 
 
-def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> set[int]:
-    """The elements that are content with all they hold.
+def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> list[int]:
+    """The elements that are content with all they hold, the heart first.
 
     A block's own text counts as one more child, so that a paragraph never outweighs the block around it.
     """
@@ -154,17 +156,29 @@ def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> set[int
         if sums[best[element]] >= sums[best[parent]]:
             best[parent] = best[element]
 
-    path = [best[0]]
-    while path[-1]:
-        path.append(page.parents[path[-1]])
-    if articles := [element for element in path if page.tags[element] == "article"]:
-        return {articles[-1]}
+    path = _path_to_body(page, best[0])
     threshold = min(densities[element] for element in path)
     dense = {next((element for element in path if page.tags[element] == "main"), 0)}
     for element in elements[1:]:
         if page.parents[element] in dense and densities[element] >= threshold > 0:
             dense.add(element)
-    return {best[element] for element in dense if sums[best[element]] > 0} or ({0} if body.plain_chars else set())
+    return [best[0], *(best[element] for element in dense if sums[best[element]] > 0)] if body.plain_chars else []
+
+
+def _with_whole_article(page: Page, parts: list[int], furniture: list[bool]) -> set[int]:
+    """The article in place of the dense parts, if their heart lies in one or else the chief heading does."""
+    headings = (element for element, tag in enumerate(page.tags) if tag == "h1" and not furniture[element])
+    for start in [*parts[:1], *islice(headings, 1)]:
+        if articles := [element for element in _path_to_body(page, start) if page.tags[element] == "article"]:
+            return {articles[-1]}
+    return set(parts)
+
+
+def _path_to_body(page: Page, element: int) -> list[int]:
+    path = [element]
+    while path[-1]:
+        path.append(page.parents[path[-1]])
+    return path
 
 
 def _furniture(page: Page) -> list[bool]:
@@ -200,9 +214,10 @@ def _is_declared_furniture(tag: str, attributes: str) -> bool:
                 return True
             case "style" if _INVISIBLE.search(value):
                 return True
-            # Headings are named after their words, and inline elements after their looks.
-            case "class" | "id" | "role" if tag in BLOCKS and tag not in HEADINGS:
-                if not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(value))):
+            # Headings are named after their words, and inline elements mostly after their looks.
+            case "class" | "id" | "role" if tag not in HEADINGS:
+                words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value)))
+                if not (_FURNITURE_WORDS if tag in BLOCKS else _ADVERT_WORDS).isdisjoint(words):
                     return True
     return False
 

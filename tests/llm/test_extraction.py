@@ -48,6 +48,11 @@ def test_furniture_goes_however_long_it_is():
     assert main_text(page) == "Title\nSee this, now.\nEnd."
 
 
+def test_a_short_article_prevails_over_long_anonymous_text_beside_it():
+    article = '<article class="tag-social"><h1>Title</h1><div class="has-ads">Short<span class="ad">Buy</span></div>'
+    assert main_text(f"<div>{FIRST}</div>{article}</article><div><p>{SECOND}<p>{SECOND}</div>") == "Title\nShort"
+
+
 def test_references_white_space_and_missing_end_tags():
     page = "<article><h1>A &amp; B</h1><P><b>1 &lt; 2\n  &#233;&#x20AC; &amp;amp; &am<br>"
     page += "<p>x < y<ul><li>one<li>t<i>w</i>o"

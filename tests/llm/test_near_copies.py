@@ -61,16 +61,10 @@ def test_sets_just_at_the_threshold_share_a_signature_within_their_slack(common,
     assert within_reach(one, other) & within_reach(other, one)
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    generator, counts, stage = random.Random(4), [], near_copies.stage
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, staged_counts):
+    generator, counts = random.Random(4), staged_counts(near_copies)
     original = prose(generator, 150)
     docs = [(doc_id, " ".join(edited(generator, original, 1))) for doc_id in range(2_000)]
-
-    def counting_stage(rows, **metrics):
-        counts.append((staged := stage(rows, **metrics)).count)
-        return staged
-
-    monkeypatch.setattr(near_copies, "stage", counting_stage)
     assert set(rows_of(near_copy_groups(frame(spark, docs)), "component_id")) == {(0,)}
     assert max(counts) <= 4 * len(docs)
 
