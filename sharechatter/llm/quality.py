@@ -28,7 +28,7 @@ from sharechatter.llm.arrays import (
 from sharechatter.llm.linear import fit_hinge, fit_sigmoid, sigmoid
 from sharechatter.llm.words import Words, rolling, scramble
 from sharechatter.operators.joins import lookup
-from sharechatter.scratch import stage
+from sharechatter.scratch import Staged, stage
 
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
@@ -88,20 +88,20 @@ def fit_quality_model(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The class counts cover all of them. The support vector machine sees a repeatable random sample of at most
-    ``sample_rows`` whole documents with at most ``sample_bytes`` of text together; only their features reach the
-    driver. ``cost`` weighs its hinge loss against the size of its weights.
+    ``sample_rows`` whole documents with at most ``sample_bytes`` of text together; only their features are
+    collected. ``cost`` weighs its hinge loss against the size of its weights.
 
     Null ids, other labels and ids with both labels are ignored. A null text is empty. With one label only, or
     none, every text scores the smoothed share of label 1.
     """
     votes = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("share"))
     known = stage(votes.where("share IN (0, 1)").selectExpr("doc_id", "share = 1 AS good"))
-    labelled = lookup(docs.select("doc_id", "text"), known.rows, ["doc_id"], table_rows=known.count)
-    sample = _sample(labelled, sample_rows, sample_bytes)
+    sample = _sample(docs, known, sample_rows, sample_bytes)
     good = sample["good"].to_numpy()
     if good.all() or not good.any():
         return QualityModel(np.zeros(_FEATURES, np.float32), np.log((good.sum() + 1) / ((~good).sum() + 1)), False)
 
+    labelled = lookup(docs.select("doc_id", "text"), known.rows, ["doc_id"], table_rows=known.count)
     class_counts = _class_counts(labelled)
     features, counts = from_lists(sample["features"])
     rows = np.split(features, offsets_of(counts)[1:-1])
@@ -127,21 +127,26 @@ def fit_quality_model(
     return QualityModel((slope * weights).astype(np.float32), slope * bias + shift, True)
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """``good`` and ``features`` of the first documents in a hashed order, skipping any that no longer fit."""
-    drawn = labelled.select("good", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    sizes = drawn.groupBy("draw").agg(F.count("*"), F.sum(F.octet_length("text")))
+def _sample(docs: DataFrame, known: Staged, max_rows: int, max_bytes: int) -> pa.Table:
+    """``good`` and ``features`` of the first labelled documents in a hashed order, less any that no longer fit.
+
+    They are chosen on narrow rows, so no text is shuffled however many labels there are.
+    """
+    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    measured = drawn.selectExpr("doc_id", "draw", "coalesce(octet_length(text), 0) AS size")
+    labelled = lookup(measured, known.rows, ["doc_id"], table_rows=known.count).groupBy("draw", "good")
     chosen = []
-    for draw, rows, size in sizes.orderBy("draw").take(max_rows):
-        if rows <= max_rows and (size or 0) <= max_bytes:
-            chosen.append(draw)
-            max_rows, max_bytes = max_rows - rows, max_bytes - (size or 0)
-    draws = labelled.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
+    for draw, good, rows, size in labelled.agg(F.count("*"), F.sum("size")).orderBy("draw").take(max_rows):
+        if rows <= max_rows and size <= max_bytes:
+            chosen.append({"draw": draw, "good": good})
+            max_rows, max_bytes = max_rows - rows, max_bytes - size
+    columns = pa.schema({"draw": pa.int64(), "good": pa.bool_()})
+    draws = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, columns))
 
     def featured(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"draw": batch["draw"], "good": batch["good"], "features": to_lists(*_features(batch["text"]))}
 
-    sample = drawn.join(F.broadcast(draws), "draw", "left_semi")
+    sample = drawn.join(F.broadcast(draws), "draw")
     schema = "draw long, good boolean, features array<int>"
     return map_batches(sample, featured, schema, sized_by="text").toArrow().sort_by("draw")
 
