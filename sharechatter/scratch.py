@@ -96,13 +96,11 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sharechatter-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _own_folder(spark: SparkSession, shared_folder: str) -> str:
