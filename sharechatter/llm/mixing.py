@@ -25,7 +25,7 @@ _MAX_NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class Mixture:
-    """A solved mix: per source its ``source_size``, ``target``, ``tilt`` and the ``cutoff`` for rounding up."""
+    """A solved mix: per source its ``source_size``, ``target``, ``tilt`` and which priorities are rounded up."""
 
     sources: Staged
     size: Column
@@ -44,7 +44,7 @@ class Mixture:
 
     def _rounded(self, rows: DataFrame) -> DataFrame:
         rated = _rated(rows, self.sources, self.max_copies, self.seed)
-        return rated.withColumn("copies", F.expr("int(floor(rate)) + if(priority <= cutoff, 1, 0)"))
+        return rated.selectExpr("*", "int(floor(rate)) + if(priority <= cutoff OR priority = top_up, 1, 0) AS copies")
 
 
 def fit_mixture(
@@ -160,7 +160,7 @@ def _rated(rows: DataFrame, sources: Staged, max_copies: int, seed: int) -> Data
 
 
 def _cutoffs(rated: DataFrame, count: int) -> DataFrame:
-    """Per source, the priority up to which rounding up comes nearest to the target.
+    """Per source, the ``cutoff`` up to which all priorities fit the target, and the ``top_up`` that best fills the gap.
 
     Priorities are summed in bins first, and only the bin in which the target falls is put in order. Either window
     sees about the square root of a source's documents.
@@ -175,6 +175,12 @@ def _cutoffs(rated: DataFrame, count: int) -> DataFrame:
     last = stage(reached.groupBy("key").agg(F.max("bin").alias("bin"), F.min("room").alias("room")), count)
 
     edge = lookup(binned, last.rows, ["key", "bin"], table_rows=last.count, spread_by=["doc_id"])
-    halfway = F.sum("size").over(source.orderBy("priority")) - F.col("size") / 2
-    cutoff = F.when(halfway <= F.col("room"), F.col("priority")).otherwise(F.col("bin") / F.col("bins"))
-    return edge.select("key", cutoff.alias("cutoff")).groupBy("key").agg(F.max("cutoff").alias("cutoff"))
+    spare = F.col("room") - F.sum("size").over(source.orderBy("priority"))
+    steps = edge.withColumn("spare", spare).groupBy("key")
+    ends = "max(if(spare >= 0, priority, bin / bins)) AS cutoff", "min(if(spare >= 0, spare, room)) AS gap"
+    filled = stage(steps.agg(*map(F.expr, ends)), count)
+
+    rest = lookup(rated, filled.rows, ["key"], table_rows=filled.count, spread_by=["doc_id"]).where("priority > cutoff")
+    misses = rest.groupBy("key", "gap", "priority").agg(F.expr("abs(sum(size) - gap) AS miss")).where("miss < gap")
+    top_ups = misses.groupBy("key").agg(F.expr("min(struct(miss, priority)).priority AS top_up"))
+    return filled.rows.join(top_ups, "key", "left").drop("gap")
