@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sharechatter.llm.arrays import covered, differs_from_previous, index_in, offsets_of, pack, ranges, to_lists
-from sharechatter.llm.shards import SHARD_BYTES, Packets, Shards, addresses, addresses_of, per_bucket
+from sharechatter.llm.shards import SHARD_BYTES, Packets, Shards, addresses, addresses_of
 from sharechatter.llm.words import Words, rolling
 
 # The lowest bit of a probe's key tells whether that window is also a block of the index.
@@ -45,9 +45,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, shard_bytes: int = SHAR
     shards = Shards(docs, shard_bytes)
     anchoring = {"block": (min_words + 1) // 2, "buckets": shards.count}
     probes = shards.apply(partial(_probes, **anchoring), _PROBES.schema)
-    hits = per_bucket(probes, _hits, _PROBES.schema)
+    hits = shards.per_bucket(probes, _hits, _PROBES.schema)
     extensions = shards.apply_with(hits, partial(_extensions, min_words=min_words, **anchoring), _EXTENSIONS.schema)
-    repeats = per_bucket(extensions, _agreeing, _REPEATS.schema)
+    repeats = shards.per_bucket(extensions, _agreeing, _REPEATS.schema)
     return shards.apply_with(repeats, partial(_cut, min_words=min_words), _RESULT)
 
 

@@ -8,11 +8,12 @@ travel back the same way. Spark shuffles the texts once and reuses that shuffle
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sharechatter.llm.arrays import differs_from_previous, pack, unpack
@@ -23,29 +24,37 @@ _BYTES_BESIDE_TEXT = 32
 
 
 class Shards:
-    """The ``doc_id`` and ``text`` of some documents, in ``count`` groups of about ``shard_bytes``."""
+    """The ``doc_id`` and ``text`` of some documents, in ``count`` groups of up to about ``shard_bytes``.
+
+    Shards and buckets are dealt out by their number, so every task gets equally many, and takes them one by one.
+    """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
+        spark = docs.sparkSession
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_BESIDE_TEXT)).first()[0] or 0
-        self.count = max(size // shard_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        needed = max(size // shard_bytes + 1, spark.sparkContext.defaultParallelism)
+        self._tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self.count = math.ceil(needed / self._tasks) * self._tasks
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._grouped = docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), "text").groupBy("shard")
+        self._docs = self._by("shard", docs.select(shard.alias("shard"), F.col("doc_id").cast("long"), "text"))
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call a function on the documents of each shard."""
-        return self._grouped.applyInArrow(lambda docs: function(docs), schema)
+        return self._docs.applyInArrow(lambda docs: function(docs), schema)
+
+    def per_bucket(self, packets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call a function on the packets of each bucket."""
+        return self._by("bucket", packets).applyInArrow(lambda rows: function(rows), schema)
 
     def apply_with(
         self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Call a function on the documents of each shard and the packets addressed to it."""
-        paired = self._grouped.cogroup(answers.groupBy("shard"))
+        paired = self._docs.cogroup(self._by("shard", answers))
         return paired.applyInArrow(lambda docs, packets: function(docs, packets), schema)
 
-
-def per_bucket(packets: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call a function on the packets of each bucket."""
-    return packets.groupBy("bucket").applyInArrow(lambda rows: function(rows), schema)
+    def _by(self, number: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._tasks, number).groupBy(number)
 
 
 def addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:

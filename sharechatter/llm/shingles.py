@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sharechatter.llm.arrays import differs_from_previous, index_in, offsets_of, row_of, to_lists
-from sharechatter.llm.shards import Packets, Shards, addresses, addresses_of, per_bucket
+from sharechatter.llm.shards import Packets, Shards, addresses, addresses_of
 from sharechatter.llm.words import Words, chain, rolling
 
 _COUNTS = Packets(key=np.uint32, holders=np.int32)
@@ -32,7 +32,7 @@ def shingle_sets(docs: DataFrame, width: int, min_shared: Fraction, shard_bytes:
     shards = Shards(docs, shard_bytes)
     shingling = {"width": width, "buckets": shards.count}
     counts = shards.apply(partial(_counts, **shingling), _COUNTS.schema)
-    totals = per_bucket(counts, _totals, _COUNTS.schema)
+    totals = shards.per_bucket(counts, _totals, _COUNTS.schema)
     return shards.apply_with(totals, partial(_sets, min_shared=min_shared, **shingling), _SETS)
 
 
