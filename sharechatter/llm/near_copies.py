@@ -2,8 +2,9 @@
 
 Sets that share a signature are candidates, but a group of near copies is never paired up. Each set is first
 compared with the leaders of a few of its signatures, which connects almost every group at linear cost. What
-remains are signatures that span different components, and only those components are compared, block by block.
-So every link either is found or joins two sets that are connected already.
+remains are signatures that span different components. Their sets are packed into blocks, and blocks that share
+a signature are compared inside a task, so no pair of candidates ever becomes a row. Every link thus either is
+found or joins two sets that are connected already.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharechatter.llm.arrays import from_lists, offsets_of, ranges, row_of
+from sharechatter.llm.arrays import differs_from_previous, from_lists, offsets_of, ranges, row_of
 from sharechatter.llm.documents import drop_rows
 from sharechatter.llm.partenum import sign
 from sharechatter.llm.shards import SHARD_BYTES
@@ -55,19 +56,16 @@ def near_copy_groups(
         raise ValueError("Shingles need at least one word, and the threshold must be from 0.001 to 1.")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     with freeing_shuffles(docs.sparkSession):
-        sets = stage(shingle_sets(docs, width, similarity, shard_bytes)).rows
-        candidates = sets.where("digest IS NOT NULL")
-        signed = stage(sign(first_per_key(candidates, ["digest"], ["doc_id"]), similarity))
-        links = _equal_sets(candidates).union(_leader_links(signed.rows, similarity))
-        components = _components(links).toDF("doc_id", "component")
-        remaining = _links_between(_labelled(signed.rows, components), similarity, tile_shingles)
-        merges = _components(remaining).toDF("component", "merged")
+        sets = stage(shingle_sets(docs, width, similarity, shard_bytes))
+        candidates = sets.rows.where("digest IS NOT NULL")
+        distinct = first_per_key(candidates, ["digest"], ["doc_id"])
+        signed = stage(sign(distinct, similarity), signatures=F.sum(F.size("signatures")))
+        links = _equal_sets(candidates, sets.count).union(_leader_links(signed, similarity))
+        components = _components(links, (1 + _LEADERS_TRIED) * sets.count)
+        if remaining := _links_between(signed, components, similarity, tile_shingles):
+            components = _components(components.rows.union(remaining.rows), components.count + remaining.count)
         signed.discard()
-
-        members = lookup(_labelled(sets.select("doc_id", "size"), components), merges, ["component"], "left")
-        members = stage(members.selectExpr("doc_id", "size", "coalesce(merged, component) AS component")).rows
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, smallest, ["component"], "left").selectExpr("doc_id", "size AS n_shingles", "component_id")
+    return _labelled(sets.rows, components).selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -77,24 +75,25 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     return drop_rows(docs, F.col("doc_id"), verdicts.where("NOT kept OR count > 1"))
 
 
-def _equal_sets(sets: DataFrame) -> DataFrame:
+def _equal_sets(sets: DataFrame, count: int) -> DataFrame:
     rows = sets.select("doc_id", "digest")
-    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("target"))
-    return lookup(rows, firsts, ["digest"]).selectExpr("doc_id AS source", "target")
+    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("target"), F.count("*").alias("members"))
+    copied = stage(groups.where("members > 1"), count)
+    return lookup(rows, copied.rows, ["digest"], table_rows=copied.count).selectExpr("doc_id AS source", "target")
 
 
-def _leader_links(signed: DataFrame, similarity: Fraction) -> DataFrame:
+def _leader_links(signed: Staged, similarity: Fraction) -> DataFrame:
     """Links to the sets that lead a signature: those with the most slack, which suit the most partners."""
     signature = F.explode(F.slice("signatures", 1, _VOTING_SIGNATURES)).alias("signature")
-    votes = signed.select("doc_id", "slack", signature)
+    votes = signed.rows.select("doc_id", "slack", signature)
     leaders = votes.groupBy("signature").agg(F.max(F.struct("slack", "doc_id")).alias("leader"))
     led = lookup(votes, leaders, ["signature"]).where("doc_id <> leader.doc_id AND slack + leader.slack >= 0")
     tally = led.groupBy(F.col("doc_id").alias("source"), F.col("leader.doc_id").alias("target")).count()
     tried = top_per_key(tally, ["source"], [F.desc("count"), "target"], _LEADERS_TRIED, "choice")
-    pairs = stage(tried.select("source", "target"))
+    pairs = stage(tried.select("source", "target"), _VOTING_SIGNATURES * signed.count)
 
     def side(name: str) -> DataFrame:
-        return signed.selectExpr(f"doc_id AS {name}", f"size AS {name}_size", f"shared AS {name}_shared")
+        return signed.rows.selectExpr(f"doc_id AS {name}", f"size AS {name}_size", f"shared AS {name}_shared")
 
     followers = side("source").join(pairs.rows, "source")
     compared = lookup(followers, side("target"), ["target"], census=pairs.rows, spread_by=["source"])
@@ -103,99 +102,105 @@ def _leader_links(signed: DataFrame, similarity: Fraction) -> DataFrame:
     return compared.where(similar).select("source", "target")
 
 
-def _links_between(signed: DataFrame, similarity: Fraction, tile_shingles: int) -> DataFrame:
-    """Every pair of components that some link joins."""
-    entries = signed.selectExpr(
+def _links_between(signed: Staged, components: Staged, similarity: Fraction, tile_shingles: int) -> Staged | None:
+    """Links that connect all components between which there is one, if there are any."""
+    sets = _labelled(signed.rows, components)
+    entries = _contested(sets, signed.metrics["signatures"])
+    if entries.count == 0:
+        return None
+    places = _in_blocks(entries, tile_shingles)
+    placed_entries, placed_sets = (
+        lookup(rows, places.rows, ["doc_id"], table_rows=places.count) for rows in (entries.rows, sets)
+    )
+    visits = _visits(placed_entries, entries.count, similarity)
+    sent = tiled_join(placed_sets.select("component", "block", "size", "shared"), visits, ["component", "block"])
+    tiles = sent.withColumn("tile", F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))).groupBy("tile")
+    links = stage(tiles.applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long"))
+    return links if links.count else None
+
+
+def _contested(sets: DataFrame, signatures: int | None) -> Staged:
+    """The sets' signatures that another component holds within reach, each with its ``chief``: who holds it most."""
+    entries = sets.selectExpr(
         "doc_id", "component", "size", "slack", "inline(arrays_zip(signatures, needs)) AS (signature, need)"
     )
-    spans = entries.groupBy("signature").agg(F.expr("min(component) < max(component) AS contested"))
-    contested = stage(spans.where("contested").select("signature"))
-    if contested.count == 0:
-        return signed.sparkSession.range(0).selectExpr("id AS source", "id AS target")
-    entries = stage(lookup(entries, contested.rows, ["signature"], "left_semi", table_rows=contested.count)).rows
-    involved = entries.select("doc_id").distinct()
-    sets = stage(signed.select("doc_id", "component", "size", "shared").join(involved, "doc_id", "left_semi")).rows
-    return _compared_in_tiles(sets, _visits(entries, sets, similarity), similarity, tile_shingles)
-
-
-def _visits(entries: DataFrame, sets: DataFrame, similarity: Fraction) -> Staged:
-    """Components that meet in a signature within reach of each other. The heavier one hosts the comparison."""
-    bounds = [F.max("slack"), F.min("need"), F.min("size"), F.max("size")]
-    parties = entries.groupBy("signature", "component").agg(*bounds)
-    parties = parties.toDF("signature", "component", "slack", "need", "smallest", "largest")
-    one, other = (parties.select("signature", F.struct(*parties.columns[1:]).alias(name)) for name in ("one", "other"))
+    offer = F.expr("if(min(component) < max(component), max(slack), NULL) AS offer")
+    offers = stage(entries.groupBy("signature").agg(offer).dropna(), signatures)
+    hopeful = stage(lookup(entries, offers.rows, ["signature"], table_rows=offers.count).where("need <= offer"))
+    chief = F.expr("if(count(*) > 1, max(struct(count, xxhash64(component) AS lot, component)), NULL) AS chief")
+    chiefs = hopeful.rows.groupBy("signature", "component").count().groupBy("signature").agg(chief).dropna()
+    return stage(lookup(hopeful.rows, chiefs, ["signature"], table_rows=offers.count))
+
+
+def _in_blocks(entries: Staged, tile_shingles: int) -> Staged:
+    """Each set's ``block``. Sets with the same strongest chief are likely to meet, so they share blocks."""
+    weight = (F.max("size") + _SET_OVERHEAD).alias("weight")
+    sets = entries.rows.groupBy("doc_id").agg(F.max("chief")["component"].alias("chief"), weight)
+    circles = sets.groupBy("chief").agg(F.ceil(F.sum("weight") / tile_shingles).alias("blocks"))
+    block = "xxhash64(chief, pmod(xxhash64(doc_id), blocks)) AS block"
+    return stage(lookup(sets, circles, ["chief"], table_rows=entries.count).selectExpr("doc_id", block), entries.count)
+
+
+def _visits(entries: DataFrame, count: int, similarity: Fraction) -> DataFrame:
+    """For a ``component``'s part of a ``block``, each ``host`` block in which it shares a signature within reach.
+
+    A signature's chief looks only for the other components, so the blocks of one large group never meet each other.
+    """
+    reach = F.expr("struct(max(slack) AS slack, min(need) AS need, min(size) AS smallest, max(size) AS largest)")
+    marked = entries.withColumn("is_chief", F.expr("component = chief.component"))
+    guests = stage(marked.groupBy("signature", "is_chief", "component", "block").agg(reach.alias("guest")), count)
+    sought = marked.withColumn("is_chief", F.explode(F.expr("if(is_chief, array(false), array(false, true))")))
+    hosts = sought.groupBy("signature", "is_chief", F.col("block").alias("host")).agg(reach.alias("hosted"))
 
     def suits(first: Column, second: Column) -> Column:
         fits = first["largest"] * similarity.denominator >= second["smallest"] * similarity.numerator
         return fits & (first["slack"] >= second["need"])
 
-    met = tiled_join(one, other, ["signature"]).where("one.component < other.component")
-    met = met.where(suits(F.col("one"), F.col("other")) & suits(F.col("other"), F.col("one")))
-    pairs = weighed = stage(met.selectExpr("one.component AS one", "other.component AS other").distinct()).rows
-    weights = sets.groupBy("component").agg(F.sum(F.col("size") + _SET_OVERHEAD))
-    for name in ("one", "other"):
-        weighed = lookup(weighed, weights.toDF(name, f"{name}_weight"), [name], census=pairs)
-    return stage(
-        weighed.selectExpr(
-            "if(one_weight >= other_weight, one, other) AS host",
-            "if(one_weight >= other_weight, other, one) AS component",
-            "greatest(one_weight, other_weight) AS host_weight",
-            "least(one_weight, other_weight) AS guest_weight",
-        )
-    )
+    met = tiled_join(guests.rows, hosts, ["signature", "is_chief"])
+    within_reach = met.where(suits(F.col("guest"), F.col("hosted")) & suits(F.col("hosted"), F.col("guest")))
+    return within_reach.select("component", "block", "host").distinct()
 
 
-def _compared_in_tiles(sets: DataFrame, visits: Staged, similarity: Fraction, tile_shingles: int) -> DataFrame:
-    """Bring each block of a host's sets together with each block of its guests' sets."""
-    grids = visits.rows.groupBy("host").agg(
-        F.ceil(F.max("host_weight") / tile_shingles).alias("host_blocks"),
-        F.ceil(F.sum("guest_weight") / tile_shingles).alias("guest_blocks"),
-    )
-
-    def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        return lookup(rows, grids, ["host"], table_rows=visits.count, spread_by=["doc_id"]).selectExpr(
-            "host",
-            f"pmod(xxhash64(doc_id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0, {opposite}_blocks - 1)) AS {opposite}_block",
-            "component",
-            "size",
-            "shared",
-        )
-
-    hosts = tiled(sets.withColumn("host", F.col("component")), "host", "guest")
-    guests = tiled(tiled_join(sets, visits.rows.select("component", "host"), ["component"]), "guest", "host")
-    tiles = hosts.unionByName(guests).groupBy("host", "host_block", "guest_block")
-    return tiles.applyInArrow(lambda tile: _linked_guests(tile, similarity), "source long, target long")
-
-
-def _linked_guests(tile: pa.Table, similarity: Fraction) -> pa.Table:
-    """The guest components with a set that is similar to one of the host's; one such set settles a component."""
-    host, components, sizes = tile["host"][0].as_py(), tile["component"].to_numpy(), tile["size"].to_numpy()
+def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    """Count, through an inverted index, what each set has in common with the sets of all lower components."""
+    tile = tile.sort_by("component")
+    components, sizes = tile["component"].to_numpy(), tile["size"].to_numpy()
     shingles, counts = from_lists(tile["shared"])
-    owners = row_of(counts)
-    indexed = np.flatnonzero(components[owners] == host)
-    indexed = indexed[np.argsort(shingles[indexed])]
-    index, holders = shingles[indexed], owners[indexed]
+    order = np.argsort(shingles, kind="stable")
+    holders = row_of(counts)[order]
+
+    def start_of_run(opens: np.ndarray) -> np.ndarray:
+        starts = np.empty_like(order)
+        starts[order] = np.maximum.accumulate(np.arange(len(order)) * opens)
+        return starts
+
+    new_shingle = differs_from_previous(shingles[order])
+    first = start_of_run(new_shingle)
+    lower = start_of_run(new_shingle | differs_from_previous(components[holders])) - first
 
-    linked = set()
-    for size, component, (start, end) in zip(sizes, components.tolist(), pairwise(offsets_of(counts)), strict=True):
-        if component != host and component not in linked:
-            low, high = (np.searchsorted(index, shingles[start:end], side) for side in ("left", "right"))
-            common = np.bincount(holders[ranges(low, high - low)], minlength=len(sizes))
-            if _is_similar(common, sizes + size, similarity).any():
-                linked.add(component)
-    return pa.table({"source": np.array(sorted(linked), np.int64), "target": np.full(len(linked), host, np.int64)})
+    links, joined, smallest = [], components.copy(), sizes.min()
+    for row, (start, end) in enumerate(pairwise(offsets_of(counts))):
+        if _is_similar(np.count_nonzero(lower[start:end]), smallest + sizes[row], similarity):
+            common = np.bincount(holders[ranges(first[start:end], lower[start:end])], minlength=len(sizes))
+            for partner in np.setdiff1d(joined[_is_similar(common, sizes + sizes[row], similarity)], joined[row]):
+                links.append((joined[row], partner))
+                joined[joined == partner] = joined[row]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
 
 
 def _is_similar[T: (Column, np.ndarray)](common: T, both_sizes: T, similarity: Fraction) -> T:
     return common * (similarity.denominator + similarity.numerator) >= both_sizes * similarity.numerator
 
 
-def _components(links: DataFrame) -> DataFrame:
-    edges = stage(both_directions(links))
-    return connected_components(edges.rows) if edges.count else edges.rows
+def _components(links: DataFrame, most_links: int) -> Staged:
+    """``doc_id`` and ``component``, the smallest id that it is connected to, for all ids with a link."""
+    edges = stage(both_directions(links.toDF("source", "target")), 2 * most_links)
+    members = connected_components(edges.rows)
+    smallest = members.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup(members, smallest, ["component"], table_rows=edges.count)
+    return stage(named.selectExpr("node AS doc_id", "smallest AS component"), edges.count)
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup(rows, components, ["doc_id"], "left", table_rows=components.count())
+def _labelled(rows: DataFrame, components: Staged) -> DataFrame:
+    joined = lookup(rows, components.rows, ["doc_id"], "left", table_rows=components.count)
     return joined.withColumn("component", F.coalesce("component", "doc_id"))

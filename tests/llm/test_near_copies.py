@@ -69,6 +69,14 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, staged_counts):
     assert max(counts) <= 4 * len(docs)
 
 
+def test_filled_in_templates_just_under_the_threshold_are_not_paired_up(spark, staged_counts):
+    generator, counts = random.Random(6), staged_counts(near_copies)
+    template = " {} ".join(" ".join(prose(generator, 7)) for _ in range(9))
+    docs = [(doc_id, template.format(*generator.choices("abcd", k=8))) for doc_id in range(800)]
+    assert rows_of(near_copy_groups(frame(spark, docs), tile_shingles=50_000)) == near_copy_rows(docs)
+    assert max(counts) <= 150 * len(docs)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(random.Random(5), 60_000)
     docs = [
