@@ -54,7 +54,8 @@ def _verdicts(docs: DataFrame, fingerprint_bits: int) -> DataFrame:
     recipes = stage(_recipes(docs, fingerprint_bits)).rows
     claim = F.expr("struct(-code_points AS shortness, key.doc_id IS NULL AS unnamed, key)")
     groups = recipes.groupBy("recipe").agg(F.min(claim)["key"].alias("winner"), F.sum("instances").alias("group_size"))
-    return lookup(recipes, groups, ["recipe"], spread_by=["key"]).selectExpr(
+    copied = lookup(recipes, stage(groups.where("group_size > 1")).rows, ["recipe"], "left", spread_by=["key"])
+    return copied.withColumn("winner", F.coalesce("winner", "key")).fillna({"group_size": 1}).selectExpr(
         "key", "instances", "winner.doc_id AS keep_id", "group_size", "key = winner AS kept", "text_sha256"
     )
 
