@@ -16,15 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharechatter.llm.arrays import (
-    differs_from_previous,
-    from_lists,
-    map_batches,
-    offsets_of,
-    row_of,
-    slices_by_size,
-    to_lists,
-)
+from sharechatter.llm.arrays import differs_from_previous, map_batches, row_of, slices_by_size, to_lists
 from sharechatter.llm.linear import fit_hinge, fit_sigmoid, sigmoid
 from sharechatter.llm.words import Words, rolling, scramble
 from sharechatter.operators.joins import lookup
@@ -88,23 +80,32 @@ def fit_quality_model(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
     The class counts cover all of them. The support vector machine sees a repeatable random sample of at most
-    ``sample_rows`` whole documents with at most ``sample_bytes`` of text together; only their features are
-    collected. ``cost`` weighs its hinge loss against the size of its weights.
+    ``sample_rows`` whole documents with at most ``sample_bytes`` of text together; one task fits it to their
+    features. ``cost`` weighs its hinge loss against the size of its weights.
 
     Null ids, other labels and ids with both labels are ignored. A null text is empty. With one label only, or
     none, every text scores the smoothed share of label 1.
     """
     votes = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("share"))
     known = stage(votes.where("share IN (0, 1)").selectExpr("doc_id", "share = 1 AS good"))
-    sample = _sample(docs, known, sample_rows, sample_bytes)
-    good = sample["good"].to_numpy()
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(_FEATURES, np.float32), np.log((good.sum() + 1) / ((~good).sum() + 1)), False)
+    draws = _draws(docs, known, sample_rows, sample_bytes)
+    bad_rows, good_rows = np.bincount(draws["good"].to_numpy(), draws["rows"].to_numpy(), 2)
+    if not (bad_rows and good_rows):
+        return QualityModel(np.zeros(_FEATURES, np.float32), np.log((good_rows + 1) / (bad_rows + 1)), False)
 
     labelled = lookup(docs.select("doc_id", "text"), known.rows, ["doc_id"], table_rows=known.count)
     class_counts = _class_counts(labelled)
-    features, counts = from_lists(sample["features"])
-    rows = np.split(features, offsets_of(counts)[1:-1])
+    in_one_task = _sample(docs, draws).groupBy(F.lit("sample"))
+    model = in_one_task.applyInArrow(lambda rows: _fit(rows, class_counts, cost), "weights binary, intercept double")
+    weights, intercept = stage(model).rows.first()
+    return QualityModel(np.frombuffer(weights, np.float32), intercept, True)
+
+
+def _fit(sample: pa.Table, class_counts: np.ndarray, cost: float) -> pa.Table:
+    """One row with the calibrated ``weights`` and ``intercept``."""
+    order = np.argsort(sample["draw"].to_numpy())
+    good = sample["good"].to_numpy()[order]
+    rows = [sample["features"][row].values.to_numpy() for row in order.tolist()]
     values = [_unit_values(row, np.array([len(row)])) for row in rows]
 
     def fitted(members: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, float]:
@@ -124,31 +125,35 @@ def fit_quality_model(
         margins[unseen] = [weights[rows[member]] @ values[member] + bias for member in unseen]
     slope, shift = fit_sigmoid(margins, good)
     weights, bias = fitted(everyone, class_counts)
-    return QualityModel((slope * weights).astype(np.float32), slope * bias + shift, True)
+    packed = (slope * weights).astype(np.float32).tobytes()
+    return pa.table({"weights": [packed], "intercept": [slope * bias + shift]})
 
 
-def _sample(docs: DataFrame, known: Staged, max_rows: int, max_bytes: int) -> pa.Table:
-    """``good`` and ``features`` of the first labelled documents in a hashed order, less any that no longer fit.
+def _draw() -> Column:
+    return F.xxhash64("doc_id", "text").alias("draw")
+
+
+def _draws(docs: DataFrame, known: Staged, max_rows: int, max_bytes: int) -> pa.Table:
+    """The first labelled documents in a hashed order, less any that no longer fit.
 
     They are chosen on narrow rows, so no text is shuffled however many labels there are.
     """
-    drawn = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    measured = drawn.selectExpr("doc_id", "draw", "coalesce(octet_length(text), 0) AS size")
+    measured = docs.select("doc_id", _draw(), F.expr("coalesce(octet_length(text), 0) AS size"))
     labelled = lookup(measured, known.rows, ["doc_id"], table_rows=known.count).groupBy("draw", "good")
     chosen = []
     for draw, good, rows, size in labelled.agg(F.count("*"), F.sum("size")).orderBy("draw").take(max_rows):
         if rows <= max_rows and size <= max_bytes:
-            chosen.append({"draw": draw, "good": good})
+            chosen.append({"draw": draw, "good": good, "rows": rows})
             max_rows, max_bytes = max_rows - rows, max_bytes - size
-    columns = pa.schema({"draw": pa.int64(), "good": pa.bool_()})
-    draws = docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, columns))
+    return pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "good": pa.bool_(), "rows": pa.int64()}))
+
 
+def _sample(docs: DataFrame, draws: pa.Table) -> DataFrame:
     def featured(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"draw": batch["draw"], "good": batch["good"], "features": to_lists(*_features(batch["text"]))}
 
-    sample = drawn.join(F.broadcast(draws), "draw")
-    schema = "draw long, good boolean, features array<int>"
-    return map_batches(sample, featured, schema, sized_by="text").toArrow().sort_by("draw")
+    sample = docs.select("text", _draw()).join(F.broadcast(docs.sparkSession.createDataFrame(draws)), "draw")
+    return map_batches(sample, featured, "draw long, good boolean, features array<int>", sized_by="text")
 
 
 def _class_counts(labelled: DataFrame) -> np.ndarray:
