@@ -4,7 +4,7 @@ Sets that share a signature are candidates, but a group of near copies is never
 compared with the leaders of a few of its signatures, which connects almost every group at linear cost. What
 remains are signatures that span different components. Their sets are packed into blocks, and blocks that share
 a signature are compared inside a task, so no pair of candidates ever becomes a row. Every link thus either is
-found or joins two sets that are connected already.
+found or joins two sets that are connected already. Counting the links skips the leaders and compares the blocks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sharechatter.llm.arrays import differs_from_previous, from_lists, offsets_of, ranges, row_of
@@ -35,6 +35,8 @@ _LEADERS_TRIED = 2
 # What a set weighs in a tile beside its shingles, so that a tile of tiny sets is not too many.
 _SET_OVERHEAD = 250
 
+_SHINGLES_PER_PRODUCT = 4096
+
 
 def near_copy_groups(
     docs: DataFrame,
@@ -52,9 +54,7 @@ def near_copy_groups(
     A null or blank text links to nothing. Neither does a row without an id, whose component is null. Rows that
     share an id share a component.
     """
-    if width < 1 or not 0.001 <= threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be from 0.001 to 1.")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
+    similarity = _checked_similarity(width, threshold)
     with freeing_shuffles(docs.sparkSession):
         sets = stage(shingle_sets(docs, width, similarity, shard_bytes))
         candidates = sets.rows.where("digest IS NOT NULL")
@@ -75,6 +75,49 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.75) -
     return drop_rows(docs, F.col("doc_id"), verdicts.where("NOT kept OR count > 1"))
 
 
+def count_near_copies(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    shard_bytes: int = SHARD_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """For every row, ``doc_id``, ``n_shingles`` and ``n_links``: how many other rows it links to directly.
+
+    Links are those of :func:`near_copy_groups`, so a null or blank text and a row without an id have none. Repeated
+    rows link to each other. Equal sets are compared once however many there are. Unlike grouping, counting has to
+    measure all different sets that share a signature: in tiles of bounded size, but with work that grows with the
+    square of their number.
+    """
+    similarity = _checked_similarity(width, threshold)
+    with freeing_shuffles(docs.sparkSession):
+        sets = stage(shingle_sets(docs, width, similarity, shard_bytes))
+        candidates = sets.rows.where("digest IS NOT NULL")
+        counted = candidates.groupBy("digest").agg(F.count("*").alias("copies"))
+        classes = stage(counted.withColumn("component", F.monotonically_increasing_id()), sets.count)
+        firsts = first_per_key(candidates, ["digest"], ["doc_id"])
+        distinct = lookup(firsts, classes.rows, ["digest"], table_rows=classes.count)
+        numbered = distinct.withColumn("doc_id", F.col("component"))
+        signed = stage(sign(numbered, similarity), signatures=F.sum(F.size("signatures")))
+        alone = signed.rows.withColumn("component", F.col("doc_id"))
+        weighed = lookup(alone, classes.rows, ["component"], table_rows=classes.count)
+        tallies = classes.rows.selectExpr("component", "copies - 1 AS n_links")
+        if tiles := _tiles(weighed, signed.metrics["signatures"], similarity, tile_shingles, "copies"):
+            measured = tiles.applyInArrow(lambda tile: _link_tallies(tile, similarity), "component long, n_links long")
+            tallies = tallies.union(measured)
+        totals = tallies.groupBy("component").agg(F.sum("n_links").alias("n_links"))
+        linked = stage(totals.where("n_links > 0").join(classes.rows, "component").select("digest", "n_links"))
+        signed.discard()
+    rows = lookup(sets.rows, linked.rows, ["digest"], "left", table_rows=linked.count, spread_by=["doc_id"])
+    return rows.selectExpr("doc_id", "size AS n_shingles", "coalesce(n_links, 0) AS n_links")
+
+
+def _checked_similarity(width: int, threshold: float) -> Fraction:
+    if width < 1 or not 0.001 <= threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must be from 0.001 to 1.")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _equal_sets(sets: DataFrame, count: int) -> DataFrame:
     rows = sets.select("doc_id", "digest")
     groups = rows.groupBy("digest").agg(F.min("doc_id").alias("target"), F.count("*").alias("members"))
@@ -104,8 +147,18 @@ def _leader_links(signed: Staged, similarity: Fraction) -> DataFrame:
 
 def _links_between(signed: Staged, components: Staged, similarity: Fraction, tile_shingles: int) -> Staged | None:
     """Links that connect all components between which there is one, if there are any."""
-    sets = _labelled(signed.rows, components)
-    entries = _contested(sets, signed.metrics["signatures"])
+    tiles = _tiles(_labelled(signed.rows, components), signed.metrics["signatures"], similarity, tile_shingles)
+    if tiles is None:
+        return None
+    links = stage(tiles.applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long"))
+    return links if links.count else None
+
+
+def _tiles(
+    sets: DataFrame, signatures: int | None, similarity: Fraction, tile_shingles: int, *carried: str
+) -> GroupedData | None:
+    """Groups of one or two blocks, such that similar sets of different components meet in the one of their blocks."""
+    entries = _contested(sets, signatures)
     if entries.count == 0:
         return None
     places = _in_blocks(entries, tile_shingles)
@@ -113,10 +166,9 @@ def _links_between(signed: Staged, components: Staged, similarity: Fraction, til
         lookup(rows, places.rows, ["doc_id"], table_rows=places.count) for rows in (entries.rows, sets)
     )
     visits = _visits(placed_entries, entries.count, similarity)
-    sent = tiled_join(placed_sets.select("component", "block", "size", "shared"), visits, ["component", "block"])
-    tiles = sent.withColumn("tile", F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))).groupBy("tile")
-    links = stage(tiles.applyInArrow(lambda tile: _spanning_links(tile, similarity), "source long, target long"))
-    return links if links.count else None
+    guests = placed_sets.select("component", "block", "size", "shared", *carried)
+    sent = tiled_join(guests, visits, ["component", "block"])
+    return sent.withColumn("tile", F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))).groupBy("tile")
 
 
 def _contested(sets: DataFrame, signatures: int | None) -> Staged:
@@ -188,6 +240,31 @@ def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
 
 
+def _link_tallies(tile: pa.Table, similarity: Fraction) -> pa.Table:
+    """For each set, the ``copies`` of the similar sets that come from the block which it visits."""
+    components, sizes, copies, blocks, hosts = (
+        tile[name].to_numpy() for name in ("component", "size", "copies", "block", "host")
+    )
+    facing = (hosts[:, None] == blocks) & (blocks[:, None] == hosts) & (components[:, None] != components)
+    similar = _is_similar(_overlaps(*from_lists(tile["shared"])), sizes[:, None] + sizes, similarity)
+    return pa.table({"component": components, "n_links": (facing & similar) @ copies})
+
+
+def _overlaps(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many shingles any two of a tile's sets have in common, as products of slices of their incidence matrix."""
+    order = np.argsort(shingles)
+    opens = differs_from_previous(shingles[order])
+    recurs = ~(opens & np.roll(opens, -1))
+    rows, columns = row_of(counts)[order[recurs]], np.cumsum(opens[recurs]) - 1
+    starts = np.flatnonzero(differs_from_previous(columns // _SHINGLES_PER_PRODUCT))
+    common = np.zeros((len(counts), len(counts)), np.int64)
+    for start, end in pairwise([*starts, len(columns)]):
+        held = np.zeros((len(counts), columns[end - 1] - columns[start] + 1), np.float32)
+        held[rows[start:end], columns[start:end] - columns[start]] = 1
+        common += (held @ held.T).astype(np.int64)
+    return common
+
+
 def _is_similar[T: (Column, np.ndarray)](common: T, both_sizes: T, similarity: Fraction) -> T:
     return common * (similarity.denominator + similarity.numerator) >= both_sizes * similarity.numerator
 

@@ -64,3 +64,14 @@ def near_copy_rows(docs: Docs, width: int = 5, threshold: str = "0.75") -> list[
                 low, high = sorted([component[one], component[other]])
                 component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
+
+
+def link_count_rows(docs: Docs, width: int = 5, threshold: str = "0.75") -> list[tuple[int, int, int]]:
+    sets, least = {doc_id: shingles_of(text, width) for doc_id, text in docs}, Fraction(threshold)
+    links = dict.fromkeys(sets, 0)
+    for one, other in combinations(sets, 2):
+        common = len(sets[one] & sets[other])
+        if common and Fraction(common, len(sets[one]) + len(sets[other]) - common) >= least:
+            links[one] += 1
+            links[other] += 1
+    return sorted((doc_id, len(sets[doc_id]), links[doc_id]) for doc_id in sets)

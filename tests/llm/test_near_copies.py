@@ -11,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sharechatter.llm import near_copies, partenum
-from sharechatter.llm.near_copies import drop_near_copies, near_copy_groups
-from tests.llm.corpus import edited, frame, near_copy_rows, prose
+from sharechatter.llm.near_copies import count_near_copies, drop_near_copies, near_copy_groups
+from tests.llm.corpus import edited, frame, link_count_rows, near_copy_rows, prose
 from tests.support import rows_of
 
 
@@ -97,5 +97,22 @@ def test_dropping_keeps_one_row_per_group_and_all_rows_without_an_id(spark):
     assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (None, "a b"), (2, "a b"), (4, None), (5, "")]
 
 
-def test_an_empty_table(spark):
-    assert near_copy_groups(frame(spark, [])).collect() == []
+@pytest.mark.parametrize(("width", "threshold", "tile_shingles"), [(5, "0.75", 1_000), (2, "0.4", 250_000)])
+def test_link_counts_equal_brute_force(spark, width, threshold, tile_shingles):
+    docs = families(width)
+    counted = count_near_copies(frame(spark, docs), width, float(threshold), tile_shingles=tile_shingles)
+    assert rows_of(counted) == link_count_rows(docs, width, threshold)
+
+
+def test_link_counts_of_odd_and_repeated_rows(spark):
+    long = prose(random.Random(5), 60_000)
+    rows = [(None, "a b"), (1, None), (1, ""), (2, "a b"), (2, "a b"), (2, "a b c d e f g"), (3, "A b")]
+    rows += [(4, "a b c d e f g h")] * 3 + [(5, " ".join(long)), (6, " ".join(long[:45_001]))]
+    rows += [(7, " ".join(long[15_001:]))]
+    expected = [(None, 0), (1, 0), (1, 0), (2, 2), (2, 2), (2, 3), (3, 2), *[(4, 3)] * 3, (5, 1), (6, 1), (7, 0)]
+    assert rows_of(count_near_copies(frame(spark, rows)), "doc_id", "n_links") == expected
+
+
+@pytest.mark.parametrize("operator", [near_copy_groups, count_near_copies])
+def test_an_empty_table(spark, operator):
+    assert operator(frame(spark, [])).collect() == []
