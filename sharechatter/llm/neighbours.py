@@ -8,8 +8,8 @@ same size in any corpus, recall does not fall as the corpus grows.
 
 from __future__ import annotations
 
-import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ SHARD_ROWS = 16_384
 # Long vectors make shards of fewer rows.
 _SHARD_COMPONENTS = 1 << 21
 
+# Queries search side by side, as many as their queues fit in this many entries.
+_QUEUE_ENTRIES = 1 << 20
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -71,56 +74,76 @@ def nearest_neighbours(
 class Forest:
     """Balanced trees that halve their points along the line through two random ones.
 
-    The nodes of a tree are numbered from 1, and node n has the children 2n and 2n + 1.
+    With t trees, the roots are the nodes t to 2t - 1, and node n has the children 2n and 2n + 1.
     """
 
     def __init__(self, points: np.ndarray, trees: int, leaf_size: int):
         count, generator = len(points), np.random.default_rng(0)
-        depth = max(math.ceil(math.log2(count / leaf_size)), 0)
-        self._first_leaf = 1 << depth
-        self._leaf_edges = np.arange(self._first_leaf + 1) * count >> depth
-        self._directions = np.zeros((trees, self._first_leaf, points.shape[1]), points.dtype)
-        self._cuts = np.zeros((trees, self._first_leaf))
-        self._orders = np.empty((trees, count), np.int32)
-        for tree in range(trees):
-            order = np.arange(count)
-            for level in range(depth):
-                nodes = slice(1 << level, 2 << level)
-                edges = np.arange((2 << level) + 1) * count >> level + 1
-                starts, middles, sizes = edges[:-1:2], edges[1::2], np.diff(edges[::2])
-                one = generator.integers(sizes)
-                other = (one + generator.integers(1, sizes)) % sizes
-                lines = points[order[starts + one]] - points[order[starts + other]]
-                flat = ~lines.any(axis=1)
-                lines[flat] = generator.normal(size=(flat.sum(), points.shape[1]))
-                lines /= np.abs(lines).max(axis=1, keepdims=True)
-                lines /= np.linalg.norm(lines, axis=1, keepdims=True)
-
-                node = row_of(sizes)
-                heights = np.einsum("ij,ij->i", points[order], lines[node])
-                ascending = np.lexsort([heights, node])
-                order, heights = order[ascending], heights[ascending]
-                self._directions[tree, nodes] = lines
-                self._cuts[tree, nodes] = (heights[middles - 1] + heights[middles]) / 2
-            self._orders[tree] = order
-
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The points in the most promising leaves: those behind the least sum of squared distances to cuts."""
-        queue, reached = [(0.0, tree, 1) for tree in range(len(self._orders))], []
-        while queue and len(reached) < leaves:
-            detour, tree, node = heapq.heappop(queue)
-            directions, cuts = self._directions[tree], self._cuts[tree]
-            while node < self._first_leaf:
-                margin = float(directions[node].dot(query) - cuts[node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
-            reached.append((tree, node - self._first_leaf))
-
-        tree, leaf = np.array(reached).T
-        count, starts = self._orders.shape[1], self._leaf_edges[leaf]
-        found = np.zeros(count, bool)
-        found[self._orders.ravel()[ranges(tree * count + starts, self._leaf_edges[leaf + 1] - starts)]] = True
-        return np.flatnonzero(found)
+        self._count, self._roots = count, np.arange(trees, 2 * trees)
+        self._depth = max(math.ceil(math.log2(count / leaf_size)), 0)
+        self._first_leaf = trees << self._depth
+        self._directions = np.zeros((self._first_leaf, points.shape[1]), points.dtype)
+        self._cuts = np.zeros(self._first_leaf)
+        self._members = np.concatenate([self._grow(root, points, generator) for root in self._roots])
+        self._leaf_edges = np.arange(self._first_leaf + 1) * count >> self._depth
+
+    def candidates(self, queries: np.ndarray, leaves: int) -> Iterator[np.ndarray]:
+        """For each query in turn, the points in its most promising leaves, in ascending order."""
+        leaves = min(leaves, self._first_leaf)
+        capacity = len(self._roots) + leaves * self._depth
+        batch = max(_QUEUE_ENTRIES // capacity, 1)
+        for first in range(0, len(queries), batch):
+            for reached in self._best_leaves(queries[first : first + batch], leaves, capacity):
+                starts, found = self._leaf_edges[reached], np.zeros(self._count, bool)
+                found[self._members[ranges(starts, self._leaf_edges[reached + 1] - starts)]] = True
+                yield np.flatnonzero(found)
+
+    def _grow(self, root: int, points: np.ndarray, generator: np.random.Generator) -> np.ndarray:
+        """Split all nodes of one tree, a level at a time; returns the points in the order of its leaves."""
+        order = np.arange(len(points))
+        for level in range(self._depth):
+            nodes = slice(root << level, root + 1 << level)
+            edges = np.arange((2 << level) + 1) * len(points) >> level + 1
+            starts, middles, sizes = edges[:-1:2], edges[1::2], np.diff(edges[::2])
+            one = generator.integers(sizes)
+            other = (one + generator.integers(1, sizes)) % sizes
+            lines = points[order[starts + one]] - points[order[starts + other]]
+            flat = ~lines.any(axis=1)
+            lines[flat] = generator.normal(size=(flat.sum(), points.shape[1]))
+            lines /= np.abs(lines).max(axis=1, keepdims=True)
+            lines /= np.linalg.norm(lines, axis=1, keepdims=True)
+
+            # NumPy sorts narrow integers in linear time.
+            node = row_of(sizes).astype(np.min_scalar_type(len(sizes)))
+            heights = np.einsum("ij,ij->i", points.take(order, axis=0), lines.repeat(sizes, axis=0))
+            by_height = np.argsort(heights)
+            ascending = by_height[np.argsort(node[by_height], kind="stable")]
+            order, heights = order[ascending], heights[ascending]
+            self._directions[nodes] = lines
+            self._cuts[nodes] = (heights[middles - 1] + heights[middles]) / 2
+        return order
+
+    def _best_leaves(self, queries: np.ndarray, leaves: int, capacity: int) -> np.ndarray:
+        """Per query, the leaves with the least detour: the sum of squared distances to the cuts that hide them.
+
+        Each query has one priority queue for all trees, a row of ``waiting`` nodes and their ``detours``. In every
+        step it takes the best node and descends to a leaf, queueing each branch that it passes by.
+        """
+        everyone, queued = np.arange(len(queries)), np.full(len(queries), len(self._roots))
+        waiting, detours = np.zeros((len(queries), capacity), np.int64), np.full((len(queries), capacity), np.inf)
+        waiting[:, : len(self._roots)], detours[:, : len(self._roots)] = self._roots, 0.0
+        reached = np.empty((len(queries), leaves), np.int64)
+        for step in range(leaves):
+            best = everyone, detours[:, : queued.max()].argmin(axis=1)
+            nodes, detour = waiting[best], detours[best]
+            detours[best] = np.inf
+            while len(rows := np.flatnonzero(nodes < self._first_leaf)):
+                margins = np.einsum("ij,ij->i", self._directions[nodes[rows]], queries[rows]) - self._cuts[nodes[rows]]
+                nodes[rows] = 2 * nodes[rows] + (margins > 0)
+                waiting[rows, queued[rows]], detours[rows, queued[rows]] = nodes[rows] ^ 1, detour[rows] + margins**2
+                queued[rows] += 1
+            reached[:, step] = nodes - self._first_leaf
+        return reached
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -145,21 +168,28 @@ def _search(tile: pa.Table, k: int, trees: int, leaf_size: int, leaves: int) ->
     indexed = _first_of_equal(exact, all_ids, np.flatnonzero(~is_query), k + 1)
 
     nearest: dict[tuple[int, int], float] = {}
-    if len(indexed):
-        forest = Forest(rough[indexed], trees, leaf_size)
-        for query in np.flatnonzero(is_query):
-            rows = indexed[forest.candidates(rough[query], leaves)]
+    if len(indexed) and is_query.any():
+        candidates = Forest(rough[indexed], trees, leaf_size).candidates(rough[is_query], leaves)
+        for query, found in zip(np.flatnonzero(is_query), candidates, strict=True):
+            rows = indexed[found]
             rows = rows[all_ids[rows] != all_ids[query]]
-            gaps = exact[rows] - exact[query]
+            gaps = exact.take(rows, axis=0)
+            gaps -= exact[query]
             ids, first = np.unique(all_ids[rows], return_index=True)
             distances = np.sqrt(np.minimum.reduceat(np.einsum("ij,ij->i", gaps, gaps), first))
-            for place in np.argsort(distances, kind="stable")[:k]:
+            for place in _smallest(distances, k):
                 pair = (all_ids[query], ids[place])
                 nearest[pair] = min(distances[place], nearest.get(pair, math.inf))
     pairs = np.array(list(nearest), np.int64).reshape(-1, 2)
     return pa.table({"query_id": pairs[:, 0], "vec_id": pairs[:, 1], "score": np.fromiter(nearest.values(), float)})
 
 
+def _smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` smallest values, the earlier of equal ones first."""
+    places = np.flatnonzero(values <= np.partition(values, k)[k]) if len(values) > k else np.arange(len(values))
+    return places[np.argsort(values[places], kind="stable")[:k]]
+
+
 def _first_of_equal(points: np.ndarray, ids: np.ndarray, rows: np.ndarray, wanted: int) -> np.ndarray:
     """Of rows with equal points, those with the ``wanted`` smallest ids. The others would lose every tie."""
     holders: dict[bytes, set[int]] = {}

@@ -31,11 +31,25 @@ def test_recall_on_full_shards_of_vectors_without_any_structure(spark, shards):
 
 def test_a_search_reads_only_the_leaves_it_is_allowed():
     points = np.random.default_rng(1).normal(size=(4_096, 8)).astype(np.float32)
-    candidates = Forest(points, trees=4, leaf_size=16).candidates(points[7], leaves=10)
+    (candidates,) = Forest(points, trees=4, leaf_size=16).candidates(points[7:8], leaves=10)
     assert 7 in candidates
     assert len(candidates) <= 160
 
 
+@pytest.mark.parametrize("count", [1, 17, 1_001])
+def test_a_search_of_all_leaves_reaches_every_point(count):
+    points = np.random.default_rng(2).normal(size=(count, 8)).astype(np.float32)
+    for candidates in Forest(points, trees=3, leaf_size=16).candidates(points[:5], leaves=10_000):
+        assert candidates.tolist() == list(range(count))
+
+
+def test_a_query_finds_the_same_alone_and_beside_others():
+    points = np.random.default_rng(3).normal(size=(1_001, 8)).astype(np.float32)
+    forest = Forest(points, trees=5, leaf_size=16)
+    alone = [next(forest.candidates(query[None], leaves=20)).tolist() for query in points[:30]]
+    assert [candidates.tolist() for candidates in forest.candidates(points[:30], leaves=20)] == alone
+
+
 def test_ties_go_to_the_smaller_id_even_among_thousands_of_copies(spark):
     vectors = frame(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(3_000)], VECTORS)
     found = nearest_neighbours(vectors.where("vec_id IN (1, 2000)"), vectors, k=3, leaves=1, shard_rows=1_000)
