@@ -1,27 +1,29 @@
 """Allowing and blocking URLs: first by a curated list, then by association rules mined from labelled URLs.
 
-A URL is a basket of the words in its host and in the rest. FP-growth finds the combinations that are frequent
+A URL is a basket of the words in its host and in the rest. Pattern growth finds the combinations that are frequent
 among blocked URLs, and those that nearly always mean "block" become rules. An inverted index files each rule
 under its rarest token, so a URL meets only the few rules that it could fit.
+
+Patterns grow from conditional pattern bases as in FP-growth, but all of one length at a time, so that those which
+cannot lead to a rule stop early. Spark's own FP-growth would list all 2^n subsets of a template of n words.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.operators.joins import lookup
-from sharechatter.scratch import stage
+from sharechatter.scratch import Staged, stage
 
 # The host, the path and the query of a URL.
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 
-_MINED = "items array<string>, rarest string, support double, confidence double"
-
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
@@ -98,51 +100,97 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.9,
     min_count: int = 5,
-    mined_tokens: int = 8,
 ) -> DataFrame:
     """Blocking rules from rows of ``url`` and ``verdict``: ``items``, the ``rarest`` one, ``support``, ``confidence``.
 
     A rule must fit blocked URLs that number at least ``min_count`` and ``min_support`` of all labelled rows, and
-    these must be ``min_confidence`` of the rows that it fits. A rule that contains another one is dropped.
+    these must be ``min_confidence`` of the rows that it fits. A rule that contains another one is dropped; every
+    other is returned, however long it or its URLs are.
 
-    A template of n words has 2^n frequent subsets, so each blocked URL proposes combinations of its
-    ``mined_tokens`` most telling tokens. Support and confidence are then counted on all tokens of all rows.
     Rows without a verdict are ignored, repeated rows count each time, and without blocked URLs there is no rule.
     """
     rows = labelled.where("verdict IS NOT NULL").groupBy("url")
     counted = rows.agg(F.count_if(F.col("verdict") == "block").alias("blocked"), F.count("*").alias("seen"))
-    urls = stage(counted, seen=F.sum("seen"))
-    total = urls.metrics["seen"] or 0
+    urls = stage(counted, seen=F.sum("seen"), allowed=F.expr("sum(seen - blocked)"))
+    total, allowed = urls.metrics["seen"] or 0, urls.metrics["allowed"] or 0
     needed = max(min_count, math.ceil(min_support * total), 1)
-    sums = F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")
 
+    # Tokens that stand in the very same URLs, going by 128 bits of fingerprint, are twins. One searches for all.
     occurrences = urls.rows.withColumn("token", F.explode(url_tokens("url")))
-    common = occurrences.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-    frequent = stage(common.selectExpr("token", "-blocked / seen AS dullness", "seen AS holders"), urls.count)
-    known = lookup(occurrences, frequent.rows, ["token"], table_rows=frequent.count)
-    telling_first = F.sort_array(F.collect_list(F.struct("dullness", "token")))["token"].alias("tokens")
-    per_url = known.groupBy("url", "blocked", "seen").agg(telling_first)
-    baskets = stage(per_url.drop("url"), urls.count, blocked=F.sum("blocked"))
-    if not baskets.metrics["blocked"]:
-        return labelled.sparkSession.createDataFrame([], _MINED)
-
-    # More instances of one URL than a rule needs cannot make a further combination frequent.
-    instances = F.array_repeat(F.slice("tokens", 1, mined_tokens), F.least("blocked", F.lit(needed)).cast("int"))
-    transactions = baskets.rows.select(F.explode(instances).alias("items"))
-    count = transactions.count()
-    partitions = min(frequent.count, labelled.sparkSession.sparkContext.defaultParallelism)
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=partitions).fit(transactions).freqItemsets
-    most_itemsets = 2**mined_tokens * count // needed
-    members = itemsets.selectExpr("sort_array(items) AS items", "explode(items) AS token")
-    weighed = lookup(members, frequent.rows, ["token"], table_rows=frequent.count)
-    proposed = stage(weighed.groupBy("items").agg(F.expr("min(struct(holders, token)).token AS rarest")), most_itemsets)
-
-    fits = _fitting(baskets.rows.groupBy("tokens").agg(*sums), proposed.rows)
-    measured = fits.groupBy("rule.items", "rule.rarest").agg(*sums).where(F.col("blocked") >= needed)
-    rated = measured.selectExpr("items", "rarest", f"blocked / {total:d} AS support", "blocked / seen AS confidence")
-    rules = stage(rated.where(F.col("confidence") >= min_confidence), proposed.count).rows
-    implied = _fitting(rules.selectExpr("items AS tokens"), rules).where("size(rule.items) < size(tokens)")
-    return stage(rules.join(implied.selectExpr("tokens AS items"), "items", "left_anti"), proposed.count).rows
+    fingerprint = F.expr("array(bit_xor(xxhash64(0, url)), bit_xor(xxhash64(1, url))) AS fingerprint")
+    common = occurrences.groupBy("token").agg(*_sums(), fingerprint).where(F.col("blocked") >= needed)
+    twins = common.groupBy("fingerprint", "blocked", "seen").agg(F.collect_list("token").alias("twins"))
+    frequent = stage(twins.selectExpr("array_min(twins) AS token", "twins", "blocked", "seen"), urls.count)
+
+    # A longer rule holds no token that is a rule already, and none that every allowed URL has.
+    is_rule = _confidence() >= min_confidence
+    undecided = frequent.rows.where(~is_rule & (F.col("seen") - F.col("blocked") < allowed))
+    known = lookup(occurrences, undecided.selectExpr("token", "seen AS holders"), ["token"], table_rows=frequent.count)
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("rest")
+    baskets = known.groupBy("url", "blocked", "seen").agg(rarest_first).groupBy("rest").agg(*_sums())
+
+    singles = frequent.rows.where(is_rule).selectExpr("array(token) AS items", "blocked", "seen")
+    by_length = [singles, *_longer_rules(baskets, frequent, needed, min_confidence)]
+    rules = _with_twins(reduce(DataFrame.unionByName, by_length), frequent, longest=len(by_length))
+    support = (F.col("blocked") / total).alias("support")
+    return stage(rules.select("items", "rarest", support, _confidence().alias("confidence"))).rows
+
+
+def _longer_rules(baskets: DataFrame, frequent: Staged, needed: int, min_confidence: float) -> Iterator[DataFrame]:
+    """The rules of two tokens, of three and so on, as ``items``, ``blocked`` and ``seen``, until no pattern grows.
+
+    A pattern stops for one of four reasons, none of which loses a rule. It is too rare. It is or contains a rule.
+    One of its tokens shuts out no allowed row, so whatever contains it is at least as sure without that token.
+    Or even the ``purest`` basket that it fits falls short of the confidence, and so does any mix of them.
+    """
+    is_rule = _confidence() >= min_confidence
+    bases = stage(_branches(baskets.withColumns({"items": F.array().cast("array<string>"), "purest": _confidence()})))
+    growing, held = frequent.rows.withColumn("items", F.array("token")), frequent.count
+    while bases.count:
+        grown = bases.rows.withColumn("token", F.explode("rest")).groupBy(F.expr("items || array(token) AS items"))
+        common = grown.agg(*_sums(), F.max("purest").alias("purest")).where(F.col("blocked") >= needed)
+        subsets = common.withColumn("subset", F.expr("explode(transform(items, item -> array_remove(items, item)))"))
+        shorter = growing.selectExpr("items AS subset", "seen - blocked AS allowed")
+        narrowed = lookup(subsets, shorter, ["subset"], table_rows=held).where("seen - blocked < allowed")
+        patterns = stage(
+            narrowed.groupBy(*common.columns).count().where("count = size(items)"), held=F.sum(F.size("items"))
+        )
+        yield patterns.rows.where(is_rule).select("items", "blocked", "seen")
+
+        growing = patterns.rows.where(~is_rule & (F.col("purest") >= min_confidence))
+        held = patterns.metrics["held"] or 0
+        stems = growing.selectExpr("slice(items, 1, size(items) - 1) AS items", "element_at(items, -1) AS token")
+        buds = stems.groupBy("items").agg(F.collect_list("token").alias("buds"))
+        kept = lookup(bases.rows, buds, ["items"], table_rows=held)
+        spent, bases = bases, stage(_branches(kept.withColumn("rest", F.array_intersect("rest", "buds"))))
+        spent.discard()
+
+
+def _branches(bases: DataFrame) -> DataFrame:
+    """The next pattern bases: each token of ``rest`` joins ``items`` and keeps those after it. Equal paths merge."""
+    steps = bases.selectExpr("*", "posexplode(rest) AS (place, token)").where("place + 1 < size(rest)")
+    path = F.expr("items || array(token) AS items"), F.expr("slice(rest, place + 2, size(rest)) AS rest")
+    return steps.groupBy(*path).agg(*_sums(), F.max("purest").alias("purest"))
+
+
+def _with_twins(rules: DataFrame, frequent: Staged, longest: int) -> DataFrame:
+    """Each rule once for every choice among its tokens' twins, with sorted ``items`` and the ``rarest`` of them."""
+    twins = frequent.rows.selectExpr("token", "transform(twins, twin -> struct(seen, twin AS token)) AS twins")
+    members = lookup(rules.withColumn("token", F.explode("items")), twins, ["token"], table_rows=frequent.count)
+    choices = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
+    picks = [f"pick_{place}" for place in range(longest)]
+    for place, pick in enumerate(picks):
+        choices = choices.withColumn(pick, F.explode_outer(F.get("choices", place)))
+    picked = F.array_compact(F.array(*picks))
+    return choices.withColumns({"items": F.sort_array(picked["token"]), "rarest": F.array_min(picked)["token"]})
+
+
+def _sums() -> tuple[Column, Column]:
+    return F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")
+
+
+def _confidence() -> Column:
+    return F.col("blocked") / F.col("seen")
 
 
 def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
+from sharechatter.llm import url_filter
 from sharechatter.llm.queries import URL_RULES
 from sharechatter.llm.url_filter import filter_urls, listed_verdicts, mine_rules
 from tests.llm.corpus import frame
@@ -15,6 +17,11 @@ RULES = "verdict string, host string, path string"
 LABELS = "url string, verdict string"
 
 
+def labelled_paths(spark, paths):
+    """Pairs of words and a verdict, as URLs of one made-up host."""
+    return frame(spark, [("http://site/" + "/".join(words), verdict) for words, verdict in paths], LABELS)
+
+
 def test_listed_rules_and_odd_urls(spark):
     cases = {
         "https://Example.ORG/es/1?x#y": ("example.org", "/es/1", "example.org/es/", "block"),
@@ -77,6 +84,60 @@ def test_a_long_template_does_not_explode(spark):
     assert {len(items) for (items,) in rows_of(mine_rules(frame(spark, rows, LABELS)), "items")} == {1}
 
 
+def test_rules_behind_a_long_template_are_mined(spark):
+    # The sites and their labels are made up.
+    rows = [(f"http://shop.com/de/a/b/c/d/e/f/g/free/pills/{number}", "block") for number in range(100)]
+    rows += [(f"http://x.org/{word}/{number}", "allow") for word in ("free", "pills") for number in range(100)]
+    pages = frame(spark, list(enumerate(["http://y.net/pills/free", "http://y.net/g", "http://y.net/free"])), PAGES)
+    listed = listed_verdicts(pages, spark.createDataFrame([], RULES))
+    verdicts = filter_urls(pages, listed, mine_rules(frame(spark, rows, LABELS)))
+    assert rows_of(verdicts, "page_id", "mined_rule") == [(0, "path:free path:pills"), (1, "path:g"), (2, None)]
+
+
+@pytest.mark.parametrize("min_confidence", [0.7, 0.9, 1.0])
+def test_rules_of_long_urls_equal_brute_force(spark, min_confidence):
+    generator, paths, seen, blocked = random.Random(2), [], Counter(), Counter()
+    for _ in range(120):
+        words = generator.sample("abcdefghijklm", 9)
+        words += [word * 2 for word in words if word in "ab"]
+        is_bad = set("abc") <= set(words) or generator.random() < 0.3
+        paths += [(words, "block" if is_bad else "allow")] * generator.choice([1, 1, 3])
+        paths += [(words, "allow")] * (generator.random() < 0.1)
+    for words, verdict in paths:
+        tokens = sorted(["host:site", *(f"path:{word}" for word in words)])
+        subsets = [items for size in range(len(tokens)) for items in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        blocked.update(subsets if verdict == "block" else [])
+    expected = []
+    for items in sorted(blocked, key=len):
+        confidence = blocked[items] / seen[items]
+        if blocked[items] >= 5 and confidence >= min_confidence:
+            if not any(set(rule[0]) < set(items) for rule in expected):
+                rarest = min(items, key=lambda token: seen[token,])
+                expected.append((items, rarest, blocked[items] / len(paths), confidence))
+
+    mined = mine_rules(labelled_paths(spark, paths), min_confidence=min_confidence).collect()
+    assert expected
+    assert sorted((tuple(items), *rest) for items, *rest in mined) == sorted(expected)
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    words = "abcdefghij"
+    paths = [(words, "block")] * 5 + [(fewer, "allow") for fewer in combinations(words, 9)]
+    mined = mine_rules(labelled_paths(spark, paths)).collect()
+    assert [rule["items"] for rule in mined] == [[f"path:{word}" for word in words]]
+
+
+def test_templates_that_allowed_urls_share_are_searched_as_one_token_each(spark, staged_counts):
+    templates = [[f"{name}{index}" for index in range(20)] for name in "abc"]
+    paths = [(sum(templates, []), "block")] * 5 + [(one + other, "allow") for one, other in combinations(templates, 2)]
+    counts = staged_counts(url_filter)
+    mined = mine_rules(labelled_paths(spark, paths)).collect()
+    expected = [[f"path:{word}" for word in words] for words in product(*templates)]
+    assert sorted(rule["items"] for rule in mined) == sorted(expected)
+    assert max(counts[:-1]) < 100
+
+
 def test_empty_tables(spark):
     pages = frame(spark, [], PAGES)
     listed = listed_verdicts(pages, spark.createDataFrame([], RULES))
