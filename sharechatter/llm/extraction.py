@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Container
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,6 +36,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
 _PROSE = HEADINGS | {"p"}
+_TITLE_TAGS = HEADINGS | {"header", "hgroup"}
 
 _MAIN, _ARTICLE, _TITLE = 1, 2, 4
 _LANDMARKS = {"main": _MAIN, "article": _ARTICLE, "h1": _TITLE}
@@ -66,7 +68,7 @@ def main_text(html: str) -> str:
     page = parse(html)
     furniture = _furniture(page)
     subtrees, own = _tallies(page, furniture)
-    chosen = _with_whole_article(page, _dense_parts(page, subtrees, own), furniture)
+    chosen = _with_whole_articles(page, _dense_parts(page, subtrees, own), furniture)
     shown = [0 in chosen]
     for element in range(1, len(page.tags)):
         is_container = page.blocks[element] == element and page.tags[element] not in _PROSE
@@ -165,13 +167,35 @@ def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> list[in
     return [best[0], *(best[element] for element in dense if sums[best[element]] > 0)] if body.plain_chars else []
 
 
-def _with_whole_article(page: Page, parts: list[int], furniture: list[bool]) -> set[int]:
-    """The article in place of the dense parts, if their heart lies in one or else the chief heading does."""
+def _with_whole_articles(page: Page, parts: list[int], furniture: list[bool]) -> set[int]:
+    """The dense parts, each widened to the article that it lies in, and the article of the chief heading.
+
+    If that article tells a story below its title and yet holds no dense part, density has been misled by longer
+    text around it. Then only the articles are kept.
+    """
+    articles = _outermost(page, {"article"})
+    chosen = {articles[part] or part for part in parts}
     headings = (element for element, tag in enumerate(page.tags) if tag == "h1" and not furniture[element])
-    for start in [*parts[:1], *islice(headings, 1)]:
-        if articles := [element for element in _path_to_body(page, start) if page.tags[element] == "article"]:
-            return {articles[-1]}
-    return set(parts)
+    chief = articles[next(headings, 0)]
+    if not chief or chief in chosen:
+        return chosen
+
+    titles = _outermost(page, _TITLE_TAGS)
+    written = (element for element, _, text in page.texts if articles[element] == chief and text.strip())
+    if all(titles[element] or furniture[element] for element in written):
+        return chosen | {chief}
+    for element in range(1, len(page.tags)):
+        if page.parents[element] in chosen:
+            chosen.add(element)
+    return {articles[element] for element in chosen if articles[element]} | {chief}
+
+
+def _outermost(page: Page, tags: Container[str]) -> list[int]:
+    """For each element, the outermost one with one of these tags that is it or holds it; 0 if there is none."""
+    found = [0]
+    for element in range(1, len(page.tags)):
+        found.append(found[page.parents[element]] or (element if page.tags[element] in tags else 0))
+    return found
 
 
 def _path_to_body(page: Page, element: int) -> list[int]:

@@ -53,6 +53,31 @@ def test_a_short_article_prevails_over_long_anonymous_text_beside_it():
     assert main_text(f"<div>{FIRST}</div>{article}</article><div><p>{SECOND}<p>{SECOND}</div>") == "Title\nShort"
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>", "<main>{}</main>"])
+def test_a_story_split_over_sibling_articles_is_kept_whole(wrapper):
+    story = f"<article><h1>Title</h1><p>{FIRST}<p>{FIRST}</article><article><h2>Noon</h2><p>{SECOND}</article>"
+    assert main_text(f"<ul>{LINKS}</ul>{wrapper.format(story)}") == f"Title\n{FIRST}\n{FIRST}\nNoon\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    ("title", "lines"),
+    [("<h1><b>Title</b></h1> ", "Title"), ("<header><h1>Title</h1>Monday</header>", "Title\nMonday")],
+)
+def test_an_article_with_only_a_title_keeps_the_story_beside_it(title, lines):
+    page = f"<ul>{LINKS}</ul><article>{title}</article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"{lines}\n{FIRST}\n{SECOND}"
+
+
+def test_a_dense_part_beside_a_dense_article_stays():
+    page = f"<ul>{LINKS}</ul><article><h1>Title</h1><p>{FIRST}<p>{FIRST}</article><div><p>{SECOND}</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{FIRST}\n{SECOND}"
+
+
+def test_a_short_article_does_not_displace_a_dense_one():
+    page = f"<article><h1>Title</h1><p>Short</article><article><p>{FIRST}<p>{SECOND}</article>"
+    assert main_text(page) == f"Title\nShort\n{FIRST}\n{SECOND}"
+
+
 def test_references_white_space_and_missing_end_tags():
     page = "<article><h1>A &amp; B</h1><P><b>1 &lt; 2\n  &#233;&#x20AC; &amp;amp; &am<br>"
     page += "<p>x < y<ul><li>one<li>t<i>w</i>o"
