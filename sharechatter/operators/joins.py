@@ -7,6 +7,7 @@ rows are hashed into tiles, and its rows on the other side are copied to each ti
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -14,8 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few ids and a short term, up to this many, fit in well under 200 MB.
+# Up to this many rows of a few numbers, with up to this many bytes of texts and lists, fit in well under 200 MB.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 ROWS_PER_LOOKUP_TILE = 100_000
 ROWS_PER_PAIRING_TILE = 1_000
@@ -24,10 +26,14 @@ ROWS_PER_PAIRING_TILE = 1_000
 MAX_HOT_KEYS = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size: for a plain scan, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate of the size is under ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_few(row_count: int) -> bool:
@@ -35,6 +41,16 @@ def is_few(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def may_broadcast(table: DataFrame, row_count: int) -> bool:
+    """Whether a table of at most this many rows is small in bytes too. Texts and lists are measured to find out."""
+    if not is_few(row_count):
+        return False
+    varying = [F.col(f"`{name}`") for name, kind in table.dtypes if re.search("string|binary|array<|map<", kind)]
+    if not varying or is_small(table):
+        return True
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct(*varying))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -47,12 +63,12 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``table`` with one row per key.
 
-    The table is broadcast if its counted ``table_rows`` are few or Spark finds it small. Otherwise hot keys
-    are counted in ``census``, any cheaper source of the same keys, or else in ``rows``. They are salted by
-    a hash of the ``spread_by`` columns, by default all.
+    The table is broadcast if its counted ``table_rows`` are few and light, or if Spark finds it small. Otherwise
+    hot keys are counted in ``census``, any cheaper source of the same keys, or else in ``rows``. They are salted
+    by a hash of the ``spread_by`` columns, by default all.
     """
     census = rows if census is None else census
-    if table_rows is not None and is_few(table_rows):
+    if table_rows is not None and may_broadcast(table, table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     if is_small(table) or is_small(census.select(*keys)):
         return rows.join(table, list(keys), how)
