@@ -37,8 +37,8 @@ class Table:
     """A table whose every write is all-or-nothing.
 
     A write with a ``label`` happens once: repeating it returns the rows written the first time.
-    One job may insert while another updates, but :meth:`replace` and :meth:`compact` need the table
-    to themselves. A write that breaks this rule fails and leaves the table as it was.
+    One job at a time may insert, while one other updates; :meth:`replace` and :meth:`compact` need the
+    table to themselves. Nothing enforces this: two inserters can both find a key absent and double it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
