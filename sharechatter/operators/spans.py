@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.times import MICROS_PER_SECOND
 from sharechatter.operators.joins import is_few, is_small
+from sharechatter.scratch import Staged, stage
 
 
 class Span:
@@ -31,6 +32,14 @@ class Span:
             span._measure = lambda name=column: measure_all()[name]
         return list(spans.values())
 
+    @classmethod
+    def staged(cls, batch: DataFrame, column: str, **metrics: Column) -> tuple[Staged, Span]:
+        """Stage a batch, and measure the span of one of its columns in the same pass."""
+        staged = stage(batch, extent=cls(batch, column)._extent(column), **metrics)
+        span = cls(staged.rows, column)
+        span._measure = lambda: staged.metrics["extent"]
+        return staged, span
+
     def holds(self, column: str) -> Column:
         """A filter that Parquet can answer from its statistics, skipping files outside the span."""
         return self.overlaps(column, column)
