@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.functions.scores import is_usable
+from sharechatter.functions.text import is_retweet
 from sharechatter.jobs.collection import add_posts
-from sharechatter.operators.posts import filter_language
 from sharechatter.operators.ranking import first_per_key
 from sharechatter.operators.search import first_originals, match_terms
 from sharechatter.operators.spans import Span
@@ -34,10 +34,7 @@ def quarantine_damaged(store: Store, parsed_lines: DataFrame) -> DataFrame:
     The returned rows are staged, so that the JSON is parsed only once.
     """
     lines = stage(parsed_lines).rows
-    damaged = lines.where(F.col("status").isin(*DAMAGED)).groupBy("file_name", "bad_line", "status")
-    quarantine = store.table(DAMAGED_LINES)
-    written = quarantine.append(quarantine.absent(damaged.agg(F.count("*").alias("occurrences"))))
-    log.info("Quarantined %d different damaged lines.", written.count)
+    _record_damaged(store, lines)
     return lines
 
 
@@ -50,10 +47,15 @@ def backfill(store: Store, parsed_lines: DataFrame, terms: DataFrame, lang: str
     """Store every archived original post that matches a term and is new; its first such line counts.
 
     Returns the added posts with the ``file_name`` each came from. Loading the same lines again adds nothing.
+    The archive is parsed once, and only its matching originals and damaged lines are written down on the way.
     """
-    payloads = filter_language(quarantine_damaged(store, parsed_lines).where("status = 'ok'"), lang)
-    posts = first_originals(match_terms(payloads, terms), ["line_id"], keep=["file_name"])
-    new_posts = stage(store.posts.absent(posts, Span(payloads, "id"))).rows
+    matches = match_terms(parsed_lines, terms, keep_unmatched=True)
+    is_wanted = F.isnotnull("term") & ~is_retweet("text") & (F.lit(True) if lang is None else F.col("lang") == lang)
+    is_damaged = F.col("status").isin(*DAMAGED)
+    lines, ids = Span.staged(matches.where(is_wanted | is_damaged), "id")
+    _record_damaged(store, lines.rows)
+    posts = first_originals(lines.rows.where(~is_damaged), ["line_id"], keep=["file_name"])
+    new_posts = stage(store.posts.absent(posts, ids)).rows
     add_posts(store, new_posts)
     return new_posts
 
@@ -68,3 +70,10 @@ def archived_responses(store: Store, parsed_lines: DataFrame) -> DataFrame:
     usable = quarantine_damaged(store, parsed_lines).where(is_usable())
     first = first_per_key(usable, call, ["line_id"])
     return first.withColumn("response_id", F.xxhash64(*call)).select(*SCORE_RESPONSE)
+
+
+def _record_damaged(store: Store, lines: DataFrame) -> None:
+    damaged = lines.where(F.col("status").isin(*DAMAGED)).groupBy("file_name", "bad_line", "status")
+    quarantine = store.table(DAMAGED_LINES)
+    written = quarantine.append(quarantine.absent(damaged.agg(F.count("*").alias("occurrences"))))
+    log.info("Quarantined %d different damaged lines.", written.count)

@@ -24,18 +24,22 @@ _TERM_KINDS = {
 }
 
 
-def match_terms(payloads: DataFrame, terms: DataFrame, kinds: Sequence[str] = ("cashtags",)) -> DataFrame:
+def match_terms(
+    payloads: DataFrame, terms: DataFrame, kinds: Sequence[str] = ("cashtags",), keep_unmatched: bool = False
+) -> DataFrame:
     """One row per payload and term that equals one of its tags, ignoring case.
 
     Adds ``term``, ``term_pos`` and ``term_key``, the term in upper case. A term that is listed again
-    finds the same posts again, so only its first listing is matched.
+    finds the same posts again, so only its first listing is matched. With ``keep_unmatched``, every other tag
+    and every payload without tags also gives one row, whose ``term`` is null.
     """
     first_listings = terms.groupBy(F.upper("term").alias("term_key")).agg(
         F.min("term_pos").alias("term_pos"), F.min_by("term", "term_pos").alias("term")
     )
     term_keys = F.concat(*(_term_keys(kind) for kind in kinds))
-    tagged = payloads.withColumn("term_key", F.explode(term_keys))
-    return join_dimension(tagged, first_listings, ["term_key"], spread_by=["id"])
+    explode, how = (F.explode_outer, "left") if keep_unmatched else (F.explode, "inner")
+    tagged = payloads.withColumn("term_key", explode(term_keys))
+    return join_dimension(tagged, first_listings, ["term_key"], how, spread_by=["id"])
 
 
 def distinct_hits(matches: DataFrame, per: Sequence[str] = ()) -> DataFrame:

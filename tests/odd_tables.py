@@ -37,6 +37,13 @@ CLOCK_TIMES = [
 ]
 SCORES = [0.0, 0.1, 0.3, 0.5, 0.79, 0.8, 0.9, 1.0, 1.0, 2.5, 5.0, -0.1, float("nan"), float("inf"), None]
 ERRORS = [None] * 8 + ["", "Not Authorized ", "not authorized", "timed out"]
+MOODS = ["Strong BUY!", "sell,sell #weak", "$buy @sell http://buy buyer", "buy\u00a0$sell", "solid-ish\x0bshaky ébuy"]
+QUOTES = ["a", "ab", "abc", "abcd", "abcde: f", "ab…", "🚀ab", "Ab", ""]
+MISTYPED = [
+    *({"text": 5}, {"truncated": "true"}, {"truncated": 1}, {"favorite_count": 1.0}, {"favorite_count": 2**63}),
+    *({"user": []}, {"user": {"id": 1, "utc_offset": 2**31}}, {"entities": "none"}, {"entities": {"urls": {}}}),
+    *({"entities": {"symbols": ["AAA"]}}, {"entities": {"user_mentions": [None, {"id": "7"}]}}),
+]
 USERS = [-5, 0, *range(1, 14), *range(BIG_ID, BIG_ID + 25)]
 
 
@@ -166,6 +173,20 @@ class OddValues(Random):
     def result(self, attempt_id: int) -> dict:
         return {**self.payload(), "attempt_id": attempt_id, "id": self.maybe(BIG_ID + self.randrange(295, 325))}
 
+    def quoting(self, number: int) -> dict:
+        """One of a few authors' posts, or a retweet of one. Their texts begin with each other."""
+        quote, ending = self.choice(QUOTES), self.choice(["", "…"])
+        return {
+            "arrival_id": 3 * number - 49,
+            "round_no": 5,
+            "fetched_at": at(0),
+            "id": number - 50,
+            "text": self.choice([quote, f"RT @bo: {quote}{ending}", f"rt @bo: {quote}{ending}", f"RT @bo:{quote}"]),
+            "created_at": wire_time(self.randrange(5)),
+            "user": {"id": self.choice(USERS[:4])},
+            "entities": {"user_mentions": self.some([{"id": user_id} for user_id in USERS[:3]])},
+        }
+
     def delivered(self, key: str, rows: list[dict]) -> list[dict]:
         """Number the rows, repeat some, and shuffle."""
         numbered = [{key: 3 * number - 50, **row} for number, row in enumerate(rows)]
@@ -195,7 +216,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     for imitator, skipped in enumerate([0, 0, 2], 900):
         copied = imitated[skipped:]
         stored += [post | {"tweet_id": post["tweet_id"] + imitator**2, "user_id": imitator} for post in copied]
-    return {
+    tables = {
         "listing": [odd.security(row) for row in odd.sample(range(40), 40)],
         "listing_history": [{"edition": edition, **odd.security(row)} for edition in editions for row in range(14)],
         "raw_posts": odd.delivered("arrival_id", fetched),
@@ -210,6 +231,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "legacy_accounts": [odd.legacy_account(user_id) for user_id in [*USERS[3:], *range(100, 140)]],
         "daily_prices": 2 * [odd.price(code, day) for code in ("AAA", "BBB", "ÉCU", "X") for day in range(-70, 101)],
     }
+    errors = ["rate limit exceeded"] * 3 + ["user not found", "Rate limit exceeded"]
+    refused = [odd.answer() | {"response_id": 3 * call - 49, "error": odd.choice(errors)} for call in range(90)]
+    limited = [odd.attempt() | {"attempt_id": 3 * call - 49, "error": "api: rate limited"} for call in range(-9, 400)]
+    tables["score_responses"] += refused + refused[:20]
+    tables["search_attempts"] += limited[::2] + limited[::10]
+    tables["raw_posts"] += map(odd.quoting, range(150))
+    tables["stored_posts"] += (odd.post(-place) | {"tweet_text_short": odd.choice(MOODS)} for place in range(1, 40))
+    tables["post_lines"] += (
+        {"line_id": 700 * place, "file_name": "a b", "line": json.dumps({"id": place, "user": {"id": 1}} | wrong)}
+        for place, wrong in enumerate(MISTYPED, 1)
+    )
+    return tables
 
 
 def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:

@@ -8,6 +8,7 @@ from sharechatter.jobs.scoring import score_accounts
 from sharechatter.session import settings
 from sharechatter.sources import json_lines
 from tests.builders import BIG_ID, accounts, frame, payload, success, terms
+from tests.odd_tables import MISTYPED
 from tests.support import rows_of, values_of
 
 
@@ -50,6 +51,26 @@ def test_a_value_of_the_wrong_type_spoils_no_other_field(spark):
     ]
 
 
+def test_the_strict_check_finds_a_wrong_type_at_any_depth(spark):
+    sound = [{}, {"more": [1, "x"]}, {"text": None, "entities": {"urls": [None, {}]}}, {"created_at": "unreadable"}]
+    texts = [json.dumps({"id": 1, "user": {"id": -(2**63)}} | fields) for fields in [*sound, *MISTYPED]]
+    lines = parsed(json_lines.check_post_lines, *texts, "", '{"id": "1"}', '{"id": 1}')
+    expected = ["ok"] * len(sound) + ["mistyped"] * len(MISTYPED) + ["malformed", "mistyped", "incomplete"]
+    assert rows_of(lines, "line_id", "status") == list(enumerate(expected))
+
+
+def test_of_a_key_that_stands_twice_the_last_value_counts(spark):
+    lines = parsed(json_lines.check_post_lines, '{"id": "x", "user": {"id": 2}, "id": 3}')
+    assert rows_of(lines, "status", "id") == [("ok", 3)]
+
+
+def test_a_line_is_parsed_once_however_its_fields_are_used(spark):
+    lines = spark.range(3).selectExpr("concat('{\"id\":', id, '}') AS line")
+    filtered = json_lines.check_post_lines(lines).where("status = 'ok' AND lang = 'en' AND user.id > id")
+    plan = filtered._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("parseJson"), plan.count("from_json")) == (1, 0)
+
+
 def test_an_unreadable_score_keeps_its_neighbours(spark):
     answer = success(5, requested_at="2022-06-27T00:00:00Z")
     answer["result"]["cap"]["english"] = "n/a"
