@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import count
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sharechatter import schemas
 from sharechatter.functions.scores import is_usable
 from sharechatter.operators import accounts as registry
 from sharechatter.operators.accounts import SCAN_BUDGET
-from sharechatter.operators.calls import Scorer, score_with
+from sharechatter.operators.calls import SCORED, Scorer, score_with
 from sharechatter.operators.counts import scan_coverage
 from sharechatter.operators.ranking import split_in_order
 from sharechatter.operators.spans import Span
@@ -33,12 +34,15 @@ SCAN_OUTCOMES = TableSpec(
     {"user_id": "bigint", "run_no": "int", "response_id": "bigint", "error": "string", **schemas.ANSWER},
     ("user_id",),
 )
-SCORE_RESPONSES = TableSpec("score_responses", schemas.SCORE_RESPONSE, ("response_id",))
+SCORE_RESPONSES = TableSpec("score_responses", SCORED, ("response_id",))
 
 
 @dataclass(frozen=True)
 class ScanReport:
-    """What one scoring run did: accounts ``attempted`` and ``settled``, then ``scanned`` out of ``total``."""
+    """What one scoring run did: accounts ``attempted`` and ``settled``, then ``scanned`` out of ``total``.
+
+    A live run also counts its ``calls``, and among them the ``refusals`` by a rate limit.
+    """
 
     run_no: int
     budget: int | None
@@ -46,6 +50,16 @@ class ScanReport:
     settled: int
     scanned: int
     total: int
+    calls: int = 0
+    refusals: int = 0
+
+
+class Requested(NamedTuple):
+    """All saved ``responses`` after some more ``calls``, of which ``refusals`` met a rate limit."""
+
+    responses: DataFrame
+    calls: int
+    refusals: int
 
 
 def score_accounts(
@@ -64,20 +78,29 @@ def score_accounts_live(
     scorer: Scorer,
     budget: int | None = SCAN_BUDGET,
     seed: int | None = None,
-    max_concurrency: int | None = None,
-    calls_per_save: int = CALLS_PER_SAVE,
+    calls_per_save: int | None = CALLS_PER_SAVE,
+    prepare: Callable[[DataFrame], DataFrame] = lambda ids: ids,
+    **options: Any,
 ) -> ScanReport:
     """Like :func:`score_accounts`, but get the responses by calling ``scorer(user_id)``.
 
-    A run can take hours, so answers are saved after about ``calls_per_save`` calls; a stop loses no more.
+    ``options`` are those of :func:`~sharechatter.operators.calls.score_with`, such as a ``quota`` for all calls
+    together. A rate limit is waited out and suspends nobody. ``prepare`` may add columns to the drawn ids, for a
+    scorer with other ``arguments``.
+
+    A run can take hours, so answers are saved after about ``calls_per_save`` accounts; a stop loses no more.
+    ``None`` saves once.
     """
+    portions: list[Requested] = []
 
     def ask(draw: Written) -> DataFrame:
-        for ids in split_in_order(draw.rows, "user_id", math.ceil(draw.count / calls_per_save)):
-            request_scores(store, ids, scorer, max_concurrency=max_concurrency)
-        return store.table(SCORE_RESPONSES).read()
+        saves = math.ceil(draw.count / calls_per_save) if calls_per_save else 1
+        for ids in split_in_order(draw.rows.select("user_id"), "user_id", saves):
+            portions.append(request_scores(store, prepare(ids), scorer, **options))
+        return portions[-1].responses
 
-    return _run(store, ask, budget, seed)
+    report = _run(store, ask, budget, seed)
+    return replace(report, calls=sum(part.calls for part in portions), refusals=sum(part.refusals for part in portions))
 
 
 def work_off_backlog(
@@ -96,14 +119,8 @@ def work_off_backlog(
     return [score_accounts(store, responses, budget, seed=run_no) for run_no in range(_next_run(store), runs + 1)]
 
 
-def request_scores(
-    store: Store,
-    requests: DataFrame,
-    scorer: Scorer,
-    arguments: Sequence[str] = ("user_id",),
-    max_concurrency: int | None = None,
-) -> DataFrame:
-    """Call the scorer for the requested accounts and return all saved ``score_responses``.
+def request_scores(store: Store, requests: DataFrame, scorer: Scorer, **options: Any) -> Requested:
+    """Call the scorer for the requested accounts and save what it answers in ``score_responses``.
 
     Calls cost money, so none is made for an account that is unknown, finished or already has a usable answer.
     One whose answers were all empty is asked again.
@@ -113,9 +130,11 @@ def request_scores(
     pending = registry.skip_scanned(requests, store.accounts.read_within(Span(requests, "user_id")))
     due = pending.join(answered.where(is_usable()), "user_id", "left_anti")
     next_id = answered.selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]
-    responses = score_with(due, scorer, arguments=arguments, max_concurrency=max_concurrency, first_response_id=next_id)
-    log.info("Made %d scoring calls.", saved.append(responses).count)
-    return saved.read()
+    responses, refused = score_with(due, scorer, first_response_id=next_id, **options), Observation()
+    answers = saved.append(responses.observe(refused, F.expr("coalesce(sum(refusals), 0) AS refusals"))).count
+    refusals = refused.get["refusals"] if answers else 0
+    log.info("Made %d scoring calls, of which a rate limit refused %d.", answers + refusals, refusals)
+    return Requested(saved.read(), answers + refusals, refusals)
 
 
 def settle(store: Store, answers: DataFrame, ids: Span, label: str, run_no: int | None = None) -> Written:

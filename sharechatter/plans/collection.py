@@ -58,7 +58,7 @@ def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the live collector adds when its fetcher answers from the log of an earlier run."""
     listing, attempts, results = read_tables(spark, data_dir, "listing", "search_attempts", "search_results")
     store, searches = working_store(spark, data_dir), recorded_searches(cashtag_terms(listing), attempts, results)
-    report = collect_live(store, searches, recorded_fetcher, "replay", arguments=["attempts"], delay=0)
+    report = collect_live(store, searches, recorded_fetcher, "replay", arguments=["attempts", "answer"], delay=0)
     search = ["round_no", "search_id", "search_term"]
     return report.new_posts.select("tweet_id", *search, "user_id", "tweet_text_short", "created_at", "favorite_count")
 

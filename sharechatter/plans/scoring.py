@@ -55,8 +55,8 @@ def score_with_function(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_store(spark, data_dir)
     pending = accounts.pending_accounts(store.accounts.read()).select("user_id")
     requests = with_recorded_response(pending, read_table(spark, data_dir, "score_responses"))
-    answers = accounts.flatten_responses(scoring.request_scores(store, requests, recorded_scorer, ["recorded"]))
-    return answers.selectExpr(
+    saved = scoring.request_scores(store, requests, recorded_scorer, arguments=["recorded"])
+    return accounts.flatten_responses(saved.responses).selectExpr(
         "user_id", "date_updated_iso AS called_at", "error", "id_str", "cap_english", "cap_universal", "raw_eng_overall"
     )
 

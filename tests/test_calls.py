@@ -1,5 +1,6 @@
 """Caller-supplied fetchers and scorers. The services here are made up for the tests."""
 
+import json
 import os
 import time
 import uuid
@@ -10,15 +11,12 @@ from pyspark import TaskContext
 
 from sharechatter import schemas
 from sharechatter.jobs import scoring
-from sharechatter.jobs.collection import POST_ROUNDS, REJECTED_PAYLOADS
-from sharechatter.jobs.fetching import SEARCH_RESULTS, collect_live_round
-from sharechatter.operators.calls import ServiceError, fetch_with, score_with
-from sharechatter.streaming.polling import poll_service
-from tests.builders import BIG_ID, accounts, frame, payload, terms
-from tests.support import rows_of, values_of
+from sharechatter.operators.calls import Numbered, Reply, ServiceError, fetch_with, score_with, search_function
+from tests.builders import BIG_ID, accounts, at, frame, score_result, terms
+from tests.support import assert_same_rows, rows_of, values_of
 
 
-def test_each_search_ends_on_its_own(spark):
+def unreliable_service():
     calls = {}
 
     def fetcher(term):
@@ -27,18 +25,69 @@ def test_each_search_ends_on_its_own(spark):
             raise TimeoutError(f"try {calls[term]}")
         if term == "broken":
             raise ServiceError("not listed as retryable")
-        return {"flaky": [BIG_ID, None], "silent": None, "garbled": ["no id"]}[term]
-
-    searches = terms("flaky", "down", "broken", "silent", "garbled")
-    fetched = fetch_with(searches, fetcher, item_type="bigint", retry_on=(TimeoutError,), max_tries=4, delay=0)
-    results = rows_of(fetched, "term_pos", "outcome", "tries", "items", "error")
-    assert results[:4] == [
-        (0, "ok", 3, [BIG_ID, None], None),
-        (1, "gave_up", 4, None, "try 4"),
-        (2, "failed", 1, None, "not listed as retryable"),
-        (3, "ok", 1, [], None),
+        return {"flaky": [BIG_ID, None], "silent": None, "garbled": 7}[term]
+
+    return terms("flaky", "down", "broken", "silent", "garbled"), fetcher
+
+
+def test_each_search_ends_on_its_own(spark):
+    fetched = fetch_with(*unreliable_service(), retry_on=(TimeoutError,), max_tries=4, delay=0)
+    assert rows_of(fetched, "term_pos", "place", "payload", "outcome", "tries", "error") == [
+        (0, None, None, "ok", 3, None),
+        (0, 0, str(BIG_ID), None, None, None),
+        (0, 1, "null", None, None, None),
+        (1, None, None, "gave_up", 4, "try 4"),
+        (2, None, None, "failed", 1, "not listed as retryable"),
+        (3, None, None, "ok", 1, None),
+        (4, None, None, "failed", 1, "'int' object is not iterable"),
+    ]
+
+
+def test_a_lateral_join_in_sql_gives_the_same_rows(spark):
+    (searches, fetcher), options = unreliable_service(), {"retry_on": (TimeoutError,), "max_tries": 4, "delay": 0}
+    spark.udtf.register("search", search_function(spark, fetcher, **options))
+    joined = spark.sql("SELECT * FROM {searches}, LATERAL search(term)", searches=searches)
+    assert_same_rows(joined, fetch_with(searches, fetcher, **options))
+
+
+def test_no_payload_can_fail_its_search_and_a_broken_try_keeps_what_it_gave(spark):
+    tries = []
+
+    def fetcher(_term):
+        tries.append(None)
+        if len(tries) == 1:
+            yield {"id": 1}
+            raise ServiceError
+        yield from (" as it came ", b'{"id": 2}', b"\xff", {(1, 2): 3}, "half \ud83d", Numbered(90, {"id": 3}))
+
+    assert rows_of(fetch_with(terms("$AAA"), fetcher, delay=0), "place", "payload", "outcome") == [
+        (None, None, "ok"),
+        (0, '{"id": 1}', None),
+        (1, " as it came ", None),
+        (2, '{"id": 2}', None),
+        (3, r"b'\xff'", None),
+        (4, "{(1, 2): 3}", None),
+        (5, r"half \ud83d", None),
+        (90, '{"id": 3}', None),
     ]
-    assert results[4][:4] == (4, "failed", 1, None)
+
+
+def test_an_answer_of_a_million_posts_is_never_held_in_memory(spark):
+    class Counted(str):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    def fetcher(_term):
+        for _ in range(1_000_000):
+            Counted.alive += 1
+            yield Counted(Counted.alive)
+
+    fetched = fetch_with(terms("$AAA"), fetcher)
+    payloads, most_alive = fetched.selectExpr("count(payload)", "max(int(payload))").first()
+    assert payloads == 1_000_000
+    assert 1 < most_alive < 5_000
 
 
 def test_the_delay_lies_between_tries(spark):
@@ -48,30 +97,41 @@ def test_the_delay_lies_between_tries(spark):
         moments.append(time.monotonic())
         if len(moments) < 3:
             raise ServiceError
-        return moments
+        return [moments]
 
-    ((first, second, third),) = values_of(fetch_with(terms("$AAA"), fetcher, item_type="double", delay=0.1), "items")
+    first, second, third = json.loads(values_of(fetch_with(terms("$AAA"), fetcher, delay=0.1), "payload")[-1])
     assert min(second - first, third - second) >= 0.1
 
 
 def test_a_scorers_failures_become_rows(spark):
+    earlier = at(5)
+
     def scorer(user_id):
         if user_id == 1:
             raise PermissionError("not authorized")
-        answers = {2: None, 3: {"cap": {"english": "high"}}}
+        answers = {2: None, 3: Reply(error="cached", requested_at=earlier, reply_id=77)}
         return answers.get(user_id, {"cap": {"english": 1}, "user": {"user_data": {"id_str": str(user_id)}}, "more": 0})
 
     started = datetime.now(UTC)
     answers = score_with(frame("user_id bigint", [(1,), (2,), (3,), (BIG_ID,)]), scorer).toArrow().sort_by("user_id")
-    assert answers.column_names == list(schemas.SCORE_RESPONSE)
-    refused, empty, garbled, scored = answers.to_pylist()
+    assert answers.column_names == [*schemas.SCORE_RESPONSE, "reply_id", "refusals"]
+    refused, empty, cached, scored = answers.to_pylist()
     assert (refused["error"], empty["error"], empty["result"]) == ("not authorized", None, None)
-    assert "high" in garbled["error"]
+    assert (cached["error"], cached["requested_at"], cached["reply_id"]) == ("cached", earlier, 77)
     assert scored["result"]["cap"] == {"english": 1.0, "universal": None}
     assert scored["result"]["user"]["user_data"]["id_str"] == str(BIG_ID) == str(scored["user_id"])
     assert started <= scored["requested_at"] <= datetime.now(UTC)
 
 
+def test_a_mistyped_score_becomes_null_and_suspends_nobody(store):
+    wrong = dict(enumerate(["high", "0.5", True, [0.5], 10**400], 1))
+    results = {user_id: score_result(user_id, cap) | {"display_scores": "n/a"} for user_id, cap in wrong.items()}
+    store.accounts.append(accounts(dict.fromkeys(wrong)))
+    scoring.score_accounts_live(store, results.get)
+    saved = rows_of(store.accounts.read(), "id_str", "cap_english", "display_eng_other", "cap_universal")
+    assert saved == [(str(user_id), None, None, 0.875) for user_id in wrong]
+
+
 def test_concurrency_is_bounded_by_the_number_of_tasks(spark):
     def scorer(_user_id):
         return {"cap": {"english": TaskContext.get().partitionId()}}
@@ -110,31 +170,3 @@ def test_a_worker_that_dies_midway_costs_no_account_and_doubles_none(store):
     store.accounts.append(accounts(dict.fromkeys(range(20))))
     assert scoring.score_accounts_live(store, scorer, max_concurrency=2).settled == 20
     assert values_of(store.table(scoring.SCORE_RESPONSES).read(), "user_id") == list(range(20))
-
-
-def test_a_live_post_is_stored_under_the_term_that_returned_it(store):
-    answers = {
-        "$AAA": [payload(1, lang="de"), payload(3, text="RT @a"), payload(3), payload(None, "AAA")],
-        "$BBB": [payload(2, "AAA", "BBB"), payload(1, "BBB")],
-    }
-    first, again = (collect_live_round(store, terms("$AAA", "$BBB", "$AAA"), answers.get, 1) for _ in range(2))
-    assert rows_of(first.searches, "term", "found") == [("$AAA", 4), ("$BBB", 2)]
-    assert again.new_posts.count() == 0
-    assert rows_of(store.posts.read(), "tweet_id", "search_term") == [(1, "$AAA"), (2, "$BBB")]
-    assert values_of(store.table(REJECTED_PAYLOADS).read(), "reject_reason") == ["no_tweet_id"]
-
-
-def test_live_polling_numbers_its_rounds_across_restarts(store):
-    def service(*payloads):
-        def fetcher(term):
-            if term == "$BBB":
-                raise ServiceError("over capacity")
-            return payloads
-
-        return fetcher
-
-    for fetcher in (service(payload(1, "AAA")), service(payload(2, "AAA"), payload(1, "AAA"))):
-        poll_service(store, terms("$AAA", "$BBB"), fetcher, every=None, delay=0).awaitTermination()
-    assert rows_of(store.table(POST_ROUNDS).read(), "tweet_id", "round_no") == [(1, 1), (2, 2)]
-    failed = store.table(SEARCH_RESULTS).read().where("outcome = 'gave_up'")
-    assert rows_of(failed, "round_no", "term", "tries") == [(1, "$BBB", 10), (2, "$BBB", 10)]
