@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if they are absent."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails rather than overwrite one."""
     system, location = locate(spark, path)

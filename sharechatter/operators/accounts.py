@@ -16,6 +16,9 @@ from sharechatter.operators.ranking import block_offsets, drop_copies, first_per
 # The most accounts that one scoring run takes on.
 SCAN_BUDGET = 50_000
 
+# The scoring service's error for an account that no longer exists.
+ACCOUNT_GONE = "user not found"
+
 _DIGEST_BLOCK_DIGITS = 3
 
 
@@ -107,6 +110,13 @@ def latest_successes(responses: DataFrame) -> DataFrame:
     return first_per_key(flatten_responses(responses.where(scores.is_success())), ["user_id"], newest_first)
 
 
+def vanished_accounts(responses: DataFrame, error: str = ACCOUNT_GONE) -> DataFrame:
+    """The ``user_id`` of every account whose most recently requested response has exactly this error."""
+    outcomes = responses.select("user_id", "requested_at", "response_id", (F.col("error") == error).alias("is_gone"))
+    latest = first_per_key(outcomes, ["user_id"], [F.desc("requested_at"), F.desc("response_id")])
+    return latest.where("is_gone").select("user_id")
+
+
 def apply_scores(accounts: DataFrame, answers: DataFrame) -> DataFrame:
     """The accounts that have an answer, with all 35 answer columns replaced together. Never inserts."""
     own_columns = [name for name in schemas.ACCOUNT if name not in schemas.ANSWER]
