@@ -19,6 +19,17 @@ def is_retweet(text: Column | str) -> Column:
     return F.coalesce(marker & letters, F.lit(False))
 
 
+def quoted_text(retweet: Column | str) -> Column:
+    """What a retweet repeats: all after the first ``: ``, without one final ellipsis; null if that is nothing."""
+    return F.nullif(F.regexp_replace(F.get(F.split(retweet, ": ", 2), 1), r"…\z", ""), F.lit(""))
+
+
+def plain_words(text: Column | str) -> Column:
+    """The lower-cased runs of letters in a text, leaving out cashtags, mentions and links."""
+    prose = F.regexp_replace(F.lower(text), r"(?<!\S)(?:[$@]|http)\S*", "")
+    return F.regexp_extract_all(prose, F.lit(r"\p{L}+"), 0)
+
+
 def source_label(source: Column) -> Column:
     """The name of the posting app, without the HTML anchor it usually comes in."""
     return F.when(source.contains("<"), F.regexp_extract(source, r"(?s)^[^>]*>(.*)<", 1)).otherwise(source)

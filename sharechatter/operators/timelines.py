@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharechatter.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, time_slice
@@ -50,6 +50,25 @@ def next_match(probes: DataFrame, marks: DataFrame, key: str, probe_time: str, m
     return completed.select(*probes.columns, F.coalesce("match", "_next").alias("match"))
 
 
+def running_sums(events: DataFrame, key: str, order: Sequence[str], **terms: Column) -> DataFrame:
+    """For each of the never-null ``terms``, add its sum over the key's events up to this one, under the term's name,
+    and over all of them, as ``total_<name>``. ``order`` must leave no ties.
+    """
+    in_block = Window.partitionBy(key, "_block")
+    so_far = {name: F.sum(term).over(in_block.orderBy(*order)) for name, term in terms.items()}
+    totals = {f"total_{name}": F.sum(term).over(in_block) for name, term in terms.items()}
+    summed = stage(_in_blocks(events, key, *order).withColumns(so_far | totals)).rows
+
+    blocks = summed.select(key, "_block", *totals).distinct()
+    whole_key = Window.partitionBy(key)
+    earlier = (F.sum(total).over(whole_key.orderBy("_block")) - F.col(total) for total in totals)
+    elsewhere = (F.sum(total).over(whole_key) - F.col(total) for total in totals)
+    missed = F.struct(*(part.alias(name) for name, part in zip([*terms, *totals], [*earlier, *elsewhere], strict=True)))
+    carried = blocks.select(key, "_block", F.when(F.count("*").over(whole_key) > 1, missed).alias("_missed")).dropna()
+    completed = {name: F.col(name) + F.coalesce(f"_missed.{name}", F.lit(0)) for name in [*terms, *totals]}
+    return _join_across_edges(summed, carried, key).withColumns(completed).select(*events.columns, *completed)
+
+
 def counts_around(instants: DataFrame, key: str, time: str, count: str, seconds: int) -> DataFrame:
     """Add the sums of ``count`` in the ``seconds`` ``before`` and ``after`` each row, for one row per instant.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharechatter.analytics import authors, coordination, network, tickers
+from sharechatter.analytics import authors, cascades, coordination, network, tickers
 from sharechatter.sources.datasets import read_table, read_tables
 
 
@@ -86,3 +86,8 @@ def mention_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post traced up its replies to the start of its conversation."""
     return network.reply_threads(read_table(spark, data_dir, "stored_posts"))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered retweet with its original and its place in that post's spread, to see if bots amplify first."""
+    return cascades.retweet_cascades(*read_tables(spark, data_dir, "raw_posts", "accounts"))

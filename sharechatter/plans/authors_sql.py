@@ -196,3 +196,26 @@ REPLY_THREAD_ROOTS = """
         FROM threads t JOIN stored_posts p ON p.in_reply_to_status_id = t.tweet_id),
     sized AS (SELECT *, count(*) OVER (PARTITION BY root_id) AS thread_posts FROM threads)
     SELECT tweet_id, root_id, depth, thread_posts, root_is_reply FROM stored_posts LEFT JOIN sized USING (tweet_id)"""
+
+RETWEET_CASCADES = f"""
+    WITH {DELIVERIES},
+    sound AS (
+        FROM (FROM deliveries WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_id) = 1)
+        WHERE user_id IS NOT NULL AND text IS NOT NULL AND written_at IS NOT NULL),
+    retweets AS (
+        SELECT id AS tweet_id, user_id, coalesce({within("cap_english", 0.8, 1)}, false) AS is_bot, written_at,
+            entities.user_mentions[1].id AS quoted_author,
+            regexp_replace(regexp_extract(text, '(?s): (.*)', 1), '…$', '') AS quote
+        FROM sound LEFT JOIN accounts USING (user_id) WHERE is_retweet),
+    traced AS (
+        SELECT r.*, o.id AS original_id, {whole_seconds("o.written_at", "r.written_at")} AS delay_seconds
+        FROM retweets r LEFT JOIN (FROM sound WHERE NOT is_retweet) o
+            ON o.user_id = quoted_author AND o.written_at <= r.written_at AND quote <> '' AND starts_with(o.text, quote)
+        QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY o.written_at DESC, o.id DESC) = 1)
+    SELECT tweet_id, user_id, is_bot, original_id, delay_seconds,
+        count(*) OVER (PARTITION BY original_id) AS cascade_size, row_number() OVER spread AS spread_rank,
+        count(*) FILTER (is_bot) OVER spread - is_bot::INT AS bots_before
+    FROM traced WHERE original_id IS NOT NULL
+    WINDOW spread AS (PARTITION BY original_id ORDER BY written_at, tweet_id)
+    UNION ALL BY NAME
+    SELECT tweet_id, user_id, is_bot FROM traced WHERE original_id IS NULL"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharechatter.analytics import listings, market, sketches, tickers, validity
+from sharechatter.analytics import listings, market, sentiment, sketches, tickers, validity
 from sharechatter.jobs.reach import summarise_reach
 from sharechatter.sources.datasets import read_table, read_tables, working_store
 
@@ -64,6 +64,11 @@ def cashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.cooccurrence(*read_tables(spark, data_dir, "listing", "stored_posts", "accounts"))
 
 
+def cashtag_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How bullish bots, people and unscored authors were about each symbol on each day."""
+    return sentiment.daily_sentiment(*read_tables(spark, data_dir, "stored_posts", "accounts"))
+
+
 def unlisted_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cashtags in use that the ticker list lacks: foreign symbols, and shares lost in cleaning."""
     return tickers.unlisted_symbols(*read_tables(spark, data_dir, "listing", "stored_posts"))

@@ -197,3 +197,22 @@ AUTHOR_TIP_TRACK_RECORD = f"""
     SELECT user_id, count(*) AS tips, count(DISTINCT ticker) AS tickers, count(gain) AS rated_tips,
         count(*) FILTER (gain > 0) AS rising_tips, avg(gain) AS mean_gain, avg(excess) AS mean_excess, cap_english
     FROM tips GROUP BY ALL"""
+
+CASHTAG_DAILY_SENTIMENT = rf"""
+    WITH {MENTIONS},
+    worded AS (
+        SELECT symbol, created_at::DATE AS post_date, author_class,
+            flatten([
+                regexp_extract_all(piece, '\pL+') FOR piece IN regexp_split_to_array(
+                    lower(coalesce(tweet_text_short, '')), '[\x20\x09-\x0D]')
+                IF NOT regexp_matches(piece, '^(\$|@|http)')]) AS words
+        FROM mentions WHERE created_at IS NOT NULL),
+    toned AS (
+        SELECT *, sign(
+            len([w FOR w IN words IF w IN ('buy', 'strong', 'solid', 'promising', 'better', 'breakout')])
+            - len([w FOR w IN words IF w IN ('sell', 'sold', 'weak', 'shaky', 'worse', 'overdone')])) AS tone
+        FROM worded)
+    SELECT symbol, post_date, author_class, count(*) AS posts, count(*) FILTER (tone = 1) AS bullish,
+        count(*) FILTER (tone = -1) AS bearish, ln((1 + bullish) / (1 + bearish)) AS bullishness,
+        stddev_pop(nullif(tone, 0)) AS disagreement
+    FROM toned GROUP BY symbol, post_date, author_class"""

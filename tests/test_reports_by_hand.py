@@ -1,7 +1,7 @@
 """The reporting queries on a few made-up rows, against results worked out by hand."""
 
 from datetime import UTC, date, datetime
-from math import nan, sqrt
+from math import log, nan, sqrt
 
 import pytest
 
@@ -335,3 +335,45 @@ def test_tip_records(run):
         (BOT, 3, 2, 2, 1, 1.0, 0.0, 0.8),
         (STRANGER, 1, 1, 1, 0, 0.0, -1.0, None),
     ]
+
+
+def test_volume_spikes(run):
+    def day(number, bots=0, humans=0, cashtag="AAA"):
+        return [post(author, cashtag, second=number * DAY) for author in [BOT] * bots + [HUMAN] * humans]
+
+    # Day 7 has exactly three times the mean of days 0 to 6, and day 8 no longer looks back to day 0.
+    posts = [*day(0, 4, 6), *day(6, 1, 3), *day(7, 2, 4), *day(8, 0, 5), *day(9, 6), *day(30, 4, 0, "BBB")]
+    assert run("ticker_volume_spikes", stored_posts=[*posts, *day(0, 9, 0, "OPT")]) == roughly(
+        ("AAA", MONDAY, 10, 0, None, 4, 0),
+        ("AAA", date(2022, 7, 4), 6, 14, 3.0, 2, 5),
+        ("AAA", date(2022, 7, 5), 5, 10, 3.5, 0, 3),
+    )
+
+
+def test_daily_sentiment(run):
+    texts = ["BUY, buy... sell", "#strong", "solid", "weak2weak buy", "$buy @buy https://buy buyer", "buy sell", None]
+    posts = [post(BOT, "aaa", "AAA", tweet_text_short=text) for text in texts]
+    posts += [post(None, "ZZZ", tweet_text_short="meh"), post(HUMAN, "AAA", second=None, tweet_text_short="buy")]
+    assert run("cashtag_daily_sentiment", stored_posts=posts) == roughly(
+        ("AAA", MONDAY, "bot", 7, 3, 1, log(2), sqrt(0.75)),
+        ("ZZZ", MONDAY, "unscored", 1, 0, 0, 0.0, None),
+    )
+
+
+def test_retweet_cascades(run):
+    def retweet(post_id, author, second, quote, of=9):
+        mention = {"user_mentions": [{"id": of}]}
+        return payload(post_id, author=author, second=second, text=f"RT @nine: {quote}", entities=mention)
+
+    originals = [(1, 0, "buy: now"), (2, 10, "buy: later"), (3, 10, "buy: never"), (4, 99, "buy: now")]
+    posts = [payload(post_id, author=9, second=second, text=text) for post_id, second, text in originals]
+    posts += [retweet(11, BOT, 20, "buy: now"), retweet(12, HUMAN, 20, "buy: no…"), retweet(13, BOT, 5, "buy")]
+    posts += [retweet(14, 9, 10, "buy…"), retweet(15, BOT, 50, "…"), retweet(16, HUMAN, 50, "buy", of=8)]
+    assert run("retweet_cascades", raw_posts=posts) == [
+        (11, BOT, True, 1, 20, 3, 2, 1),
+        (12, HUMAN, False, 1, 20, 3, 3, 2),
+        (13, BOT, True, 1, 5, 3, 1, 0),
+        (14, 9, False, 3, 0, 1, 1, 0),
+        (15, BOT, True, None, None, None, None, None),
+        (16, HUMAN, False, None, None, None, None, None),
+    ]

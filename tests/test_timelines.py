@@ -40,6 +40,16 @@ def by_key(events):
     return [(key, list(rows)) for key, rows in groupby(sorted(events), key=lambda event: event[0])]
 
 
+def test_running_sums(events):
+    expected = [
+        (row[2], place, len(rows), sum(other[2] for other in rows[:place]), sum(other[2] for other in rows))
+        for _, rows in by_key(events)
+        for place, row in enumerate(rows, 1)
+    ]
+    summed = timelines.running_sums(as_frame(events), "key", ["time", "id"], events=F.lit(1), ids=F.col("id"))
+    assert rows_of(summed, "id", "events", "total_events", "ids", "total_ids") == sorted(expected)
+
+
 def test_consecutive_gaps(events):
     expected = Counter((key, round((b[1] - a[1]) * 1e6)) for key, rows in by_key(events) for a, b in pairwise(rows))
     gaps = timelines.consecutive_gaps(as_frame(events), "key", "time").groupBy("key", "gap_micros").sum("times")
