@@ -14,6 +14,11 @@ from sharechatter.session import build_session
 
 _HELP = {
     "store": "folder of the store",
+    "warehouse": "folder of the catalog tables",
+    "database": "name of their database in the catalog",
+    "buckets": "buckets per table, fixed at creation (default: 64)",
+    "by_day": "partition the posts by day, so that purges and erasures rewrite less",
+    "ids": "ids separated by commas, or the path of text files with one id per line",
     "listing": "CSV export of the exchange's listing, with its header",
     "tickers": "ticker file (default: the one in the store)",
     "feed": "folder of delivered post payloads",
@@ -28,12 +33,15 @@ _HELP = {
     "files_per_batch": "take a long backlog in batches of this many files, oldest first",
     "budget": "accounts per run; 0 takes all pending ones",
     "seed": "makes the draw repeatable",
-    "fetcher": "module:function that takes a term and returns its payloads as dicts",
+    "fetcher": "module:function that takes a term and returns or yields its payloads, as dicts or JSON",
     "scorer": "module:function that takes a user id and returns its scores as a dict",
     "retry_on": "module:class of the client's errors that are worth another try",
     "max_tries": "calls per term before giving up on it",
     "delay": "seconds between tries",
     "concurrency": "most calls in flight at once",
+    "quota": "most calls of all tasks together, as CALLS/SECONDS",
+    "until_round": "make all unfinished rounds up to this one at once; the fetcher also gets the round number",
+    "lexicon": "CSV file with a header and the columns word and weight, for daily_sentiment",
     "max_length": "longest allowed text value; 0 switches the check off",
     "posts": "existing Parquet posts to start from; read in place",
     "accounts": "existing Parquet accounts to start from; read in place",

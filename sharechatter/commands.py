@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharechatter import schemas
+from sharechatter import files, schemas
+from sharechatter.analytics.cascades import retweet_cascades
 from sharechatter.analytics.sketches import reach_by_period
 from sharechatter.jobs import (
     all_stages,
     archives,
     collection,
     engagement,
+    erasure,
     exchange,
+    fetching,
     maintenance,
     relational,
     scoring,
     screening,
+    warehousing,
 )
 from sharechatter.jobs import tickers as ticker_jobs
 from sharechatter.jobs.reach import summarise_reach
@@ -31,8 +37,9 @@ from sharechatter.learning.score_clusters import cluster_accounts
 from sharechatter.learning.text_classifier import learn_text_classifier
 from sharechatter.learning.topics import learn_topics
 from sharechatter.operators import calls, counts
-from sharechatter.operators.accounts import SCAN_BUDGET, lookup_account
+from sharechatter.operators.accounts import SCAN_BUDGET, lookup_account, vanished_accounts
 from sharechatter.operators.posts import LEGACY_TEXT_LIMIT
+from sharechatter.operators.quota import Quota
 from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.plans.catalog import QUERIES, STUDIES
 from sharechatter.sources import jdbc, json_lines
@@ -40,14 +47,17 @@ from sharechatter.sources.feeds import read_feed, stream_feed
 from sharechatter.sources.listing_files import read_listing, read_tickers
 from sharechatter.sources.publishing import published
 from sharechatter.sources.store import Store
+from sharechatter.sources.warehouse import Layout, Warehouse
 from sharechatter.streaming import ingest as ingestion
-from sharechatter.streaming import pairing, polling, sessions, surges, windows
+from sharechatter.streaming import live, pairing, polling, sessions, surges, windows
 from sharechatter.streaming.batches import POLL_INTERVAL
 
 COMMANDS: list[Callable[..., None]] = []
 
 FileFormat = Literal["parquet", "json"]
 
+DATABASE = "sharechatter"
+
 _FEED_JOBS = {
     "payloads": ingestion.land_payloads,
     "authors": ingestion.register_authors,
@@ -137,21 +147,24 @@ def poll_live(
     max_tries: int = calls.MAX_TRIES,
     delay: float = calls.RETRY_DELAY_SECONDS,
     concurrency: int | None = None,
+    quota: str | None = None,
     continuous: bool = False,
     every: str = POLL_INTERVAL,
+    until_round: int | None = None,
 ) -> None:
-    """Search a service for all tickers with your own client, once or for ever."""
-    target = Store(spark, store)
-    polling.poll_service(
-        target,
-        _terms(target, tickers),
-        resolve_name(fetcher),
-        every if continuous else None,
-        retry_on=(resolve_name(retry_on),),
-        max_tries=max_tries,
-        delay=delay,
-        max_concurrency=concurrency,
-    ).awaitTermination()
+    """Search a service for all tickers with your own client: once, for ever, or to catch up on many rounds."""
+    if continuous and until_round is not None:
+        raise SystemExit("Choose either --continuous or --until-round.")
+    target, client = Store(spark, store), resolve_name(fetcher)
+    terms = _terms(target, tickers)
+    options = {"retry_on": (resolve_name(retry_on),), "max_tries": max_tries, "delay": delay}
+    options |= _pace(concurrency, quota)
+    if until_round is None:
+        live.poll_service(target, terms, client, every if continuous else None, **options).awaitTermination()
+    else:
+        plan = partial(fetching.searches_of_rounds, terms)
+        live.catch_up(target, plan, client, until_round, arguments=["term", "round_no"], **options)
+    _emit(target.table(live.ROUND_LEDGER).read().orderBy(F.desc("round_no")))
 
 
 @command
@@ -224,10 +237,11 @@ def score_live(
     budget: int = SCAN_BUDGET,
     seed: int | None = None,
     concurrency: int | None = None,
+    quota: str | None = None,
 ) -> None:
-    """Score a random batch of pending accounts with your own client."""
+    """Score a random batch of pending accounts with your own client, waiting out its rate limits."""
     target = Store.existing(spark, store)
-    scoring.score_accounts_live(target, resolve_name(scorer), budget or None, seed, concurrency)
+    print(scoring.score_accounts_live(target, resolve_name(scorer), budget or None, seed, **_pace(concurrency, quota)))
 
 
 @command
@@ -374,6 +388,94 @@ def migrate_database(spark: SparkSession, store: str, zone: str) -> None:
     relational.migrate(Store(spark, store), source, relational.LegacyLayout.from_settings(spark), zone)
 
 
+@command
+def warehouse_load(
+    spark: SparkSession,
+    warehouse: str,
+    store: str | None = None,
+    database: str = DATABASE,
+    buckets: int | None = None,
+    by_day: bool = False,
+) -> None:
+    """Create the catalog tables if they are absent, and add a store's posts and accounts that they lack."""
+    layout = Layout(buckets or Layout.buckets, by_day) if buckets or by_day else None
+    target = Warehouse(spark, database, warehouse, layout)
+    if store:
+        print(warehousing.load(target, *_main_tables(Store.existing(spark, store))))
+
+
+@command
+def warehouse_collect(
+    spark: SparkSession,
+    warehouse: str,
+    feed: str,
+    tickers: str,
+    database: str = DATABASE,
+    lang: str = "en",
+    file_format: FileFormat = "parquet",
+) -> None:
+    """Add every new matching post of a feed, and its author, to the catalog tables."""
+    target, terms = Warehouse(spark, database, warehouse), ticker_jobs.load_terms(spark, tickers)
+    print(warehousing.collect(target, read_feed(spark, feed, schemas.DELIVERY, file_format), terms, _language(lang)))
+
+
+@command
+def warehouse_score(
+    spark: SparkSession, warehouse: str, responses: str, database: str = DATABASE, file_format: FileFormat = "parquet"
+) -> None:
+    """Settle the pending accounts of the catalog tables from saved answers."""
+    target = Warehouse.existing(spark, database, warehouse)
+    settled = warehousing.settle_accounts(target, read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format))
+    print(f"Settled {settled} accounts.")
+    _mention_replaced(target)
+
+
+@command
+def warehouse_purge(spark: SparkSession, warehouse: str, database: str = DATABASE) -> None:
+    """Remove the retweets from the catalog tables, rewriting only the days that hold one."""
+    target = Warehouse.existing(spark, database, warehouse)
+    _emit(erasure.purge_retweets(target).where("retweets > 0").orderBy("day"))
+    _mention_replaced(target)
+
+
+@command
+def warehouse_erase(
+    spark: SparkSession, warehouse: str, responses: str, database: str = DATABASE, file_format: FileFormat = "parquet"
+) -> None:
+    """Erase the accounts that the scoring service no longer finds, with their posts and the links to them."""
+    target = Warehouse.existing(spark, database, warehouse)
+    answers = read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
+    print(erasure.erase_accounts(target, vanished_accounts(answers)))
+    _mention_replaced(target)
+
+
+@command
+def warehouse_lookup(
+    spark: SparkSession,
+    table: Literal["posts", "accounts"],
+    warehouse: str,
+    ids: str,
+    database: str = DATABASE,
+    output: str | None = None,
+) -> None:
+    """Look up one id or many in the catalog tables."""
+    if re.fullmatch(r"-?\d+(,-?\d+)*", ids):
+        requests = spark.range(1).select(F.explode(F.split(F.lit(ids), ",").cast("array<bigint>")))
+    else:
+        requests = spark.read.csv(ids, "id bigint", mode="FAILFAST")
+    look_up = warehousing.look_up_posts if table == "posts" else warehousing.look_up_accounts
+    _emit(look_up(Warehouse.existing(spark, database, warehouse), requests), output)
+
+
+@command
+def warehouse_sql(
+    spark: SparkSession, warehouse: str, statement: str, database: str = DATABASE, output: str | None = None
+) -> None:
+    """Run a Spark SQL query over the catalog tables DATABASE.posts and DATABASE.accounts."""
+    Warehouse.existing(spark, database, warehouse)
+    _emit(spark.sql(statement), output)
+
+
 @command
 def publish_study(spark: SparkSession, store: str, output: str) -> None:
     """Publish every post with its author's scores, in folders by day."""
@@ -405,6 +507,7 @@ def study(
     store: str,
     tickers: str | None = None,
     prices: str | None = None,
+    lexicon: str | None = None,
     output: str | None = None,
 ) -> None:
     """Run an analysis of the store's posts and accounts."""
@@ -415,12 +518,23 @@ def study(
         "posts": source.posts.read,
         "accounts": source.accounts.read,
     }
+    if lexicon:
+        inputs["lexicon"] = lambda: spark.read.csv(lexicon, "word string, weight double", header=True, mode="FAILFAST")
     wanted = inspect.signature(STUDIES[name]).parameters
     if "prices" in wanted and not prices:
         raise SystemExit("This study needs --prices.")
     _emit(STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted}), output)
 
 
+@command
+def cascades(
+    spark: SparkSession, store: str, feed: str, file_format: FileFormat = "parquet", output: str | None = None
+) -> None:
+    """Trace a feed's retweets to their originals, and show whether the store's known bots spread them first."""
+    deliveries = read_feed(spark, feed, schemas.DELIVERY, file_format)
+    _emit(retweet_cascades(deliveries, Store.existing(spark, store).accounts.read()), output)
+
+
 @command
 def reach(spark: SparkSession, store: str, since: str | None = None, output: str | None = None) -> None:
     """Update the daily summaries, and estimate each symbol's distinct authors by week and overall."""
@@ -462,6 +576,15 @@ def _terms(store: Store, ticker_path: str | None) -> DataFrame:
     return ticker_jobs.load_terms(store.spark, ticker_path or store.ticker_path)
 
 
+def _pace(concurrency: int | None, quota: str | None) -> dict[str, object]:
+    return {"max_concurrency": concurrency, "quota": Quota.parse(quota) if quota else None}
+
+
+def _mention_replaced(warehouse: Warehouse) -> None:
+    if files.exists(warehouse.spark, warehouse.replaced_folder):
+        print(f"The replaced files are in {warehouse.replaced_folder}. Delete that folder to be rid of their rows.")
+
+
 def _language(lang: str) -> str | None:
     return None if lang == "any" else lang
 

@@ -8,15 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from sharechatter.analytics import authors as author_studies
-from sharechatter.analytics import coordination, market, network, scores, sketches, tickers, validity
+from sharechatter.analytics import coordination, market, network, scores, sentiment, sketches, tickers, validity
 from sharechatter.analytics.collection import integrity_audit
 from sharechatter.learning.communities import ticker_communities
-from sharechatter.plans import authors, collection, exchange, models, scoring, shares, streams
+from sharechatter.plans import authors, collection, exchange, live, models, scoring, shares, streams, warehouse
 
 # Every ready-made query on a folder of input tables.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (collection, scoring, exchange, streams, shares, authors, models)
+    for module in (collection, scoring, live, warehouse, exchange, streams, shares, authors, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -33,6 +33,7 @@ STUDIES: dict[str, Callable[..., DataFrame]] = {
         tickers.cooccurrence,
         tickers.unlisted_symbols,
         tickers.human_response,
+        sentiment.daily_sentiment,
         ticker_communities,
         author_studies.activity_profiles,
         author_studies.creation_cohorts,

@@ -10,14 +10,25 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sharechatter.plans import authors_sql, collection_sql, exchange_sql, scoring_sql, shares_sql, streams_sql
+from sharechatter.plans import (
+    authors_sql,
+    collection_sql,
+    exchange_sql,
+    live_sql,
+    scoring_sql,
+    shares_sql,
+    streams_sql,
+    warehouse_sql,
+)
 from sharechatter.plans.catalog import QUERIES
 from sharechatter.sources.datasets import INPUT_TABLES, table_path
 
+_MODULES = (collection_sql, scoring_sql, live_sql, warehouse_sql, exchange_sql, streams_sql, shares_sql, authors_sql)
+
 # The statement of each query that has one, by the query's name.
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (collection_sql, scoring_sql, exchange_sql, streams_sql, shares_sql, authors_sql)
+    for module in _MODULES
     for name in QUERIES
     if hasattr(module, name.upper())
 }

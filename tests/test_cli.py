@@ -104,6 +104,31 @@ def test_loading_the_configured_database(spark, run, tmp_path):
         assert "scanned=1, total=2" in run("score-database @answers")
 
 
+def test_the_stages_on_catalog_tables(spark, run, tmp_path):
+    responses({"user_id": 11, "error": "user not found"}).write.parquet(str(tmp_path / "later"))
+    (tmp_path / "ids.txt").write_text("11\n12\n")
+    run("prepare-tickers @listing.csv @tickers")
+    run("warehouse-load @tables --buckets 2 --by-day")
+    assert "posts_added=2, accounts_added=2" in run("warehouse-collect @tables @feed @tickers")
+    assert "Settled 2" in run("warehouse-score @tables @answers")
+    assert "suspended" in run("warehouse-lookup posts @tables 1,7")
+    run("warehouse-purge @tables")
+    assert "accounts_erased=1, posts_erased=1" in run("warehouse-erase @tables @later")
+    run("warehouse-lookup accounts @tables @ids.txt --output @found")
+    assert rows_of(spark.read.parquet(str(tmp_path / "found")), "row_key", "found") == [(11, False), (12, True)]
+    assert "0.9" in run("warehouse-sql @tables", "SELECT cap_english FROM sharechatter.accounts")
+
+
+def test_the_live_commands_take_a_client_and_a_quota(spark, run, tmp_path):
+    # Built-in functions stand in for clients: one answers every search with its letters, the other always fails.
+    run("prepare-tickers @listing.csv @store/tickers")
+    assert "failed_searches" in run("poll-live @store builtins:list --quota 1000/1")
+    store = Store(spark, str(tmp_path / "store"))
+    assert "$" in values_of(store.tables()["bad_payloads"].read(), "payload")
+    store.accounts.append(accounts({5: None}))
+    assert "scanned=1, total=1, calls=1" in run("score-live @store builtins:len --quota 1000/1")
+
+
 def test_mistakes_are_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("status @stroe")

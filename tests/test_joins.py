@@ -52,6 +52,16 @@ def test_hot_keys_beyond_the_limit_are_still_joined(rows, table, monkeypatch):
     assert_same_rows(joins.lookup(crowded, table, ["key"]), crowded.join(table, "key"))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', {})", "array_repeat(7L, {})", "struct(binary(repeat('x', {})))"])
+def test_few_rows_are_broadcast_only_if_their_bytes_are_few_too(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 5_000)
+    light, heavy = (spark.range(10).selectExpr("id AS key", f"{value.format(size)} AS value") for size in (5, 600))
+    assert (joins.may_broadcast(light, 10), joins.may_broadcast(light, 11)) == (True, False)
+    plan = joins.lookup(spark.range(5).toDF("key"), heavy, ["key"], table_rows=10)._jdf.queryExecution().executedPlan()
+    assert "Broadcast" not in plan.toString()
+
+
 def test_a_repeated_lookup_shuffles_only_the_table(rows, table):
     with joins.repeated_lookup(rows, ["key"]) as join:
         joined = join(table, "left")
@@ -70,6 +80,7 @@ SIZE_DEPENDENT_QUERIES = [
     *("posts_with_bot_scores", "cashtag_cooccurrence", "mention_flows", "human_response_to_bot_posts"),
     *("link_sharing_rings", "approx_lockstep_accounts", "propagate_bot_scores", "reply_thread_roots"),
     *("collect_posts_round", "stream_ticker_windows", "stream_author_sessions", "stream_bot_surge_alerts"),
+    *("salvage_search_answers", "retweet_cascades", "cashtag_daily_sentiment", "erase_deleted_accounts"),
 ]
 
 
