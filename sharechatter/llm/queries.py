@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharechatter.llm import bpe, url_filter
+from sharechatter.llm.alignment import index_links
 from sharechatter.llm.exact_copies import exact_copy_groups
 from sharechatter.llm.extraction import extract_main_text
+from sharechatter.llm.licenses import scan_licenses
 from sharechatter.llm.mixing import Mixture, cyclic_weights, fit_mixture
 from sharechatter.llm.near_copies import near_copy_groups
 from sharechatter.llm.neighbours import nearest_neighbours
 from sharechatter.llm.quality import QualityModel, fit_quality_model
 from sharechatter.llm.repeats import remove_repeats
+from sharechatter.llm.tokenizer_pairs import TokenizerPair
 from sharechatter.llm.vocabulary import Vocabulary
 from sharechatter.llm.words import single_spaced
 from sharechatter.scratch import stage
@@ -88,6 +91,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its linked pairs are in the corpus."""
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    scored = index_links(read(spark, data_dir, "documents"), tokenizer_pair(), digest).scored_documents()
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, by an exact phrase or by nine tenths of the words of a usual notice."""
+    return scan_licenses(read(spark, data_dir, "documents"), threshold=0.9).verdicts()
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -106,7 +121,17 @@ def training_mixture(docs: DataFrame) -> Mixture:
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The lower-case vocabulary with word ends, from the given folder or the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return Vocabulary(_tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
+def tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece tokenizer, from the given folder or the one that ``TOKENIZER_DIR`` names."""
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    return TokenizerPair(*(_tokenizer_file(name, tokenizer_dir) for name in names))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _is_held_out() -> Column:
