@@ -46,8 +46,8 @@ def test_running_sums(events):
         for _, rows in by_key(events)
         for place, row in enumerate(rows, 1)
     ]
-    summed = timelines.running_sums(as_frame(events), "key", ["time", "id"], events=F.lit(1), ids=F.col("id"))
-    assert rows_of(summed, "id", "events", "total_events", "ids", "total_ids") == sorted(expected)
+    summed = timelines.running_sums(as_frame(events), "key", ["time", "id"], rows=F.lit(1), ids=F.col("id"))
+    assert rows_of(summed, "id", "rows", "total_rows", "ids", "total_ids") == sorted(expected)
 
 
 def test_consecutive_gaps(events):
