@@ -4,16 +4,17 @@ Every element gets a density: its characters per tag, lowered by its share of li
 whose children's densities add up highest is the heart of the page. The lowest density on the path from there to
 the body is the threshold that other parts must reach to count as content too.
 
-Density cannot tell a long notice or reader comment from a paragraph. So whatever the markup itself declares to be
-page furniture is counted like link text and never returned, and an ``<article>`` is not taken apart.
+Density cannot tell a long notice or reader comment from a paragraph, so tags and names that suggest page furniture
+lower an element's weight. They do not decide alone: whatever holds the heart in spite of them is a mere wrapper, and
+prose inside the story stays if its name is ambiguous. The remaining furniture then counts like link text.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Container
 from dataclasses import dataclass
+from enum import IntEnum
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,23 +24,29 @@ from pyspark.sql import DataFrame
 from sharechatter.llm.arrays import map_batches
 from sharechatter.llm.markup import BLOCKS, HEADINGS, Page, parse
 
-# Elements, and words in a class, id or role, that mark menus, notices, adverts, forms and reader comments.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+# Elements, and words in a class, id or role, that mark what is not the story, or a place around it.
+_FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg template".split())
 _ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog"
-    " footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies"
-    " share sidebar social subscribe widget".split()
+_INSERT_WORDS = _ADVERT_WORDS.union("comment comments consent cookie cookies newsletter replies subscribe".split())
+_FURNITURE_WORDS = _INSERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs complementary contentinfo dialog footer header masthead menu modal nav navbar"
+    " navigation notice pagination popup related share sidebar social widget".split()
+)
+
+# Words that say how or where an element is laid out, and nothing about its subject.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container inner item left links list main outer page posts primary right"
+    " secondary section site slot top wrap wrapper".split()
 )
 
 # A block with at least so many links, which make up at least this share of its text, is a menu.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 
 _PROSE = HEADINGS | {"p"}
-_TITLE_TAGS = HEADINGS | {"header", "hgroup"}
+_CONTAINERS = BLOCKS - _PROSE
 
-_MAIN, _ARTICLE, _TITLE = 1, 2, 4
-_LANDMARKS = {"main": _MAIN, "article": _ARTICLE, "h1": _TITLE}
+# Articles that hold this share of the dense text are the whole story, and what stands beside them is not.
+_ARTICLE_SHARE = 1 / 3
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -47,6 +54,16 @@ _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Hint(IntEnum):
+    """How strongly an element's tag or names suggest that it is furniture."""
+
+    NONE, AMBIGUOUS, LIKELY, FIRM = range(4)
+
+
+# What each hint leaves of an element's density in the search for the heart.
+_WEIGHTS = (1.0, 0.5, 0.2, 0.1)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For every row, ``page_id``, ``url`` and the main ``text`` of its whole ``html``; nothing is shuffled.
 
@@ -66,16 +83,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = parse(html)
-    furniture = _furniture(page)
+    articles = _outermost_articles(page)
+    furniture = _furniture(page, articles)
     subtrees, own = _tallies(page, furniture)
-    chosen = _with_whole_articles(page, _dense_parts(page, subtrees, own), furniture)
-    shown = [0 in chosen]
+    chosen = _story(page, _dense_parts(page, subtrees, own), articles, subtrees)
+
+    shown, in_menu = [0 in chosen], [False]
     for element in range(1, len(page.tags)):
-        is_container = page.blocks[element] == element and page.tags[element] not in _PROSE
-        inherits = shown[page.parents[element]] and not (is_container and subtrees[element].is_menu())
-        shown.append(not furniture[element] and (inherits or element in chosen))
-    kept = (text for text in page.texts if shown[text[0]])
-    lines = (" ".join("".join(map(itemgetter(2), texts)).split()) for _, texts in groupby(kept, itemgetter(1)))
+        parent, is_container = page.parents[element], page.tags[element] in _CONTAINERS
+        is_menu = in_menu[parent] or is_container and subtrees[element].is_menu()
+        shown.append(not furniture[element] and (shown[parent] or element in chosen))
+        in_menu.append(is_menu and not articles[element] and element not in chosen)
+    kept = [text for text in page.texts if shown[text[0]]]
+
+    # A list of links before the story is a menu. So is any other, if the story has no container of its own.
+    start = next((line for element, line, text in kept if not in_menu[element] and text.strip()), math.inf)
+    told = (text for text in kept if not in_menu[text[0]] or text[1] > start and 0 not in chosen)
+    lines = (" ".join("".join(map(itemgetter(2), texts)).split()) for _, texts in groupby(told, itemgetter(1)))
     return "\n".join(filter(None, lines))
 
 
@@ -141,21 +165,23 @@ def _tallies(page: Page, furniture: list[bool]) -> tuple[list[Tally], list[Tally
     return subtrees, own
 
 
-def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> list[int]:
-    """The elements that are content with all they hold, the heart first.
+def _density_sums(page: Page, densities: list[float], own: list[Tally], body: Tally) -> list[float]:
+    """A block's own text counts as one more child, so that a paragraph never outweighs the block around it."""
+    sums = [own[element].density(body) if block == element else 0.0 for element, block in enumerate(page.blocks)]
+    for element in range(1, len(page.tags)):
+        if page.blocks[element] == element:
+            sums[page.blocks[page.parents[element]]] += densities[element]
+    return sums
 
-    A block's own text counts as one more child, so that a paragraph never outweighs the block around it.
-    """
+
+def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> list[int]:
+    """The elements that are content with all they hold, the heart first."""
     body, elements = subtrees[0], range(len(page.tags))
     densities = [tally.density(body) for tally in subtrees]
-    sums = [own[element].density(body) if page.blocks[element] == element else 0.0 for element in elements]
-    best = list(elements)
-    for element in reversed(elements[1:]):
-        if page.blocks[element] == element:
-            sums[page.blocks[page.parents[element]]] += densities[element]
+    sums, best = _density_sums(page, densities, own, body), list(elements)
     for element in reversed(elements[1:]):
         parent = page.parents[element]
-        if sums[best[element]] >= sums[best[parent]]:
+        if 0 < sums[best[element]] >= sums[best[parent]]:
             best[parent] = best[element]
 
     path = _path_to_body(page, best[0])
@@ -167,34 +193,38 @@ def _dense_parts(page: Page, subtrees: list[Tally], own: list[Tally]) -> list[in
     return [best[0], *(best[element] for element in dense if sums[best[element]] > 0)] if body.plain_chars else []
 
 
-def _with_whole_articles(page: Page, parts: list[int], furniture: list[bool]) -> set[int]:
-    """The dense parts, each widened to the article that it lies in, and the article of the chief heading.
+def _story(page: Page, parts: list[int], articles: list[int], subtrees: list[Tally]) -> set[int]:
+    """The dense parts, each widened to the article that it lies in, and a headline that stands apart from them.
 
-    If that article tells a story below its title and yet holds no dense part, density has been misled by longer
-    text around it. Then only the articles are kept.
+    If articles hold the heart or a good share of the dense text, the text beside them is left out: it is mostly
+    reader comments that no name gives away.
     """
-    articles = _outermost(page, {"article"})
+    if not parts:
+        return set()
     chosen = {articles[part] or part for part in parts}
-    headings = (element for element, tag in enumerate(page.tags) if tag == "h1" and not furniture[element])
-    chief = articles[next(headings, 0)]
-    if not chief or chief in chosen:
-        return chosen
-
-    titles = _outermost(page, _TITLE_TAGS)
-    written = (element for element, _, text in page.texts if articles[element] == chief and text.strip())
-    if all(titles[element] or furniture[element] for element in written):
-        return chosen | {chief}
+    inside, dense_chars = [0 in chosen], subtrees[0].plain_chars * (0 in chosen)
     for element in range(1, len(page.tags)):
-        if page.parents[element] in chosen:
-            chosen.add(element)
-    return {articles[element] for element in chosen if articles[element]} | {chief}
-
-
-def _outermost(page: Page, tags: Container[str]) -> list[int]:
-    """For each element, the outermost one with one of these tags that is it or holds it; 0 if there is none."""
+        inside.append(inside[page.parents[element]] or element in chosen)
+        dense_chars += subtrees[element].plain_chars * (inside[element] > inside[page.parents[element]])
+    declared = {article for article in articles if article and inside[article] and subtrees[article].plain_chars}
+    declared_chars = sum(subtrees[article].plain_chars for article in declared)
+    is_declared = articles[parts[0]] in declared or declared_chars >= _ARTICLE_SHARE * dense_chars > 0
+    story = declared if is_declared else chosen
+
+    start = min(story)
+    opening = next((element for element, _, text in page.texts if element >= start and text.strip()), 0)
+    headlines = (element for element in range(start - 1, 0, -1) if page.tags[element] == "h1")
+    headline = next((element for element in headlines if subtrees[element].plain_chars), 0)
+    if not headline or page.tags[page.blocks[opening]] in HEADINGS or is_declared and not articles[headline]:
+        return story
+    return story | {articles[headline] or headline}
+
+
+def _outermost_articles(page: Page) -> list[int]:
+    """For each element, the outermost article that is it or holds it; 0 if there is none."""
     found = [0]
     for element in range(1, len(page.tags)):
-        found.append(found[page.parents[element]] or (element if page.tags[element] in tags else 0))
+        found.append(found[page.parents[element]] or (element if page.tags[element] == "article" else 0))
     return found
 
 
@@ -205,45 +235,89 @@ def _path_to_body(page: Page, element: int) -> list[int]:
     return path
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Marks the elements that their tag or attributes declare to be no content, and all inside them.
-
-    An article's header is part of it. A wrapper around the page is spared whatever it is called: it holds
-    ``<main>``, or the chief heading together with an article or most of the text.
-    """
-    chars, holds = [0] * len(page.tags), [_LANDMARKS.get(tag, 0) for tag in page.tags]
-    for element, _, text in page.texts:
-        chars[element] += len(text.strip())
+def _held(page: Page, marks: list[bool]) -> list[int]:
+    """For each element, how many marked ones it is or holds."""
+    counts = list(map(int, marks))
     for element in range(len(page.tags) - 1, 0, -1):
-        chars[page.parents[element]] += chars[element]
-        holds[page.parents[element]] |= holds[element]
-
-    marks, in_article = [False], [False]
-    for element in range(1, len(page.tags)):
-        tag, parent, held = page.tags[element], page.parents[element], holds[element]
-        in_article.append(tag == "article" or in_article[parent])
-        is_large = held & _ARTICLE or 2 * chars[element] > chars[0] and tag != "header"
-        is_spared = held & _MAIN or held & _TITLE and (is_large or in_article[element])
-        is_spared = is_spared or tag == "header" and in_article[element]
-        marks.append(marks[parent] or not is_spared and _is_declared_furniture(tag, page.attributes[element]))
+        counts[page.parents[element]] += counts[element]
+    return counts
+
+
+def _furniture(page: Page, articles: list[int]) -> list[bool]:
+    """Marks the hinted elements and all inside them, except the heart's ancestors and the story's own sections."""
+    hints = list(map(_hint, page.tags, page.attributes, articles))
+    if not any(hints):
+        return [False] * len(hints)
+    subtrees, own = _tallies(page, [False] * len(hints))
+    is_prose = [tag in _PROSE and tally.plain_chars > 0 for tag, tally in zip(page.tags, subtrees, strict=True)]
+    prose = _held(page, is_prose)
+    weights = _weights(page, hints, is_prose, prose)
+    # A hinted element adds nothing to its parent's sum, so the story that it wraps competes under its own weight.
+    densities = [0.0 if hint else tally.density(subtrees[0]) for hint, tally in zip(hints, subtrees, strict=True)]
+    sums = _density_sums(page, densities, own, subtrees[0])
+    for element in range(1, len(hints)):
+        weights[element] = min(weights[element], weights[page.parents[element]])
+    heart = max(range(len(hints)), key=lambda element: sums[element] * weights[element])
+    wrappers = set(_path_to_body(page, heart)) if sums[heart] * weights[heart] else set()
+
+    marks, in_story = [False], [heart == 0]
+    for element in range(1, len(hints)):
+        parent, tally = page.parents[element], subtrees[element]
+        in_story.append(in_story[parent] or element == (articles[heart] or heart))
+        is_section = in_story[element] and prose[element] and tally.plain_chars > tally.link_chars
+        is_spared = element in wrappers or is_section and hints[element] == _Hint.AMBIGUOUS
+        marks.append(marks[parent] or hints[element] > _Hint.NONE and not is_spared)
     return marks
 
 
-def _is_declared_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
+def _weights(page: Page, hints: list[_Hint], is_prose: list[bool], prose: list[int]) -> list[float]:
+    """The weight of each element's own hint. It is 0 where the element cannot be a wrapper around the story.
+
+    That is so if it is plainly named and holds too little, or if the page has an article with a title and a text
+    of its own, outside any firm hint, and the element neither holds nor lies in one.
+    """
+    titles = _held(page, [counts and tag in HEADINGS for tag, counts in zip(page.tags, is_prose, strict=True)])
+    landmarks = _held(page, [tag in ("article", "main") for tag in page.tags])
+    is_free, is_titled, in_titled = [True], [False], [False]
+    for element in range(1, len(hints)):
+        is_free.append(is_free[page.parents[element]] and hints[element] < _Hint.FIRM)
+        is_titled.append(page.tags[element] == "article" and is_free[element] and prose[element] > titles[element] > 0)
+        in_titled.append(in_titled[page.parents[element]] or is_titled[element])
+    titled = _held(page, is_titled)
+
+    def may_wrap(element: int, hint: _Hint) -> bool:
+        if titled[0]:
+            return titled[element] > 0 or in_titled[element] and hint == _Hint.AMBIGUOUS
+        return landmarks[element] > 0 or hint == _Hint.AMBIGUOUS or hint == _Hint.LIKELY and prose[element] > 1
+
+    return [_WEIGHTS[hint] if not hint or may_wrap(element, hint) else 0.0 for element, hint in enumerate(hints)]
+
+
+def _hint(tag: str, attributes: str, article: int) -> _Hint:
+    """An article's header is part of it. Headings are named after their words, so their names say nothing."""
+    if tag in _FURNITURE_TAGS and not (tag == "header" and article):
+        return _Hint.FIRM
+    hints = [_Hint.LIKELY if tag == "form" else _Hint.NONE]
     for name, value in _ATTRIBUTE.findall(attributes):
         match name.lower():
             case "hidden":
-                return True
+                return _Hint.FIRM
             case "style" if _INVISIBLE.search(value):
-                return True
-            # Headings are named after their words, and inline elements mostly after their looks.
-            case "class" | "id" | "role" if tag not in HEADINGS:
-                words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value)))
-                if not (_FURNITURE_WORDS if tag in BLOCKS else _ADVERT_WORDS).isdisjoint(words):
-                    return True
-    return False
+                return _Hint.FIRM
+            case "class" | "id" | "role" if tag not in HEADINGS and tag != "header":
+                hints += (_name_hint(one, tag in BLOCKS) for one in _DESCRIPTIVE_NAME.sub("", value).split())
+    return max(hints)
+
+
+def _name_hint(name: str, is_block: bool) -> _Hint:
+    """``comment-list`` is firm, ``sidebar-left`` and ``comments-open`` are likely, ``social-history`` is ambiguous.
+
+    Inline elements are mostly named after their looks, so only an advert's name counts for them.
+    """
+    words = set(map(str.lower, _NAME_WORD.findall(name)))
+    if words.isdisjoint(_FURNITURE_WORDS if is_block else _ADVERT_WORDS):
+        return _Hint.NONE
+    return _Hint(_Hint.AMBIGUOUS + (words - _LAYOUT_WORDS <= _FURNITURE_WORDS) + bool(words & _INSERT_WORDS))
 
 
 def _is_link(page: Page, element: int) -> bool:

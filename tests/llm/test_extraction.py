@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import time
 
 import pytest
@@ -17,6 +18,51 @@ FIRST = "The harbour was quiet that morning, and the boats lay still in the grey
 SECOND = "By noon the wind had turned, and every crew was out on the quay to look at the coming weather."
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World", "Sport", "Weather"))
 SOUP = "<p> </p> <a href=x> </a> <li> <td> </div> <div> <nav> <article> <br> x &#0; <".split()
+SOUP += ["<h1>", "<form>", "<main>", "<b>", "</article>", "<div id=social-life>", "<div class=ad>", "some words"]
+
+
+def made_up_block(generator, depth):
+    """A list is a ``div`` of blocks, and a pair is a paragraph's plain text and link text."""
+    if depth and generator.random() < 0.6:
+        return [made_up_block(generator, depth - 1) for _ in range(generator.randint(1, 4))]
+    return f"{generator.random()}{'x' * generator.choice([0, 0, 40, 300])}", "link" * generator.choice([0, 0, 2, 12])
+
+
+def as_html(block):
+    if isinstance(block, list):
+        return f"<div>{''.join(map(as_html, block))}</div>"
+    return f"<p>{block[0]}{block[1] and f'<a href=x>{block[1]}</a>'}</p>"
+
+
+def by_recursion(body):
+    """The paragraphs that composite text density selects, straight from its definition."""
+
+    def children(block):
+        return block if isinstance(block, list) else []
+
+    def below(block):
+        return [inner for child in children(block) for inner in below(child)] + [block]
+
+    def tally(block):
+        texts = [inner for inner in below(block) if not children(inner)]
+        links = sum(link != "" for _, link in texts)
+        plain_chars, link_chars = (sum(len(text[side]) for text in texts) for side in (0, 1))
+        return Tally(plain_chars, link_chars, tags=len(below(block)) - 1 + links, links=links)
+
+    def density(block):
+        return tally(block).density(tally(body))
+
+    def best(block):
+        return max(below(block), key=lambda inner: sum(map(density, children(inner) or [inner])))
+
+    def selected(block):
+        dense = (child for child in children(block) if density(child) >= threshold)
+        return below(best(block)) + [inner for child in dense for inner in selected(child)]
+
+    heart = best(body)
+    threshold = min(density(block) for block in below(body) if heart in below(block))
+    kept = selected(body)
+    return ["".join(block) for block in below(body) if not children(block) and block in kept]
 
 
 def test_density_follows_its_formula():
@@ -42,15 +88,56 @@ def test_furniture_goes_however_long_it_is():
     page = f"""<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style><script>x("</p><p>")</script></head>
         <body class="has-sidebar"><header><h1>Site</h1>{filler}</header><div id="cookieNotice">{filler}</div>
         <form><div class="with-sidebar"><article><header><h1>Title</h1></header>
-        <p>See <a href="/a?b>c">this</a>, <em>now</em>.<div class='ad top'>{filler}</div><ul>{LINKS}</ul>
+        <p>See <a href="/a?b>c">this</a>, <em>now</em>.<div class='ad top'>{filler}</div><ul role=menu>{LINKS}</ul>
         <!-- <p>gone</p> --><p hidden>{SECOND}<p>End.<section id=comments><article>{filler}</article></section>
         </article><aside>{filler}</aside></div></form><form>{filler}</form><footer>{filler}</footer>"""
     assert main_text(page) == "Title\nSee this, now.\nEnd."
 
 
-def test_a_short_article_prevails_over_long_anonymous_text_beside_it():
-    article = '<article class="tag-social"><h1>Title</h1><div class="has-ads">Short<span class="ad">Buy</span></div>'
-    assert main_text(f"<div>{FIRST}</div>{article}</article><div><p>{SECOND}<p>{SECOND}</div>") == "Title\nShort"
+def test_a_title_and_byline_do_not_displace_the_densest_text_beside_them():
+    article = '<article class="tag-social"><h1>Title</h1><div class="has-ads">By Al<span class="ad">Buy</span></div>'
+    assert main_text(f"{article}</article><div><p>{FIRST}<p>{SECOND}</div>") == f"Title\nBy Al\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form>",
+        "<div class='widget Blog'>",
+        "<h1>Site</h1><div class='content-sidebar-wrap'>",
+        f"<nav>{LINKS}</nav><p>Since 1901</p><form><div id=main-header-wrap><div class='post comments-open'>",
+    ],
+)
+def test_no_name_vetoes_a_wrapper_of_the_densest_text(wrapper, container):
+    page = f"{wrapper}<{container}><h2>Title</h2><p>{FIRST}<p>{SECOND}</{container}><div class=sidebar><p>{SECOND}"
+    # An unnamed line may pass the threshold beside a story that no article marks off.
+    assert main_text(page).removeprefix("Since 1901\n" * (container == "div")) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_storys_own_sections_and_lists_of_links_stay(container):
+    section = f"<section id='social-history'><h2>Past</h2><p>{SECOND}</section>"
+    related = f"<div class='related-stories'><h2>More</h2><ul>{LINKS}</ul></div>"
+    page = f"<ul>{LINKS}</ul><{container}><p>{FIRST}<p>{FIRST}{section}<ul>{LINKS}</ul>{related}</{container}>"
+    assert main_text(page) == f"{FIRST}\n{FIRST}\nPast\n{SECOND}\nHome\nWorld\nSport\nWeather"
+
+
+def test_menus_around_a_story_without_a_container_go():
+    assert main_text(f"<ul>{LINKS}</ul><p>{FIRST}<p>{SECOND}<ul>{LINKS}</ul>") == f"{FIRST}\n{SECOND}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    page = f"<div class=ad>{FIRST}</div><article></article><form><p>{FIRST}</form><footer><p>{FIRST}<p>{SECOND}"
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_pages_without_telling_tags_equal_plain_recursive_density(seed):
+    generator = random.Random(seed)
+    for _ in range(60):
+        body = [made_up_block(generator, 3) for _ in range(generator.randint(2, 4))]
+        assert main_text("".join(map(as_html, body))) == "\n".join(by_recursion(body))
 
 
 @pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>", "<main>{}</main>"])
@@ -68,9 +155,10 @@ def test_an_article_with_only_a_title_keeps_the_story_beside_it(title, lines):
     assert main_text(page) == f"{lines}\n{FIRST}\n{SECOND}"
 
 
-def test_a_dense_part_beside_a_dense_article_stays():
-    page = f"<ul>{LINKS}</ul><article><h1>Title</h1><p>{FIRST}<p>{FIRST}</article><div><p>{SECOND}</div>"
-    assert main_text(page) == f"Title\n{FIRST}\n{FIRST}\n{SECOND}"
+@pytest.mark.parametrize("comments", [f"<p>{SECOND}", f"<p>{SECOND}" * 3, f"<div><b>Al</b><p>{SECOND}</div>" * 3])
+def test_unnamed_comments_behind_an_article_go(comments):
+    page = f"<ul>{LINKS}</ul><article><h1>Title</h1><p>{FIRST}<p>{FIRST}</article><div>{comments}</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{FIRST}"
 
 
 def test_a_short_article_does_not_displace_a_dense_one():
