@@ -1,22 +1,27 @@
 """Approximate nearest neighbours from forests of random-projection trees, with exact reranking.
 
-Vectors are hashed into shards of bounded size, however they cluster or repeat, and every shard gets its own
-forest. The queries visit each shard in blocks. There a query searches all trees through one priority queue, the
-vectors in the leaves that it reaches are measured exactly, and Spark merges the shards' best. Since a shard is the
-same size in any corpus, recall does not fall as the corpus grows.
+Vectors are hashed into shards of bounded size, however they cluster or repeat. Each is shuffled once, and every
+shard's forest is built once; then all queries stream through it in blocks. A query searches all trees through one
+priority queue, the vectors in the leaves that it reaches are measured exactly, and Spark merges the shards' best.
+
+How many leaves it takes depends on the data, so each shard finds out: it answers its first queries exactly too,
+and reads more leaves until the forest recalls enough of those answers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, chain, groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharechatter.llm.arrays import from_lists, ranges, row_of
+from sharechatter.llm.arrays import differs_from_previous, from_lists, ranges, row_of
 from sharechatter.operators.ranking import top_per_key
 
 SHARD_ROWS = 16_384
@@ -27,6 +32,11 @@ _SHARD_COMPONENTS = 1 << 21
 # Queries search side by side, as many as their queues fit in this many entries.
 _QUEUE_ENTRIES = 1 << 20
 
+_PROBE_QUERIES = 64
+_BLOCK_QUERIES = 1_024
+
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -34,39 +44,33 @@ def nearest_neighbours(
     k: int = 10,
     trees: int = 48,
     leaf_size: int = 48,
-    leaves: int = 256,
+    leaves: int = 64,
+    recall: float = 0.95,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """For each query its ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the Euclidean distance in double precision, and
-    ties go to the smaller id. A query reads ``leaves`` leaves in each shard; more of them, or more ``trees``, raise
-    recall. It never finds its own id, nor a vector of another length.
+    ties go to the smaller id. A query reads at least ``leaves`` leaves in each shard, and as many as it takes to
+    reach ``recall`` there on 64 of the queries. It never finds its own id, nor a vector of another length.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
     component. Where rows share an id, their smallest distance counts once.
     """
-    if min(k, trees, leaf_size, leaves, shard_rows) < 1:
-        raise ValueError("All sizes must be at least 1.")
+    if min(k, trees, leaf_size, leaves, shard_rows) < 1 or not 0 <= recall <= 1:
+        raise ValueError("All sizes must be at least 1, and the recall from 0 to 1.")
     queries, vectors = _usable(queries), _usable(vectors)
-    parts = {"block": _parts(queries, shard_rows), "shard": _parts(vectors, shard_rows)}
-
-    def tiled(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        return rows.selectExpr(
-            "*",
-            f"{own == 'block'} AS is_query",
-            "size(embedding) AS length",
-            f"int(pmod(xxhash64(vec_id), {parts[own]})) AS {own}",
-            f"explode(sequence(0, {parts[opposite] - 1})) AS {opposite}",
-        )
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search(tile, k, trees, max(leaf_size, 2 * k + 2), leaves)
-
-    # A tile is small but slow, so the tasks are counted by tiles and not by bytes.
-    keys, tasks = ["length", "block", "shard"], min(2 * parts["block"] * parts["shard"], 100_000)
-    tiles = tiled(queries, "block", "shard").unionByName(tiled(vectors, "shard", "block")).repartition(tasks, *keys)
-    found = tiles.groupBy(*keys).applyInArrow(search, "query_id long, vec_id long, score double")
+    shards = _parts(vectors, shard_rows)
+    indexed = vectors.selectExpr("*", "false AS is_query", f"int(pmod(xxhash64(vec_id), {shards})) AS shard")
+    visiting = queries.selectExpr("*", "true AS is_query", f"explode(sequence(0, {shards - 1})) AS shard")
+    rows = indexed.unionByName(visiting).withColumn("length", F.size("embedding"))
+
+    # A shard is small but slow, so tasks are counted by shards. The hash makes the first queries a fair sample.
+    dealt = rows.repartitionById(min(shards, 100_000), "shard")
+    in_order = dealt.sortWithinPartitions("length", "shard", "is_query", F.hash("vec_id"), "vec_id")
+    build = partial(_Shard, k=k, trees=trees, leaf_size=max(leaf_size, 2 * k + 2))
+    search = partial(_search, build=build, leaves=leaves, recall=recall)
+    found = in_order.mapInArrow(search, "query_id long, vec_id long, score double")
     ranked = top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -87,6 +91,11 @@ class Forest:
         self._members = np.concatenate([self._grow(root, points, generator) for root in self._roots])
         self._leaf_edges = np.arange(self._first_leaf + 1) * count >> self._depth
 
+    @property
+    def leaves(self) -> int:
+        """The number of leaves in all trees."""
+        return self._first_leaf
+
     def candidates(self, queries: np.ndarray, leaves: int) -> Iterator[np.ndarray]:
         """For each query in turn, the points in its most promising leaves, in ascending order."""
         leaves = min(leaves, self._first_leaf)
@@ -159,29 +168,78 @@ def _parts(rows: DataFrame, max_rows: int) -> int:
     return max(math.ceil(count / max_rows), math.ceil((components or 0) / _SHARD_COMPONENTS), 1)
 
 
-def _search(tile: pa.Table, k: int, trees: int, leaf_size: int, leaves: int) -> pa.Table:
-    """The nearest of one shard's vectors for one block of queries."""
-    tile = tile.sort_by("vec_id")
-    all_ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-    exact = from_lists(tile["embedding"])[0].astype(np.float64).reshape(len(tile), -1)
-    rough = (exact / np.abs(exact).max()).astype(np.float32)
-    indexed = _first_of_equal(exact, all_ids, np.flatnonzero(~is_query), k + 1)
-
-    nearest: dict[tuple[int, int], float] = {}
-    if len(indexed) and is_query.any():
-        candidates = Forest(rough[indexed], trees, leaf_size).candidates(rough[is_query], leaves)
-        for query, found in zip(np.flatnonzero(is_query), candidates, strict=True):
-            rows = indexed[found]
-            rows = rows[all_ids[rows] != all_ids[query]]
-            gaps = exact.take(rows, axis=0)
-            gaps -= exact[query]
-            ids, first = np.unique(all_ids[rows], return_index=True)
-            distances = np.sqrt(np.minimum.reduceat(np.einsum("ij,ij->i", gaps, gaps), first))
-            for place in _smallest(distances, k):
-                pair = (all_ids[query], ids[place])
-                nearest[pair] = min(distances[place], nearest.get(pair, math.inf))
-    pairs = np.array(list(nearest), np.int64).reshape(-1, 2)
-    return pa.table({"query_id": pairs[:, 0], "vec_id": pairs[:, 1], "score": np.fromiter(nearest.values(), float)})
+class _Shard:
+    """One shard's vectors and their forest. A query is its id and its vector."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int, trees: int, leaf_size: int):
+        indexed = _first_of_equal(points, ids, np.argsort(ids, kind="stable"), k + 1)
+        self._ids, self._points, self._k, self._scale = ids[indexed], points[indexed], k, np.abs(points).max()
+        self._forest = Forest(self._rough(self._points), trees, leaf_size)
+
+    def nearest(self, queries: tuple[tuple, ...], leaves: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each query's id, with the ids and the distances of the best in its leaves."""
+        candidates = self._forest.candidates(self._rough(np.array([point for _, point in queries])), leaves)
+        return (self._reranked(*query, rows) for query, rows in zip(queries, candidates, strict=True))
+
+    def leaves_for(self, probes: tuple[tuple, ...], leaves: int, recall: float) -> int:
+        """Raise ``leaves`` by halves until the probes reach the recall. A tie with a true neighbour is as good."""
+        exact = [self._reranked(*probe, np.arange(len(self._ids)))[2] for probe in probes]
+        while True:
+            found = zip(self.nearest(probes, leaves), exact, strict=True)
+            hits = sum(np.count_nonzero(distances <= best.max(initial=0)) for (_, _, distances), best in found)
+            if hits >= recall * sum(map(len, exact)) or leaves >= self._forest.leaves:
+                return leaves
+            leaves += (leaves + 1) // 2
+
+    def _reranked(self, query_id: int, point: np.ndarray, rows: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        rows = rows[self._ids[rows] != query_id]
+        gaps = self._points.take(rows, axis=0)
+        gaps -= point
+        first = np.flatnonzero(differs_from_previous(self._ids[rows]))
+        distances = np.sqrt(np.minimum.reduceat(np.einsum("ij,ij->i", gaps, gaps), first))
+        best = _smallest(distances, self._k)
+        return query_id, self._ids[rows[first[best]]], distances[best]
+
+    def _rough(self, points: np.ndarray) -> np.ndarray:
+        """Single precision is enough to choose leaves, once the values are scaled to where it cannot overflow."""
+        return np.clip(points / self._scale, -1e9, 1e9).astype(np.float32)
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], build: Callable[..., _Shard], leaves: int, recall: float
+) -> Iterator[pa.RecordBatch]:
+    """Index each shard's vectors, which come first, and stream its queries through."""
+    shard, shard_key = None, None
+    for (*key, is_query), runs in groupby(_runs(batches), itemgetter(0)):
+        if not is_query:
+            _, ids, points = zip(*runs, strict=True)
+            shard, shard_key = build(np.concatenate(ids), np.concatenate(points)), key
+        elif key == shard_key:
+            queries = chain.from_iterable(zip(ids.tolist(), points, strict=True) for _, ids, points in runs)
+            probes = tuple(islice(queries, _PROBE_QUERIES))
+            nearest = partial(shard.nearest, leaves=shard.leaves_for(probes, leaves, recall))
+            answers = chain.from_iterable(map(nearest, batched(chain(probes, queries), _BLOCK_QUERIES)))
+            for rows in batched(_once_per_pair(answers), 10 * _BLOCK_QUERIES):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FOUND)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """Each batch's runs of equal length, shard and kind: those three, the ids and the vectors."""
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name]) for name in ("length", "shard", "is_query")])
+        for start, end in pairwise([*np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)), len(batch)]):
+            points = from_lists(batch["embedding"][start:end])[0].astype(np.float64).reshape(end - start, -1)
+            yield tuple(keys[start].tolist()), batch["vec_id"][start:end].to_numpy(), points
+
+
+def _once_per_pair(answers: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int, float]]:
+    """Queries that share an id follow each other; of their distances to a vector the smallest counts."""
+    for query_id, of_one in groupby(answers, itemgetter(0)):
+        nearest: dict[int, float] = {}
+        for _, ids, distances in of_one:
+            for vec_id, distance in zip(ids.tolist(), distances.tolist(), strict=True):
+                nearest[vec_id] = min(distance, nearest.get(vec_id, math.inf))
+        yield from ((query_id, *found) for found in nearest.items())
 
 
 def _smallest(values: np.ndarray, k: int) -> np.ndarray:

@@ -6,16 +6,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sharechatter.llm import neighbours
 from sharechatter.llm.neighbours import SHARD_ROWS, Forest, nearest_neighbours
+from sharechatter.session import settings
 from tests.llm.corpus import frame
 from tests.support import rows_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
-@pytest.mark.parametrize("shards", [1, 2])
-def test_recall_on_full_shards_of_vectors_without_any_structure(spark, shards):
-    points = np.random.default_rng(shards).normal(size=(shards * SHARD_ROWS, 64)).astype(np.float32)
+@pytest.mark.parametrize(("shards", "length"), [(1, 64), (2, 64), (1, 96), (1, 128), (1, 256)])
+def test_recall_on_full_shards_of_vectors_without_any_structure(spark, monkeypatch, shards, length):
+    monkeypatch.setattr(neighbours, "_SHARD_COMPONENTS", SHARD_ROWS * length)
+    points = np.random.default_rng(shards).normal(size=(shards * SHARD_ROWS, length)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
     found = rows_of(nearest_neighbours(vectors.where("vec_id % 200 = 0"), vectors))
@@ -29,6 +32,18 @@ def test_recall_on_full_shards_of_vectors_without_any_structure(spark, shards):
     assert hits / len(found) >= 0.9
 
 
+def test_every_vector_is_shuffled_once_however_many_queries_there_are(spark):
+    rows = spark.range(1_500).selectExpr("id AS vec_id", "array(float(id + 1), 1F) AS embedding")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = nearest_neighbours(rows, rows.where("vec_id < 300"), k=1, trees=2, shard_rows=100)
+        assert len(found.collect()) == 1_500
+    step, shuffled = found._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        shuffled += [step.metrics().apply("shuffleRecordsWritten").value()] if step.nodeName() == "Exchange" else []
+        step = step.children().head()
+    assert shuffled[-1] == 300 + 3 * 1_500
+
+
 def test_a_search_reads_only_the_leaves_it_is_allowed():
     points = np.random.default_rng(1).normal(size=(4_096, 8)).astype(np.float32)
     (candidates,) = Forest(points, trees=4, leaf_size=16).candidates(points[7:8], leaves=10)
