@@ -5,6 +5,9 @@ compared with the leaders of a few of its signatures, which connects almost ever
 remains are signatures that span different components. Their sets are packed into blocks, and blocks that share
 a signature are compared inside a task, so no pair of candidates ever becomes a row. Every link thus either is
 found or joins two sets that are connected already. Counting the links skips the leaders and compares the blocks.
+
+A block is sent to every block that it meets, so it travels light: the shingles common to its family once, and each
+set as its difference from them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from sharechatter.llm.arrays import differs_from_previous, from_lists, offsets_of, ranges, row_of
+from sharechatter.llm.arrays import differs_from_previous, from_lists, offsets_of, ranges, row_of, to_lists
 from sharechatter.llm.documents import drop_rows
 from sharechatter.llm.partenum import sign
 from sharechatter.llm.shards import SHARD_BYTES
@@ -35,6 +38,12 @@ _LEADERS_TRIED = 2
 # What a set weighs in a tile beside its shingles, so that a tile of tiny sets is not too many.
 _SET_OVERHEAD = 250
 
+# A set weighs at least this part of its shingles, however little it differs, which bounds a tile once unpacked.
+_LEAST_WEIGHT = 1 / 8
+
+# A family's core is what most of this many of its sets hold. It affects only the bytes that are sent.
+_CORE_VOTERS = 8
+
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -161,13 +170,17 @@ def _tiles(
     entries = _contested(sets, signatures)
     if entries.count == 0:
         return None
-    places = _in_blocks(entries, tile_shingles)
-    placed_entries, placed_sets = (
-        lookup(rows, places.rows, ["doc_id"], table_rows=places.count) for rows in (entries.rows, sets)
+    cores, differences = _as_differences(sets.select("doc_id", "component", "size", "shared", *carried), entries)
+    places = _in_blocks(differences, tile_shingles)
+    placed_entries, guests = (
+        lookup(rows, places.rows.drop("family"), ["doc_id"], table_rows=places.count)
+        for rows in (entries.rows, differences.rows)
     )
-    visits = _visits(placed_entries, entries.count, similarity)
-    guests = placed_sets.select("component", "block", "size", "shared", *carried)
-    sent = tiled_join(guests, visits, ["component", "block"])
+    visits = stage(_visits(placed_entries, entries.count, similarity)).rows
+    journeys = visits.select("block", "host").distinct().join(places.rows.select("block", "family").distinct(), "block")
+    sent_cores = lookup(journeys, cores.rows, ["family"], table_rows=cores.count).drop("family")
+    sent_sets = tiled_join(guests.drop("doc_id", "family"), visits, ["component", "block"])
+    sent = sent_sets.unionByName(sent_cores, allowMissingColumns=True)
     return sent.withColumn("tile", F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))).groupBy("tile")
 
 
@@ -184,13 +197,33 @@ def _contested(sets: DataFrame, signatures: int | None) -> Staged:
     return stage(lookup(hopeful.rows, chiefs, ["signature"], table_rows=offers.count))
 
 
-def _in_blocks(entries: Staged, tile_shingles: int) -> Staged:
-    """Each set's ``block``. Sets with the same strongest chief are likely to meet, so they share blocks."""
-    weight = (F.max("size") + _SET_OVERHEAD).alias("weight")
-    sets = entries.rows.groupBy("doc_id").agg(F.max("chief")["component"].alias("chief"), weight)
-    circles = sets.groupBy("chief").agg(F.ceil(F.sum("weight") / tile_shingles).alias("blocks"))
-    block = "xxhash64(chief, pmod(xxhash64(doc_id), blocks)) AS block"
-    return stage(lookup(sets, circles, ["chief"], table_rows=entries.count).selectExpr("doc_id", block), entries.count)
+def _as_differences(sets: DataFrame, entries: Staged) -> tuple[Staged, Staged]:
+    """The sorted ``core`` of each large ``family``, and the contested sets with what is ``extra`` and ``lacking``.
+
+    A family is the sets with the same strongest chief. They are likely to meet, and to have much in common.
+    """
+    families = stage(entries.rows.groupBy("doc_id").agg(F.max("chief")["component"].alias("family")), entries.count)
+    voters = top_per_key(families.rows, ["family"], [F.xxhash64("doc_id")], _CORE_VOTERS, "seat")
+    seated = voters.withColumn("seat", F.max("seat").over(Window.partitionBy("family")))
+    voting = lookup(sets, seated.where(F.col("seat") == _CORE_VOTERS), ["doc_id"], table_rows=families.count)
+    votes = voting.select("family", F.explode("shared").alias("shingle")).groupBy("family", "shingle").count()
+    common = votes.where(2 * F.col("count") > _CORE_VOTERS)
+    cores = stage(common.groupBy("family").agg(F.sort_array(F.collect_list("shingle")).alias("core")))
+
+    members = lookup(sets, families.rows, ["doc_id"], table_rows=families.count)
+    beside = lookup(members, cores.rows, ["family"], "left", table_rows=cores.count, spread_by=["doc_id"])
+    extra, lacking = F.coalesce(F.array_except("shared", "core"), "shared"), F.array_except("core", "shared")
+    return cores, stage(beside.withColumns({"extra": extra, "lacking": lacking}).drop("shared", "core"))
+
+
+def _in_blocks(differences: Staged, tile_shingles: int) -> Staged:
+    """The ``family`` and ``block`` of each id. A family has as many blocks as its differences fill."""
+    weight = f"max(greatest(size(extra) + coalesce(array_size(lacking), 0), size * {_LEAST_WEIGHT}D)) + {_SET_OVERHEAD}"
+    sets = differences.rows.groupBy("doc_id", "family").agg(F.expr(f"{weight} AS weight"))
+    families = sets.groupBy("family").agg(F.ceil(F.sum("weight") / tile_shingles).alias("blocks"))
+    placed = lookup(sets, families, ["family"], table_rows=differences.count)
+    block = "xxhash64(family, pmod(xxhash64(doc_id), blocks)) AS block"
+    return stage(placed.selectExpr("doc_id", "family", block), differences.count)
 
 
 def _visits(entries: DataFrame, count: int, similarity: Fraction) -> DataFrame:
@@ -213,9 +246,27 @@ def _visits(entries: DataFrame, count: int, similarity: Fraction) -> DataFrame:
     return within_reach.select("component", "block", "host").distinct()
 
 
+def _unpacked(tile: pa.Table) -> pa.Table:
+    """The tile's sets, each with all its ``shared`` shingles again."""
+    is_core = np.asarray(tile["core"].is_valid())
+    sets, cores = tile.filter(~is_core), tile.filter(is_core)
+    (extra, extra_counts), (lacking, lacking_counts) = from_lists(sets["extra"]), from_lists(sets["lacking"])
+    blocks, lacked_by = sets["block"].to_numpy(), row_of(lacking_counts)
+    shingles, owners = [extra], [row_of(extra_counts)]
+    for block, listed in zip(cores["block"].to_pylist(), cores["core"], strict=True):
+        core, members, is_own = listed.values.to_numpy(), np.flatnonzero(blocks == block), blocks[lacked_by] == block
+        holds = np.ones((len(members), len(core)), bool)
+        holds[np.searchsorted(members, lacked_by[is_own]), np.searchsorted(core, lacking[is_own])] = False
+        shingles.append(np.broadcast_to(core, holds.shape)[holds])
+        owners.append(np.repeat(members, holds.sum(axis=1)))
+    owner = np.concatenate(owners)
+    in_order = np.concatenate(shingles)[np.argsort(owner, kind="stable")]
+    return sets.append_column("shared", to_lists(in_order, np.bincount(owner, minlength=len(sets))))
+
+
 def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
     """Count, through an inverted index, what each set has in common with the sets of all lower components."""
-    tile = tile.sort_by("component")
+    tile = _unpacked(tile).sort_by("component")
     components, sizes = tile["component"].to_numpy(), tile["size"].to_numpy()
     shingles, counts = from_lists(tile["shared"])
     order = np.argsort(shingles, kind="stable")
@@ -242,6 +293,7 @@ def _spanning_links(tile: pa.Table, similarity: Fraction) -> pa.Table:
 
 def _link_tallies(tile: pa.Table, similarity: Fraction) -> pa.Table:
     """For each set, the ``copies`` of the similar sets that come from the block which it visits."""
+    tile = _unpacked(tile)
     components, sizes, copies, blocks, hosts = (
         tile[name].to_numpy() for name in ("component", "size", "copies", "block", "host")
     )

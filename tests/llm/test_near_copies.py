@@ -77,6 +77,25 @@ def test_filled_in_templates_just_under_the_threshold_are_not_paired_up(spark, s
     assert max(counts) <= 150 * len(docs)
 
 
+def test_sets_sent_as_differences_from_their_familys_core_lose_no_link(spark, monkeypatch):
+    generator, docs, sent, as_differences = random.Random(4), [], [], near_copies._as_differences
+    for template in (prose(generator, 200), prose(generator, 200)):
+        for _ in range(80):
+            template[10::20] = (f"value{generator.randrange(9)}" for _ in range(10))
+            docs.append((len(docs), " ".join(edited(generator, template, generator.randrange(2)))))
+
+    def recording(*arguments):
+        sent.append(as_differences(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(near_copies, "_as_differences", recording)
+    assert rows_of(count_near_copies(frame(spark, docs), tile_shingles=5_000)) == link_count_rows(docs)
+    ((_, differences),) = sent
+    cored = differences.rows.where("lacking IS NOT NULL")
+    shingles, lacking, size = cored.selectExpr("sum(size(extra))", "sum(size(lacking))", "sum(size)").first()
+    assert 0 < lacking < shingles + lacking < size / 3
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(random.Random(5), 60_000)
     docs = [
