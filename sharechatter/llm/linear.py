@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 
 _MAX_EPOCHS = 30
@@ -15,7 +17,8 @@ def fit_hinge(
     """Weights and bias that minimise L2-regularised hinge loss, for rows of distinct features and their values.
 
     Dual coordinate descent: each row in turn gets the multiplier from 0 to ``cost`` that is best given all others.
-    The bias is the weight of a feature that every row has.
+    The bias is the weight of a feature that every row has. If the margins still move after 30 passes, as with a
+    high cost on contradictory labels, it warns and returns the weights that it has reached.
     """
     signs = np.where(positive, 1.0, -1.0).tolist()
     norms = [float(values @ values) + 1.0 for _, values in rows]
@@ -33,7 +36,8 @@ def fit_hinge(
                 bias += step * signs[row]
                 largest_move = max(largest_move, abs(step) * norms[row])
         if largest_move < _MARGIN_TOLERANCE:
-            break
+            return weights, bias
+    warnings.warn(f"The hinge loss has not settled after {_MAX_EPOCHS} passes; try a lower cost.", stacklevel=2)
     return weights, bias
 
 

@@ -83,8 +83,9 @@ def fit_quality_model(
     ``sample_rows`` whole documents with at most ``sample_bytes`` of text together; one task fits it to their
     features. ``cost`` weighs its hinge loss against the size of its weights.
 
-    Null ids, other labels and ids with both labels are ignored. A null text is empty. With one label only, or
-    none, every text scores the smoothed share of label 1.
+    Null ids, other labels and ids with both labels are ignored. A repeated label counts once, and a repeated
+    document each time. A null text is empty, and a long one counts whole. With one label only, or none, every
+    text scores the smoothed share of label 1.
     """
     votes = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("share"))
     known = stage(votes.where("share IN (0, 1)").selectExpr("doc_id", "share = 1 AS good"))

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from sharechatter.llm import quality
 from sharechatter.llm.linear import fit_hinge, fit_sigmoid, sigmoid
 from sharechatter.llm.quality import fit_quality_model
 from tests.llm.corpus import frame, prose
@@ -26,6 +28,33 @@ def test_hinge_loss_finds_the_widest_margin():
     assert [*weights, bias] == pytest.approx([0.5, 0.0, 0.0], abs=0.03)
 
 
+def test_a_fit_that_does_not_settle_says_so():
+    with pytest.warns(UserWarning, match="not settled"):
+        fit_hinge([(np.arange(1), np.ones(1, np.float32))] * 2, np.array([True, False]), features=1, cost=1e6)
+
+
+def test_the_weights_equal_a_dense_solution_on_class_ratios_counted_one_by_one(spark):
+    generator = random.Random(2)
+    rows = [(doc_id, made_up_text(generator, doc_id % 3 > 0)) for doc_id in range(30)]
+    good = np.array([doc_id % 3 > 0 for doc_id, _ in rows])
+    values = np.zeros((len(rows), quality._FEATURES))
+    for doc_id, text in rows:
+        features, counts = quality._features(pa.array([text]))
+        values[doc_id, features] = quality._unit_values(features, counts)
+    in_good, in_bad = (1 + np.count_nonzero(values[members], axis=0) for members in (good, ~good))
+    ratios = np.log(in_good / in_good.sum() / (in_bad / in_bad.sum()))
+
+    signs, multipliers = np.where(good, 1.0, -1.0), np.zeros(len(rows))
+    signed = values * ratios * signs[:, None]
+    products = signed @ signed.T + np.outer(signs, signs)
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers + (1 - products @ multipliers) / np.trace(products), 0, 1)
+
+    labels = frame(spark, [(doc_id, int(is_good)) for doc_id, is_good in enumerate(good)], LABELS)
+    weights = fit_quality_model(frame(spark, rows), labels).weights
+    assert abs(np.corrcoef(weights, multipliers @ signed * ratios)[0, 1]) > 0.995
+
+
 def test_the_sigmoid_recovers_known_odds():
     generator = np.random.default_rng(1)
     margins = generator.normal(size=20_000)
