@@ -1,29 +1,67 @@
 """Allowing and blocking URLs: first by a curated list, then by association rules mined from labelled URLs.
 
-A URL is a basket of the words in its host and in the rest. Pattern growth finds the combinations that are frequent
-among blocked URLs, and those that nearly always mean "block" become rules. An inverted index files each rule
-under its rarest token, so a URL meets only the few rules that it could fit.
+A URL is a basket of the words in its host and in the rest. Spark's FP-growth finds the frequent combinations, and
+those that nearly always mean "block" become rules. An inverted index files each rule under its rarest item, so a URL
+meets only the few rules that it could fit.
 
-Patterns grow from conditional pattern bases as in FP-growth, but all of one length at a time, so that those which
-cannot lead to a rule stop early. Spark's own FP-growth would list all 2^n subsets of a template of n words.
+FP-growth lists all 2^n subsets of a template of n words, so baskets are first reduced without loss: words that
+always stand together are one item, and items that cannot be part of a longer rule are left out. Should wide baskets
+be frequent even so, the same rules are grown one length at a time instead, which lets hopeless patterns stop early.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharechatter.operators.joins import lookup
+from sharechatter.operators.joins import is_small, lookup, tiled_join
 from sharechatter.scratch import Staged, stage
 
 # The host, the path and the query of a URL.
 _PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
 
+# FP-growth takes baskets of up to this many items, and wider ones while they are too few to be frequent.
+WIDEST_BASKET = 16
+
+# The item that stands for the verdict in a blocked URL's basket.
+_BLOCKED = "verdict:block"
+
+_REPEATS_PER_ROW = 1_000
+
+
+@dataclass(frozen=True)
+class MinedRules:
+    """Blocking ``rules``, each with its ``items``, the ``rarest`` of them, its ``support`` and its ``confidence``.
+
+    An item is a class of tokens that stood in the very same labelled URLs, named after the least. ``twins`` gives
+    each ``token`` its ``item``; any one token will do for its item.
+    """
+
+    rules: DataFrame
+    twins: Staged
+
+    def fitting(self, urls: DataFrame) -> DataFrame:
+        """Each of some distinct rows with every rule that fits its ``url``, and the ``tokens`` by which it does."""
+        tokens = urls.withColumn("token", F.explode(url_tokens("url")))
+        known = lookup(tokens, self.twins.rows, ["token"], table_rows=self.twins.count)
+        baskets = known.groupBy(*urls.columns).agg(F.collect_list(F.struct("item", "token")).alias("known"))
+        fits = _containing(baskets.withColumn("held", F.array_distinct("known.item")), self.rules)
+        own = "sort_array(transform(items, item -> array_min(filter(known, one -> one.item = item)).token)) AS tokens"
+        return fits.selectExpr(*urls.columns, *self.rules.columns, own)
+
+    def confirmed(self, held_out: DataFrame, min_confidence: float = 0.9, min_count: int = 5) -> MinedRules:
+        """The rules that also hold on labelled rows which they were not mined from. That weeds out chance."""
+        tried = self.fitting(_per_url(held_out)).groupBy(*self.rules.columns).agg(*_sums())
+        holding = tried.where((F.col("blocked") >= min_count) & (_confidence() >= min_confidence))
+        return replace(self, rules=stage(holding.select(*self.rules.columns)).rows)
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
@@ -46,7 +84,7 @@ def url_tokens(url: Column | str) -> Column:
     return F.array_distinct(F.concat(words(_part(url, 1), "host"), words(rest, "path")))
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, mined: MinedRules) -> DataFrame:
     """For every row, ``page_id``, the ``host`` and ``path`` of its ``url``, the listed ``rule`` and the ``verdict``.
 
     The :func:`listed_verdicts` come first. Any other URL is blocked if it fits one of the rules from
@@ -55,10 +93,9 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFr
     """
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
     unlisted = rows.select("url").distinct().join(listed, "url", "left_anti")
-    fits = _fitting(unlisted.withColumn("tokens", url_tokens("url")), mined)
-    surest = fits.groupBy("url").agg(F.max(F.struct("rule.confidence", "rule.support", "rule.items")).alias("best"))
+    surest = mined.fitting(unlisted).groupBy("url").agg(F.expr("max(struct(confidence, support, tokens)) AS best"))
     blocked = surest.selectExpr(
-        "url", "'block' AS verdict", "array_join(best.items, ' ') AS mined_rule", "best.confidence"
+        "url", "'block' AS verdict", "array_join(best.tokens, ' ') AS mined_rule", "best.confidence"
     )
     verdicts = listed.select("url", "rule", "verdict").unionByName(blocked, allowMissingColumns=True)
     return lookup(rows, verdicts, ["url"], "left").select(
@@ -100,8 +137,8 @@ def mine_rules(
     min_support: float = 0.001,
     min_confidence: float = 0.9,
     min_count: int = 5,
-) -> DataFrame:
-    """Blocking rules from rows of ``url`` and ``verdict``: ``items``, the ``rarest`` one, ``support``, ``confidence``.
+) -> MinedRules:
+    """Blocking rules from rows of ``url`` and ``verdict``.
 
     A rule must fit blocked URLs that number at least ``min_count`` and ``min_support`` of all labelled rows, and
     these must be ``min_confidence`` of the rows that it fits. A rule that contains another one is dropped; every
@@ -109,34 +146,81 @@ def mine_rules(
 
     Rows without a verdict are ignored, repeated rows count each time, and without blocked URLs there is no rule.
     """
-    rows = labelled.where("verdict IS NOT NULL").groupBy("url")
-    counted = rows.agg(F.count_if(F.col("verdict") == "block").alias("blocked"), F.count("*").alias("seen"))
-    urls = stage(counted, seen=F.sum("seen"), allowed=F.expr("sum(seen - blocked)"))
+    urls = stage(_per_url(labelled), seen=F.sum("seen"), allowed=F.expr("sum(seen - blocked)"))
     total, allowed = urls.metrics["seen"] or 0, urls.metrics["allowed"] or 0
     needed = max(min_count, math.ceil(min_support * total), 1)
 
-    # Tokens that stand in the very same URLs, going by 128 bits of fingerprint, are twins. One searches for all.
+    # Tokens that stand in the very same URLs, going by 128 bits of fingerprint, are twins.
     occurrences = urls.rows.withColumn("token", F.explode(url_tokens("url")))
     fingerprint = F.expr("array(bit_xor(xxhash64(0, url)), bit_xor(xxhash64(1, url))) AS fingerprint")
-    common = occurrences.groupBy("token").agg(*_sums(), fingerprint).where(F.col("blocked") >= needed)
-    twins = common.groupBy("fingerprint", "blocked", "seen").agg(F.collect_list("token").alias("twins"))
-    frequent = stage(twins.selectExpr("array_min(twins) AS token", "twins", "blocked", "seen"), urls.count)
+    tokens = occurrences.groupBy("token").agg(*_sums(), fingerprint)
+    common = stage(tokens.where(F.col("blocked") >= needed), urls.count)
+    alike = ["fingerprint", "blocked", "seen"]
+    frequent = stage(common.rows.groupBy(*alike).agg(F.min("token").alias("token")), common.count)
 
-    # A longer rule holds no token that is a rule already, and none that every allowed URL has.
+    # A longer rule holds no item that is a rule already, and none that every allowed URL has.
     is_rule = _confidence() >= min_confidence
     undecided = frequent.rows.where(~is_rule & (F.col("seen") - F.col("blocked") < allowed))
     known = lookup(occurrences, undecided.selectExpr("token", "seen AS holders"), ["token"], table_rows=frequent.count)
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("rest")
-    baskets = known.groupBy("url", "blocked", "seen").agg(rarest_first).groupBy("rest").agg(*_sums())
+    reduced = known.groupBy("url", "blocked", "seen").agg(rarest_first).where("size(rest) > 1")
+    in_wide = F.expr(f"coalesce(sum(if(size(rest) > {WIDEST_BASKET}, seen, 0)), 0)")
+    baskets = stage(reduced.groupBy("rest").agg(*_sums()), urls.count, seen=F.sum("seen"), in_wide=in_wide)
+
+    found = [frequent.rows.where(is_rule).selectExpr("array(token) AS items", "blocked", "seen")]
+    if baskets.metrics["in_wide"] >= needed:
+        found += _rules_by_length(baskets.rows, frequent, needed, min_confidence)
+    elif (baskets.metrics["seen"] or 0) >= needed:
+        found += _shortest(_frequent_patterns(baskets.rows, needed).where(is_rule & (F.col("blocked") >= needed)))
+
+    members = reduce(DataFrame.unionByName, found).withColumn("token", F.explode("items"))
+    holders = frequent.rows.selectExpr("token", "seen AS holders")
+    counted = lookup(members, holders, ["token"], table_rows=frequent.count)
+    filed = counted.groupBy("items", "blocked", "seen").agg(F.expr("min(struct(holders, token)).token AS rarest"))
+    measures = (F.col("blocked") / total).alias("support"), _confidence().alias("confidence")
+    rules = stage(filed.select(F.sort_array("items").alias("items"), "rarest", *measures)).rows
+    items = frequent.rows.join(rules.selectExpr("explode(items) AS token"), "token", "left_semi")
+    twins = common.rows.join(items.withColumnRenamed("token", "item"), alike).select("token", "item")
+    return MinedRules(rules, stage(twins, common.count))
+
+
+def _per_url(labelled: DataFrame) -> DataFrame:
+    rows = labelled.where("verdict IS NOT NULL").groupBy("url")
+    return rows.agg(F.count_if(F.col("verdict") == "block").alias("blocked"), F.count("*").alias("seen"))
+
+
+def _frequent_patterns(baskets: DataFrame, needed: int) -> DataFrame:
+    """FP-growth's patterns of several ``items``. With the verdict as an item, one run counts ``blocked`` and ``seen``.
+
+    It knows no weights, so each basket is repeated, in lots that spread a very common one over the tasks.
+    """
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    both = f"stack(2, array_append(rest, '{_BLOCKED}'), blocked, rest, seen - blocked) AS (items, times)"
+    lots = baskets.selectExpr(both).where("times > 0").selectExpr(
+        "items", f"explode(sequence(times, 1, -{_REPEATS_PER_ROW})) AS left"
+    )
+    repeated = f"explode(array_repeat(items, int(least(left, {_REPEATS_PER_ROW})))) AS items"
+    transactions = stage(lots.repartition(tasks).selectExpr(repeated))
+    model = FPGrowth(minSupport=(needed - 0.5) / transactions.count, numPartitions=tasks).fit(transactions.rows)
+    itemsets = model.freqItemsets.selectExpr(
+        f"sort_array(array_remove(items, '{_BLOCKED}')) AS items",
+        f"if(array_contains(items, '{_BLOCKED}'), freq, 0) AS blocked",
+        "freq AS seen",
+    )
+    counts = (F.max(name).alias(name) for name in ("blocked", "seen"))
+    return itemsets.where("size(items) > 1").groupBy("items").agg(*counts)
+
 
-    singles = frequent.rows.where(is_rule).selectExpr("array(token) AS items", "blocked", "seen")
-    by_length = [singles, *_longer_rules(baskets, frequent, needed, min_confidence)]
-    rules = _with_twins(reduce(DataFrame.unionByName, by_length), frequent, longest=len(by_length))
-    support = (F.col("blocked") / total).alias("support")
-    return stage(rules.select("items", "rarest", support, _confidence().alias("confidence"))).rows
+def _shortest(patterns: DataFrame) -> Iterator[DataFrame]:
+    """The patterns that contain no other, a length at a time."""
+    while (left := stage(patterns, length=F.min(F.size("items")))).count:
+        rules = left.rows.where(F.size("items") == left.metrics["length"])
+        yield rules
+        covered = _containing(left.rows.selectExpr("items AS held"), rules.selectExpr("items", "items[0] AS rarest"))
+        patterns = left.rows.join(covered.selectExpr("held AS items"), "items", "left_anti")
 
 
-def _longer_rules(baskets: DataFrame, frequent: Staged, needed: int, min_confidence: float) -> Iterator[DataFrame]:
+def _rules_by_length(baskets: DataFrame, frequent: Staged, needed: int, min_confidence: float) -> Iterator[DataFrame]:
     """The rules of two tokens, of three and so on, as ``items``, ``blocked`` and ``seen``, until no pattern grows.
 
     A pattern stops for one of four reasons, none of which loses a rule. It is too rare. It is or contains a rule.
@@ -160,8 +244,8 @@ def _longer_rules(baskets: DataFrame, frequent: Staged, needed: int, min_confide
         growing = patterns.rows.where(~is_rule & (F.col("purest") >= min_confidence))
         held = patterns.metrics["held"] or 0
         stems = growing.selectExpr("slice(items, 1, size(items) - 1) AS items", "element_at(items, -1) AS token")
-        buds = stems.groupBy("items").agg(F.collect_list("token").alias("buds"))
-        kept = lookup(bases.rows, buds, ["items"], table_rows=held)
+        budding = lookup(bases.rows.withColumn("token", F.explode("rest")), stems, ["items", "token"], table_rows=held)
+        kept = budding.groupBy(*bases.rows.columns).agg(F.collect_list("token").alias("buds"))
         spent, bases = bases, stage(_branches(kept.withColumn("rest", F.array_intersect("rest", "buds"))))
         spent.discard()
 
@@ -173,18 +257,6 @@ def _branches(bases: DataFrame) -> DataFrame:
     return steps.groupBy(*path).agg(*_sums(), F.max("purest").alias("purest"))
 
 
-def _with_twins(rules: DataFrame, frequent: Staged, longest: int) -> DataFrame:
-    """Each rule once for every choice among its tokens' twins, with sorted ``items`` and the ``rarest`` of them."""
-    twins = frequent.rows.selectExpr("token", "transform(twins, twin -> struct(seen, twin AS token)) AS twins")
-    members = lookup(rules.withColumn("token", F.explode("items")), twins, ["token"], table_rows=frequent.count)
-    choices = members.groupBy(*rules.columns).agg(F.collect_list("twins").alias("choices"))
-    picks = [f"pick_{place}" for place in range(longest)]
-    for place, pick in enumerate(picks):
-        choices = choices.withColumn(pick, F.explode_outer(F.get("choices", place)))
-    picked = F.array_compact(F.array(*picks))
-    return choices.withColumns({"items": F.sort_array(picked["token"]), "rarest": F.array_min(picked)["token"]})
-
-
 def _sums() -> tuple[Column, Column]:
     return F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")
 
@@ -193,12 +265,11 @@ def _confidence() -> Column:
     return F.col("blocked") / F.col("seen")
 
 
-def _fitting(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each basket with every ``rule`` whose items are all among its ``tokens``."""
-    index = rules.groupBy(F.col("rarest").alias("token")).agg(F.collect_list(F.struct("*")).alias("rules"))
-    reached = lookup(baskets.withColumn("token", F.explode("tokens")), index, ["token"])
-    fitting = F.filter("rules", lambda rule: F.size(F.array_except(rule["items"], "tokens")) == 0)
-    return reached.select(*baskets.columns, F.explode(fitting).alias("rule"))
+def _containing(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each basket with every rule whose ``items`` are all ``held`` by it. The index has one row per rule."""
+    probes = baskets.withColumn("rarest", F.explode("held"))
+    reached = probes.join(rules, "rarest") if is_small(rules) else tiled_join(probes, rules, ["rarest"])
+    return reached.where("size(array_except(items, held)) = 0")
 
 
 def _part(url: Column | str, number: int) -> Column:

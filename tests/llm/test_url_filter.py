@@ -22,6 +22,16 @@ def labelled_paths(spark, paths):
     return frame(spark, [("http://site/" + "/".join(words), verdict) for words, verdict in paths], LABELS)
 
 
+def spelled_out(mined):
+    """Each rule once for every choice among its items' twins, as sorted tokens, support and confidence."""
+    twins = mined.twins.rows.collect()
+    return sorted(
+        (tuple(sorted(tokens)), rule.support, rule.confidence)
+        for rule in mined.rules.collect()
+        for tokens in product(*([token for token, of in twins if of == item] for item in rule["items"]))
+    )
+
+
 def test_listed_rules_and_odd_urls(spark):
     cases = {
         "https://Example.ORG/es/1?x#y": ("example.org", "/es/1", "example.org/es/", "block"),
@@ -65,7 +75,7 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(spark):
 
     rows = [(url, "block" if is_bad else "allow") for url, _, is_bad in labelled]
     mined = mine_rules(frame(spark, [*rows, ("http://casino.test/", None)], LABELS), min_support=0.01)
-    assert {tuple(rule["items"]): rule.confidence for rule in mined.collect()} == pytest.approx(expected)
+    assert {tokens: confidence for tokens, _, confidence in spelled_out(mined)} == pytest.approx(expected)
 
     unseen = ["http://CASINO.other/x", "http://new.site/pills/are/free", "http://new.site/free", "http://casino.org/"]
     pages = frame(spark, list(enumerate(unseen)), PAGES)
@@ -81,7 +91,7 @@ def test_mined_rules_equal_brute_force_and_block_unseen_urls(spark):
 def test_a_long_template_does_not_explode(spark):
     template = "http://spam.test/" + "/".join(f"word{index}" for index in range(200))
     rows = [(template, "block")] * 50 + [("http://good.test/", "allow")] * 50 + [(None, "block")]
-    assert {len(items) for (items,) in rows_of(mine_rules(frame(spark, rows, LABELS)), "items")} == {1}
+    assert {len(tokens) for tokens, *_ in spelled_out(mine_rules(frame(spark, rows, LABELS)))} == {1}
 
 
 def test_rules_behind_a_long_template_are_mined(spark):
@@ -94,8 +104,10 @@ def test_rules_behind_a_long_template_are_mined(spark):
     assert rows_of(verdicts, "page_id", "mined_rule") == [(0, "path:free path:pills"), (1, "path:g"), (2, None)]
 
 
-@pytest.mark.parametrize("min_confidence", [0.7, 0.9, 1.0])
-def test_rules_of_long_urls_equal_brute_force(spark, min_confidence):
+@pytest.mark.parametrize(("min_confidence", "widest"), [(0.7, 16), (0.9, 16), (1.0, 16), (0.7, 3)])
+def test_rules_of_long_urls_equal_brute_force(spark, monkeypatch, min_confidence, widest):
+    monkeypatch.setattr(url_filter, "WIDEST_BASKET", widest)
+    monkeypatch.delattr(url_filter, "FPGrowth" if widest < 9 else "_rules_by_length")
     generator, paths, seen, blocked = random.Random(2), [], Counter(), Counter()
     for _ in range(120):
         words = generator.sample("abcdefghijklm", 9)
@@ -113,29 +125,42 @@ def test_rules_of_long_urls_equal_brute_force(spark, min_confidence):
         confidence = blocked[items] / seen[items]
         if blocked[items] >= 5 and confidence >= min_confidence:
             if not any(set(rule[0]) < set(items) for rule in expected):
-                rarest = min(items, key=lambda token: seen[token,])
-                expected.append((items, rarest, blocked[items] / len(paths), confidence))
+                expected.append((items, blocked[items] / len(paths), confidence))
 
-    mined = mine_rules(labelled_paths(spark, paths), min_confidence=min_confidence).collect()
+    mined = mine_rules(labelled_paths(spark, paths), min_confidence=min_confidence)
     assert expected
-    assert sorted((tuple(items), *rest) for items, *rest in mined) == sorted(expected)
+    assert spelled_out(mined) == sorted(expected)
+    assert all(rule.rarest == min(rule["items"], key=lambda item: seen[item,]) for rule in mined.rules.collect())
 
 
 def test_a_rule_may_need_many_tokens(spark):
     words = "abcdefghij"
     paths = [(words, "block")] * 5 + [(fewer, "allow") for fewer in combinations(words, 9)]
-    mined = mine_rules(labelled_paths(spark, paths)).collect()
+    mined = mine_rules(labelled_paths(spark, paths)).rules.collect()
     assert [rule["items"] for rule in mined] == [[f"path:{word}" for word in words]]
 
 
-def test_templates_that_allowed_urls_share_are_searched_as_one_token_each(spark, staged_counts):
-    templates = [[f"{name}{index}" for index in range(20)] for name in "abc"]
-    paths = [(sum(templates, []), "block")] * 5 + [(one + other, "allow") for one, other in combinations(templates, 2)]
+def test_five_templates_of_ten_words_are_one_rule_that_any_choice_of_their_words_fits(spark, staged_counts):
+    templates = [[f"{name}{index}" for index in range(10)] for name in "abcde"]
+    paths = [(sum(templates, []), "block")] * 5 + [(sum(four, []), "allow") for four in combinations(templates, 4)]
     counts = staged_counts(url_filter)
-    mined = mine_rules(labelled_paths(spark, paths)).collect()
-    expected = [[f"path:{word}" for word in words] for words in product(*templates)]
-    assert sorted(rule["items"] for rule in mined) == sorted(expected)
-    assert max(counts[:-1]) < 100
+    mined = mine_rules(labelled_paths(spark, paths))
+    assert rows_of(mined.rules, "items") == [([f"path:{name}0" for name in "abcde"],)]
+    assert max(counts) < 100
+    urls = spark.createDataFrame([("x://y/e9/d1/c5/b0/a7/a3",), ("x://y/a1/a2/b1/c1/d1",)], "url string")
+    assert rows_of(mined.fitting(urls), "tokens") == [([f"path:{word}" for word in ("a3", "b0", "c5", "d1", "e9")],)]
+
+
+def test_a_template_of_forty_words_that_are_no_twins_does_not_explode(spark):
+    words = [f"word{index}" for index in range(40)]
+    paths = [(words, "block")] * 5 + [([word], "allow") for word in words]
+    assert mine_rules(labelled_paths(spark, paths)).rules.where("size(items) = 2").count() == 40 * 39 // 2
+
+
+def test_a_rule_must_hold_on_held_out_urls_too(spark):
+    mined = mine_rules(labelled_paths(spark, [([word], "block") for word in ("sure", "chance", "rare")] * 5))
+    held_out = [(["sure"], "block"), (["chance"], "block"), (["chance"], "allow")] * 5 + [(["rare"], "block")]
+    assert rows_of(mined.confirmed(labelled_paths(spark, held_out)).rules, "items") == [(["path:sure"],)]
 
 
 def test_empty_tables(spark):
