@@ -28,23 +28,28 @@ class Mixture:
     """A solved mix: per source its ``source_size``, ``target``, ``tilt`` and which priorities are rounded up."""
 
     sources: Staged
+    measured: DataFrame
     size: Column
     max_copies: int
     seed: int
 
-    def allocations(self, docs: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``."""
-        rows = self._rounded(_sized(docs, self.size))
+    def allocations(self) -> DataFrame:
+        """For every row that it was fitted on: its ``size``, ``rate`` and ``copies``, and its source's figures."""
+        rows = self._rounded(self.measured)
         return rows.select("doc_id", "key.source", "size", "source_size", "target", "rate", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: every row, unchanged, as many times as it is taken."""
-        rows = self._rounded(_sized(docs, self.size, F.struct("*").alias("row")))
+        rows = self._rounded(_sized(docs, self.size, self.seed, F.struct("*").alias("row")))
         return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
     def _rounded(self, rows: DataFrame) -> DataFrame:
-        rated = _rated(rows, self.sources, self.max_copies, self.seed)
-        return rated.selectExpr("*", "int(floor(rate)) + if(priority <= cutoff OR priority = top_up, 1, 0) AS copies")
+        is_up = F.expr("(priority <= cutoff OR priority = top_up.priority) IS TRUE")
+        rated = _rated(rows, self.sources, self.max_copies).withColumn("is_up", is_up)
+        if self.sources.metrics["split_ties"]:
+            is_split = F.expr("(priority = top_up.priority AND top_up.taken < top_up.tied) IS TRUE")
+            rated = rated.where(~is_split).unionByName(_up_while_they_fit(rated.where(is_split)))
+        return rated.selectExpr("*", "int(floor(rate)) + int(is_up) AS copies")
 
 
 def fit_mixture(
@@ -62,12 +67,13 @@ def fit_mixture(
     so that reruns agree and each source lands within half a document of its target.
 
     A null ``source`` is a source of its own. Nothing is taken of a source without a positive weight, nor of a
-    document whose size is null or 0. Repeated weights add up. Repeated rows all count, and are rounded together.
+    document whose size is null or 0. Repeated weights add up. A row without an id draws by its text. Repeated rows
+    all count and draw alike; where the target falls among them, only as many are rounded up as fit.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale must not be negative, and at least one copy must be allowed.")
     size = word_count("text") if size is None else size
-    rows = stage(_sized(docs, size), total=F.sum("size"))
+    rows = stage(_sized(docs, size, seed), total=F.sum("size"))
     histogram = stage(rows.rows.groupBy("key", "size").count(), rows.count)
     sizes = histogram.rows.groupBy("key").agg(
         F.expr("sum(size * count) AS source_size"),
@@ -80,8 +86,9 @@ def fit_mixture(
     sources = stage(sizes.join(shares.agg(F.expr("double(sum(weight)) AS weight")), "key", "left"), histogram.count)
     targets = _capped_targets(sources.rows, scale * (rows.metrics["total"] or 0), max_copies)
     tilts = _tilts(histogram, targets, max_copies)
-    cutoffs = _cutoffs(_rated(rows.rows, tilts, max_copies, seed), rows.count)
-    return Mixture(stage(tilts.rows.join(cutoffs, "key", "left"), rows.count), size, max_copies, seed)
+    solved = tilts.rows.join(_cutoffs(_rated(rows.rows, tilts, max_copies), rows.count), "key", "left")
+    split_ties = F.expr("count_if(top_up.taken < top_up.tied)")
+    return Mixture(stage(solved, rows.count, split_ties=split_ties), rows.rows, size, max_copies, seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
@@ -92,10 +99,12 @@ def cyclic_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:
     return numbered.select("source", F.get(F.lit(cycle), (F.col("place") % len(cycle)).cast("int")).alias("weight"))
 
 
-def _sized(docs: DataFrame, size: Column, *more: Column) -> DataFrame:
+def _sized(docs: DataFrame, size: Column, seed: int, *more: Column) -> DataFrame:
     """Inside a struct, a null source joins like any other."""
     checked = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    return docs.select("doc_id", F.struct("source").alias("key"), checked, *more)
+    stand_in = F.expr("if(doc_id IS NULL, text, NULL)" if "text" in docs.columns else "NULL").alias("lot")
+    rows = docs.select("doc_id", F.struct("source").alias("key"), checked, stand_in, *more)
+    return rows.withColumn("lot", F.xxhash64("doc_id", "size", F.lit(seed), "lot"))
 
 
 def _capped_targets(sources: DataFrame, total: float, max_copies: int) -> DataFrame:
@@ -149,10 +158,10 @@ def _rate(max_copies: int) -> Column:
     return F.expr(f"if(size = 0, 0D, least({max_copies:d}D, exp(tilt * size)))")
 
 
-def _rated(rows: DataFrame, sources: Staged, max_copies: int, seed: int) -> DataFrame:
+def _rated(rows: DataFrame, sources: Staged, max_copies: int) -> DataFrame:
     """Add ``rate`` and, if it has a fraction, a ``priority`` that is under 1/2 with that probability (Rosén, 1997)."""
     joined = lookup(rows, sources.rows, ["key"], table_rows=sources.count, spread_by=["doc_id"])
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    draw = (F.shiftrightunsigned("lot", 12) + 0.5) / float(1 << 52)
     fraction = F.col("rate") % 1
     against, towards = draw * (1 - fraction), fraction * (1 - draw)
     rated = joined.withColumn("rate", _rate(max_copies))
@@ -163,7 +172,7 @@ def _cutoffs(rated: DataFrame, count: int) -> DataFrame:
     """Per source, the ``cutoff`` up to which all priorities fit the target, and the ``top_up`` that best fills the gap.
 
     Priorities are summed in bins first, and only the bin in which the target falls is put in order. Either window
-    sees about the square root of a source's documents.
+    sees about the square root of a source's documents. Of the rows ``tied`` at the top-up, ``taken`` are rounded up.
     """
     binned = rated.withColumn("bin", F.expr("floor(priority * bins)"))
     totals = binned.groupBy("key", "target", "bin").agg(
@@ -176,11 +185,23 @@ def _cutoffs(rated: DataFrame, count: int) -> DataFrame:
 
     edge = lookup(binned, last.rows, ["key", "bin"], table_rows=last.count, spread_by=["doc_id"])
     spare = F.col("room") - F.sum("size").over(source.orderBy("priority"))
-    steps = edge.withColumn("spare", spare).groupBy("key")
+    ties = edge.groupBy("key", "bin", "bins", "room", "priority").agg(F.sum("size").alias("size"))
+    steps = ties.withColumn("spare", spare).groupBy("key")
     ends = "max(if(spare >= 0, priority, bin / bins)) AS cutoff", "min(if(spare >= 0, spare, room)) AS gap"
     filled = stage(steps.agg(*map(F.expr, ends)), count)
 
     rest = lookup(rated, filled.rows, ["key"], table_rows=filled.count, spread_by=["doc_id"]).where("priority > cutoff")
-    misses = rest.groupBy("key", "gap", "priority").agg(F.expr("abs(sum(size) - gap) AS miss")).where("miss < gap")
-    top_ups = misses.groupBy("key").agg(F.expr("min(struct(miss, priority)).priority AS top_up"))
+    offers = rest.groupBy("key", "gap", "priority", "size").agg(F.count("*").alias("tied"))
+    fitted = offers.withColumn("taken", F.expr("least(tied, bigint(round(gap / size)))"))
+    misses = fitted.withColumn("miss", F.expr("abs(taken * size - gap)")).where("miss < gap")
+    top_ups = misses.groupBy("key").agg(F.expr("min(struct(miss, priority, taken, tied)) AS top_up"))
     return filled.rows.join(top_ups, "key", "left").drop("gap")
+
+
+def _up_while_they_fit(tied: DataFrame) -> DataFrame:
+    """Of each source's tied rows, round up the first. They are counted per task, since they may be very many."""
+    rows = stage(tied.withColumns({"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})).rows
+    earlier = F.sum("count").over(Window.partitionBy("key").orderBy("task")) - F.col("count")
+    offsets = rows.groupBy("key", "task").count().select("key", "task", earlier.alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("key", "task").orderBy("serial"))
+    return rows.join(offsets, ["key", "task"]).withColumn("is_up", number <= F.col("top_up.taken")).select(tied.columns)

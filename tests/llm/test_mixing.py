@@ -26,6 +26,17 @@ def by_source(allocations):
     return groups
 
 
+def rates_by_bisection(sizes, target, most):
+    def rates(tilt):
+        return [math.exp(min(tilt * size, math.log(most))) for size in sizes]
+
+    low, high = -10.0, 10.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if math.sumprod(rates(middle), sizes) < target else (low, middle)
+    return rates(low)
+
+
 def test_sources_take_their_weights_in_code_point_order_with_null_last(spark):
     docs = frame(spark, [(1, "", source) for source in ("b", None, "B", "😀", "\uffee", "", "b")], DOCS)
     assert dict(rows_of(cyclic_weights(docs, [3.0, 1.0, 2.0]))) == {"": 3, "B": 1, "b": 2, "\uffee": 3, "😀": 1, None: 2}
@@ -35,7 +46,7 @@ def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
     sizes = {"a": 10, "b": 200, "c": 60, None: 130}
     sources = [source for source, size in sizes.items() for _ in range(size // 2)]
     docs = frame(spark, [(doc_id, "two words", source) for doc_id, source in enumerate(sources)], DOCS)
-    groups = by_source(training_mixture(docs).allocations(docs))
+    groups = by_source(training_mixture(docs).allocations())
     expected = {"a": 20, "b": 200, "c": 120, None: 260}
     assert {source: rows[0].target for source, rows in groups.items()} == pytest.approx(expected)
     assert {source: sum(row.size * row.copies for row in rows) for source, rows in groups.items()} == expected
@@ -48,10 +59,12 @@ def test_rates_are_an_exponential_tilt_that_meets_each_target(spark):
     rows = [(doc_id, size, generator.choice(list(shares))) for doc_id, size in enumerate(sizes)]
     docs = frame(spark, rows, "doc_id long, n_tokens long, source string")
     mixture = fit_mixture(docs, weights(spark, list(shares.items())), 1.2, max_copies=3, size=F.col("n_tokens"))
-    for members in by_source(mixture.allocations(docs)).values():
+    for members in by_source(mixture.allocations()).values():
         tilts = [math.log(row.rate) / row.size for row in members if 1e-200 < row.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
         assert sum(row.rate * row.size for row in members) == pytest.approx(members[0].target, rel=2e-4)
+        solved = rates_by_bisection([row.size for row in members], members[0].target, 3)
+        assert [row.rate for row in members] == pytest.approx(solved, abs=0.002)
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in members)
         miss = sum(row.copies * row.size for row in members) - members[0].target
         assert abs(miss) <= max(row.size for row in members) / 2
@@ -59,6 +72,16 @@ def test_rates_are_an_exponential_tilt_that_meets_each_target(spark):
     assert rows_of(again.apply(docs), "doc_id") == rows_of(mixture.apply(docs), "doc_id")
 
 
+def test_repeated_rows_and_rows_without_ids_meet_their_targets(spark):
+    rows = [(7, "three small words", "repeated")] * 1_000 + [(None, f"word no. {n}", "nameless") for n in range(1_000)]
+    rows += [(8, f"word no. {n}", "one id") for n in range(1_000)]
+    docs = frame(spark, random.Random(1).sample(rows, len(rows)), DOCS)
+    mixture = fit_mixture(docs, cyclic_weights(docs, [1.0]), scale=1.5)
+    expected = [("nameless", 1_500), ("one id", 1_500), ("repeated", 1_500)]
+    assert rows_of(mixture.allocations().groupBy("source").sum("copies")) == expected
+    assert rows_of(mixture.apply(docs).groupBy("source").agg(F.count("*"))) == expected
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(1, None, "a"), (2, " ", "blank"), (None, "x y", "a"), (3, "z", "a"), (3, "z", "a")]
     docs = frame(spark, [*rows, (4, "w " * 10**5, None), (5, "v", "unweighted"), (6, "v", "zero")], DOCS)
@@ -70,4 +93,4 @@ def test_odd_rows_and_weights(spark):
 
 def test_an_empty_table(spark):
     docs = frame(spark, [], DOCS)
-    assert training_mixture(docs).allocations(docs).collect() == []
+    assert training_mixture(docs).allocations().collect() == []
