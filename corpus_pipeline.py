@@ -1,7 +1,8 @@
 """From raw documents to tokenised training data, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns that they were given. A null text counts as an empty one, and an empty table gives an empty result.
+the columns that they were given. A null text counts as an empty one, a text of any length is read whole, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from sharechatter.scratch import freeing_shuffles, scratch_path, scratch_scope,
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, learnt from the labelled documents in ``sf_dir``, rejects; without labels, nothing."""
+    """Drop what the classifier, learnt from the labelled documents in ``sf_dir``, rejects; without labels, nothing.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return queries.quality_model(spark, sf_dir).keep_good(docs, queries.MIN_QUALITY)
 
 
@@ -30,12 +34,18 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources meet their targets. Blank texts go."""
+    """Take each document up to twice, under its own id, so that the sources meet their targets. Blank texts go.
+
+    Repeated rows all count, and are rounded one by one.
+    """
     return queries.training_mixture(docs).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row ``doc_id``, ``n_tokens``, its ``ids`` in two bytes each, and a digest of their decoded text."""
+    """For every row ``doc_id``, ``n_tokens``, its ``ids`` in two bytes each, and a digest of their decoded text.
+
+    A repeated row, such as a document that the mix took twice, is encoded each time.
+    """
     encoded = bpe.encode(docs, queries.word_vocabulary(), id_bytes=2, with_decoded=True)
     return encoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 

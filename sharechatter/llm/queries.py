@@ -17,14 +17,18 @@ from sharechatter.llm.near_copies import near_copy_groups
 from sharechatter.llm.neighbours import nearest_neighbours
 from sharechatter.llm.quality import QualityModel, fit_quality_model
 from sharechatter.llm.repeats import remove_repeats
+from sharechatter.llm.token_files import count_exported, export_documents
 from sharechatter.llm.tokenizer_pairs import TokenizerPair
 from sharechatter.llm.vocabulary import Vocabulary
 from sharechatter.llm.words import single_spaced
-from sharechatter.scratch import stage
+from sharechatter.scratch import scratch_path, stage
 from sharechatter.sources.datasets import table_path
 
 MIN_QUALITY = 0.7
 
+# No token has this id, so a text that spells out an end-of-text token still counts as one document.
+TOKEN_SEPARATOR = 0xFFFF
+
 # The curated URL rules: verdict, host and path.
 URL_RULES = [
     ("allow", "org", "/"),
@@ -48,8 +52,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    docs = read(spark, data_dir, "documents")
-    shares = training_mixture(docs).allocations(docs)
+    shares = training_mixture(read(spark, data_dir, "documents")).allocations()
     return shares.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 
@@ -65,12 +68,26 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens and its place in the flat token files that the corpus is exported to."""
+    path, layout = scratch_path(spark, "tokens"), {"separator": TOKEN_SEPARATOR, "id_bytes": 2}
+    export_documents(bpe.encode(read(spark, data_dir, "documents"), word_vocabulary(), id_bytes=2), path, **layout)
+    # The rest of a file's path differs from run to run.
+    file = F.regexp_replace("file", r".*/(part-\d+).*(c\d+)\.txt$", "$1-$2").alias("file")
+    return count_exported(spark, path, **layout).select("doc_id", "n_tokens", file, "doc_no", "start", "terminated")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The URLs that the curated rules decide are the labels for mining further rules."""
+    """Allow or block each page. The URLs that the curated rules decide are the labels for mining further rules.
+
+    A third of them is held out, and only rules that hold there too are used.
+    """
     pages = read(spark, data_dir, "pages")
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
     listed = stage(url_filter.listed_verdicts(pages, rules.toDF("verdict", "host", "path"))).rows
-    return url_filter.filter_urls(pages, listed, url_filter.mine_rules(listed))
+    is_held_out = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
+    mined = url_filter.mine_rules(listed.where(~is_held_out)).confirmed(listed.where(is_held_out))
+    return url_filter.filter_urls(pages, listed, mined)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sharechatter import files
 from sharechatter.llm.arrays import to_lists
 from sharechatter.scratch import stage
 
 BLOCK_TOKENS = 1 << 22
+DOCS_PER_FILE = 10_000
+
+# Spark itself reads files up to this size, each as a whole. Larger ones are read in byte ranges.
+WHOLE_FILE_BYTES = 64 << 20
+
+# The width of a document's id in a file of names.
+_NAME_CHARS = 20
 
 _BLOCKS_PER_TASK = 16
 _BLOCKS_PER_STRETCH = 4096
@@ -31,9 +39,41 @@ def write_token_files(encoded: DataFrame, path: str, separator: int, id_bytes: i
 
     Null ids make an empty document. Spark's text format passes bytes through unchanged and supplies the commit.
     """
-    ending = separator.to_bytes(id_bytes, "little").decode("ISO-8859-1")
     rows = encoded.select(F.coalesce(F.col("ids").cast("string"), F.lit("")))
-    rows.write.options(encoding="ISO-8859-1", lineSep=ending, compression="none").text(path)
+    rows.write.options(**_raw_bytes(separator, id_bytes)).text(path)
+
+
+def export_documents(
+    encoded: DataFrame, path: str, separator: int, id_bytes: int = 4, docs_per_file: int = DOCS_PER_FILE
+) -> None:
+    """Write token files to ``<path>/holds=tokens``, and each one's ``doc_id`` values, in order, to its namesake in
+    ``<path>/holds=names``. No offset or length is kept.
+
+    One task writes both files of a pair and commits them together, so they agree even if it is run again.
+    """
+    placed = encoded.withColumn("place", F.monotonically_increasing_id())
+    tokens, name = "coalesce(string(ids), '')", f"lpad(coalesce(string(bigint(doc_id)), ''), {_NAME_CHARS})"
+    rows = placed.selectExpr("place", f"stack(2, 'tokens', {tokens}, 'names', {name}) AS (holds, value)")
+    writer = rows.sortWithinPartitions("holds", "place").drop("place").write.partitionBy("holds")
+    writer.options(maxRecordsPerFile=docs_per_file, **_raw_bytes(separator, id_bytes)).text(path)
+    for holds in ("tokens", "names"):
+        files.make_folder(encoded.sparkSession, f"{path}/holds={holds}")
+
+
+def count_exported(spark: SparkSession, path: str, separator: int, id_bytes: int = 4) -> DataFrame:
+    """:func:`count_tokens` on what :func:`export_documents` wrote, with each document's ``doc_id``.
+
+    Null and repeated ids each have their row. Fails if a token file holds more or fewer documents than it has names,
+    as when the separator occurs inside one.
+    """
+    records = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit(f"(?s)(.{{{_NAME_CHARS}}}).{{{id_bytes}}}"))
+    names = _listing(spark, f"{path}/holds=names").select(
+        F.col("_metadata.file_name").alias("name"), F.posexplode(records).alias("doc_no", "record")
+    )
+    counted = count_tokens(spark, f"{path}/holds=tokens", separator, id_bytes)
+    paired = counted.withColumn("name", F.substring_index("file", "/", -1)).join(names, ["name", "doc_no"], "full")
+    agrees = "assert_true(file IS NOT NULL AND record IS NOT NULL, name || ' has other documents than names') IS NULL"
+    return paired.where(agrees).selectExpr("try_cast(trim(record) AS bigint) AS doc_id", *counted.columns)
 
 
 def count_tokens(
@@ -44,16 +84,23 @@ def count_tokens(
     Documents and tokens are numbered from 0 in each file, and the separator is not counted. Two separators in a
     row enclose an empty document, and a long document may span any number of blocks. Tokens behind a file's last
     separator form a document that is not ``terminated``; a cut-off last id is ignored, and an empty file has no
-    rows. Tasks read byte ranges through ``pyarrow.fs``, which must know the path's scheme.
+    rows.
+
+    The path may be on any file system that Spark can open. Files above 64 MB are spread over tasks in byte ranges
+    where ``pyarrow.fs`` can open them too; elsewhere they are read whole, which Spark can do up to 2 GB.
     """
     if not 0 <= separator < 256**id_bytes or block_tokens < 1:
         raise ValueError(f"The separator must fit in {id_bytes} bytes, and a block must hold a token.")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    sized = listing.selectExpr("_metadata.file_path AS file", f"length div {id_bytes:d} AS tokens").where("tokens > 0")
-    last_block = F.expr(f"(tokens - 1) div {block_tokens:d}")
-    files = stage(sized, blocks=F.sum(last_block + 1))
-    tasks = max((files.metrics["blocks"] or 0) // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
-    planned = files.rows.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))).repartition(tasks)
+    listing = _listing(spark, path).where(F.col("length") >= id_bytes)
+    sized = ["_metadata.file_path AS file", f"length div {id_bytes:d} AS tokens"]
+    is_large, last_block = F.col("length") > WHOLE_FILE_BYTES, F.expr(f"(tokens - 1) div {block_tokens:d}")
+    large = stage(listing.where(is_large).selectExpr(*sized), blocks=F.sum(last_block + 1), one=F.min("file"))
+    if large.count and _opens_in_ranges(large.metrics["one"]):
+        tasks = max(large.metrics["blocks"] // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
+        ranges = large.rows.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))).repartition(tasks)
+        planned = listing.where(~is_large).selectExpr(*sized, "content").unionByName(ranges, allowMissingColumns=True)
+    else:
+        planned = listing.selectExpr(*sized, "content", "bigint(NULL) AS block")
     search = partial(_document_ends, separator=separator, id_bytes=id_bytes, block_tokens=block_tokens)
     blocks = stage(planned.mapInArrow(search, "file string, tokens long, block long, ends array<long>")).rows
 
@@ -69,22 +116,48 @@ def count_tokens(
     )
 
 
+def _raw_bytes(separator: int, id_bytes: int) -> dict[str, str]:
+    ending = separator.to_bytes(id_bytes, "little").decode("ISO-8859-1")
+    return {"encoding": "ISO-8859-1", "lineSep": ending, "compression": "none"}
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def _read_range(file: str, start: int, size: int) -> bytes:
+    system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+    with system.open_input_file(location) as stream:
+        return stream.read_at(size, start)
+
+
+def _opens_in_ranges(file: str) -> bool:
+    try:
+        return bool(_read_range(file, 0, 1))
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _document_ends(
     batches: Iterator[pa.RecordBatch], separator: int, id_bytes: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    """The blocks in which documents end, with those positions. A file's end also ends a document."""
+    """The blocks in which documents end, with those positions. A file's end also ends a document.
+
+    A row is a whole file with its ``content``, or one ``block`` that is still to be read.
+    """
     for batch in batches:
-        for index, block in enumerate(batch.to_pylist()):
-            first = block["block"] * block_tokens
-            count = min(block_tokens, block["tokens"] - first)
-            system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", block["file"]))
-            with system.open_input_file(location) as stream:
-                ids = np.frombuffer(stream.read_at(count * id_bytes, first * id_bytes), f"<u{id_bytes}", count)
-            ends = first + np.flatnonzero(ids == separator)
-            if first + count == block["tokens"] and ids[-1] != separator:
-                ends = np.append(ends, block["tokens"])
-            if len(ends):
-                yield batch.slice(index, 1).append_column("ends", to_lists(ends, np.array([len(ends)])))
+        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            start, size = (row["block"] or 0) * block_tokens, block_tokens * id_bytes
+            data = content.as_buffer() if content.is_valid else _read_range(row["file"], start * id_bytes, size)
+            held = np.frombuffer(data, f"<u{id_bytes}", len(data) // id_bytes)
+            for first in range(start, start + len(held), block_tokens):
+                ids = held[first - start :][:block_tokens]
+                ends = first + np.flatnonzero(ids == separator)
+                if first + len(ids) == row["tokens"] and ids[-1] != separator:
+                    ends = np.append(ends, row["tokens"])
+                if len(ends):
+                    found = pa.RecordBatch.from_pylist([row | {"block": first // block_tokens}])
+                    yield found.append_column("ends", to_lists(ends, np.array([len(ends)])))
 
 
 def _carried_into(blocks: DataFrame) -> DataFrame:

@@ -65,6 +65,15 @@ def test_token_digests(spark, sample_dir, library):
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_the_separator_scan_finds_each_documents_own_tokens(spark, tmp_path, library, is_empty):
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (3, "and once more")]
+    rows = [] if is_empty else [*rows, (4, "long " * 100_000), (5, "before<|endoftext|>after")]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, len(library.encode(text or "", add_special_tokens=False)), True) for doc_id, text in rows]
+    assert rows_of(queries.token_counts(spark, str(tmp_path)), "doc_id", "n_tokens", "terminated") == expected
+
+
 def test_listed_url_rules_decide_wherever_they_fit(spark, sample_dir):
     rows = queries.url_verdicts(spark, sample_dir).collect()
     assert len(rows) == table(sample_dir, "pages").num_rows
@@ -88,6 +97,17 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert right[0] >= 0.95
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    labels = table(data_dir, "labels").to_pandas()
+    is_held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in labels.doc_id]
+    labels.loc[is_held_out, "quality"] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    pq.write_table(table(data_dir, "documents"), tmp_path / "documents.parquet")
+    assert any(is_held_out)
+    assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(queries.quality_scores(spark, data_dir))
+
+
 def test_the_main_text_is_the_article(spark, sample_dir):
     expected = []
     for page in table(sample_dir, "pages").to_pylist():

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from sharechatter.llm import token_files
-from sharechatter.llm.token_files import count_tokens, write_token_files
+from sharechatter.llm.token_files import count_exported, count_tokens, export_documents, write_token_files
 from tests.support import rows_of
 
 SEPARATOR = 0xC450
@@ -24,6 +25,8 @@ def split(ids):
 @pytest.mark.parametrize(("id_bytes", "block_tokens"), [(2, 1), (2, 7), (4, 64), (4, 10**6)])
 def test_documents_are_stitched_across_any_blocks(spark, tmp_path, monkeypatch, id_bytes, block_tokens):
     monkeypatch.setattr(token_files, "_BLOCKS_PER_STRETCH", 5)
+    # Of the two longer files, one or both are read in byte ranges.
+    monkeypatch.setattr(token_files, "WHOLE_FILE_BYTES", 1_000)
     # Side by side, the first two ids hold the separator's bytes at an odd offset.
     tokens = [0x5000, 0x00C4, 7, SEPARATOR]
     files = {
@@ -52,5 +55,27 @@ def test_written_files_hold_the_ids_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_a_file_system_that_only_spark_knows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "WHOLE_FILE_BYTES", 2)
+    (tmp_path / "tokens.bin").write_bytes(np.array([1, 2, SEPARATOR, 3], "<u2").tobytes())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./data", tmp_path.as_uri())
+    assert rows_of(count_tokens(spark, "viewfs://tokens/data", SEPARATOR, 2), "doc_no", "n_tokens") == [(0, 2), (1, 1)]
+
+
+def test_exported_documents_keep_their_ids_over_many_files(spark, tmp_path):
+    docs = spark.range(500).selectExpr("id AS doc_id", "binary(repeat('ab', id)) AS ids", "0 AS place", "0 AS holds")
+    export_documents(docs.repartition(3), f"{tmp_path}/out", SEPARATOR, 2, docs_per_file=70)
+    counted = count_exported(spark, f"{tmp_path}/out", SEPARATOR, 2)
+    assert rows_of(counted, "doc_id", "n_tokens") == [(doc_id, doc_id) for doc_id in range(500)]
+    assert counted.select("file").distinct().count() == 9
+
+
+def test_a_separator_inside_an_exported_document_is_an_error(spark, tmp_path):
+    docs = spark.createDataFrame([(1, np.array([5, SEPARATOR, 6], "<u2").tobytes())], "doc_id long, ids binary")
+    export_documents(docs, f"{tmp_path}/out", SEPARATOR, 2)
+    with pytest.raises(SparkRuntimeException, match="other documents than names"):
+        count_exported(spark, f"{tmp_path}/out", SEPARATOR, 2).collect()
+
+
 def test_an_empty_folder(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), SEPARATOR).collect() == []
