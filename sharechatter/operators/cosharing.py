@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from sharechatter.functions.times import MICROS_PER_SECOND, time_slice
 from sharechatter.operators.joins import lookup, tiled_join
-from sharechatter.operators.ranking import top_per_key
 from sharechatter.scratch import stage
 
 CO_SHARE_SECONDS = 60
 
 _PAIR = ["user_a", "user_b"]
 
-# Beside its main link, an account holds back up to this many spots that have at least this many neighbours.
-_HELD_SPOTS, _CROWD = 4, 32
+_TWO_SPOTS = ["url", "slot", "other_url", "other_slot"]
+
+# A spot with at least this many neighbours is crowded.
+_CROWD = 32
 
 
 def repeated_co_shares(posts: DataFrame, within_seconds: int = CO_SHARE_SECONDS) -> DataFrame:
@@ -24,20 +25,23 @@ def repeated_co_shares(posts: DataFrame, within_seconds: int = CO_SHARE_SECONDS)
     Returns ``user_a`` below ``user_b``, ``shared_links``, ``post_pairs`` and ``min_gap_micros``, all exact.
 
     A spot is an account's use of a link in one slot of time. Each account holds back the link on which it
-    has the most neighbours, and its few most crowded other spots. From the rest it meets its neighbours one
-    by one. Two accounts that held back all they share meet on two spots at once instead, which pairs up
+    has the most neighbours, and its crowded other spots where that pays. From the rest it meets its neighbours
+    one by one. Two accounts that held back all they share meet on two spots at once instead, which pairs up
     only those who were in both crowds. The posts of the pairs found are then counted link by link.
     """
     shares = _shares(posts, within_seconds)
-    spots = stage(_with_held_back(_spots(shares))).rows
-    both_held = F.array_intersect("held_links_a", "held_links_b")
+    spots, doubles = _released_where_dearer(stage(_with_held_back(_spots(shares))).rows)
     near = tiled_join(_side(spots.where("NOT is_held"), "a"), _adjacent(_side(spots, "b"), "slot"), ["url", "slot"])
-    doubles = _held_spots_in_twos(spots)
-    keys = ["url", "slot", "other_url", "other_slot"]
-    twice_near = tiled_join(_side(doubles, "a"), _adjacent(_adjacent(_side(doubles, "b"), "slot"), "other_slot"), keys)
-    met = near.select(*_PAIR, F.array_append(both_held, F.col("url"))).union(twice_near.select(*_PAIR, both_held))
-    ordered = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", "explode(links) AS url"
-    questions = stage(met.toDF(*_PAIR, "links").where("user_a <> user_b").selectExpr(*ordered).distinct()).rows
+    met = stage(_as_questions(near, "url")).rows
+    twice_near = tiled_join(_side(doubles, "a"), _twice_adjacent(_side(doubles, "b")), _TWO_SPOTS)
+    met_twice = _as_questions(twice_near, "explode(array(url, other_url))")
+
+    held_links = spots.where("is_held").groupBy("user_id").agg(F.collect_set("url").alias("held_links"))
+    pairs = met.select(*_PAIR).distinct()
+    for side in "ab":
+        pairs = lookup(pairs, _side(held_links, side), [f"user_{side}"], census=met)
+    both_held = _as_questions(pairs, "explode(array_intersect(held_links_a, held_links_b))")
+    questions = stage(met.union(met_twice).union(both_held).distinct()).rows
     return stage(_checked_one_by_one(questions, shares, within_seconds).where("shared_links >= 2")).rows
 
 
@@ -62,21 +66,36 @@ def _spots(shares: DataFrame) -> DataFrame:
 
 
 def _with_held_back(spots: DataFrame) -> DataFrame:
-    """Add ``is_held``, ``is_main`` and the account's ``held_links``. An account with one link can have no partner."""
+    """Add ``is_held`` and ``is_main``. An account with one link can have no partner, and is left out.
+
+    Holding a spot costs a row for each of the account's other held spots, and not holding it one for each of its
+    neighbours. So it is held if its crowd exceeds the account's number of crowded spots. That also keeps the held
+    spots of any account below about the square root of all spots.
+    """
     uses = spots.groupBy("user_id", "url").agg(F.sum("crowd").alias("crowd"))
     accounts = uses.groupBy("user_id").agg(F.expr("max(struct(crowd, url)).url AS main"), F.count("*").alias("links"))
     active = stage(lookup(spots, accounts.where("links >= 2").drop("links"), ["user_id"])).rows
-    crowded = active.where((F.col("url") != F.col("main")) & (F.col("crowd") >= _CROWD))
-    worst = top_per_key(crowded, ["user_id"], [F.desc("crowd"), "url", "slot"], _HELD_SPOTS, "place")
-    held = worst.groupBy("user_id").agg(F.collect_list(F.struct("url", "slot")).alias("held"))
-    return lookup(active, held, ["user_id"], "left").selectExpr(
-        "user_id",
-        "url",
-        "slot",
-        "url = main AS is_main",
-        "url = main OR array_contains(held, struct(url, slot)) IS TRUE AS is_held",
-        "array_union(array(main), coalesce(held.url, array())) AS held_links",
-    )
+    is_crowded = (F.col("url") != F.col("main")) & (F.col("crowd") >= _CROWD)
+    counts = active.where(is_crowded).groupBy("user_id").agg(F.count("*").alias("crowded_spots"))
+    is_main = F.col("url") == F.col("main")
+    is_held = is_main | is_crowded & (F.col("crowd") > F.col("crowded_spots"))
+    marked = lookup(active, counts, ["user_id"], "left")
+    return marked.select("user_id", "url", "slot", "crowd", is_main.alias("is_main"), is_held.alias("is_held"))
+
+
+def _released_where_dearer(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spots and the held ones in twos, once accounts that would meet more often in twos hold their main link only.
+
+    That is so in a true ring, whose members are in all the same crowds.
+    """
+    doubles = _held_spots_in_twos(spots)
+    crowds = _twice_adjacent(doubles).groupBy(*_TWO_SPOTS).agg(F.expr("count(*) - 1 AS cost")).where("cost > 0")
+    costs = lookup(doubles, crowds, _TWO_SPOTS).select("user_id", "cost")
+    savings = spots.where("is_held AND NOT is_main").select("user_id", -F.col("crowd"))
+    dearer = stage(costs.union(savings).groupBy("user_id").agg(F.sum("cost").alias("loss")).where("loss > 0"))
+    marked = lookup(spots, dearer.rows, ["user_id"], "left", table_rows=dearer.count)
+    kept = marked.selectExpr("user_id", "url", "slot", "is_main OR is_held AND loss IS NULL AS is_held")
+    return kept, lookup(doubles, dearer.rows, ["user_id"], "left_anti", table_rows=dearer.count)
 
 
 def _held_spots_in_twos(spots: DataFrame) -> DataFrame:
@@ -85,8 +104,13 @@ def _held_spots_in_twos(spots: DataFrame) -> DataFrame:
     few = held.where("NOT is_main").groupBy("user_id").agg(F.collect_list("spot").alias("others"))
     twos = lookup(held, few, ["user_id"]).withColumn("other", F.explode("others")).where("is_main OR url < other.url")
     low, high = F.least("spot", "other"), F.greatest("spot", "other")
-    both = twos.select("user_id", "held_links", low["url"], low["slot"], high["url"], high["slot"])
-    return stage(both.toDF("user_id", "held_links", "url", "slot", "other_url", "other_slot")).rows
+    both = twos.select("user_id", low["url"], low["slot"], high["url"], high["slot"])
+    return stage(both.toDF("user_id", *_TWO_SPOTS)).rows
+
+
+def _as_questions(meetings: DataFrame, url: str) -> DataFrame:
+    ordered = "least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b", f"{url} AS url"
+    return meetings.where("user_a <> user_b").selectExpr(*ordered).distinct()
 
 
 def _checked_one_by_one(questions: DataFrame, shares: DataFrame, within_seconds: int) -> DataFrame:
@@ -111,6 +135,10 @@ def _adjacent(rows: DataFrame, slot: str) -> DataFrame:
     return rows.withColumn(slot, F.explode(F.sequence(F.col(slot) - 1, F.col(slot) + 1)))
 
 
+def _twice_adjacent(doubles: DataFrame) -> DataFrame:
+    return _adjacent(_adjacent(doubles, "slot"), "other_slot")
+
+
 def _close(within_seconds: int) -> Column:
     return F.abs(F.col("at_a") - F.col("at_b")) <= within_seconds * MICROS_PER_SECOND
 

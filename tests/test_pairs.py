@@ -53,6 +53,21 @@ def test_crowds_that_share_only_one_link_stage_few_rows(spark, staged_counts, sh
     assert max(counts) <= 6_000
 
 
+def test_many_crowds_per_account_that_cross_only_once_pair_nobody(spark, staged_counts):
+    counts = staged_counts(cosharing)
+    links = "explode(transform(sequence(0, 7), j -> concat(j, '/', (id div 67 + j * (id % 67)) % 67))) AS url_in_tweet"
+    assert repeated_co_shares(spark.range(67**2).selectExpr("id AS user_id", links, "now() AS created_at")).isEmpty()
+    # Each account's eight spots make 28 twos, and no two accounts meet.
+    assert (max(counts), counts[-3:]) == (28 * 67**2, [0, 0, 0])
+
+
+def test_a_ring_that_is_in_all_the_same_crowds_does_not_meet_on_every_two_of_them(spark, staged_counts):
+    counts = staged_counts(cosharing)
+    ring = spark.range(800).selectExpr("id % 40 AS user_id", "string(id div 40) AS url_in_tweet", "now() AS created_at")
+    assert rows_of(repeated_co_shares(ring)) == [(*pair, 20, 20, 0) for pair in combinations(range(40), 2)]
+    assert counts[-4] == 40
+
+
 @pytest.fixture
 def sets():
     random = Random(8)
