@@ -18,6 +18,7 @@ _HELP = {
     "database": "name of their database in the catalog",
     "buckets": "buckets per table, fixed at creation (default: 64)",
     "by_day": "partition the posts by day, so that purges and erasures rewrite less",
+    "files_per_bucket": "rewrite the tables or days that have more files than this in a bucket",
     "ids": "ids separated by commas, or the path of text files with one id per line",
     "listing": "CSV export of the exchange's listing, with its header",
     "tickers": "ticker file (default: the one in the store)",

@@ -449,6 +449,16 @@ def warehouse_erase(
     _mention_replaced(target)
 
 
+@command
+def warehouse_compact(
+    spark: SparkSession, warehouse: str, database: str = DATABASE, files_per_bucket: int = warehousing.FILES_PER_BUCKET
+) -> None:
+    """Merge the small files of the catalog tables."""
+    target = Warehouse.existing(spark, database, warehouse)
+    warehousing.compact(target, files_per_bucket)
+    _mention_replaced(target)
+
+
 @command
 def warehouse_lookup(
     spark: SparkSession,

@@ -16,7 +16,7 @@ from sharechatter.functions.text import is_retweet
 from sharechatter.operators.joins import lookup
 from sharechatter.operators.posts import drop_retweets
 from sharechatter.scratch import Staged, stage
-from sharechatter.sources.warehouse import CatalogTable, Day, Warehouse
+from sharechatter.sources.warehouse import CatalogTable, Warehouse, distinct_days
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def purge_retweets(warehouse: Warehouse) -> DataFrame:
     table.finish_rewrite()
     counts = F.count("*").alias("posts_before"), F.count_if(is_retweet("tweet_text_short")).alias("retweets")
     per_day = stage(table.read().groupBy(table.day().alias("day")).agg(*counts))
-    if days := _days(per_day.rows.where("retweets > 0")):
+    if days := distinct_days(per_day.rows.where("retweets > 0")):
         table.rewrite(drop_retweets(table.read(days)), days)
     log.info("Purged retweets from %d of %d days.", len(days), per_day.count)
     return per_day.rows
@@ -65,7 +65,7 @@ def erase_accounts(warehouse: Warehouse, ids: DataFrame) -> ErasureReport:
     gone = stage(ids.select("user_id").dropna().distinct())
 
     affected = _affected_posts(posts, gone)
-    if days := _days(affected.rows):
+    if days := distinct_days(affected.rows):
         marked = posts.read(days).join(posts.bucketed(affected.rows.drop("day")), "tweet_id", "left")
         cleared = {name: F.expr(f"if(gone_{link}, NULL, {name})") for link, names in _LINKS.items() for name in names}
         posts.rewrite(marked.where("gone_user_id IS NOT TRUE").withColumns(cleared), days)
@@ -87,8 +87,3 @@ def _affected_posts(posts: CatalogTable, gone: Staged) -> Staged:
     hits = lookup(named.where("account IS NOT NULL"), ids, ["account"], "left_semi", table_rows=gone.count)
     flags = (F.bool_or(F.col("role") == role).alias(f"gone_{role}") for role in roles)
     return stage(hits.groupBy("tweet_id", "day").agg(*flags), erased=F.count_if("gone_user_id"))
-
-
-def _days(rows: DataFrame) -> list[Day]:
-    """The distinct values of ``day``, whose number the calendar bounds."""
-    return rows.select("day").distinct().toArrow()["day"].to_pylist()

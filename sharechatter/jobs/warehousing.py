@@ -14,6 +14,8 @@ from sharechatter.operators.search import first_originals, match_terms
 from sharechatter.scratch import stage
 from sharechatter.sources.warehouse import CatalogTable, Warehouse
 
+FILES_PER_BUCKET = 4
+
 _POST_FACTS = ("user_id", "created_at", "tweet_text_short")
 _ACCOUNT_FACTS = ("id_str", "cap_english")
 
@@ -56,6 +58,17 @@ def settle_accounts(warehouse: Warehouse, responses: DataFrame) -> int:
     return settled.count
 
 
+def compact(warehouse: Warehouse, files_per_bucket: int = FILES_PER_BUCKET) -> None:
+    """Merge the files that inserts have piled up, so that a lookup opens one per bucket again. No row changes.
+
+    Only tables, or days, with more than ``files_per_bucket`` files in a bucket are rewritten.
+    """
+    for table in (warehouse.posts, warehouse.accounts):
+        table.finish_rewrite()
+        if days := table.fragmented_days(files_per_bucket):
+            table.rewrite(table.read(days), days)
+
+
 def look_up_accounts(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     """For each distinct id in the one column of ``ids``: whether it is ``found``, and its status and main score."""
     answers = _answers(warehouse.accounts, ids, "user_id", *_ACCOUNT_FACTS)

@@ -124,6 +124,11 @@ class CatalogTable:
         """A stored row's day. A table that is not kept by day has only the null one."""
         return (F.col(DAY) if self._dated_by else F.lit(None)).cast("string")
 
+    def fragmented_days(self, files_per_bucket: int) -> list[Day]:
+        """The days that hold, on average, more than this many files in a bucket."""
+        held = self.read().groupBy(self.day().alias("day")).agg(F.count_distinct("_metadata.file_path").alias("files"))
+        return distinct_days(held.where(F.col("files") > files_per_bucket * self._warehouse.layout.buckets))
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in the one column of ``keys``."""
         wanted = keys.toDF(self.key).dropna().distinct()
@@ -227,5 +232,10 @@ class CatalogTable:
         files.make_folder(self.spark, folder)
 
 
+def distinct_days(rows: DataFrame) -> list[Day]:
+    """The different values of ``day``, whose number the calendar bounds."""
+    return rows.select("day").distinct().toArrow()["day"].to_pylist()
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

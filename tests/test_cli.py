@@ -113,6 +113,7 @@ def test_the_stages_on_catalog_tables(spark, run, tmp_path):
     assert "Settled 2" in run("warehouse-score @tables @answers")
     assert "suspended" in run("warehouse-lookup posts @tables 1,7")
     run("warehouse-purge @tables")
+    run("warehouse-compact @tables")
     assert "accounts_erased=1, posts_erased=1" in run("warehouse-erase @tables @later")
     run("warehouse-lookup accounts @tables @ids.txt --output @found")
     assert rows_of(spark.read.parquet(str(tmp_path / "found")), "row_key", "found") == [(11, False), (12, True)]

@@ -211,6 +211,16 @@ def test_a_later_run_finishes_a_stopped_erasure_and_deletes_no_earlier_file(by_d
     assert earlier <= {path.name for path in [*set_aside, *data_files(later)]}
 
 
+def test_compaction_merges_only_where_inserts_have_piled_up(by_day):
+    for tweet_id in range(10, 13):
+        by_day.posts.insert(posts({"tweet_id": tweet_id, "created_at": at(0)}))
+    before, piled_up = data_files(by_day), data_files(by_day, "post_date=2022-06-27")
+    warehousing.compact(by_day, files_per_bucket=1)
+    assert before.keys() - data_files(by_day).keys() == piled_up.keys()
+    assert len(data_files(by_day, "post_date=2022-06-27")) <= 2 < len(piled_up)
+    assert values_of(by_day.posts.read(), "tweet_id") == [*range(1, 8), 10, 11, 12]
+
+
 def test_a_rewrite_refuses_rows_of_other_days(by_day):
     with pytest.raises(ValueError, match="outside the days"):
         by_day.posts.rewrite(by_day.posts.read().where("tweet_id IN (1, 3)"), ["2022-06-27"])
