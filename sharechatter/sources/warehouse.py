@@ -156,8 +156,9 @@ class CatalogTable:
     def insert(self, rows: DataFrame) -> int:
         """Add the :meth:`absent` rows in new files, and count them. After a stop, inserting again adds the rest."""
         added = Observation()
-        missing = self.absent(rows).observe(added, F.count("*").alias("rows"))
-        self._as_stored(missing).write.insertInto(self.name)
+        missing = self._as_stored(self.absent(rows))
+        placed = self._by_day_and_bucket(missing) if self._dated_by else missing
+        placed.observe(added, F.count("*").alias("rows")).write.insertInto(self.name)
         log.info("Added %d rows to %s.", added.get["rows"], self.name)
         return added.get["rows"]
 
@@ -188,7 +189,8 @@ class CatalogTable:
             for partition in plan["partitions"]:
                 self._set_aside(f"{self.location}/{DAY}={partition}" if self._dated_by else self.location)
         draft = self.spark.read.schema(self.read().schema).parquet(plan["draft"])
-        self.bucketed(draft).write.insertInto(self.name, overwrite=True)
+        placed = self._by_day_and_bucket(draft) if self._dated_by else self.bucketed(draft)
+        placed.write.insertInto(self.name, overwrite=True)
         # A dynamic overwrite replaces the days that it has rows for, so a day without any needs its own statement.
         for partition in plan["emptied"] if self._dated_by else ():
             day = "NULL" if partition == _NULL_PARTITION else _quoted(partition)
@@ -219,6 +221,11 @@ class CatalogTable:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._columns.items()))
         return typed.withColumn(DAY, utc_date(F.col(self._dated_by))) if self._dated_by else typed
 
+    def _by_day_and_bucket(self, rows: DataFrame) -> DataFrame:
+        """Each task writes a file for every day and bucket that it holds, so bring those together unless large."""
+        dealt = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self._warehouse.layout.buckets)))
+        return dealt.hint("rebalance", DAY, "_bucket").drop("_bucket")
+
     def _discard(self, draft: str) -> None:
         if draft in _made_here:
             system, location = files.locate(self.spark, draft)
