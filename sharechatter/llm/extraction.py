@@ -45,6 +45,9 @@ _MENU_LINKS, _MENU_SHARE = 3, 0.8
 _PROSE = HEADINGS | {"p"}
 _CONTAINERS = BLOCKS - _PROSE
 
+# A single block of up to this many characters is taken for a notice, not for a story, if it is named like one.
+_NOTICE_CHARS = 160
+
 # Articles that hold this share of the dense text are the whole story, and what stands beside them is not.
 _ARTICLE_SHARE = 1 / 3
 
@@ -251,7 +254,7 @@ def _furniture(page: Page, articles: list[int]) -> list[bool]:
     subtrees, own = _tallies(page, [False] * len(hints))
     is_prose = [tag in _PROSE and tally.plain_chars > 0 for tag, tally in zip(page.tags, subtrees, strict=True)]
     prose = _held(page, is_prose)
-    weights = _weights(page, hints, is_prose, prose)
+    weights = _weights(page, hints, subtrees, is_prose, prose)
     # A hinted element adds nothing to its parent's sum, so the story that it wraps competes under its own weight.
     densities = [0.0 if hint else tally.density(subtrees[0]) for hint, tally in zip(hints, subtrees, strict=True)]
     sums = _density_sums(page, densities, own, subtrees[0])
@@ -270,7 +273,9 @@ def _furniture(page: Page, articles: list[int]) -> list[bool]:
     return marks
 
 
-def _weights(page: Page, hints: list[_Hint], is_prose: list[bool], prose: list[int]) -> list[float]:
+def _weights(
+    page: Page, hints: list[_Hint], subtrees: list[Tally], is_prose: list[bool], prose: list[int]
+) -> list[float]:
     """The weight of each element's own hint. It is 0 where the element cannot be a wrapper around the story.
 
     That is so if it is plainly named and holds too little, or if the page has an article with a title and a text
@@ -288,7 +293,8 @@ def _weights(page: Page, hints: list[_Hint], is_prose: list[bool], prose: list[i
     def may_wrap(element: int, hint: _Hint) -> bool:
         if titled[0]:
             return titled[element] > 0 or in_titled[element] and hint == _Hint.AMBIGUOUS
-        return landmarks[element] > 0 or hint == _Hint.AMBIGUOUS or hint == _Hint.LIKELY and prose[element] > 1
+        is_wordy = prose[element] > 1 or subtrees[element].plain_chars > _NOTICE_CHARS
+        return landmarks[element] > 0 or hint == _Hint.AMBIGUOUS or hint == _Hint.LIKELY and is_wordy
 
     return [_WEIGHTS[hint] if not hint or may_wrap(element, hint) else 0.0 for element, hint in enumerate(hints)]
 

@@ -123,6 +123,11 @@ def test_a_storys_own_sections_and_lists_of_links_stay(container):
     assert main_text(page) == f"{FIRST}\n{FIRST}\nPast\n{SECOND}\nHome\nWorld\nSport\nWeather"
 
 
+@pytest.mark.parametrize("wrapper", ["<form><div>", "<form><p>", "<div class='widget Blog'>"])
+def test_a_wrapped_story_of_a_single_block_stays(wrapper):
+    assert main_text(f"<nav>{LINKS}</nav>{wrapper}{FIRST}<br>{SECOND}") == f"{FIRST}\n{SECOND}"
+
+
 def test_menus_around_a_story_without_a_container_go():
     assert main_text(f"<ul>{LINKS}</ul><p>{FIRST}<p>{SECOND}<ul>{LINKS}</ul>") == f"{FIRST}\n{SECOND}"
 
