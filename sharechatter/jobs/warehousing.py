@@ -35,15 +35,24 @@ def load(warehouse: Warehouse, posts: DataFrame, accounts: DataFrame) -> LoadRep
 
 
 def collect(warehouse: Warehouse, deliveries: DataFrame, terms: DataFrame, lang: str | None = "en") -> LoadReport:
-    """Add every new original post that matches a term, from its first such delivery, and its author as pending.
+    """Add every new original post that matches a term, from its first such delivery, and its author as pending."""
+    posts = first_originals(match_terms(identified(filter_language(deliveries, lang)), terms), ["arrival_id"])
+    return add_posts(warehouse, stage(warehouse.posts.absent(posts)).rows)
+
+
+def add_posts(warehouse: Warehouse, new_posts: DataFrame) -> LoadReport:
+    """Add posts that the warehouse lacks, and their unseen authors as pending.
 
     The authors go first, so a stop in between loses nobody: the next run finds the same posts missing.
     """
-    posts = first_originals(match_terms(identified(filter_language(deliveries, lang)), terms), ["arrival_id"])
-    new_posts = stage(warehouse.posts.absent(posts)).rows
     return load(warehouse, new_posts, registry.as_pending(registry.distinct_authors(new_posts)))
 
 
+def register_authors(warehouse: Warehouse) -> int:
+    """Add every unregistered author of a stored post as a pending account, and count them."""
+    return warehouse.accounts.insert(registry.as_pending(registry.distinct_authors(warehouse.posts.read())))
+
+
 def settle_accounts(warehouse: Warehouse, responses: DataFrame) -> int:
     """Score or suspend every pending account that has a usable response, from its earliest one; count them.
 

@@ -91,6 +91,15 @@ class Warehouse:
         """Where a rewrite puts the files that earlier runs wrote: beside the warehouse, for its owner to delete."""
         return f"{self.location}.replaced"
 
+    def checkpoint_path(self, job: str) -> str:
+        """Where a streaming job records its progress, beside the tables that this progress describes."""
+        return f"{self.location}/_checkpoints/{job}"
+
+    def refresh(self) -> None:
+        """Take notice of what other sessions have written to both tables."""
+        self.posts.refresh()
+        self.accounts.refresh()
+
     def _saved_layout(self, layout: Layout) -> Layout:
         """Files read with another number of buckets would join wrongly, so the number stays with the files."""
         path = f"{self.location}/{_LAYOUT_FILE}"
@@ -120,6 +129,12 @@ class CatalogTable:
             return rows
         return rows.where(self.day().isin([day for day in days if day]) | (self.day().isNull() & (None in days)))
 
+    def refresh(self) -> None:
+        """List the table's days and files again. A session otherwise keeps those that it saw first."""
+        if self._dated_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
     def day(self) -> Column:
         """A stored row's day. A table that is not kept by day has only the null one."""
         return (F.col(DAY) if self._dated_by else F.lit(None)).cast("string")
@@ -159,6 +174,8 @@ class CatalogTable:
         missing = self._as_stored(self.absent(rows))
         placed = self._by_day_and_bucket(missing) if self._dated_by else missing
         placed.observe(added, F.count("*").alias("rows")).write.insertInto(self.name)
+        # The batch of a stream is written by a session of its own, which tells this one nothing.
+        self.spark.catalog.refreshTable(self.name)
         log.info("Added %d rows to %s.", added.get["rows"], self.name)
         return added.get["rows"]
 
@@ -213,9 +230,7 @@ class CatalogTable:
         )
         if self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('sharechatter.location')").first().value != self.location:
             raise ValueError(f"The catalog has another table named {self.name}; choose another database.")
-        if self._dated_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        self.refresh()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._columns.items()))

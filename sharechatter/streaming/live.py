@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharechatter.jobs.fetching import LiveReport, collect_live, searches_of_rounds
+from sharechatter.jobs.fetching import collect_live, searches_of_rounds
 from sharechatter.jobs.maintenance import maintain
 from sharechatter.operators.calls import Fetcher
 from sharechatter.sources.rounds import ENDLESS, stream_rounds
@@ -70,6 +70,20 @@ def last_finished_round(store: Store, default: int = 0) -> int:
     return max((int(label.rpartition("_")[2]) for label in store.table(ROUND_LEDGER).labels()), default=default)
 
 
+def ledger_rows(searches: DataFrame, credited: DataFrame, posts_before: int) -> DataFrame:
+    """A batch's ledger, from its rows of ``search_log`` and ``post_rounds``. The window sees one row per round."""
+    inserted = credited.selectExpr("round_no", "tweet_id")
+    counted = searches.unionByName(inserted, allowMissingColumns=True).groupBy("round_no").agg(
+        F.expr("count(outcome) AS searches"),
+        F.expr("count_if(outcome <> 'ok') AS failed_searches"),
+        F.expr("sum(waits) AS waits"),
+        F.expr("sum(found) AS found"),
+        F.expr("count(tweet_id) AS inserted"),
+    )
+    so_far = F.sum("inserted").over(Window.orderBy("round_no"))
+    return counted.withColumn("total_posts", so_far + posts_before)
+
+
 def _collect_rounds(
     store: Store, rounds: DataFrame, plan: SearchPlan, fetcher: Fetcher, every: str | None, options: dict[str, Any]
 ) -> StreamingQuery:
@@ -78,21 +92,8 @@ def _collect_rounds(
         label, ledger = f"rounds_{first}_{last}", store.table(ROUND_LEDGER)
         if label not in ledger.labels():
             report = collect_live(store, plan(first, last), fetcher, label, **options)
-            ledger.append(_per_round(report, store.posts.read().count()), label)
+            posts_before = store.posts.read().count() - report.credited.count
+            ledger.append(ledger_rows(report.searches, report.credited.rows, posts_before), label)
             log.info("Rounds %d to %d added %d posts.", first, last, report.credited.count)
 
     return for_each_batch(rounds, handle, store.checkpoint_path("live_rounds"), every)
-
-
-def _per_round(report: LiveReport, posts_after: int) -> DataFrame:
-    """The window sees one row per round of the batch."""
-    inserted = report.credited.rows.selectExpr("round_no", "tweet_id")
-    counted = report.searches.unionByName(inserted, allowMissingColumns=True).groupBy("round_no").agg(
-        F.expr("count(outcome) AS searches"),
-        F.expr("count_if(outcome <> 'ok') AS failed_searches"),
-        F.expr("sum(waits) AS waits"),
-        F.expr("sum(found) AS found"),
-        F.expr("count(tweet_id) AS inserted"),
-    )
-    so_far = F.sum("inserted").over(Window.orderBy("round_no"))
-    return counted.withColumn("total_posts", so_far + (posts_after - report.credited.count))
