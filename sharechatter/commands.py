@@ -28,6 +28,7 @@ from sharechatter.jobs import (
     relational,
     scoring,
     screening,
+    warehouse_clients,
     warehousing,
 )
 from sharechatter.jobs import tickers as ticker_jobs
@@ -44,12 +45,14 @@ from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.plans.catalog import QUERIES, STUDIES
 from sharechatter.sources import jdbc, json_lines
 from sharechatter.sources.feeds import read_feed, stream_feed
+from sharechatter.sources.journal import Journal
 from sharechatter.sources.listing_files import read_listing, read_tickers
 from sharechatter.sources.publishing import published
 from sharechatter.sources.store import Store
 from sharechatter.sources.warehouse import Layout, Warehouse
 from sharechatter.streaming import ingest as ingestion
 from sharechatter.streaming import live, pairing, polling, sessions, surges, windows
+from sharechatter.streaming import warehousing as warehouse_streams
 from sharechatter.streaming.batches import POLL_INTERVAL
 
 COMMANDS: list[Callable[..., None]] = []
@@ -419,6 +422,81 @@ def warehouse_collect(
     print(warehousing.collect(target, read_feed(spark, feed, schemas.DELIVERY, file_format), terms, _language(lang)))
 
 
+@command
+def warehouse_ingest(
+    spark: SparkSession,
+    warehouse: str,
+    feed: str,
+    tickers: str,
+    database: str = DATABASE,
+    lang: str = "en",
+    file_format: FileFormat = "parquet",
+    continuous: bool = False,
+    every: str = POLL_INTERVAL,
+    files_per_batch: int | None = None,
+) -> None:
+    """Add every matching post of a feed, and its author, to the catalog tables as the feed's files arrive."""
+    warehouse_streams.ingest_posts(
+        Warehouse(spark, database, warehouse),
+        ticker_jobs.load_terms(spark, tickers),
+        stream_feed(spark, feed, schemas.DELIVERY, file_format, files_per_batch),
+        every if continuous else None,
+        _language(lang),
+        cache=file_format == "json",
+    ).awaitTermination()
+
+
+@command
+def warehouse_poll_live(
+    spark: SparkSession,
+    warehouse: str,
+    journal: str,
+    fetcher: str,
+    tickers: str,
+    database: str = DATABASE,
+    retry_on: str = "sharechatter.operators.calls:ServiceError",
+    max_tries: int = calls.MAX_TRIES,
+    delay: float = calls.RETRY_DELAY_SECONDS,
+    concurrency: int | None = None,
+    quota: str | None = None,
+    continuous: bool = False,
+    every: str = POLL_INTERVAL,
+) -> None:
+    """Search a service for all tickers with your own client, once or for ever, and fill the catalog tables."""
+    collector = warehouse_streams.LiveCollector(
+        Warehouse(spark, database, warehouse),
+        Journal(spark, journal),
+        partial(fetching.searches_of_rounds, ticker_jobs.load_terms(spark, tickers)),
+        resolve_name(fetcher),
+        retry_on=(resolve_name(retry_on),),
+        max_tries=max_tries,
+        delay=delay,
+        **_pace(concurrency, quota),
+    )
+    collector.poll(every if continuous else None).awaitTermination()
+    _emit(collector.ledger().orderBy(F.desc("round_no")))
+    _mention_replaced(collector.warehouse)
+
+
+@command
+def warehouse_score_live(
+    spark: SparkSession,
+    warehouse: str,
+    journal: str,
+    scorer: str,
+    database: str = DATABASE,
+    budget: int = SCAN_BUDGET,
+    seed: int | None = None,
+    concurrency: int | None = None,
+    quota: str | None = None,
+) -> None:
+    """Score a random batch of the catalog tables' pending accounts with your own client, within its rate limits."""
+    target, client = Warehouse.existing(spark, database, warehouse), resolve_name(scorer)
+    pace = _pace(concurrency, quota)
+    print(warehouse_clients.score_live(target, Journal(spark, journal), client, budget or None, seed, **pace))
+    _mention_replaced(target)
+
+
 @command
 def warehouse_score(
     spark: SparkSession, warehouse: str, responses: str, database: str = DATABASE, file_format: FileFormat = "parquet"
@@ -486,6 +564,23 @@ def warehouse_sql(
     _emit(spark.sql(statement), output)
 
 
+@command
+def warehouse_study(
+    spark: SparkSession,
+    name: Literal[*STUDIES],
+    warehouse: str,
+    tickers: str,
+    database: str = DATABASE,
+    prices: str | None = None,
+    lexicon: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Run an analysis of the catalog tables."""
+    source = Warehouse.existing(spark, database, warehouse)
+    posts = source.posts.read().select(*schemas.POST)
+    _emit(_study(name, posts, source.accounts.read(), tickers, prices, lexicon), output)
+
+
 @command
 def publish_study(spark: SparkSession, store: str, output: str) -> None:
     """Publish every post with its author's scores, in folders by day."""
@@ -522,18 +617,7 @@ def study(
 ) -> None:
     """Run an analysis of the store's posts and accounts."""
     source = Store.existing(spark, store)
-    inputs = {
-        "listing": lambda: read_tickers(spark, tickers or source.ticker_path),
-        "prices": lambda: read_feed(spark, prices, schemas.DAILY_PRICE),
-        "posts": source.posts.read,
-        "accounts": source.accounts.read,
-    }
-    if lexicon:
-        inputs["lexicon"] = lambda: spark.read.csv(lexicon, "word string, weight double", header=True, mode="FAILFAST")
-    wanted = inspect.signature(STUDIES[name]).parameters
-    if "prices" in wanted and not prices:
-        raise SystemExit("This study needs --prices.")
-    _emit(STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted}), output)
+    _emit(_study(name, *_main_tables(source), tickers or source.ticker_path, prices, lexicon), output)
 
 
 @command
@@ -576,6 +660,24 @@ def _main_tables(store: Store) -> tuple[DataFrame, DataFrame]:
     return store.posts.read(), store.accounts.read()
 
 
+def _study(
+    name: str, posts: DataFrame, accounts: DataFrame, tickers: str, prices: str | None, lexicon: str | None
+) -> DataFrame:
+    spark = posts.sparkSession
+    inputs = {
+        "listing": lambda: read_tickers(spark, tickers),
+        "prices": lambda: read_feed(spark, prices, schemas.DAILY_PRICE),
+        "posts": lambda: posts,
+        "accounts": lambda: accounts,
+    }
+    if lexicon:
+        inputs["lexicon"] = lambda: spark.read.csv(lexicon, "word string, weight double", header=True, mode="FAILFAST")
+    wanted = inspect.signature(STUDIES[name]).parameters
+    if "prices" in wanted and not prices:
+        raise SystemExit("This study needs --prices.")
+    return STUDIES[name](**{table: read() for table, read in inputs.items() if table in wanted})
+
+
 def _database(spark: SparkSession) -> jdbc.Database:
     if database := jdbc.Database.from_settings(spark):
         return database

@@ -55,8 +55,7 @@ SALVAGE_SEARCH_ANSWERS = f"""
         sound.tweet_id, sound.user_id, retweet_count
     FROM post_lines LEFT JOIN checked USING (line_id) LEFT JOIN sound USING (line_id)"""
 
-SCORE_WITHIN_QUOTA = f"""
-    WITH {ANSWERS}, {REGISTRY},
+_SCORING_CALLS = f"""{ANSWERS}, {REGISTRY},
     played AS (
         SELECT *, error IS NOT DISTINCT FROM 'rate limit exceeded' AS is_refusal,
             count(*) FILTER (NOT is_refusal) OVER (PARTITION BY user_id ORDER BY date_updated_iso, response_id)
@@ -65,7 +64,10 @@ SCORE_WITHIN_QUOTA = f"""
     calls AS (
         SELECT user_id, count(*) FILTER (answers_so_far = 0) AS refusals,
             min(response_id) FILTER (answers_so_far = 1 AND NOT is_refusal) AS response_id
-        FROM played GROUP BY user_id)
+        FROM played GROUP BY user_id)"""
+
+SCORE_WITHIN_QUOTA = f"""
+    WITH {_SCORING_CALLS}
     SELECT a.user_id,
         CASE WHEN r.error IS NOT NULL THEN 'suspended' WHEN r.id_str IS NOT NULL THEN 'scored' ELSE 'pending'
         END AS outcome,
@@ -75,8 +77,14 @@ SCORE_WITHIN_QUOTA = f"""
         LEFT JOIN (FROM answers WHERE error IS NOT NULL OR id_str IS NOT NULL) r ON r.response_id = c.response_id
     WHERE a.id_str IS NULL"""
 
-STREAM_LIVE_ROUNDS = f"""
-    WITH {SHARES},
+CATALOG_LIVE_SCORES = f"""
+    WITH {_SCORING_CALLS}
+    SELECT a.user_id, {settled("id_str", "cap_english", "cap_universal", "date_updated_iso")},
+        if(a.id_str IS NULL, coalesce(refusals, 0), NULL)::INT AS refusals
+    FROM registry a LEFT JOIN calls c ON c.user_id = a.user_id AND a.id_str IS NULL
+        LEFT JOIN (FROM answers WHERE error IS NOT NULL OR id_str IS NOT NULL) r ON r.response_id = c.response_id"""
+
+_SEARCH_CALLS = f"""{SHARES},
     logged AS (
         SELECT *, error IS NOT DISTINCT FROM 'api: rate limited' AS is_wait,
             count(*) FILTER (NOT is_wait) OVER (PARTITION BY round_no, term, search_id ORDER BY attempt_id) AS tries
@@ -88,9 +96,19 @@ STREAM_LIVE_ROUNDS = f"""
                 OVER (PARTITION BY round_no, term, search_id),
             attempt_id)),
     posts AS (
-        SELECT round_no, id, text FROM played JOIN search_results USING (attempt_id)
+        SELECT * FROM played JOIN search_results USING (attempt_id)
         WHERE error IS NULL AND id IS NOT NULL AND "user".id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY attempt_id, id ORDER BY result_id) = 1),
+        QUALIFY row_number() OVER (PARTITION BY attempt_id, id ORDER BY result_id) = 1)"""
+
+CATALOG_LIVE_ROUNDS = f"""
+    WITH {_SEARCH_CALLS}
+    SELECT id AS tweet_id, round_no, term AS search_term, "user".id AS user_id, text AS tweet_text_short, favorite_count
+    FROM posts JOIN shares ON term = '$' || asx_code
+    WHERE NOT {retweet("text")} AND id NOT IN (SELECT tweet_id FROM stored_posts)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY round_no, term_pos, search_id) = 1"""
+
+STREAM_LIVE_ROUNDS = f"""
+    WITH {_SEARCH_CALLS},
     insertions AS (
         SELECT min(round_no) AS round_no FROM posts
         WHERE NOT {retweet("text")} AND id NOT IN (SELECT tweet_id FROM stored_posts) GROUP BY id),

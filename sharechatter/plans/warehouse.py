@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from sharechatter.jobs import erasure, warehousing
 from sharechatter.operators.accounts import vanished_accounts
 from sharechatter.operators.listing import cashtag_terms
-from sharechatter.scratch import scratch_path
-from sharechatter.sources.datasets import read_table, read_tables
-from sharechatter.sources.warehouse import Layout, Warehouse
+from sharechatter.sources.datasets import drain_tables, read_table, read_tables, working_warehouse
+from sharechatter.streaming.warehousing import ingest_posts
 
 
 def catalog_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every post and every author in the feed, whether the catalog tables hold it, and its main values."""
-    warehouse, deliveries = _loaded(spark, data_dir), read_table(spark, data_dir, "raw_posts")
+    warehouse, deliveries = working_warehouse(spark, data_dir), read_table(spark, data_dir, "raw_posts")
     posts = warehousing.look_up_posts(warehouse, deliveries.select("id"))
     accounts = warehousing.look_up_accounts(warehouse, deliveries.select("user.id"))
     return posts.unionByName(accounts, allowMissingColumns=True)
@@ -26,7 +25,7 @@ def catalog_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_collect_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its status and posts, after the feed is collected and scored in the catalog tables."""
     listing, deliveries, responses = read_tables(spark, data_dir, "listing", "raw_posts", "score_responses")
-    warehouse = _loaded(spark, data_dir)
+    warehouse = working_warehouse(spark, data_dir)
     warehousing.collect(warehouse, deliveries, cashtag_terms(listing))
     warehousing.settle_accounts(warehouse, responses)
     return spark.sql(
@@ -38,9 +37,16 @@ def catalog_collect_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post of the catalog table, after a stream has added the feed's new ones."""
+    warehouse, terms = working_warehouse(spark, data_dir), cashtag_terms(read_table(spark, data_dir, "listing"))
+    drain_tables(spark, data_dir, partial(ingest_posts, warehouse, terms), "raw_posts")
+    return warehouse.posts.read()
+
+
 def purge_retweets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts before and after a purge of retweets that rewrites only the days which hold one."""
-    warehouse = _loaded(spark, data_dir, by_day=True)
+    warehouse = working_warehouse(spark, data_dir, by_day=True)
     before = erasure.purge_retweets(warehouse).withColumn("post_date", F.col("day").cast("date"))
     rows = before.unionByName(warehouse.posts.read().select("post_date", "tweet_id"), allowMissingColumns=True)
     return rows.groupBy("post_date").agg(
@@ -52,7 +58,7 @@ def purge_retweets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that remain, with their reply and mention links, once the accounts that no longer exist are erased."""
-    warehouse = _loaded(spark, data_dir, by_day=True)
+    warehouse = working_warehouse(spark, data_dir, by_day=True)
     erasure.erase_accounts(warehouse, vanished_accounts(read_table(spark, data_dir, "score_responses")))
     return warehouse.posts.read().select(
         "tweet_id",
@@ -64,12 +70,3 @@ def erase_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "parsed_user_mentions_id",
         "parsed_user_mentions_screen_name",
     )
-
-
-def _loaded(spark: SparkSession, data_dir: str, by_day: bool = False) -> Warehouse:
-    """A temporary warehouse with the folder's posts and accounts, in a database of its own."""
-    posts, accounts = read_tables(spark, data_dir, "stored_posts", "accounts")
-    database, location = f"sharechatter_{uuid.uuid4().hex}", scratch_path(spark, "warehouse")
-    warehouse = Warehouse(spark, database, location, Layout.fitting(posts, by_day))
-    warehousing.load(warehouse, posts, accounts)
-    return warehouse

@@ -1,6 +1,7 @@
 """The results of the jobs on catalog tables, stated in DuckDB SQL over the input tables."""
 
 from sharechatter.plans.common_sql import EARLIEST_ANSWERS, MATCHES, POSTS, REGISTRY, retweet, settled, utc
+from sharechatter.plans.streams_sql import STREAM_INGEST_POSTS
 
 CATALOG_STORE_LOOKUP = f"""
     WITH {POSTS}
@@ -25,6 +26,11 @@ CATALOG_COLLECT_AND_SCORE = f"""
     FROM registered a LEFT JOIN earliest r ON r.user_id = a.user_id AND a.id_str IS NULL
         LEFT JOIN written w ON w.user_id = a.user_id"""
 
+CATALOG_STREAM_INGEST = f"""
+    SELECT * REPLACE ({utc("created_at")} AS created_at, {utc("date_user_created")} AS date_user_created)
+    FROM stored_posts
+    UNION ALL BY NAME ({STREAM_INGEST_POSTS})"""
+
 PURGE_RETWEETS_BY_DAY = f"""
     SELECT {utc("created_at")}::DATE AS post_date, count(*) AS posts_before,
         count(*) FILTER (NOT {retweet("tweet_text_short")}) AS posts_after, posts_after < posts_before AS rewritten

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sharechatter import schemas
 from sharechatter.scratch import scratch_path
 from sharechatter.sources.store import Store
+from sharechatter.sources.warehouse import Layout, Warehouse
 
 INPUT_TABLES = {
     "listing": schemas.LISTING,
@@ -38,6 +40,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def working_warehouse(spark: SparkSession, data_dir: str, by_day: bool = False) -> Warehouse:
+    """A temporary warehouse with the folder's posts and accounts, in a database of its own."""
+    posts, accounts = read_tables(spark, data_dir, "stored_posts", "accounts")
+    database, location = f"sharechatter_{uuid.uuid4().hex}", scratch_path(spark, "warehouse")
+    warehouse = Warehouse(spark, database, location, Layout.fitting(posts, by_day))
+    warehouse.accounts.insert(accounts)
+    warehouse.posts.insert(posts)
+    return warehouse
+
+
 def drain_tables(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *names: str) -> None:
     """Start a streaming job with one stream per named table, and wait until it has taken in all their files.
 

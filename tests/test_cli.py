@@ -130,6 +130,18 @@ def test_the_live_commands_take_a_client_and_a_quota(spark, run, tmp_path):
     assert "scanned=1, total=1, calls=1" in run("score-live @store builtins:len --quota 1000/1")
 
 
+def test_streams_live_clients_and_studies_work_on_the_catalog_tables(spark, run, tmp_path):
+    # Built-in functions stand in for clients: one answers every search with its letters, the other always fails.
+    run("prepare-tickers @listing.csv @tickers")
+    run("warehouse-load @tables --buckets 2 --database live")
+    run("warehouse-ingest @tables @feed @tickers --database live")
+    assert "failed_searches" in run("warehouse-poll-live @tables @journal builtins:list @tickers --database live")
+    assert "settled=2" in run("warehouse-score-live @tables @journal builtins:len --quota 1000/1 --database live")
+    run("warehouse-study bot_share @tables @tickers --output @shares --database live")
+    shares = spark.read.parquet(str(tmp_path / "shares")).where("posts > 0")
+    assert rows_of(shares, "ticker", "suspended_posts") == [("AAA", 2)]
+
+
 def test_mistakes_are_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("status @stroe")
