@@ -97,6 +97,41 @@ def scan_licenses(
     return LicenseScan(texts, stage(_matches(texts, templates, rarest_first, share, stride)).rows)
 
 
+def find_license_texts(
+    docs: DataFrame, licenses: Mapping[str, str], threshold: float = 0.9, block_words: int = 64
+) -> DataFrame:
+    """Measure how much of each whole license, of any length, a text holds. ``licenses`` maps a label to its wording.
+
+    A license is cut into passages of half a block, which :func:`scan_licenses` looks for one by one. So a copy is
+    found even if it was shortened, reordered or interrupted, and its ``coverage``, the share of the license's
+    different passages that it holds, tells it from a quotation and from a related license with the same disclaimer.
+
+    Returns ``doc_id`` and ``label`` wherever a passage matches. The matching blocks lie from ``first_word`` up to,
+    but without, ``end_word``. Null and empty texts match nothing; null ids and repeated rows each get their rows.
+    """
+    passages = {label: _passages(wording, max(block_words // 2, 1)) for label, wording in licenses.items()}
+    scan = scan_licenses(docs, passages, {}, threshold, block_words)
+    sizes = [{"label": label, "passages": len(of_one)} for label, of_one in passages.items()]
+    totals = _constant_table(docs.sparkSession, sizes, "label: string, passages: int")
+    found = scan.matches.groupBy("key", "label").agg(
+        F.count_distinct("notice").alias("found"), F.min("first_word").alias("first"), F.max("first_word").alias("last")
+    )
+    return found.join(F.broadcast(totals), "label").join(scan.texts.select("key", "n_words"), "key").selectExpr(
+        "key.doc_id",
+        "label",
+        "found / passages AS coverage",
+        "first AS first_word",
+        f"least(last + {block_words}, n_words) AS end_word",
+    )
+
+
+def _passages(wording: str, length: int) -> list[str]:
+    """Successive runs of words. The last overlaps the one before it, since a few words alone would match anywhere."""
+    words = _words(wording)
+    starts = [*range(0, len(words) - length, length), max(len(words) - length, 0)]
+    return list(dict.fromkeys(" ".join(words[start : start + length]) for start in starts))
+
+
 def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
 

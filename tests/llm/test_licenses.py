@@ -12,7 +12,7 @@ import pytest
 from sharechatter import scratch
 from sharechatter.llm import queries
 from sharechatter.llm.license_texts import NOTICES, PHRASES
-from sharechatter.llm.licenses import scan_licenses
+from sharechatter.llm.licenses import find_license_texts, scan_licenses
 from tests.llm.corpus import frame
 from tests.support import rows_of
 
@@ -88,7 +88,33 @@ def test_the_query_equals_brute_force_and_runs_no_python(spark, sample_dir, monk
     assert "".join(plans).count("documents.parquet") == 1
 
 
+def test_coverage_tells_a_whole_license_from_a_quotation_and_from_its_relative(spark):
+    # Two made-up licenses of four passages each, of which the first two are the same.
+    shared = [f"shared{place}" for place in range(64)]
+    own, other = ([f"{name}{place}" for place in range(50)] for name in ("own", "other"))
+    copy = shared + own
+    texts = [
+        ["filler"] * 100 + copy[:5] + ["changed"] + copy[6:] + ["filler"] * 200,
+        own + ["filler"] * 77 + shared,
+        copy[64:96],
+        copy[-18:],
+    ]
+    docs = [*enumerate("\n * ".join(words).upper() for words in texts), (8, None), (9, "")]
+    docs += [(None, " ".join(shared))] * 2
+    found = find_license_texts(frame(spark, docs), {"own": " ".join(copy), "other": " ".join(shared + other)})
+    assert rows_of(found) == [
+        *[(None, "other", 0.5, 0, 64)] * 2,
+        *[(None, "own", 0.5, 0, 64)] * 2,
+        (0, "other", 0.5, 96, 192),
+        (0, "own", 1.0, 96, 224),
+        (1, "other", 0.5, 96, 191),
+        (1, "own", 1.0, 0, 191),
+        (2, "own", 0.25, 0, 32),
+    ]
+
+
 def test_an_empty_table(spark):
+    assert find_license_texts(frame(spark, []), {"short": "a short license"}).collect() == []
     assert scan_licenses(frame(spark, [])).verdicts().collect() == []
 
 
