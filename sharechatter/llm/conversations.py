@@ -78,6 +78,21 @@ def repair_conversations(rows: DataFrame, costs: EditCosts | None = None, part_b
     return _repaired(_whole(outside), editor).unionByName(_repaired(_in_parts(inside, editor, part_bytes), editor))
 
 
+def repaired_turns(repairs: DataFrame) -> DataFrame:
+    """The repaired conversations as a table of ``conv_id``, ``turn``, ``role`` and ``text``, fit to train on.
+
+    Turns are numbered anew from 0 without gaps, and a conversation of which nothing is left has no row. Whole
+    conversations are not shuffled again. Parts learn their first number from a window over their sizes alone.
+    """
+    keyed = repairs.selectExpr("struct(conv_id) AS key", "part", "is_whole", "repaired")
+    parts = keyed.where("NOT is_whole")
+    sizes = parts.selectExpr("key", "part", "size(repaired) AS size")
+    starts = sizes.selectExpr("key", "part", "sum(size) OVER (PARTITION BY key ORDER BY part) - size AS start")
+    placed = keyed.where("is_whole").withColumn("start", F.lit(0)).unionByName(parts.join(starts, ["key", "part"]))
+    turns = placed.selectExpr("key.conv_id", "start", "posexplode(repaired) AS (place, said)")
+    return turns.selectExpr("conv_id", "start + place AS turn", "said.role", "said.text")
+
+
 def repair_reports(repairs: DataFrame) -> DataFrame:
     """One row per conversation: its figures, its ``audit``, and the digest of its ``role:text`` lines after repair.
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sharechatter.llm.conversations import repair_conversations, repair_reports
+from sharechatter.llm.conversations import repair_conversations, repair_reports, repaired_turns
 from sharechatter.llm.grammar import re_pair
 from sharechatter.llm.turn_edits import END, EditCosts, Editor
 from tests.llm import chats
@@ -92,5 +92,19 @@ def test_a_huge_conversation_is_repaired_in_bounded_parts(spark):
     assert "".join(audit for _, audit in parts) == "K" * 20_001 + "R" + "K" * 9_998
 
 
+def test_repaired_turns_are_numbered_through_all_parts(spark):
+    generator = random.Random(2)
+    made_up = {conv_id: made_up_rows(generator, conv_id, count) for conv_id, count in ((None, 40), (1, 90), (2, 6))}
+    made_up[3] = [(3, 0, "user", " ")]
+    expected = [
+        (conv_id, turn, *said)
+        for conv_id, rows in made_up.items()
+        for turn, said in enumerate(chats.cheapest(chats.in_order([row[1:] for row in rows]))[2])
+    ]
+    rows = frame(spark, [row for of_one in made_up.values() for row in of_one], TURNS)
+    assert rows_of(repaired_turns(repair_conversations(rows, part_bytes=9_000))) == expected
+
+
 def test_an_empty_table(spark):
+    assert repaired_turns(repair_conversations(frame(spark, [], TURNS))).collect() == []
     assert repair_reports(repair_conversations(frame(spark, [], TURNS))).collect() == []
