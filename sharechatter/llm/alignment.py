@@ -44,6 +44,9 @@ _ROWS = pa.schema(
 _POSTING = ("a_id", "b_id", "planes")
 _SCORES = ("n_links", "n_best", "count_sum")
 
+# A posting unpacks into up to a block of documents, so only this many are unpacked at once.
+_UNPACKED_POSTINGS = 256
+
 
 @dataclass(frozen=True)
 class LinkIndex:
@@ -65,6 +68,23 @@ class LinkIndex:
         sums = shares.groupBy("block", "slot").agg(*(F.sum(name).alias(name) for name in _SCORES))
         return self.documents.join(sums, ["block", "slot"], "left").fillna(0, _SCORES).drop("block", "slot")
 
+    def vocabulary_map(self) -> DataFrame:
+        """For every linked ``b_id`` its best ``a_id``, on a tie the smallest, and that one's ``share`` of its links."""
+        best = F.expr("min(a_id) FILTER (WHERE is_best) AS a_id")
+        return self.pairs.rows.groupBy("b_id").agg(best, F.expr("max(links) / sum(links) AS share"))
+
+    def documents_linking(self, pairs: DataFrame) -> DataFrame:
+        """Where some ``pairs`` (``a_id``, ``b_id``) are linked: each with every such ``doc_id`` and its ``links``.
+
+        Only their postings are unpacked, and no text is read. A repeated pair counts once, and one that is null or
+        never linked gives no row.
+        """
+        ids = ["a_id", "b_id"]
+        wanted = stage(pairs.select(*ids).distinct())
+        postings = lookup(self.postings, wanted.rows, ids, "left_semi", table_rows=wanted.count, spread_by=["block"])
+        members = postings.mapInArrow(_members, "block long, a_id int, b_id int, slot long, links long")
+        return members.join(self.documents, ["block", "slot"]).select(*ids, "doc_id", "links")
+
 
 def index_links(
     docs: DataFrame, tokenizers: TokenizerPair, groups: Column | str = "groups", block_links: int = BLOCK_LINKS
@@ -148,6 +168,20 @@ def _popcounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a_id": batch["a_id"], "b_id": batch["b_id"], "documents": documents, "links": links})
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each posting, with the number of links that its planes spell for them."""
+    for batch in batches:
+        for start in range(0, len(batch), _UNPACKED_POSTINGS):
+            postings = batch[start : start + _UNPACKED_POSTINGS]
+            planes, heights = _planes(postings)
+            plane, slots = planes.members()
+            uses, use_of_bit = np.unique(row_of(heights)[plane] << SLOT_BITS | slots, return_inverse=True)
+            links = np.zeros(len(uses), np.int64)
+            np.add.at(links, use_of_bit, (1 << ranges(0, heights))[plane])
+            members = postings.select(["block", "a_id", "b_id"]).take(uses >> SLOT_BITS)
+            yield members.append_column("slot", pa.array(uses & SLOTS - 1)).append_column("links", pa.array(links))
+
+
 def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the postings of each batch add to the scores of their documents."""
     for batch in batches:

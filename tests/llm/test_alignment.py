@@ -125,6 +125,26 @@ def test_odd_rows_equal_brute_force_in_any_blocks(spark, pair, groups_of, block_
     assert rows_of(index.pairs.rows) == pairs
 
 
+def test_the_index_finds_the_documents_of_a_pair_and_maps_the_vocabularies(spark, pair, groups_of):
+    generator = random.Random(3)
+    docs = [(None, "long " * 1_000), (1, None), (2, "twice long"), (2, "twice long")]
+    docs += [(doc_id, "".join(generator.choices("aeinorst ", k=300))) for doc_id in range(3, 80)]
+    uses = [(doc_id, Counter((a[-1], b[-1]) for a, b in groups_of(text))) for doc_id, text in docs]
+    totals = sum((links for _, links in uses), Counter())
+    wanted = {*sorted(totals)[::2], *uses[0][1]}
+    index = index_links(frame(spark, docs), pair, block_links=500)
+
+    asked = frame(spark, [*wanted, *wanted, (None, 1), (-1, -1)], "a_id int, b_id int")
+    expected = [(*link, doc_id, count) for doc_id, links in uses for link, count in links.items() if link in wanted]
+    assert Counter(rows_of(index.documents_linking(asked))) == Counter(expected)
+
+    def mapped(b_id):
+        partners = {a_id: count for (a_id, other), count in sorted(totals.items()) if other == b_id}
+        return b_id, max(partners, key=partners.get), max(partners.values()) / sum(partners.values())
+
+    assert rows_of(index.vocabulary_map()) == [mapped(b_id) for b_id in sorted({b_id for _, b_id in totals})]
+
+
 def test_the_query_equals_brute_force(spark, data_root, groups_of):
     table = pq.read_table(f"{data_root}/sf0.001/documents.parquet").to_pydict()
     rows, _ = brute_force(zip(table["doc_id"], table["text"], strict=True), groups_of)
