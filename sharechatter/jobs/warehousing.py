@@ -41,16 +41,17 @@ def collect(warehouse: Warehouse, deliveries: DataFrame, terms: DataFrame, lang:
 
 
 def add_posts(warehouse: Warehouse, new_posts: DataFrame) -> LoadReport:
-    """Add posts that the warehouse lacks, and their unseen authors as pending.
+    """Add different posts that the warehouse is known to lack, and their unseen authors as pending.
 
     The authors go first, so a stop in between loses nobody: the next run finds the same posts missing.
     """
-    return load(warehouse, new_posts, registry.as_pending(registry.distinct_authors(new_posts)))
+    accounts_added = register_authors(warehouse, new_posts)
+    return LoadReport(warehouse.posts.append(new_posts), accounts_added)
 
 
-def register_authors(warehouse: Warehouse) -> int:
-    """Add every unregistered author of a stored post as a pending account, and count them."""
-    return warehouse.accounts.insert(registry.as_pending(registry.distinct_authors(warehouse.posts.read())))
+def register_authors(warehouse: Warehouse, posts: DataFrame) -> int:
+    """Add the posts' unseen authors as pending accounts, and count them."""
+    return warehouse.accounts.insert(registry.as_pending(registry.distinct_authors(posts)))
 
 
 def settle_accounts(warehouse: Warehouse, responses: DataFrame) -> int:

@@ -170,14 +170,12 @@ class CatalogTable:
 
     def insert(self, rows: DataFrame) -> int:
         """Add the :meth:`absent` rows in new files, and count them. After a stop, inserting again adds the rest."""
-        added = Observation()
-        missing = self._as_stored(self.absent(rows))
-        placed = self._by_day_and_bucket(missing) if self._dated_by else missing
-        placed.observe(added, F.count("*").alias("rows")).write.insertInto(self.name)
-        # The batch of a stream is written by a session of its own, which tells this one nothing.
-        self.spark.catalog.refreshTable(self.name)
-        log.info("Added %d rows to %s.", added.get["rows"], self.name)
-        return added.get["rows"]
+        return self._write(self._as_stored(self.absent(rows)))
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows that have come through :meth:`absent` since the last write, without reading any stored key."""
+        typed = self._as_stored(rows)
+        return self._write(typed if self._dated_by else self.bucketed(typed))
 
     def rewrite(self, rows: DataFrame, days: Collection[Day] = (None,)) -> None:
         """Make ``rows``, which may be computed from the table, all that it holds of these days.
@@ -232,6 +230,15 @@ class CatalogTable:
             raise ValueError(f"The catalog has another table named {self.name}; choose another database.")
         self.refresh()
 
+    def _write(self, rows: DataFrame) -> int:
+        added = Observation()
+        placed = self._by_day_and_bucket(rows) if self._dated_by else rows
+        placed.observe(added, F.count("*").alias("rows")).write.insertInto(self.name)
+        # The batch of a stream is written by a session of its own, which tells this one nothing.
+        self.spark.catalog.refreshTable(self.name)
+        log.info("Added %d rows to %s.", added.get["rows"], self.name)
+        return added.get["rows"]
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._columns.items()))
         return typed.withColumn(DAY, utc_date(F.col(self._dated_by))) if self._dated_by else typed

@@ -59,7 +59,7 @@ class LiveCollector:
     def poll(self, every: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Purge retweets and register authors, then make one round at each interval; ``every=None`` makes one."""
         erasure.purge_retweets(self.warehouse)
-        warehousing.register_authors(self.warehouse)
+        warehousing.register_authors(self.warehouse, self.warehouse.posts.read())
         return self._start(stream_rounds(self.warehouse.spark, self.last_finished_round()), every)
 
     def catch_up(self, last_round: int, first_round: int = 1, rounds_per_batch: int = ENDLESS) -> None:

@@ -84,7 +84,7 @@ def test_restarts_neither_repeat_nor_skip_a_round(warehouse, journal, tmp_path,
     answers = {round_no: [payload(round_no), payload(round_no + 1)] for round_no in range(1, 4)}
     plan, fetcher = partial(searches_of_rounds, terms("$AAA")), counting(answers.get, tmp_path)
     collector = LiveCollector(warehouse, journal, plan, fetcher, arguments=["round_no"], max_concurrency=2)
-    for owner, step in ((warehouse.posts, "insert"), (collector, "_close")):
+    for owner, step in ((warehouse.posts, "append"), (collector, "_close")):
         with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="stopped"):
             stopping.setattr(owner, step, stop)
             collector.catch_up(3, rounds_per_batch=2)
