@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.functions.scores import is_usable
@@ -49,31 +49,51 @@ def backfill(store: Store, parsed_lines: DataFrame, terms: DataFrame, lang: str
     Returns the added posts with the ``file_name`` each came from. Loading the same lines again adds nothing.
     The archive is parsed once, and only its matching originals and damaged lines are written down on the way.
     """
-    matches = match_terms(parsed_lines, terms, keep_unmatched=True)
-    is_wanted = F.isnotnull("term") & ~is_retweet("text") & (F.lit(True) if lang is None else F.col("lang") == lang)
-    is_damaged = F.col("status").isin(*DAMAGED)
-    lines, ids = Span.staged(matches.where(is_wanted | is_damaged), "id")
+    lines, ids = Span.staged(sift_lines(parsed_lines, terms, lang), "id")
     _record_damaged(store, lines.rows)
-    posts = first_originals(lines.rows.where(~is_damaged), ["line_id"], keep=["file_name"])
-    new_posts = stage(store.posts.absent(posts, ids)).rows
+    new_posts = stage(store.posts.absent(posts_of_lines(lines.rows), ids)).rows
     add_posts(store, new_posts)
     return new_posts
 
 
 def archived_responses(store: Store, parsed_lines: DataFrame) -> DataFrame:
+    """Quarantine the damaged lines of a score archive, and return the :func:`responses_of_lines`."""
+    return responses_of_lines(quarantine_damaged(store, parsed_lines))
+
+
+def sift_lines(parsed_lines: DataFrame, terms: DataFrame, lang: str | None) -> DataFrame:
+    """What a backfill needs of a post archive: each damaged line, and each original once for every term it matches."""
+    is_wanted = F.isnotnull("term") & ~is_retweet("text") & (F.lit(True) if lang is None else F.col("lang") == lang)
+    return match_terms(parsed_lines, terms, keep_unmatched=True).where(is_wanted | _is_damaged())
+
+
+def posts_of_lines(sifted_lines: DataFrame) -> DataFrame:
+    """The row of each post, from its first line, with that line's ``file_name``."""
+    return first_originals(sifted_lines.where(~_is_damaged()), ["line_id"], keep=["file_name"])
+
+
+def damaged_lines(parsed_lines: DataFrame) -> DataFrame:
+    """Each file's different unusable lines, with their ``status`` and their number of ``occurrences``."""
+    damaged = parsed_lines.where(_is_damaged()).groupBy("file_name", "bad_line", "status")
+    return damaged.agg(F.count("*").alias("occurrences"))
+
+
+def responses_of_lines(parsed_lines: DataFrame) -> DataFrame:
     """The usable lines of a score archive as responses for the scoring jobs.
 
     Of an account's answers at one instant, the first in reading order counts. Archived answers have no id
     of their own, so ``response_id`` is a hash of account and instant, the same in every load.
     """
     call = ["user_id", "requested_at"]
-    usable = quarantine_damaged(store, parsed_lines).where(is_usable())
-    first = first_per_key(usable, call, ["line_id"])
+    first = first_per_key(parsed_lines.where(is_usable()), call, ["line_id"])
     return first.withColumn("response_id", F.xxhash64(*call)).select(*SCORE_RESPONSE)
 
 
+def _is_damaged() -> Column:
+    return F.col("status").isin(*DAMAGED)
+
+
 def _record_damaged(store: Store, lines: DataFrame) -> None:
-    damaged = lines.where(F.col("status").isin(*DAMAGED)).groupBy("file_name", "bad_line", "status")
     quarantine = store.table(DAMAGED_LINES)
-    written = quarantine.append(quarantine.absent(damaged.agg(F.count("*").alias("occurrences"))))
+    written = quarantine.append(quarantine.absent(damaged_lines(lines)))
     log.info("Quarantined %d different damaged lines.", written.count)

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sharechatter import schemas
 from sharechatter.operators import accounts as registry
 from sharechatter.operators.joins import lookup
-from sharechatter.operators.posts import filter_language, identified
-from sharechatter.operators.search import first_originals, match_terms
+from sharechatter.operators.search import first_originals, match_terms, searchable
 from sharechatter.scratch import stage
 from sharechatter.sources.warehouse import CatalogTable, Warehouse
 
@@ -36,7 +36,7 @@ def load(warehouse: Warehouse, posts: DataFrame, accounts: DataFrame) -> LoadRep
 
 def collect(warehouse: Warehouse, deliveries: DataFrame, terms: DataFrame, lang: str | None = "en") -> LoadReport:
     """Add every new original post that matches a term, from its first such delivery, and its author as pending."""
-    posts = first_originals(match_terms(identified(filter_language(deliveries, lang)), terms), ["arrival_id"])
+    posts = first_originals(match_terms(searchable(deliveries, lang), terms), ["arrival_id"])
     return add_posts(warehouse, stage(warehouse.posts.absent(posts)).rows)
 
 
@@ -61,11 +61,17 @@ def settle_accounts(warehouse: Warehouse, responses: DataFrame) -> int:
     """
     table = warehouse.accounts
     table.finish_rewrite()
-    settled = stage(registry.settle_pending(table.read(), table.bucketed(registry.first_answers(responses))))
-    if settled.count:
-        others = table.read().join(table.bucketed(settled.rows.select("user_id")), "user_id", "left_anti")
-        table.rewrite(others.unionByName(settled.rows))
-    return settled.count
+    answers = table.bucketed(registry.first_answers(responses))
+    return save_accounts(warehouse, registry.settle_pending(table.read(), answers))
+
+
+def save_accounts(warehouse: Warehouse, new_rows: DataFrame) -> int:
+    """Put different accounts in place of their stored rows, if they have any, all in one rewrite; count them."""
+    table, changed = warehouse.accounts, stage(new_rows.select(*schemas.ACCOUNT))
+    if changed.count:
+        others = table.read().join(table.bucketed(changed.rows.select("user_id")), "user_id", "left_anti")
+        table.rewrite(others.unionByName(changed.rows))
+    return changed.count
 
 
 def compact(warehouse: Warehouse, files_per_bucket: int = FILES_PER_BUCKET) -> None:

@@ -138,6 +138,11 @@ def settle_pending(accounts: DataFrame, answers: DataFrame) -> DataFrame:
 
 def refresh_stale(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     """The new rows of the accounts, in any status, for which a success is newer than their last scan."""
+    return apply_newer(accounts, latest_successes(responses))
+
+
+def apply_newer(accounts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Like :func:`apply_scores`, for the accounts whose one answer is newer than their last scan, if they had any."""
     scans = accounts.select("user_id", "botolite_bs", F.col("date_updated_iso").alias("last_scan"))
-    paired = scans.join(latest_successes(responses), "user_id")
+    paired = scans.join(answers, "user_id")
     return paired.where("last_scan IS NULL OR last_scan < date_updated_iso").selectExpr(*schemas.ACCOUNT)

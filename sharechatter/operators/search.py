@@ -11,7 +11,7 @@ from sharechatter.functions import tags
 from sharechatter.functions.text import is_retweet
 from sharechatter.functions.times import parse_created_at
 from sharechatter.operators.joins import is_few, join_dimension
-from sharechatter.operators.posts import drop_retweets, flatten_posts
+from sharechatter.operators.posts import drop_retweets, filter_language, flatten_posts, identified
 from sharechatter.operators.ranking import drop_copies, first_per_key, top_per_key
 
 # The most posts that one search request returns.
@@ -24,6 +24,11 @@ _TERM_KINDS = {
 }
 
 
+def searchable(deliveries: DataFrame, lang: str | None) -> DataFrame:
+    """The payloads that a search can return: those in its language, if it has one, with a post id and an author id."""
+    return identified(filter_language(deliveries, lang))
+
+
 def match_terms(
     payloads: DataFrame, terms: DataFrame, kinds: Sequence[str] = ("cashtags",), keep_unmatched: bool = False
 ) -> DataFrame:
@@ -69,6 +74,12 @@ def recent_per_term(hits: DataFrame, cap: int = SEARCH_CAP, per: Sequence[str] =
     return top_per_key(hits, [*per, "term_pos"], newest_first, cap, "recency_rank")
 
 
+def capped_hits(payloads: DataFrame, terms: DataFrame, cap: int | None, per: Sequence[str] = ()) -> DataFrame:
+    """The hits of one search for each term and each value of ``per``: the ``cap`` newest, or without a cap all."""
+    hits = distinct_hits(match_terms(payloads, terms), per)
+    return hits if cap is None else recent_per_term(hits, cap, per)
+
+
 def first_seen(hits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """For each original post, the hit that found it first: by ``per``, then by the order of the terms."""
     return first_per_key(hits.where("NOT is_retweet"), ["tweet_id"], [*per, "term_pos"])

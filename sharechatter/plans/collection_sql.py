@@ -18,7 +18,8 @@ from sharechatter.plans.common_sql import (
 )
 
 
-def _ranked(scope: str) -> str:
+def ranked_hits(scope: str) -> str:
+    """Common table expressions up to ``ranked``: each hit with its ``place`` among the newest of its ``scope``."""
     return f"""{MATCHES},
         hits AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY {scope}, id ORDER BY arrival_id) = 1),
         ranked AS (
@@ -44,13 +45,13 @@ PREPARE_TICKERS = f"""
     FROM shares"""
 
 COLLECT_POSTS_ROUND = f"""
-    WITH {_ranked("term_pos")}
+    WITH {ranked_hits("term_pos")}
     SELECT {FLAT_POST}, search_term FROM ranked
     WHERE place <= 300 AND NOT is_retweet AND id NOT IN (SELECT tweet_id FROM stored_posts)
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY term_pos) = 1"""
 
 COLLECT_POSTS_POLLING = f"""
-    WITH {_ranked("round_no, term_pos")},
+    WITH {ranked_hits("round_no, term_pos")},
     kept AS (SELECT * FROM stored_posts WHERE NOT {retweet("tweet_text_short")})
     SELECT id AS tweet_id, round_no, search_term, user_id, written_at AS created_at, retweet_count, favorite_count
     FROM ranked WHERE place <= 300 AND NOT is_retweet AND id NOT IN (SELECT tweet_id FROM kept)
@@ -154,12 +155,12 @@ MATCH_SEARCH_TERMS = f"""
     FROM tags JOIN tickers ON tag = ticker WHERE lang = 'en' AND id IS NOT NULL GROUP BY ALL"""
 
 NEWEST_POSTS_PER_TERM = f"""
-    WITH {_ranked("symbol")}
+    WITH {ranked_hits("symbol")}
     SELECT '$' || symbol AS term, id AS tweet_id, place::INT AS recency_rank, written_at AS created_at, is_retweet
     FROM ranked WHERE place <= 300"""
 
 FOUND_PER_TERM = f"""
-    WITH {_ranked("round_no, term_pos")}
+    WITH {ranked_hits("round_no, term_pos")}
     SELECT term_pos, '$' || asx_code AS term, count(*) FILTER (place <= 300) AS found,
         count(DISTINCT id) FILTER (place <= 300) AS distinct_found, count(DISTINCT round_no) AS rounds_with_hits,
         count(DISTINCT round_no) FILTER (place > 300) AS rounds_over_cap,

@@ -7,11 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharechatter.jobs import erasure, warehousing
+from sharechatter import schemas
+from sharechatter.functions.times import EXCHANGE_ZONE
+from sharechatter.jobs import erasure, warehouse_imports, warehouse_rounds, warehousing
 from sharechatter.operators.accounts import vanished_accounts
+from sharechatter.operators.joins import lookup
 from sharechatter.operators.listing import cashtag_terms
+from sharechatter.plans.scoring import SEED
+from sharechatter.scratch import scratch_path
 from sharechatter.sources.datasets import drain_tables, read_table, read_tables, working_warehouse
-from sharechatter.streaming.warehousing import ingest_posts
+from sharechatter.sources.journal import Journal
+from sharechatter.sources.json_lines import parse_post_lines
+from sharechatter.streaming.warehousing import follow_rounds, ingest_posts
 
 
 def catalog_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +51,50 @@ def catalog_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.posts.read()
 
 
+def catalog_capped_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every capped search found and added, when the recorded rounds are collected into the catalog tables."""
+    listing, deliveries = read_tables(spark, data_dir, "listing", "raw_posts")
+    warehouse, journal = working_warehouse(spark, data_dir), _empty_journal(spark)
+    warehouse_rounds.maintain(warehouse)
+    # The recording is complete, so each of its rows serves as the notice of its round.
+    collector = partial(follow_rounds, warehouse, journal, cashtag_terms(listing), lambda: deliveries)
+    drain_tables(spark, data_dir, collector, "raw_posts")
+    return warehouse_rounds.search_yields(journal)
+
+
+def catalog_backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post of the catalog table, after the archived lines are loaded into it."""
+    listing, lines = read_tables(spark, data_dir, "listing", "post_lines")
+    warehouse = working_warehouse(spark, data_dir)
+    warehouse_imports.backfill(warehouse, _empty_journal(spark), parse_post_lines(lines), cashtag_terms(listing))
+    return warehouse.posts.read().select(
+        "tweet_id", "user_id", "tweet_text_short", "created_at", "retweet_count", "cashtags", "search_term"
+    )
+
+
+def catalog_import_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with its author's scan, after both dumps in the older storage form joined the catalog tables."""
+    posts, accounts = read_tables(spark, data_dir, "legacy_posts", "legacy_accounts")
+    warehouse = working_warehouse(spark, data_dir)
+    warehouse_imports.import_accounts(warehouse, accounts, EXCHANGE_ZONE)
+    warehouse_imports.import_posts(warehouse, posts)
+    scans = warehouse.accounts.read().selectExpr(
+        "user_id", "true AS registered", "id_str", "date_updated_iso", "cap_english"
+    )
+    joined = lookup(warehouse.posts.read(), scans, ["user_id"], "left", spread_by=["tweet_id"])
+    return joined.select(*schemas.POST, *scans.columns[1:]).fillna({"registered": False})
+
+
+def catalog_score_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog account after a scoring run and a refresh from later answers, with the error that the run met."""
+    warehouse, journal = working_warehouse(spark, data_dir), _empty_journal(spark)
+    responses = read_table(spark, data_dir, "score_responses")
+    warehouse_rounds.score_accounts(warehouse, journal, responses, seed=SEED)
+    warehouse_rounds.refresh_scores(warehouse, responses)
+    errors = journal.read(warehouse_rounds.SCAN_ERRORS).selectExpr("user_id", "error AS scan_error")
+    return warehouse.accounts.read().join(warehouse.accounts.bucketed(errors), "user_id", "left")
+
+
 def purge_retweets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's posts before and after a purge of retweets that rewrites only the days which hold one."""
     warehouse = working_warehouse(spark, data_dir, by_day=True)
@@ -70,3 +121,7 @@ def erase_deleted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         "parsed_user_mentions_id",
         "parsed_user_mentions_screen_name",
     )
+
+
+def _empty_journal(spark: SparkSession) -> Journal:
+    return Journal(spark, scratch_path(spark, "journal"))

@@ -1,7 +1,11 @@
 """The results of the jobs on catalog tables, stated in DuckDB SQL over the input tables."""
 
+from sharechatter.plans.collection_sql import BACKFILL_POST_ARCHIVE, ranked_hits
 from sharechatter.plans.common_sql import EARLIEST_ANSWERS, MATCHES, POSTS, REGISTRY, retweet, settled, utc
+from sharechatter.plans.exchange_sql import IMPORT_LEGACY_ACCOUNTS, IMPORT_LEGACY_POSTS
+from sharechatter.plans.scoring_sql import SAMPLE_PENDING_ACCOUNTS, SCORE_ACCOUNTS_RUN
 from sharechatter.plans.streams_sql import STREAM_INGEST_POSTS
+from sharechatter.schemas import ANSWER
 
 CATALOG_STORE_LOOKUP = f"""
     WITH {POSTS}
@@ -26,10 +30,43 @@ CATALOG_COLLECT_AND_SCORE = f"""
     FROM registered a LEFT JOIN earliest r ON r.user_id = a.user_id AND a.id_str IS NULL
         LEFT JOIN written w ON w.user_id = a.user_id"""
 
-CATALOG_STREAM_INGEST = f"""
+_STORED_POSTS = f"""
     SELECT * REPLACE ({utc("created_at")} AS created_at, {utc("date_user_created")} AS date_user_created)
-    FROM stored_posts
-    UNION ALL BY NAME ({STREAM_INGEST_POSTS})"""
+    FROM stored_posts"""
+
+CATALOG_STREAM_INGEST = f"{_STORED_POSTS} UNION ALL BY NAME ({STREAM_INGEST_POSTS})"
+
+CATALOG_CAPPED_ROUNDS = f"""
+    WITH {ranked_hits("round_no, term_pos")},
+    kept AS (SELECT tweet_id FROM stored_posts WHERE NOT {retweet("tweet_text_short")}),
+    returned AS (
+        SELECT *, row_number() OVER (PARTITION BY id, is_retweet ORDER BY round_no, term_pos) = 1 AS is_first
+        FROM ranked WHERE place <= 300 QUALIFY term_pos = min(term_pos) OVER (PARTITION BY upper(search_term)))
+    SELECT round_no, search_term AS term, count(*) AS found, count(*) FILTER (is_retweet) AS retweets,
+        count(*) FILTER (is_first AND NOT is_retweet AND id NOT IN (FROM kept)) AS inserted,
+        found - retweets - inserted AS known
+    FROM returned GROUP BY round_no, search_term"""
+
+CATALOG_BACKFILL_ARCHIVE = f"""
+    SELECT tweet_id, user_id, tweet_text_short, created_at, retweet_count, cashtags, search_term
+    FROM ({_STORED_POSTS} UNION ALL BY NAME ({BACKFILL_POST_ARCHIVE}))"""
+
+CATALOG_IMPORT_LEGACY = f"""
+    WITH imported AS ({IMPORT_LEGACY_POSTS}), merged AS ({IMPORT_LEGACY_ACCOUNTS}),
+    known AS (SELECT user_id FROM merged UNION SELECT user_id FROM imported)
+    SELECT p.*, k.user_id IS NOT NULL AS registered, a.id_str, a.date_updated_iso, a.cap_english
+    FROM ({_STORED_POSTS} UNION ALL BY NAME FROM imported) p
+        LEFT JOIN known k ON k.user_id = p.user_id LEFT JOIN merged a ON a.user_id = p.user_id"""
+
+CATALOG_SCORE_AND_REFRESH = f"""
+    WITH after_run AS ({SCORE_ACCOUNTS_RUN}), drawn AS ({SAMPLE_PENDING_ACCOUNTS}), {EARLIEST_ANSWERS},
+    latest AS (
+        FROM answers WHERE error IS NULL AND id_str IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_updated_iso DESC, response_id DESC) = 1)
+    SELECT a.user_id, {settled(*ANSWER)}, a.botolite_bs, e.error AS scan_error
+    FROM after_run a
+        LEFT JOIN latest r ON r.user_id = a.user_id AND coalesce(a.date_updated_iso < r.date_updated_iso, true)
+        LEFT JOIN (FROM earliest SEMI JOIN drawn USING (user_id)) e ON e.user_id = a.user_id"""
 
 PURGE_RETWEETS_BY_DAY = f"""
     SELECT {utc("created_at")}::DATE AS post_date, count(*) AS posts_before,

@@ -1,4 +1,4 @@
-"""The journal: what live clients answered, as plain Parquet folders that are only ever appended to.
+"""The journal: what clients answered and what jobs set aside, as plain Parquet folders that are only appended to.
 
 A file appears whole or not at all. A job that was stopped therefore reads what is there, and asks only for the rest.
 Like a feed, a journal lies outside the warehouse: an erasure does not reach it, and its owner expires it.
@@ -46,8 +46,8 @@ class Journal:
         observed.write.partitionBy(*folders).mode("append").parquet(f"{self.root}/{log.name}")
         return measured.get
 
-    def add_missing(self, log: TableSpec, rows: DataFrame, rounds: range) -> int:
-        """Add those of the rows of some ``rounds`` whose key the log lacks, in few files, and count them."""
+    def add_missing(self, log: TableSpec, rows: DataFrame, rounds: range | None = None) -> int:
+        """Add the rows whose key the log lacks, in few files, and count them. Name their ``rounds`` to read less."""
         missing = rows.join(self.read(log, rounds), list(log.keys), "left_anti")
         return self.append(log, missing.select(*log.columns).hint("rebalance"))["count"]
 

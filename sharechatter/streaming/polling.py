@@ -59,9 +59,16 @@ def follow_rounds(
     """
 
     def handle(batch: DataFrame, _label: str) -> None:
-        rounds = stage(batch.distinct(), first=F.min("round_no"), last=F.max("round_no"))
-        in_range = read_deliveries().where(F.col("round_no").between(rounds.metrics["first"], rounds.metrics["last"]))
-        announced = lookup(in_range, rounds.rows, ["round_no"], "left_semi", table_rows=rounds.count)
+        announced, _ = announced_rounds(read_deliveries(), batch)
         collect_by_round(store, announced, terms, cap, lang)
 
     return for_each_batch(notices.select("round_no"), handle, store.checkpoint_path("follow_rounds"), every)
+
+
+def announced_rounds(deliveries: DataFrame, notices: DataFrame) -> tuple[DataFrame, range]:
+    """The deliveries of the rounds that some notices name, and the range in which those rounds lie."""
+    rounds = stage(notices.distinct(), first=F.min("round_no"), last=F.max("round_no"))
+    first, last = rounds.metrics["first"], rounds.metrics["last"]
+    in_range = deliveries.where(F.col("round_no").between(first, last))
+    announced = lookup(in_range, rounds.rows, ["round_no"], "left_semi", table_rows=rounds.count)
+    return announced, range(0) if first is None else range(first, last + 1)

@@ -1,4 +1,4 @@
-"""Keeping the warehouse current, from a growing feed or by polling a live service.
+"""Keeping the warehouse current: from a growing feed, round by round, or by polling a live service.
 
 A batch only adds the keys that the catalog tables lack, so one that is repeated after a stop doubles nothing.
 Between two batches another job, such as a scoring run, may write to the tables.
@@ -7,21 +7,24 @@ Between two batches another job, such as a scoring run, may write to the tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharechatter.jobs import erasure, warehousing
+from sharechatter.jobs import warehouse_rounds, warehousing
 from sharechatter.jobs.collection import POST_ROUNDS
 from sharechatter.jobs.warehouse_clients import SEARCH_LOG, collect_live
 from sharechatter.operators.calls import Fetcher
+from sharechatter.operators.search import SEARCH_CAP
 from sharechatter.sources.journal import Journal
 from sharechatter.sources.rounds import ENDLESS, stream_rounds
 from sharechatter.sources.warehouse import Warehouse
 from sharechatter.streaming.batches import POLL_INTERVAL, for_each_batch
 from sharechatter.streaming.live import ROUND_LEDGER, SearchPlan, ledger_rows
+from sharechatter.streaming.polling import announced_rounds
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +49,31 @@ def ingest_posts(
     return for_each_batch(deliveries, handle, warehouse.checkpoint_path("ingest_posts"), every, cache)
 
 
+def follow_rounds(
+    warehouse: Warehouse,
+    journal: Journal,
+    terms: DataFrame,
+    read_deliveries: Callable[[], DataFrame],
+    notices: DataFrame,
+    every: str | None = None,
+    cap: int | None = SEARCH_CAP,
+    lang: str | None = "en",
+) -> StreamingQuery:
+    """Search each round of a feed, with the ``cap``, once a stream of ``notices`` announces it complete.
+
+    ``read_deliveries`` gives the payloads as they stand at that moment. A backlog of rounds is taken in one pass,
+    and a round without a notice waits, even if later ones have theirs.
+    """
+
+    def handle(batch: DataFrame, _label: str) -> None:
+        announced, rounds = announced_rounds(read_deliveries(), batch)
+        if rounds:
+            warehouse.refresh()
+            warehouse_rounds.collect_rounds(warehouse, journal, announced, rounds, terms, cap, lang)
+
+    return for_each_batch(notices.select("round_no"), handle, journal.checkpoint_path("feed_rounds"), every)
+
+
 class LiveCollector:
     """Makes the searches of a ``plan`` round by round, stores their posts, and keeps a ledger in the journal.
 
@@ -58,8 +86,7 @@ class LiveCollector:
 
     def poll(self, every: str | None = POLL_INTERVAL) -> StreamingQuery:
         """Purge retweets and register authors, then make one round at each interval; ``every=None`` makes one."""
-        erasure.purge_retweets(self.warehouse)
-        warehousing.register_authors(self.warehouse, self.warehouse.posts.read())
+        warehouse_rounds.maintain(self.warehouse)
         return self._start(stream_rounds(self.warehouse.spark, self.last_finished_round()), every)
 
     def catch_up(self, last_round: int, first_round: int = 1, rounds_per_batch: int = ENDLESS) -> None:
