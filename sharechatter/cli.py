@@ -15,7 +15,7 @@ from sharechatter.session import build_session
 _HELP = {
     "store": "folder of the store",
     "warehouse": "folder of the catalog tables",
-    "journal": "folder that keeps your client's answers, so that no call is paid for twice",
+    "journal": "folder of logs: your client's answers, what each search found, and what was set aside",
     "database": "name of their database in the catalog",
     "buckets": "buckets per table, fixed at creation (default: 64)",
     "by_day": "partition the posts by day, so that purges and erasures rewrite less",

@@ -29,6 +29,8 @@ from sharechatter.jobs import (
     scoring,
     screening,
     warehouse_clients,
+    warehouse_imports,
+    warehouse_rounds,
     warehousing,
 )
 from sharechatter.jobs import tickers as ticker_jobs
@@ -358,9 +360,7 @@ def import_legacy(
     if table == "accounts":
         exchange.import_legacy_accounts(target, read_feed(spark, folder, schemas.LEGACY_ACCOUNT, file_format), zone)
         return
-    old_name = relational.LegacyLayout.from_settings(spark).columns["search_term"]
-    rows = read_feed(spark, folder, {**schemas.LEGACY_POST, old_name: "string"}, file_format)
-    exchange.import_legacy_posts(target, rows.withColumn("search_term", F.coalesce("search_term", old_name)))
+    exchange.import_legacy_posts(target, _legacy_posts(spark, folder, file_format))
 
 
 @command
@@ -446,6 +446,73 @@ def warehouse_ingest(
     ).awaitTermination()
 
 
+@command
+def warehouse_poll(
+    spark: SparkSession,
+    warehouse: str,
+    journal: str,
+    feed: str,
+    notices: str,
+    tickers: str,
+    database: str = DATABASE,
+    cap: int = SEARCH_CAP,
+    lang: str = "en",
+    file_format: FileFormat = "parquet",
+    continuous: bool = False,
+    every: str = POLL_INTERVAL,
+) -> None:
+    """Collect a feed into the catalog tables round by round, with a cap, as rounds are announced complete."""
+    target, logs = Warehouse(spark, database, warehouse), Journal(spark, journal)
+    print(warehouse_rounds.maintain(target))
+    warehouse_streams.follow_rounds(
+        target,
+        logs,
+        ticker_jobs.load_terms(spark, tickers),
+        lambda: read_feed(spark, feed, schemas.DELIVERY, file_format),
+        stream_feed(spark, notices, polling.ROUND_NOTICE),
+        every if continuous else None,
+        cap or None,
+        _language(lang),
+    ).awaitTermination()
+    _emit(warehouse_rounds.search_yields(logs).orderBy(F.desc("round_no"), F.desc("found"), "term"))
+    _mention_replaced(target)
+
+
+@command
+def warehouse_backfill(
+    spark: SparkSession,
+    warehouse: str,
+    journal: str,
+    archive: str,
+    tickers: str,
+    database: str = DATABASE,
+    lang: str = "en",
+) -> None:
+    """Load an archive of post payloads into the catalog tables, quarantining damaged lines in the journal."""
+    target, terms = Warehouse(spark, database, warehouse), ticker_jobs.load_terms(spark, tickers)
+    lines = json_lines.read_posts(spark, archive)
+    print(warehouse_imports.backfill(target, Journal(spark, journal), lines, terms, _language(lang)))
+
+
+@command
+def warehouse_import(
+    spark: SparkSession,
+    table: Literal["posts", "accounts"],
+    warehouse: str,
+    dump: str,
+    database: str = DATABASE,
+    file_format: FileFormat = "parquet",
+    zone: str = "UTC",
+) -> None:
+    """Add the posts or accounts of a dump in the older text storage form to the catalog tables."""
+    target, folder = Warehouse(spark, database, warehouse), published(spark, dump)
+    if table == "posts":
+        print(warehouse_imports.import_posts(target, _legacy_posts(spark, folder, file_format)))
+        return
+    warehouse_imports.import_accounts(target, read_feed(spark, folder, schemas.LEGACY_ACCOUNT, file_format), zone)
+    _mention_replaced(target)
+
+
 @command
 def warehouse_poll_live(
     spark: SparkSession,
@@ -508,6 +575,38 @@ def warehouse_score(
     _mention_replaced(target)
 
 
+@command
+def warehouse_score_run(
+    spark: SparkSession,
+    warehouse: str,
+    journal: str,
+    responses: str,
+    database: str = DATABASE,
+    budget: int = SCAN_BUDGET,
+    seed: int | None = None,
+    file_format: Literal["parquet", "json", "archive"] = "parquet",
+) -> None:
+    """Score a random batch of the catalog tables' pending accounts from saved answers, keeping every error."""
+    target, logs = Warehouse.existing(spark, database, warehouse), Journal(spark, journal)
+    if file_format == "archive":
+        answers = warehouse_imports.archived_responses(logs, json_lines.read_responses(spark, responses))
+    else:
+        answers = read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
+    print(warehouse_rounds.score_accounts(target, logs, answers, budget or None, seed))
+    _mention_replaced(target)
+
+
+@command
+def warehouse_refresh(
+    spark: SparkSession, warehouse: str, responses: str, database: str = DATABASE, file_format: FileFormat = "parquet"
+) -> None:
+    """Replace stale scores in the catalog tables, and restore suspended accounts, from newer answers."""
+    target = Warehouse.existing(spark, database, warehouse)
+    answers = read_feed(spark, responses, schemas.SCORE_RESPONSE, file_format)
+    print(f"Refreshed {warehouse_rounds.refresh_scores(target, answers)} accounts.")
+    _mention_replaced(target)
+
+
 @command
 def warehouse_purge(spark: SparkSession, warehouse: str, database: str = DATABASE) -> None:
     """Remove the retweets from the catalog tables, rewriting only the days that hold one."""
@@ -660,6 +759,12 @@ def _main_tables(store: Store) -> tuple[DataFrame, DataFrame]:
     return store.posts.read(), store.accounts.read()
 
 
+def _legacy_posts(spark: SparkSession, folder: str, file_format: FileFormat) -> DataFrame:
+    old_name = relational.LegacyLayout.from_settings(spark).columns["search_term"]
+    rows = read_feed(spark, folder, {**schemas.LEGACY_POST, old_name: "string"}, file_format)
+    return rows.withColumn("search_term", F.coalesce("search_term", old_name))
+
+
 def _study(
     name: str, posts: DataFrame, accounts: DataFrame, tickers: str, prices: str | None, lexicon: str | None
 ) -> DataFrame:

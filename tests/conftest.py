@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from sharechatter.session import build_session
 from sharechatter.sources.commits import CommitLog
+from sharechatter.sources.journal import Journal
 from sharechatter.sources.store import Store
+from sharechatter.sources.warehouse import Layout, Warehouse
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -57,6 +60,16 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path / "tables"), Layout(2, by_day=True))
+
+
+@pytest.fixture
+def journal(spark, tmp_path):
+    return Journal(spark, str(tmp_path / "journal"))
+
+
 @pytest.fixture
 def stop_before_saving(monkeypatch):
     """Add table names to this set: the next write to each is cut off just before it would become visible."""

@@ -142,6 +142,27 @@ def test_streams_live_clients_and_studies_work_on_the_catalog_tables(spark, run,
     assert rows_of(shares, "ticker", "suspended_posts") == [("AAA", 2)]
 
 
+def test_rounds_archives_and_dumps_reach_the_catalog_tables(spark, run, tmp_path):
+    frame("round_no int", [(1,)]).write.parquet(str(tmp_path / "notices"))
+    frame(schemas.LEGACY_POST, [{"tweet_id": 9, "user_id": 14}]).write.parquet(str(tmp_path / "posts"))
+    frame(schemas.LEGACY_ACCOUNT, [{"user_id": 14, "id_str": "14"}]).write.parquet(str(tmp_path / "accounts"))
+    (tmp_path / "lines.jsonl").write_text(json.dumps(payload(8, "BBB")))
+    (tmp_path / "scores.jsonl").write_text(json.dumps(success(11, requested_at="2022-06-01T00:00:00Z")))
+    run("prepare-tickers @listing.csv @tickers")
+    for line, printed in (
+        ("load @tables --buckets 2", ""),
+        ("poll @tables @journal @feed @notices @tickers --cap 1", "$AAA"),
+        ("backfill @tables @journal @lines.jsonl @tickers", "posts_added=1"),
+        ("import posts @tables @posts", "posts_added=1"),
+        ("import accounts @tables @accounts", ""),
+        ("score-run @tables @journal @scores.jsonl --file-format archive", "attempted=2, settled=1"),
+        ("refresh @tables @answers", "Refreshed 1"),
+    ):
+        assert printed in run(f"warehouse-{line} --database routine")
+    joined = spark.sql("SELECT tweet_id, id_str FROM routine.posts JOIN routine.accounts USING (user_id)")
+    assert rows_of(joined) == [(2, "12"), (8, "11"), (9, "14")]
+
+
 def test_mistakes_are_refused(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("status @stroe")

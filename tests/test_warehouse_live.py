@@ -16,23 +16,13 @@ from sharechatter.jobs.scoring import SCORE_RESPONSES
 from sharechatter.jobs.warehouse_clients import BAD_PAYLOADS, SEARCH_LOG, LiveScanReport, collect_live, score_live
 from sharechatter.operators.quota import Quota, RateLimited, SkippingClock
 from sharechatter.sources.feeds import read_feed, stream_feed
-from sharechatter.sources.journal import ROUNDS_PER_FOLDER, Journal
-from sharechatter.sources.warehouse import Layout, Warehouse
+from sharechatter.sources.journal import ROUNDS_PER_FOLDER
+from sharechatter.sources.warehouse import Warehouse
 from sharechatter.streaming.warehousing import LiveCollector, ingest_posts
 from tests.builders import accounts, deliveries, frame, payload, posts, responses, score_result, success, terms
 from tests.support import rows_of, values_of
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path / "tables"), Layout(2, by_day=True))
-
-
-@pytest.fixture
-def journal(spark, tmp_path):
-    return Journal(spark, str(tmp_path / "journal"))
-
-
 def counting(client, folder):
     """The client, leaving a file for every call that it gets in any process."""
 
