@@ -5,6 +5,9 @@ the whole corpus uses them, rarest first. A block that matches must then share a
 notice's first few (prefix filter), have enough words at all (length filter), and have enough left behind the first
 shared one (positional filter). Only the pairs that pass all three are measured, and none that matches is lost.
 
+A set knows no order, so a match can be chance: an Apache notice and the German word "mit" hold all the words of
+"Licensed under the MIT License". A label therefore also needs the words to stand in the notice's order, close together.
+
 The texts are read once and never shuffled: of each, only the places of the templates' words are kept. Everything
 runs in the JVM.
 """
@@ -22,35 +25,43 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharechatter.llm.documents import drop_rows
 from sharechatter.llm.license_texts import NOTICES, PHRASES
 from sharechatter.scratch import stage
 
 # The templates are broadcast, so together they may hold at most this many characters.
 MAX_TEMPLATE_CHARS = 2_000_000
 
+# This many words may be added at any one place in a notice, such as "4.0 International" before "License".
+MAX_INSERTED_WORDS = 3
+
 # A run of ASCII letters and digits, and of any characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
 class LicenseScan:
-    """A summary of each of the ``texts``, and the ``matches`` of their blocks. A ``key`` ties the two together.
+    """A summary of each of the ``texts``, the ``matches`` of their blocks, and the ``sightings`` of notices in those.
 
-    A match has the ``doc_id``, the ``label`` and the ``notice``, the ``first_word`` of the block, and the
-    ``containment``: the share of the notice's words that the block holds.
+    A ``key`` ties them together. A match has the ``doc_id``, the ``label`` and the ``notice``, the ``first_word`` of
+    the block, and the ``containment``: the share of the notice's words that the block holds. A sighting is a match
+    that reaches the threshold in the notice's order too, from its own ``first_word`` to its ``last_word``. A block
+    gives its fullest, then earliest, sighting of a notice, and one that two blocks share is listed once.
     """
 
     texts: DataFrame
     matches: DataFrame
+    sightings: DataFrame
 
     def verdicts(self) -> DataFrame:
         """For every row, its ``n_words``, where phrases stand in it, its labels and a ``score``.
 
         ``n_base`` counts the places of phrases, of which ``first_word`` and ``last_word`` are the first and last
-        start, or null. ``base_labels`` are the phrases', and ``labels`` add the notices'; both are sorted and joined
+        start, or null. ``base_labels`` are the phrases', and ``labels`` add the sightings'; both are sorted and joined
         by commas. The score is the highest containment, 1 with a phrase, and 0 without any label.
         """
-        found = self.matches.groupBy("key").agg(F.collect_set("label").alias("met"), F.max("containment").alias("best"))
+        summary = F.collect_set("label").alias("met"), F.max("containment").alias("best")
+        found = self.sightings.groupBy("key").agg(*summary)
         return self.texts.drop("hits").join(found, "key", "left").selectExpr(
             "key.doc_id",
             "n_words",
@@ -62,6 +73,15 @@ class LicenseScan:
             "if(size(base) > 0, 1D, coalesce(best, 0D)) AS score",
         )
 
+    def drop_labelled(self, docs: DataFrame, labels: Collection[str]) -> DataFrame:
+        """The scanned ``docs``, with all their columns, but without any row that has one of the ``labels``.
+
+        A text with several licenses goes if one of them is listed. Null and empty texts stay.
+        """
+        named = self.texts.select("key", F.explode("base.label").alias("label"))
+        barred = named.union(self.sightings.select("key", "label")).where(F.col("label").isin(*labels))
+        return drop_rows(docs, _key(), barred.select("key", F.lit(False).alias("kept")).distinct())
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -94,7 +114,8 @@ def scan_licenses(
     uses = dict(counted.orderBy("word").take(len(vocabulary)))
     rarest_first = sorted(vocabulary, key=lambda word: (uses.get(word, 0), word))
     share = Fraction(threshold).limit_denominator(1_000_000)
-    return LicenseScan(texts, stage(_matches(texts, templates, rarest_first, share, stride)).rows)
+    matches = stage(_matches(texts, templates, rarest_first, share, stride)).rows
+    return LicenseScan(texts, matches.drop("spots", "wording"), _sightings(matches, share))
 
 
 def find_license_texts(
@@ -141,10 +162,13 @@ def _among(word: str, words: Collection[str]) -> str:
     return f"{word} IN ({', '.join(f"'{known}'" for known in sorted(words))})" if words else "false"
 
 
+def _key() -> Column:
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+
+
 def _summaries(docs: DataFrame, vocabulary: set[str], phrases: Mapping[str, str]) -> DataFrame:
     """``n_words``, the ``hits`` of the vocabulary's words, and the ``base`` places of the phrases."""
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("key")
+    key, text = _key().alias("key"), F.coalesce("text", F.lit(""))
     # ``lower`` is much the faster, but beyond ASCII it would change other letters too.
     slowly = f"translate(word, '{ascii_uppercase}', '{ascii_lowercase}')"
     lowered = f"transform(words, word -> if(octet_length(word) = length(word), lower(word), {slowly}))"
@@ -171,11 +195,13 @@ def _matches(
     spark, ranks = texts.sparkSession, {word: rank for rank, word in enumerate(rarest_first)}
     listed, prefix_words = [], set()
     for label, notice in templates:
-        wanted = sorted({ranks[word] for word in _words(notice)})
+        wording = [ranks[word] for word in _words(notice)]
+        wanted = sorted(set(wording))
         needed = max(math.ceil(share * len(wanted)), 1)
-        listed.append({"label": label, "notice": notice, "wanted": wanted, "needed": needed})
+        listed.append({"label": label, "notice": notice, "wording": wording, "wanted": wanted, "needed": needed})
         prefix_words.update(rarest_first[rank] for rank in wanted[: len(wanted) - needed + 1])
-    notices = _constant_table(spark, listed, "label: string, notice: string, wanted: array<int>, needed: int")
+    fields = "label: string, notice: string, wording: array<int>, wanted: array<int>, needed: int"
+    notices = _constant_table(spark, listed, fields)
     prefix = "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (at, rank)"
     index = notices.selectExpr("number", "needed", "size(wanted) AS size", prefix)
     numbered = _constant_table(spark, [{"word": word} for word in rarest_first], "word: string").toDF("rank", "word")
@@ -183,7 +209,9 @@ def _matches(
     hopeful = texts.where(f"exists(hits, hit -> {_among('hit.word', prefix_words)})")
     hits = hopeful.select("key", F.inline("hits")).join(F.broadcast(numbered), "word")
     placed = hits.withColumn("block", F.expr(f"explode(array(place div {stride} - 1, place div {stride}))"))
-    blocks = placed.where("block >= 0").groupBy("key", "block").agg(F.sort_array(F.collect_set("rank")).alias("held"))
+    spots = F.expr("sort_array(collect_set(struct(place, rank))) AS spots")
+    held = F.sort_array(F.array_distinct("spots.rank"))
+    blocks = placed.where("block >= 0").groupBy("key", "block").agg(spots).withColumn("held", held)
 
     probes = blocks.select("*", F.posexplode("held").alias("place", "rank")).join(F.broadcast(index), "rank")
     candidates = probes.where("size(held) >= needed AND least(size(held) - place, size - at) >= needed")
@@ -191,10 +219,39 @@ def _matches(
     common = measured.withColumn("common", F.array_intersect("wanted", "held"))
     # A pair meets on every prefix word that it shares, and is reported on the rarest.
     return common.where("size(common) >= needed AND array_min(common) = rank").selectExpr(
-        "key", "key.doc_id", "label", "notice", f"block * {stride} AS first_word", "size(common) / size AS containment"
+        "key",
+        "key.doc_id",
+        "label",
+        "notice",
+        f"block * {stride} AS first_word",
+        "size(common) / size AS containment",
+        "spots",
+        "wording",
     )
 
 
+def _sightings(matches: DataFrame, share: Fraction) -> DataFrame:
+    """The longest chain of each match: words that follow one another in the block as they do in the notice.
+
+    A link pairs a ``place`` in the text with a position ``at`` which the notice has the same word. Taken in reading
+    order, each link extends the best chain that ends closely enough before it, or else starts one.
+    """
+    same_word = "(rank, at) -> if(rank = spot.rank, struct(spot.place AS place, at AS at), NULL)"
+    links = f"flatten(transform(spots, spot -> array_compact(transform(wording, {same_word}))))"
+    inserted = "(link.place - chain.place) - (link.at - chain.at)"
+    leads_on = f"chain -> chain.place < link.place AND chain.at < link.at AND {inserted} <= {MAX_INSERTED_WORDS}"
+    ending = "named_struct('words', {}, 'start', {}, 'place', link.place, 'at', link.at)".format
+    longer = f"transform(filter(chains, {leads_on}), chain -> {ending('chain.words + 1', 'chain.start')})"
+    step = f"(chains, link) -> array_append(chains, array_max(array_append({longer}, {ending(1, 'link.place')})))"
+    chains = f"aggregate({links}, CAST(array() AS array<struct<words: int, start: int, place: int, at: int>>), {step})"
+    lacking = "chain -> struct(size(wording) - chain.words AS lacks, chain.place AS last, chain.start AS first)"
+    # Spark copies an expression into every filter that uses its result, but moves no filter through a generator.
+    best = matches.selectExpr("*", f"inline(array(array_min(transform({chains}, {lacking}))))")
+    in_order = best.where(f"(size(wording) - lacks) * {share.denominator}L >= size(wording) * {share.numerator}L")
+    ends = (F.col(end).cast("long").alias(f"{end}_word") for end in ("first", "last"))
+    return in_order.groupBy("key", "doc_id", "label", "notice", *ends).agg(F.max("containment").alias("containment"))
+
+
 def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
     """The rows after their ``number``, built inside the plan from one literal."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

@@ -1,5 +1,7 @@
 """DuckDB statements that give the results of some ready-made queries by brute force, for the tests."""
 
+from sharechatter.llm.license_texts import NOTICES, PHRASES
+
 SUBSTRING_DEDUP = r"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
@@ -53,3 +55,50 @@ SELECT doc_id, first_value(doc_id) OVER (PARTITION BY bare ORDER BY code_points
        count(*) OVER (PARTITION BY bare) AS group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256
 FROM texts
 """
+
+_LICENSE_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+_TEMPLATES = ", ".join(
+    [f"('{label}', '{phrase}', true)" for phrase, label in PHRASES.items()]
+    + [f"('{label}', '{notice}', false)" for label, notices in NOTICES.items() for notice in notices]
+)
+
+LICENSE_LABELS = f"""
+WITH RECURSIVE texts AS (SELECT doc_id, {_LICENSE_WORDS} AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts),
+templates AS (SELECT *, {_LICENSE_WORDS} AS wording FROM (VALUES {_TEMPLATES}) listed(label, text, is_phrase)),
+wanted AS (SELECT *, unnest(wording) AS word, generate_subscripts(wording, 1) - 1 AS step FROM templates),
+base AS (
+    SELECT doc_id, label, place - step AS start FROM words JOIN wanted USING (word) WHERE is_phrase
+    GROUP BY doc_id, label, wording, start HAVING count(*) = len(wording)
+),
+links AS (
+    SELECT *, unnest(range(greatest(place // 32 - 1, 0), place // 32 + 1)) AS block
+    FROM words JOIN wanted USING (word) WHERE NOT is_phrase
+),
+matches AS (
+    SELECT doc_id, block, text, label, wording, count(DISTINCT word) / len(list_distinct(wording)) AS containment
+    FROM links GROUP BY doc_id, block, text, label, wording
+    HAVING 10 * count(DISTINCT word) >= 9 * len(list_distinct(wording))
+),
+matched AS (FROM links SEMI JOIN matches USING (doc_id, block, text)),
+chains(doc_id, block, text, place, step, chained) AS (
+    SELECT doc_id, block, text, place, step, 1 FROM matched
+    UNION
+    SELECT doc_id, block, text, b.place, b.step, chained + 1 FROM chains a JOIN matched b USING (doc_id, block, text)
+    WHERE b.place > a.place AND b.step > a.step AND (b.place - a.place) - (b.step - a.step) <= 3
+),
+found AS (
+    SELECT doc_id, label, start, 1.0::DOUBLE AS containment FROM base
+    UNION ALL
+    SELECT doc_id, label, NULL, containment FROM matches JOIN chains USING (doc_id, block, text)
+    WHERE 10 * chained >= 9 * len(wording)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(start) AS n_base, min(start) AS first_word,
+       max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label) FILTER (start IS NOT NULL), '') AS base_labels,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS labels, coalesce(max(containment), 0) AS score
+FROM texts LEFT JOIN found USING (doc_id) GROUP BY doc_id
+"""

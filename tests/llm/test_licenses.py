@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from fractions import Fraction
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,8 +32,27 @@ def matches_of(text, notices=NOTICES, threshold="0.9", block_words=64):
                 yield label, notice, start, len(wanted & block) / len(wanted)
 
 
+def share_in_order(notice, block):
+    """The largest share of the notice's words that the block has in order, with at most three added at a place."""
+    links = [(place, at) for place, word in enumerate(block) for at, wanted in enumerate(notice) if word == wanted]
+
+    @cache
+    def longest_from(place, at):
+        onward = (link for link in links if link[0] > place and link[1] > at and link[0] - link[1] <= place - at + 3)
+        return 1 + max((longest_from(*link) for link in onward), default=0)
+
+    return Fraction(max(longest_from(*link) for link in links), len(notice))
+
+
+def sightings_of(text, notices=NOTICES, threshold="0.9", block_words=64):
+    words = words_of(text)
+    for label, notice, start, containment in matches_of(text, notices, threshold, block_words):
+        if share_in_order(words_of(notice), words[start : start + block_words]) >= Fraction(threshold):
+            yield label, notice, start, containment
+
+
 def verdict_of(doc_id, text):
-    words, matches = words_of(text), list(matches_of(text))
+    words, matches = words_of(text), list(sightings_of(text))
     base = [
         (place, label)
         for phrase, label in PHRASES.items()
@@ -57,6 +77,36 @@ def test_the_filters_lose_no_block(spark, threshold):
     expected = [(doc_id, *match) for doc_id, text in docs for match in matches_of(text, notices, threshold, 20)]
     scan = scan_licenses(frame(spark, docs), notices, {}, float(threshold), block_words=20)
     assert rows_of(scan.matches.drop("key")) == sorted(expected)
+    sighted = {(doc_id, *seen[:2]) for doc_id, text in docs for seen in sightings_of(text, notices, threshold, 20)}
+    assert set(rows_of(scan.sightings, "doc_id", "label", "notice")) == sighted
+
+
+def test_stray_words_beside_one_notice_do_not_make_it_another(spark):
+    texts = [
+        f"{'Wort ' * 40}mit Licensed under the Apache License, Version 2.0. Mit Dank.",
+        "Licensed under CC BY-NC 4.0. Made in Fargo, ND.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under CC BY-NC-SA",
+        "The license was released by MIT under pressure.",
+    ]
+    scan = scan_licenses(frame(spark, list(enumerate(texts))))
+    assert {(0, "mit"), (1, "cc-by-nd"), (4, "mit")} < set(rows_of(scan.matches, "doc_id", "label"))
+    assert rows_of(scan.sightings, "doc_id", "label", "first_word", "last_word") == [
+        (0, "apache", 41, 48),
+        (1, "cc-by-nc", 0, 4),
+        (2, "cc-by", 3, 12),
+        (3, "cc-by-nc", 0, 4),
+        (3, "cc-by-sa", 0, 5),
+    ]
+
+
+def test_documents_under_barred_licenses_are_dropped(spark):
+    barred = [(None, "All rights reserved."), *[(1, "Licensed under CC BY-NC. Released under the MIT License.")] * 2]
+    kept = [(None, None), (1, "Released under the MIT License."), (2, ""), (3, "plain"), (3, "plain")]
+    docs = frame(spark, barred + kept)
+    scan = scan_licenses(docs)
+    assert rows_of(scan.drop_labelled(docs, {"reserved", "cc-by-nc"})) == rows_of(frame(spark, kept))
+    assert scan.drop_labelled(docs, []).count() == len(barred + kept)
 
 
 def test_a_wrapped_and_reworded_notice_is_found_and_talk_about_licenses_is_not(spark):

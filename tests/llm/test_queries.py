@@ -37,7 +37,7 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "exact_dedup"])
+@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "exact_dedup", "license_labels"])
 def test_query_matches_its_statement(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     expected = stated(getattr(queries_sql, name.upper()), table(data_dir, "documents"))
