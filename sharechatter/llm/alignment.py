@@ -43,6 +43,7 @@ _ROWS = pa.schema(
 )
 _POSTING = ("a_id", "b_id", "planes")
 _SCORES = ("n_links", "n_best", "count_sum")
+_SIDES = ("a_ids", "a_links", "b_ids", "b_links")
 
 # A posting unpacks into up to a block of documents, so only this many are unpacked at once.
 _UNPACKED_POSTINGS = 256
@@ -100,8 +101,7 @@ def index_links(
     pairs are all best. A block closes at 2,048 documents or about ``block_links`` links; a longer text stays whole.
     """
     build = partial(_indexed, tokenizers=tokenizers, block_links=block_links)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "try_validate_utf8(text) AS text")
-    built = texts.mapInArrow(build, from_arrow_schema(_ROWS))
+    built = _texts(docs).mapInArrow(build, from_arrow_schema(_ROWS))
     rows = stage(built.select(*(groups if name == "groups" else name for name in _ROWS.names))).rows
 
     postings = rows.where("a_id IS NOT NULL").select("block", *_POSTING)
@@ -111,6 +111,39 @@ def index_links(
     return LinkIndex(rows.where("slot IS NOT NULL").drop(*_POSTING), postings, stage(pairs))
 
 
+def aligned_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """Each row's ``doc_id``, its ``a_ids`` and ``b_ids``, and the positions of its links in them, counted from 0.
+
+    The tokens at ``a_links[i]`` and ``b_links[i]`` end on the same byte. There two models have read the same text,
+    so that is where distillation can compare them. The texts are those of :func:`index_links`: one without tokens
+    has empty lists, and null ids, repeated rows and long texts are kept whole. Nothing is shuffled.
+    """
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(tokenizers)
+        for portion in _portions(batches):
+            aligned = aligner.align(portion["text"])
+            groups = pc.split_pattern(aligned.groups.filter(aligned.n_groups > 0), ";").flatten()
+            halves = pc.split_pattern(groups, "|")
+            a_side, b_side = (_side(pc.list_element(halves, half), aligned.n_groups) for half in (0, 1))
+            yield pa.record_batch([portion["doc_id"], *a_side, *b_side], ["doc_id", *_SIDES])
+
+    return _texts(docs).mapInArrow(align, ", ".join(["doc_id long", *(f"{name} array<int>" for name in _SIDES)]))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "try_validate_utf8(text) AS text")
+
+
+def _side(groups: pa.Array, n_groups: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """From one tokenizer's half of all groups: each document's ids, and the position of each group's last one."""
+    ids = pc.split_pattern(groups, ",")
+    bounds = offsets_of(pc.list_value_length(ids).to_numpy())
+    starts = bounds[offsets_of(n_groups)]
+    lasts = bounds[1:] - 1 - starts[row_of(n_groups)]
+    return to_lists(ids.flatten().cast(pa.int32()), np.diff(starts)), to_lists(lasts.astype(np.int32), n_groups)
+
+
 def _indexed(
     batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair, block_links: int
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sharechatter.llm import queries, tokenizer_pairs
-from sharechatter.llm.alignment import index_links
+from sharechatter.llm.alignment import aligned_tokens, index_links
 from sharechatter.llm.bitmaps import SLOTS, Bitmaps
 from sharechatter.llm.tokenizer_pairs import Aligner, TokenizerPair
 from tests.llm.corpus import frame, prose
@@ -161,3 +161,19 @@ def test_a_tokenizer_that_cannot_be_cut_into_chunks_is_refused():
     paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "piece_bpe_32k.model"))
     with pytest.raises(ValueError, match="Tokenizer A"):
         TokenizerPair(*paths)
+
+
+def test_the_positions_of_links_are_the_ends_of_the_groups(spark, pair, groups_of):
+    generator = random.Random(3)
+    texts = [None, "", "▁", "antidisestablishmentarianism 2024 🚀 " * 2_000]
+    texts += ["".join(generator.choices(PIECES, k=generator.randrange(20))) for _ in range(100)]
+    docs, expected = [(None, "twice"), (None, "twice"), *enumerate(texts)], []
+    for doc_id, text in docs:
+        groups, row = groups_of(text), [doc_id]
+        for side in (0, 1):
+            row.append([token for group in groups for token in group[side]])
+            row.append([end - 1 for end in accumulate(len(group[side]) for group in groups)])
+        expected.append(tuple(row))
+    assert rows_of(aligned_tokens(frame(spark, docs).coalesce(2), pair)) == expected
+    assert rows_of(aligned_tokens(frame(spark, [(1, None)]).coalesce(1), pair)) == [(1, [], [], [], [])]
+    assert rows_of(aligned_tokens(frame(spark, []).coalesce(1), pair)) == []
