@@ -25,7 +25,7 @@ from sharechatter.operators.joins import estimated_bytes
 from sharechatter.operators.ranking import first_per_key
 from sharechatter.operators.spans import Span
 from sharechatter.schemas import ddl
-from sharechatter.scratch import write_measured
+from sharechatter.scratch import stage, write_measured
 from sharechatter.sources.store import ACCOUNTS, POSTS
 from sharechatter.sources.tables import TableSpec
 
@@ -38,6 +38,9 @@ Day = str | None
 # Up to this many keys are looked up by a filter at the scan, and more by a join.
 FEW_KEYS = 1_000
 
+# A batch with more rows than this in a bucket is spread over more tasks than the table has buckets.
+ROWS_PER_TASK = 100_000
+
 _LAYOUT_FILE = "_layout.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILTERED_IDS = ("tweet_id", "user_id")
@@ -160,13 +163,19 @@ class CatalogTable:
     def absent(self, rows: DataFrame) -> DataFrame:
         """One row for each key of the batch that the table lacks. Rows without a key are left out.
 
-        Only the stored keys in the batch's range are read. Of rows that share a key, any one is taken.
+        Only the stored keys in the batch's range are read. Of rows that share a key, any one is taken. The join with
+        the table takes one task per bucket, so of a large batch only the keys go through it.
         """
         self.finish_rewrite()
         keyed = rows.where(F.isnotnull(self.key))
         keys, span = Span.staged(keyed.groupBy(self.key).count(), self.key, repeated=F.count_if(F.col("count") > 1))
         unique = first_per_key(keyed, [self.key], [self.key]) if keys.metrics["repeated"] else keyed
-        return self.bucketed(unique).join(span.narrow(self.read().select(self.key), self.key), self.key, "left_anti")
+        stored = span.narrow(self.read().select(self.key), self.key)
+        if self._tasks_per_bucket(keys.count) == 1:
+            return self.bucketed(unique).join(stored, self.key, "left_anti")
+        known = stage(self.bucketed(keys.rows.select(self.key)).join(stored, self.key, "left_semi"))
+        missing = unique.join(known.rows, self.key, "left_anti")
+        return missing if self._dated_by else self._by_bucket(missing, keys.count - known.count)
 
     def insert(self, rows: DataFrame) -> int:
         """Add the :meth:`absent` rows in new files, and count them. After a stop, inserting again adds the rest."""
@@ -175,7 +184,7 @@ class CatalogTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows that have come through :meth:`absent` since the last write, without reading any stored key."""
         typed = self._as_stored(rows)
-        return self._write(typed if self._dated_by else self.bucketed(typed))
+        return self._write(typed if self._dated_by else self._by_bucket(typed, rows.count()))
 
     def rewrite(self, rows: DataFrame, days: Collection[Day] = (None,)) -> None:
         """Make ``rows``, which may be computed from the table, all that it holds of these days.
@@ -243,6 +252,13 @@ class CatalogTable:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._columns.items()))
         return typed.withColumn(DAY, utc_date(F.col(self._dated_by))) if self._dated_by else typed
 
+    def _tasks_per_bucket(self, row_count: int) -> int:
+        return row_count // (self._warehouse.layout.buckets * ROWS_PER_TASK) + 1
+
+    def _by_bucket(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """The tasks are a multiple of the buckets, so each holds rows of one bucket and writes one file."""
+        return rows.repartition(self._warehouse.layout.buckets * self._tasks_per_bucket(row_count), self.key)
+
     def _by_day_and_bucket(self, rows: DataFrame) -> DataFrame:
         """Each task writes a file for every day and bucket that it holds, so bring those together unless large."""
         dealt = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self._warehouse.layout.buckets)))
