@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharechatter.functions.text import is_retweet
-from sharechatter.operators.joins import lookup
+from sharechatter.operators.joins import is_few, lookup
 from sharechatter.operators.posts import drop_retweets
 from sharechatter.scratch import Staged, stage
 from sharechatter.sources.warehouse import CatalogTable, Warehouse, distinct_days
@@ -66,7 +66,7 @@ def erase_accounts(warehouse: Warehouse, ids: DataFrame) -> ErasureReport:
 
     affected = _affected_posts(posts, gone)
     if days := distinct_days(affected.rows):
-        marked = posts.read(days).join(posts.bucketed(affected.rows.drop("day")), "tweet_id", "left")
+        marked = _with_flags(posts.read(days).withColumn("day", posts.day()), affected)
         cleared = {name: F.expr(f"if(gone_{link}, NULL, {name})") for link, names in _LINKS.items() for name in names}
         posts.rewrite(marked.where("gone_user_id IS NOT TRUE").withColumns(cleared), days)
 
@@ -87,3 +87,12 @@ def _affected_posts(posts: CatalogTable, gone: Staged) -> Staged:
     hits = lookup(named.where("account IS NOT NULL"), ids, ["account"], "left_semi", table_rows=gone.count)
     flags = (F.bool_or(F.col("role") == role).alias(f"gone_{role}") for role in roles)
     return stage(hits.groupBy("tweet_id", "day").agg(*flags), erased=F.count_if("gone_user_id"))
+
+
+def _with_flags(rows: DataFrame, affected: Staged) -> DataFrame:
+    """Join the flags to the stored posts without tying the work to one task per bucket."""
+    if is_few(affected.count):
+        return rows.join(F.broadcast(affected.rows.drop("day")), "tweet_id", "left")
+    # On the key alone, Spark would have one task read a bucket's posts of all days.
+    flags = affected.rows.withColumnsRenamed({"tweet_id": "flagged_id", "day": "flagged_day"})
+    return rows.join(flags, F.expr("tweet_id = flagged_id AND day <=> flagged_day"), "left")

@@ -2,11 +2,13 @@
 
 import re
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from sharechatter import schemas
 from sharechatter.jobs import erasure, warehousing
@@ -21,6 +23,9 @@ from tests.support import assert_same_rows, rows_of, values_of
 DAY = 86_400
 GONE = 5
 
+# Spark then plans for a few rows as it does for many.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
@@ -75,6 +80,10 @@ def path_to_table_scan(plan):
     return ""
 
 
+def most_rows_in_a_task(rows):
+    return max(Counter(values_of(rows.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
 def assert_erased(warehouse):
     links = ["in_reply_to_user_id", "in_reply_to_screen_name", "in_reply_to_status_id", "parsed_user_mentions_id"]
     assert rows_of(warehouse.posts.read(), "tweet_id", "user_id", *links, "tweet_text_short") == [
@@ -130,6 +139,28 @@ def test_neither_an_insert_nor_a_large_lookup_shuffles_the_stored_side(spark, op
             assert values_of(rows, "tweet_id") == expected
 
 
+@pytest.mark.parametrize("is_by_day", [False, True])
+def test_a_large_batch_takes_more_tasks_than_there_are_buckets(spark, open_warehouse, monkeypatch, is_by_day):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50, raising=False)
+    table = open_warehouse(Layout(2, is_by_day)).posts
+    table.insert(posts({"tweet_id": 1, "user_id": 5}))
+    batch = posts(*({"tweet_id": key, "user_id": 6, "created_at": at(0)} for key in (*range(1, 401), 2, None)))
+    with settings(spark, AS_IF_LARGE):
+        assert most_rows_in_a_task(table.absent(batch)) < 100
+        assert table.insert(batch) == 399
+        assert table.insert(batch) == 0
+    assert rows_of(table.read(), "tweet_id", "user_id") == [(1, 5), *((key, 6) for key in range(2, 401))]
+    assert values_of(table.rows_for(ids(77)), "tweet_id") == [77]
+
+
+def test_a_large_append_writes_each_bucket_in_several_tasks(spark, open_warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50, raising=False)
+    warehouse = open_warehouse(Layout(2))
+    assert warehouse.accounts.append(as_pending(spark.range(399).toDF("user_id"))) == 399
+    assert len(data_files(warehouse)) == 8
+    assert values_of(warehouse.accounts.rows_for(ids(77)), "user_id") == [77]
+
+
 def test_one_id_reads_one_bucket_and_of_that_few_row_groups_after_many_inserts(spark, open_warehouse):
     table = open_warehouse(Layout(4)).accounts
     # Every insert spans the whole range of ids, so only the Bloom filters can tell its files apart.
@@ -192,6 +223,25 @@ def test_an_erasure_leaves_no_trace_in_any_file_and_clean_days_alone(by_day):
     assert data_files(by_day) == after
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
+def test_an_erasure_takes_more_tasks_than_there_are_buckets(spark, warehouse, monkeypatch, broadcast_rows):
+    written = ({"user_id": n % 7, "in_reply_to_user_id": n % 11, "created_at": at(n % 8 * DAY)} for n in range(400))
+    warehouse.posts.insert(posts(*written))
+    largest, rewrite = [], warehouse.posts.rewrite
+
+    def measured_rewrite(rows, days):
+        largest.append(most_rows_in_a_task(rows))
+        rewrite(rows, days)
+
+    monkeypatch.setattr(warehouse.posts, "rewrite", measured_rewrite)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "8"}):
+        erasure.erase_accounts(warehouse, ids(GONE))
+    assert max(largest) < 100
+    kept = [(n + 1, n % 7, None if n % 11 == GONE else n % 11) for n in range(400) if n % 7 != GONE]
+    assert rows_of(warehouse.posts.read(), "tweet_id", "user_id", "in_reply_to_user_id") == kept
+
+
 def test_a_later_run_finishes_a_stopped_erasure_and_deletes_no_earlier_file(by_day, open_warehouse, monkeypatch):
     def stop(*_arguments, **_options):
         raise InterruptedError
