@@ -5,10 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
 from sharechatter import schemas
 from sharechatter.learning import score_clusters
+from sharechatter.learning.common import load_model
 from sharechatter.learning.communities import ticker_communities
 from sharechatter.learning.profile_score import learn_profile_score
 from sharechatter.learning.text_classifier import learn_text_classifier
@@ -131,6 +134,29 @@ def test_topics_tell_what_bots_push_from_what_people_say(spark, tmp_path):
     assert [set(row.top_words.split()[:6]) for row in (topics[2], topics[0])] == list(map(set, themes.values()))
 
 
+@pytest.mark.parametrize("count", [1, 300])
+def test_topics_learned_in_blocks_equal_those_learned_text_by_text(spark, tmp_path, monkeypatch, count):
+    def text_by_text(counted, _vocabulary, k, passes, seed):
+        return LDA(k=k, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(counted)
+
+    def learn(name):
+        rows = learn_topics(written, frame(schemas.ACCOUNT, []), str(tmp_path / name), k=3)
+        return rows, load_model(spark, PipelineModel, str(tmp_path / name)).stages[-1]
+
+    # The words are made up for the test.
+    random, words = Random(5), [f"{first}x{last}" for first in "bcdfghjk" for last in "aeiou"]
+    texts = (" ".join(random.sample(words, random.randint(1, 25))) for _ in range(count))
+    written = posts(*({"tweet_text_short": text, "cashtags": ["AAA"]} for text in texts))
+    with monkeypatch.context() as patched:
+        patched.setattr(LDA, "fit", lambda *_: pytest.fail("Training text by text is too slow for many posts."))
+        rows, model = learn("blocks")
+    monkeypatch.setattr("sharechatter.learning.topics.fit_lda", text_by_text)
+    expected_rows, expected = learn("texts")
+    assert model.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-5)
+    assert list(model.estimatedDocConcentration()) == pytest.approx(list(expected.estimatedDocConcentration()))
+    assert_same_rows(rows, expected_rows)
+
+
 def test_no_word_is_left_out_of_a_large_vocabulary(spark, tmp_path):
     words = (f"translate(string(100000 + (id + {shift}) % 24000), '0123456789', 'bcdfghjklm')" for shift in range(3))
     text = f"concat_ws(' ', {', '.join(words)}) AS tweet_text_short"
